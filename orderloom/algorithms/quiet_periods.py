@@ -35,16 +35,12 @@ def passing_rows(
     rows = checkpoint(rows)
     time = F.col("first.at")
     passes = ~holds(time < F.col("expires_at"))
+    expiry = F.when(passes, shifted(time, period)).otherwise(F.col("expires_at"))
     chains = checkpoint(
         rows.groupBy(key)
         .agg(F.min("place").alias("first"), F.max("place.at").alias("last_at"))
         .join(open_periods, key, "left")
-        .select(
-            key,
-            "last_at",
-            F.when(passes, shifted(time, period)).otherwise(F.col("expires_at")).alias("expires_at"),
-            F.when(passes, F.array("first")).alias("passed"),
-        )
+        .select(key, "last_at", *named(expires_at=expiry, passed=F.when(passes, F.array("first"))))
     )
     stretches = [chains]
     while not (unfinished := chains.where("last_at >= expires_at").drop("passed")).isEmpty():

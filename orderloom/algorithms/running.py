@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from orderloom.algorithms.skew import HOT_PROBE_ROWS, group_hash, probe
+from orderloom.algorithms.skew import PROBES_PER_SLICE, group_hash, probe
+from orderloom.functions.rows import bind
 
 _SLICE = "_slice"
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
@@ -20,6 +21,8 @@ _MERGE = {F.max: F.greatest, F.min: F.least, F.sum: lambda a, b: F.coalesce(a +
 
 
 class Measure(NamedTuple):
+    """An aggregate for `running`; see `before` and `overall`."""
+
     aggregate: Callable[[Column | str], Column]
     value: Column | str
     whole_group: bool
@@ -34,6 +37,13 @@ class Measure(NamedTuple):
         return _MERGE[self.aggregate](within_slice, other_slices)
 
 
+class _Cut(NamedTuple):
+    """Which rows belong to a group that is cut, and the slice of each of them."""
+
+    applies: Column
+    slice: Column
+
+
 def before(aggregate: Callable[[Column | str], Column], value: Column | str) -> Measure:
     """`F.sum`, `F.min` or `F.max` of a value over the group's earlier rows; null if none has it."""
     return Measure(aggregate, value, whole_group=False)
@@ -54,23 +64,23 @@ def running(
     """Add `measures` to each row, within its group of `keys` in ascending `order`.
 
     Keys and order must not be null. `slices` is an expression that never falls along the order and
-    has a bounded number of rows per value. Without it, hot groups are cut at random rows, which
-    suits any distribution. `frame` is read up to three times, so checkpoint a costly one.
+    has a bounded number of rows per value. Without it, hot groups are cut where a probe suggests,
+    which suits any distribution. `frame` is read several times, so checkpoint a costly one.
     """
     keys = list(keys)
-    slices = _slices_of_hot_groups(frame, keys, order) if slices is None else slices
-    if slices is None:
+    cut = _cut_hot_groups(frame, keys, order) if slices is None else _Cut(F.lit(True), slices)
+    if cut is None:
         group = Window.partitionBy(*keys).orderBy(*order)
         return frame.withColumns({name: m.over(m.value, group) for name, m in measures.items()})
 
-    sliced = frame.withColumn(_SLICE, slices)
+    sliced = frame.withColumn(_SLICE, F.when(cut.applies, cut.slice).otherwise(0))
     one_slice = Window.partitionBy(*keys, _SLICE).orderBy(*order)
     local = sliced.withColumns({name: m.over(m.value, one_slice) for name, m in measures.items()})
 
     all_slices = Window.partitionBy(*keys).orderBy(_SLICE)
     carried = [m.over(name, all_slices).alias(f"_carried_{name}") for name, m in measures.items()]
     summaries = (
-        sliced.where(F.isnotnull(_SLICE))
+        sliced.where(cut.applies)
         .groupBy(*keys, _SLICE)
         .agg(*(m.aggregate(m.value).alias(name) for name, m in measures.items()))
         .select(*keys, _SLICE, *carried)
@@ -81,18 +91,20 @@ def running(
     return local.join(summaries, [*keys, _SLICE], "left").select(*frame.columns, *merged)
 
 
-def _slices_of_hot_groups(
+def _cut_hot_groups(
     frame: DataFrame, keys: list[str], order: Sequence[Column | str]
-) -> Column | None:
-    """A slice number for the rows of hot groups and null for the rest; None if no group is hot."""
+) -> _Cut | None:
+    """Slices of about equal size for the hot groups; None if no group is hot."""
     group = group_hash(keys)
     parts = [F.col(part) if isinstance(part, str) else part for part in order]
     place = F.struct(group.alias("group"), *(p.alias(f"part_{i}") for i, p in enumerate(parts)))
-    places = frame.select(place.alias("place"))
+    drawn = probe(frame.select(place.alias("place")))
+    if drawn is None:
+        return None
+    rank = F.row_number().over(Window.partitionBy("place.group").orderBy("place"))
     found = (
-        probe(places)
-        .withColumn("rows", F.count("*").over(Window.partitionBy("place.group")))
-        .where(F.col("rows") >= HOT_PROBE_ROWS)
+        drawn.withColumn("rank", rank)
+        .where(F.col("rank") % PROBES_PER_SLICE == 0)
         .agg(
             F.count("*").alias("cut_count"),
             F.to_json(F.sort_array(F.collect_list("place")), _EXACT_TIMES).alias("cuts"),
@@ -102,11 +114,17 @@ def _slices_of_hot_groups(
     )
     if not found.cut_count:
         return None
+    cuts = F.from_json(F.lit(found.cuts), ArrayType(drawn.schema["place"].dataType), _EXACT_TIMES)
+    passed = bind(place, lambda value: _bisect(cuts, found.cut_count, value))
+    return _Cut(group.isin(found.groups), F.coalesce(passed, F.lit(0)))
+
 
-    cuts = F.from_json(F.lit(found.cuts), ArrayType(places.schema["place"].dataType), _EXACT_TIMES)
-    strides = [1 << bit for bit in reversed(range(found.cut_count.bit_length()))]
+def _bisect(values: Column, length: int, value: Column) -> Column:
+    """How many of the `length` sorted `values` are at most `value`."""
 
-    def bisect(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, passed + stride - 1) <= place, passed + stride).otherwise(passed)
+    def advance(passed: Column, stride: Column) -> Column:
+        further = passed + stride
+        return F.when(F.get(values, further - 1) <= value, further).otherwise(passed)
 
-    return F.when(group.isin(found.groups), F.aggregate(F.lit(strides), F.lit(0), bisect))
+    strides = [1 << bit for bit in reversed(range(length.bit_length()))]
+    return F.aggregate(F.lit(strides), F.lit(0), advance)

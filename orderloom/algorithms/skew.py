@@ -4,38 +4,51 @@ A thin random probe of the rows shows which keys are hot. It only decides how wo
 every row is processed, and no result depends on what the probe happened to pick.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.session import checkpoint
 
 SLICE_ROWS_SETTING = "spark.orderloom.sliceRows"
 BROADCAST_ROWS_SETTING = "spark.orderloom.broadcastRows"
-_DEFAULTS = {SLICE_ROWS_SETTING: 16_384, BROADCAST_ROWS_SETTING: 200_000}
+_DEFAULTS = {SLICE_ROWS_SETTING: 4096, BROADCAST_ROWS_SETTING: 200_000}
 
-# A probe never has more rows than this, however large the input is.
-MAX_PROBE_ROWS = 16_384
+# An input of fewer slices is not worth dividing. One of more gets longer slices instead, which
+# limits the size of the probe however large the input is.
+MIN_SLICES = 8
+MAX_SLICES = 8192
 
-# A group is hot if it has this many rows in the probe.
-HOT_PROBE_ROWS = 3
+# A group is hot if it fills a slice, that is, if it has this many rows in the probe.
+PROBES_PER_SLICE = 8
 
 
 def _setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(_DEFAULTS[name])))
 
 
-def group_hash(keys: Sequence[str]) -> Column:
+def group_hash(keys: Sequence[Column | str]) -> Column:
     """A number that stands for a row's group. Groups that share one are merely split alike."""
     return F.xxhash64(F.lit(0), *keys)
 
 
-def probe(frame: DataFrame) -> DataFrame:
-    """About one row per slice of work, chosen at random."""
-    rate = 1 / _setting(frame.sparkSession, SLICE_ROWS_SETTING)
-    drawn = frame.sample(fraction=rate, seed=1).withColumn("_lot", F.rand(2))
-    return drawn.orderBy("_lot").limit(MAX_PROBE_ROWS).drop("_lot")
+def probe(frame: DataFrame) -> DataFrame | None:
+    """About `PROBES_PER_SLICE` random rows for each slice of work; None if the input is small."""
+    rows = frame.count()
+    slices = min(rows // _setting(frame.sparkSession, SLICE_ROWS_SETTING), MAX_SLICES)
+    if slices < MIN_SLICES:
+        return None
+    return frame.sample(fraction=min(1.0, slices * PROBES_PER_SLICE / rows), seed=1)
+
+
+def _hot_groups(frame: DataFrame, group: Column) -> list[Row]:
+    """The hash and the number of slices of each hot group; about `MAX_SLICES` at the most."""
+    drawn = probe(frame.select(group.alias("group")))
+    if drawn is None:
+        return []
+    slices = F.ceil(F.count("*") / PROBES_PER_SLICE).alias("slices")
+    return drawn.groupBy("group").agg(slices).where("slices > 1").collect()
 
 
 def salted_join(
@@ -53,16 +66,17 @@ def salted_join(
     compute, `keys_like` names a cheaper frame whose `keys` are distributed the same way.
     """
     keys = list(keys)
-    groups = (facts if keys_like is None else keys_like).select(group_hash(keys).alias("_group"))
-    hot = probe(groups).groupBy("_group").count().where(F.col("count") >= HOT_PROBE_ROWS).collect()
+    # Equal keys hash alike only if they have the same type on both sides.
+    group = group_hash([F.col(key).try_cast(facts.schema[key].dataType) for key in keys])
+    hot = _hot_groups(facts if keys_like is None else keys_like, group)
     if not hot:
         return facts.join(dimension, keys, how)
 
-    listed = ", ".join(f"({group}L, {salts}L)" for group, salts in hot)
+    listed = ", ".join(f"({row.group}L, {row.slices}L)" for row in hot)
     widths = F.broadcast(facts.sparkSession.sql(f"VALUES {listed} AS hot(_group, _salts)"))
 
     def with_salt(frame: DataFrame, salt: Column) -> DataFrame:
-        marked = frame.withColumn("_group", group_hash(keys)).join(widths, "_group", "left")
+        marked = frame.withColumn("_group", group).join(widths, "_group", "left")
         return marked.select(*frame.columns, salt.alias("_salt"))
 
     salts = F.coalesce("_salts", F.lit(1))
@@ -87,3 +101,15 @@ def small_side_join(
     if size <= _setting(facts.sparkSession, BROADCAST_ROWS_SETTING):
         return facts.join(F.broadcast(dimension), list(keys), how)
     return salted_join(facts, dimension, keys, how)
+
+
+def prefilter(wanted: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Cuts large tables down to the rows that match `wanted`, before they are joined with it.
+
+    This spares a micro-batch the shuffle of whole tables. If too much is wanted to broadcast it,
+    the tables are left as they are and the join does the work.
+    """
+    wanted = checkpoint(wanted.distinct())
+    if wanted.count() > _setting(wanted.sparkSession, BROADCAST_ROWS_SETTING):
+        return lambda table: table
+    return lambda table: table.join(F.broadcast(wanted), wanted.columns, "left_semi")

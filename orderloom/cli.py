@@ -1,76 +1,51 @@
-"""Run a plan from the command line: `python -m orderloom <plan> --data <folder> [options]`.
+"""The command line: `python -m orderloom <plan> --data <folder> [options]`.
 
 A plan's options are its keyword arguments; a dataclass among them gives one option per field.
+Two further commands look into a job's output: `view` and `unused_folders`.
 """
 
-import argparse
 import dataclasses
 import inspect
-from collections.abc import Callable, Sequence
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace
+from collections.abc import Sequence
 from datetime import UTC, datetime
 from types import NoneType
 from typing import get_args, get_origin
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.jobs.views import VIEWS, read_view
 from orderloom.operators.loadtests import every_run_passed
-from orderloom.plans import (
-    audits,
-    envelopes,
-    lifecycle,
-    loadtests,
-    orders,
-    outbox,
-    payments,
-    predictions,
-    sales,
-    topics,
-    views,
-)
+from orderloom.plans.loadtests import load_test_report
+from orderloom.plans.registry import PLANS, Plan
 from orderloom.session import build_session
-
-Plan = Callable[..., DataFrame]
-
-PLANS: dict[str, Plan] = {
-    name: plan
-    for module in (
-        orders,
-        outbox,
-        envelopes,
-        payments,
-        audits,
-        topics,
-        views,
-        lifecycle,
-        loadtests,
-        sales,
-        predictions,
-    )
-    for name, plan in vars(module).items()
-    if inspect.isfunction(plan) and plan.__module__ == module.__name__
-}
+from orderloom.sources.store import Store
 
 # Plans whose result is a verdict, which the exit status reports.
-VERDICTS = {loadtests.load_test_report: every_run_passed}
+VERDICTS = {load_test_report: every_run_passed}
 
 _PRESENT = "present"
 
 
-def _moment(text: str) -> datetime | str:
-    if text == _PRESENT:
-        return text
-    moment = datetime.fromisoformat(text)
+def _moment(text: str) -> datetime:
+    moment = datetime.now(UTC) if text == _PRESENT else datetime.fromisoformat(text)
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
-def _add_option(parser: argparse.ArgumentParser, name: str, kind: type, default: object) -> None:
+def _stream_moment(text: str) -> datetime | None:
+    """A stream that is given no fixed time reads the clock anew for every batch."""
+    return None if text == _PRESENT else _moment(text)
+
+
+def _add_option(parser: ArgumentParser, name: str, kind: type, default: object) -> None:
     plain = next((part for part in get_args(kind) if part is not NoneType), kind)
     if get_origin(kind) is tuple:
         details = {"type": plain, "nargs": "*"}
     elif plain is bool:
-        details = {"action": argparse.BooleanOptionalAction}
+        details = {"action": BooleanOptionalAction}
     elif plain is datetime:
-        details = {"type": _moment, "metavar": f"ISO_TIME|{_PRESENT}"}
+        read = _moment if kind is datetime else _stream_moment
+        details = {"type": read, "metavar": f"ISO_TIME|{_PRESENT}"}
     else:
         details = {"type": plain}
     flag = "--" + name.replace("_", "-")
@@ -82,45 +57,74 @@ def _options(plan: Plan) -> list[inspect.Parameter]:
     return [parameter for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY]
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="orderloom", description="Run a query or a job.")
-    commands = parser.add_subparsers(dest="plan", required=True, metavar="PLAN")
-    for name, plan in PLANS.items():
-        command = commands.add_parser(name, help=plan.__doc__, description=plan.__doc__)
-        command.add_argument("--data", required=True, help="the folder with the input tables")
-        command.add_argument("--result", help="a new folder for the result; otherwise it is shown")
-        for option in _options(plan):
-            if dataclasses.is_dataclass(option.annotation):
-                for field in dataclasses.fields(option.annotation):
-                    _add_option(command, field.name, field.type, field.default)
-            else:
-                _add_option(command, option.name, option.annotation, option.default)
-    return parser
-
-
-def _value(arguments: argparse.Namespace, name: str, kind: type) -> object:
+def _value(arguments: Namespace, name: str, kind: type) -> object:
     if dataclasses.is_dataclass(kind):
         return kind(*(_value(arguments, f.name, f.type) for f in dataclasses.fields(kind)))
     value = getattr(arguments, name)
-    if value == _PRESENT and kind is datetime:
-        return datetime.now(UTC)
-    if value == _PRESENT and kind == datetime | None:
-        # A stream that is given no time reads the clock anew for every batch.
-        return None
     return tuple(value) if isinstance(value, list) else value
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    arguments = build_parser().parse_args(argv)
-    plan = PLANS[arguments.plan]
-    options = {o.name: _value(arguments, o.name, o.annotation) for o in _options(plan)}
-    result = plan(build_session(f"orderloom {arguments.plan}"), arguments.data, **options)
+def _deliver(result: DataFrame, arguments: Namespace) -> None:
     if arguments.result:
         result.write.parquet(arguments.result)
     else:
         result.show(truncate=60)
+
+
+def _run_plan(spark: SparkSession, arguments: Namespace) -> int:
+    plan = PLANS[arguments.command]
+    options = {o.name: _value(arguments, o.name, o.annotation) for o in _options(plan)}
+    result = plan(spark, arguments.data, **options)
+    _deliver(result, arguments)
     if plan not in VERDICTS:
         return 0
     passed = VERDICTS[plan](result)
     print("passed" if passed else "failed")
     return 0 if passed else 1
+
+
+def _show_view(spark: SparkSession, arguments: Namespace) -> int:
+    """Read one of the four live views, also while the job that keeps them is running."""
+    _deliver(read_view(Store(spark, arguments.store), arguments.name, arguments.now), arguments)
+    return 0
+
+
+def _list_unused(spark: SparkSession, arguments: Namespace) -> int:
+    """List the folders of a job's output that no table needs any more."""
+    for folder in Store(spark, arguments.store).unused_folders():
+        print(folder)
+    return 0
+
+
+def build_parser() -> ArgumentParser:
+    results, stores = ArgumentParser(add_help=False), ArgumentParser(add_help=False)
+    results.add_argument("--result", help="a new folder for all rows; otherwise a few are shown")
+    stores.add_argument("--store", required=True, help="the output folder of the job")
+
+    parser = ArgumentParser(prog="orderloom", description="Run a query or a job.")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for name, plan in PLANS.items():
+        purpose = plan.__doc__
+        command = commands.add_parser(name, help=purpose, description=purpose, parents=[results])
+        command.add_argument("--data", required=True, help="the folder with the input tables")
+        command.set_defaults(run=_run_plan)
+        for option in _options(plan):
+            if dataclasses.is_dataclass(option.annotation):
+                for field in dataclasses.fields(option.annotation):
+                    _add_option(command, field.name, field.type, field.default)
+            else:
+                _add_option(command, option.name, option.annotation, option.default)
+
+    view = commands.add_parser("view", help=_show_view.__doc__, parents=[stores, results])
+    view.add_argument("name", choices=list(VIEWS))
+    _add_option(view, "now", datetime, _PRESENT)
+    view.set_defaults(run=_show_view)
+    unused = commands.add_parser("unused_folders", help=_list_unused.__doc__, parents=[stores])
+    unused.set_defaults(run=_list_unused)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    arguments = build_parser().parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session(f"orderloom {arguments.command}")
+    return arguments.run(spark, arguments)

@@ -1,6 +1,6 @@
 """Small helpers for shaping rows."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +21,11 @@ def labels_that_apply(conditions: dict[str, Column]) -> Column:
     return F.explode(F.array_compact(F.array(*labels)))
 
 
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate `value` once, however often `use` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def computed_once(frame: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns such that later filters read them instead of computing them again.
 

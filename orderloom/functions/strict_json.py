@@ -24,9 +24,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.money import EVENT_MONEY, MONEY_LIMIT
-from orderloom.functions.rows import computed_once, named
+from orderloom.functions.rows import bind, computed_once, named
 
-_UUID = "-".join(f"[0-9a-f]{{{digits}}}" for digits in (8, 4, 4, 4, 12))
+# Java looks listed characters up in a table, which is quicker than testing ranges in turn.
+UUID_PATTERN = "-".join(f"[0123456789abcdef]{{{digits}}}" for digits in (8, 4, 4, 4, 12))
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 _AMOUNT = r"-?(?:0|[1-9]\d{0,14})(?:\.\d{1,6})?"
 _TIME_OF_DAY = r"T(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,9})?"
@@ -46,11 +47,6 @@ _STANDARD_JSON = {
 }
 
 
-def bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once, however often `use` refers to it."""
-    return F.transform(F.array(value), use)[0]
-
-
 def parse_standard(text: Column, schema: str) -> Column:
     """`from_json`, but null unless the whole text is one standard JSON value of that schema.
 
@@ -76,7 +72,8 @@ def _as_text(value: Column) -> Column:
 
 
 def _as_uuid(text: Column) -> Column:
-    return F.when(text.rlike(rf"(?i)\A{_UUID}\z"), F.lower(text))
+    # `lower` would make every new executor spend seconds on building Unicode case tables.
+    return F.when(text.rlike(rf"(?i)\A{UUID_PATTERN}\z"), F.translate(text, "ABCDEF", "abcdef"))
 
 
 def _as_instant(text: Column) -> Column:
@@ -110,7 +107,11 @@ class Leaf(NamedTuple):
 
 @dataclass(frozen=True)
 class Scalar:
-    """A kind of JSON value and how each of the two readers gets at it."""
+    """A kind of JSON value and how each of the two readers gets it as `data_type`.
+
+    In a usual layout it matches the pattern `usual` and is cut out by `capture`. Otherwise it is
+    parsed as `parsed_type`, which `checked` turns into the value or into null.
+    """
 
     data_type: str
     usual: str
@@ -123,7 +124,7 @@ class Scalar:
         yield Leaf(path, self, repeated)
 
 
-UUID = Scalar("string", f'"{_UUID}"', _QUOTED_VALUE, "string", _as_uuid)
+UUID = Scalar("string", f'"{UUID_PATTERN}"', _QUOTED_VALUE, "string", _as_uuid)
 TEXT = Scalar("string", r'"[^"\\\x00-\x1f]*+"', _QUOTED_VALUE, "variant", _as_text)
 INT = Scalar("int", r"-?(?:0|[1-9]\d{0,8})", _NUMERIC_VALUE, "variant", as_integer)
 OPTIONAL_INT = replace(INT, required=False)
@@ -141,20 +142,15 @@ class Object:
     """A JSON object with the given members, in the order in which producers write them."""
 
     required = True
+    parsed_type = "string"
 
     def __init__(self, **members: Shape) -> None:
         self.members = members
-
-    @property
-    def parsed_type(self) -> str:
-        fields = ",".join(f"{name}:{shape.parsed_type}" for name, shape in self.members.items())
-        return f"struct<{fields}>"
-
-    @property
-    def usual(self) -> str:
-        jsonb_order = sorted(self.members, key=lambda name: (len(name), name))
-        layouts = dict.fromkeys(self._layout(order) for order in (jsonb_order, [*self.members]))
-        return rf"\{{(?:{'|'.join(layouts)})\}}"
+        fields = ",".join(f"{name}:{shape.parsed_type}" for name, shape in members.items())
+        self.struct_type = f"struct<{fields}>"
+        jsonb_order = sorted(members, key=lambda name: (len(name), name))
+        layouts = dict.fromkeys(self._layout(order) for order in (jsonb_order, [*members]))
+        self.usual = rf"\{{(?:{'|'.join(layouts)})\}}"
 
     def _layout(self, order: list[str]) -> str:
         pattern = ""
@@ -164,7 +160,12 @@ class Object:
             pattern += member if shape.required or not pattern else f"(?:{member})?"
         return pattern
 
-    def checked(self, parsed: Column) -> Column:
+    def checked(self, text: Column) -> Column:
+        return bind(parse_standard(text, self.struct_type), self.checked_members)
+
+    def checked_members(self, parsed: Column) -> Column:
+        """A parsed object with typed members; null unless each is of its kind."""
+
         def if_complete(typed: Column) -> Column:
             valid = [
                 typed[name].isNotNull()
@@ -186,14 +187,15 @@ class ListOf:
     """A JSON array, possibly empty, whose elements are all of one shape."""
 
     required = True
+    parsed_type = "string"
 
     def __init__(self, element: Object) -> None:
         self.element = element
-        self.parsed_type = f"array<{element.parsed_type}>"
         self.usual = rf"\[(?:{element.usual}(?:, ?(?=\{{)|(?=\])))*+\]"
 
-    def checked(self, parsed: Column) -> Column:
-        elements = F.transform(parsed, self.element.checked)
+    def checked(self, text: Column) -> Column:
+        parsed = parse_standard(text, f"array<{self.element.struct_type}>")
+        elements = F.transform(parsed, self.element.checked_members)
         return bind(elements, lambda typed: F.when(F.forall(typed, F.isnotnull), typed))
 
     def leaves(self, path: tuple[str, ...] = (), repeated: bool = False) -> Iterator[Leaf]:
@@ -215,13 +217,18 @@ def _cut_out(text: str, leaf: Leaf) -> Column:
 
 @cache
 def _parse_and_check(text: str, shape: Shape) -> Column:
-    """A document in any layout as a typed value; null unless every field is of its kind."""
+    """A document in any layout as a typed value; null unless every field is of its kind.
+
+    Nested values are parsed level by level, so of a repeated name only the last is looked into.
+    """
     source = F.col(text)
-    amounts = "|".join(leaf.path[-1] for leaf in shape.leaves() if leaf.kind == MONEY)
-    if amounts:
+    if amounts := "|".join(leaf.path[-1] for leaf in shape.leaves() if leaf.kind == MONEY):
         # A bare amount is put in quotes, or the parser would pass its digits through a double.
         source = F.regexp_replace(source, rf'("(?:{amounts})"\s*:\s*)({_NUMBER})', '$1"$2"')
-    return bind(parse_standard(source, shape.parsed_type), shape.checked)
+    if nested := "|".join(sorted({name for leaf in shape.leaves() for name in leaf.path[:-1]})):
+        # A string in place of a nested value is spoilt, or JSON inside it would pass for the value.
+        source = F.regexp_replace(source, rf'"(?:{nested})"\s*:\s*"', "$0!")
+    return shape.checked(source)
 
 
 class Decoder:

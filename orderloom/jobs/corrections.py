@@ -1,14 +1,19 @@
-"""Repairs to the payment table and the outbox."""
+"""Repairs to the payment table, its cache and the outbox."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from orderloom.operators.outbox import missing_announcements
-from orderloom.operators.payment_updates import judge_saves, recovered_amounts, winning_saves
+from orderloom.operators.payment_updates import (
+    judge_saves,
+    recovered_amounts,
+    repaired_keys,
+    winning_saves,
+)
 from orderloom.session import checkpoint
-from orderloom.sources.catalog import OUTBOX, PAYMENTS
-from orderloom.sources.store import Store, Table, add
+from orderloom.sources.catalog import IDEMPOTENCY_KEYS, OUTBOX, PAYMENTS
+from orderloom.sources.store import Store, Table, add, replace
 from orderloom.sources.tables import SCHEMAS
 
 REFUSED_SAVES = Table("refused_saves", SCHEMAS["payment_saves"])
@@ -33,7 +38,16 @@ def backfill_amounts(store: Store, orders: DataFrame, records: DataFrame) -> Dat
     return recovered
 
 
-def backfill_outbox(store: Store, orders: DataFrame, records: DataFrame, now: datetime) -> DataFrame:
+def repair_keys(store: Store, now: datetime) -> DataFrame:
+    """Bring the idempotency cache in line with the payments; return each entry's `action`."""
+    entries = checkpoint(repaired_keys(store.read(IDEMPOTENCY_KEYS), store.read(PAYMENTS), now))
+    store.commit(replace(IDEMPOTENCY_KEYS, entries.where("action in ('kept', 'added')")))
+    return entries
+
+
+def backfill_outbox(
+    store: Store, orders: DataFrame, records: DataFrame, now: datetime
+) -> DataFrame:
     """Add outbox rows for the orders that were never announced, and return them."""
     rows = checkpoint(missing_announcements(orders, store.read(OUTBOX), records, now))
     store.commit(add(OUTBOX, rows))

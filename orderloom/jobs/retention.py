@@ -17,7 +17,9 @@ from orderloom.sources.catalog import OUTBOX, RECORDS
 from orderloom.sources.store import Store, Table, replace, row_folder
 
 
-def clean_outbox(store: Store, now: datetime, retention_hours: int = OUTBOX_RETENTION_HOURS) -> None:
+def clean_outbox(
+    store: Store, now: datetime, retention_hours: int = OUTBOX_RETENTION_HOURS
+) -> None:
     """Delete the outbox rows that are older than the retention, relayed or not."""
     kept_until = shifted("createdat", timedelta(hours=retention_hours))
     _expire(store, OUTBOX, lambda rows: rows.withColumn("kept_until", kept_until), now)
@@ -40,7 +42,7 @@ def _expire(
             .agg(F.bool_or(expired).alias("some"), F.bool_and(expired).alias("every"))
             .collect()
         )
-        untouched = [row.folder for row in folders if not row.some]
+        untouched = sorted(row.folder for row in folders if not row.some)
         if len(untouched) == len(folders):
             return
         rows = store.scan(table, [row.folder for row in folders if row.some and not row.every])

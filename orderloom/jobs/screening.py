@@ -21,7 +21,7 @@ def store_settled_filter(store: Store, payments: DataFrame) -> None:
 
 
 def screen_orders(store: Store, records: DataFrame) -> DataFrame:
-    """Each placed order with its `deliveries` and whether the stored filter says `maybe_settled`."""
+    """Each placed order with its `deliveries` and the stored filter's `maybe_settled`."""
     if _WORD_COUNT not in store.progress:
         raise LookupError(f"{store.root} holds no filter of settled orders")
     orders = readable_events(records, ORDER_PLACED).groupBy("order_id")

@@ -23,6 +23,7 @@ OUTCOME_TOPICS = (PAYMENT_PROCESSED, ORDER_FAILED)
 PAYMENT_INPUT_TOPICS = (ORDER_PLACED, PAYMENT_RETRY)
 LIFECYCLE_TOPICS = (*PAYMENT_INPUT_TOPICS, *OUTCOME_TOPICS)
 VIEW_TOPICS = (ORDER_PLACED, *OUTCOME_TOPICS)
+DEAD_LETTER_TOPICS = tuple(topic + DEAD_LETTER_SUFFIX for topic in LIFECYCLE_TOPICS)
 
 PENDING = "PENDING"
 RETRYING = "RETRYING"

@@ -7,10 +7,19 @@ from pyspark.sql import functions as F
 
 from orderloom.algorithms.running import before, running
 from orderloom.algorithms.skew import small_side_join
+from orderloom.functions.messages import readable_events
 from orderloom.functions.rows import labels_that_apply
-from orderloom.functions.time import HOUR, period_start
-from orderloom.model import LIFECYCLE_TOPICS, OUTCOME_TOPICS, PAYMENT_INPUT_TOPICS, VIEW_TOPICS
-from orderloom.operators.topics import has_expired, with_expiry
+from orderloom.functions.time import HOUR, micros, period_start
+from orderloom.model import (
+    LIFECYCLE_TOPICS,
+    OUTCOME_TOPICS,
+    PAYMENT_INPUT_TOPICS,
+    PAYMENT_RETRY,
+    VIEW_TOPICS,
+    RetryPolicy,
+)
+from orderloom.operators.topics import along_offsets, has_expired, with_expiry
+from orderloom.session import checkpoint
 from orderloom.sources.tables import PARTITION, POSITION
 
 # The topics that each consumer group reads, and the groups that begin at a partition's start
@@ -82,7 +91,7 @@ def hourly_lag(commits: DataFrame, records: DataFrame) -> DataFrame:
     arrivals = records.selectExpr(
         *PARTITION, "record_ts as at", "false as is_commit", "record_offset as place"
     )
-    reads = commits.distinct().selectExpr(
+    reads = checkpoint(commits.distinct()).selectExpr(
         *_ASSIGNMENT, "committed_at as at", "true as is_commit", "committed_offset as place"
     )
     timeline = running(
@@ -103,3 +112,56 @@ def hourly_lag(commits: DataFrame, records: DataFrame) -> DataFrame:
             worst.alias("worst_partition"),
         )
     )
+
+
+def rewinds(commits: DataFrame) -> DataFrame:
+    """The commits that move a group back in a partition, after which it reads records again."""
+    highest = F.max("committed_offset").alias("to_offset")
+    moves = running(
+        checkpoint(commits.groupBy(*_ASSIGNMENT, "committed_at").agg(highest)),
+        _ASSIGNMENT,
+        ["committed_at"],
+        previous=before(F.max, F.struct("committed_at", "to_offset")),
+    )
+    return moves.where("to_offset < previous.to_offset").selectExpr(
+        *_ASSIGNMENT,
+        "committed_at",
+        "previous.to_offset as from_offset",
+        "to_offset",
+        "previous.to_offset - to_offset as rewound_offsets",
+    )
+
+
+def blocking_waits(records: DataFrame, policy: RetryPolicy) -> DataFrame:
+    """Per partition and hour, how long retries queue if a consumer sleeps through each delay.
+
+    A retry begins when it has arrived and the one before it is over. That is the time slept so far
+    plus the largest lead that any arrival had over the time slept before it (Lindley, 1952), so two
+    running aggregates replace the walk through the partition.
+    """
+    sleep = F.when(F.col("attempts") < policy.max_attempts, micros(policy.delay)).otherwise(0)
+    retries = readable_events(records, PAYMENT_RETRY).withColumn("sleep", sleep)
+    queued = along_offsets(
+        checkpoint(retries.select(*POSITION, "record_ts", "sleep")),
+        slept=before(F.sum, "sleep"),
+        stream_time=before(F.max, "record_ts"),
+    )
+    arrived_at, lead = F.greatest("record_ts", "stream_time"), F.col("lead")
+    leads = queued.select(
+        *POSITION,
+        "sleep",
+        period_start(arrived_at, HOUR).alias("hour_start"),
+        (F.unix_micros(arrived_at) - F.zeroifnull("slept")).alias("lead"),
+    )
+    wait_ms = (F.greatest("largest_lead", lead) - lead) / 1000
+    return (
+        along_offsets(checkpoint(leads), largest_lead=before(F.max, lead))
+        .groupBy("partition_id", "hour_start")
+        .agg(
+            F.count("*").alias("retries"),
+            F.count_if(wait_ms > 0).alias("queued_retries"),
+            (F.sum("sleep") / 1000).alias("slept_ms"),
+            F.avg(wait_ms).alias("avg_wait_ms"),
+            F.max(wait_ms).alias("max_wait_ms"),
+        )
+    )

@@ -20,16 +20,15 @@ from orderloom.sources.tables import POSITION
 
 def typed_envelopes(records: DataFrame) -> DataFrame:
     """Every event record as typed columns, with a `decode_state` of ok, null or unreadable."""
-    state = (
-        F.when(F.col("readable"), "ok").when(F.isnull("record_value"), "null").otherwise("unreadable")
-    )
+    readable = F.col("readable")
+    state = F.when(readable, "ok").when(F.isnull("record_value"), "null").otherwise("unreadable")
     return decode_records(records, *EVENT_TOPICS).select(
         *POSITION,
         state.alias("decode_state"),
         "event_id",
         "event_type",
         "occurred_at",
-        F.when(F.col("readable"), schema_version()).alias("schema_version"),
+        F.when(readable, schema_version()).alias("schema_version"),
         "order_id",
         "customer_id",
         "transaction_id",

@@ -1,37 +1,47 @@
 """Estimates from fixed-size sketches, which need no shuffle of the rows themselves."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.time import utc_date
 from orderloom.operators.views import ordered_products
+from orderloom.session import checkpoint
 
 WEEK_DAYS = 7
 
 # A sketch keeps the 2^14 lowest hashes: under 1% standard error, whatever the order of the rows.
 CUSTOMER_SKETCH_BITS = 14
 
-# Counts from this many counters are off by less than 0.04% of all lines, so the cut at 0.4% keeps
-# every product that has 0.5% of them and none that has less than 0.3%.
+# The counters are off by less than 0.04% of all lines, and reporting only the leaders loses at most
+# 0.025% more. The cut at 0.4% thus keeps every product with 0.5% and none with less than 0.3%.
 PRODUCT_COUNTERS = 10_000
+LEADERS_PER_LANE = 4000
 HEAVY_SHARE = 0.004
 
+# The sketches of all tasks are first merged in this many lanes, so that no task gets them all.
+MERGE_LANES = 512
+
+
+def _lane() -> Column:
+    return (F.spark_partition_id() % MERGE_LANES).alias("lane")
+
 
 def active_customers(orders: DataFrame) -> DataFrame:
     """Distinct customers per day and per trailing week; a week merges its days' sketches."""
-    days = orders.groupBy(utc_date("created_at").alias("day")).agg(
+    lanes = orders.groupBy(utc_date("created_at").alias("day"), _lane()).agg(
         F.count("*").alias("orders"),
         F.theta_sketch_agg(F.xxhash64("customer_id"), CUSTOMER_SKETCH_BITS).alias("sketch"),
     )
+    merged = F.theta_union_agg("sketch", CUSTOMER_SKETCH_BITS)
+    days = lanes.groupBy("day").agg(F.sum("orders").alias("orders"), merged.alias("sketch"))
     same_day = F.col("age") == 0
-    week = F.theta_union_agg("sketch", CUSTOMER_SKETCH_BITS)
     return (
         days.withColumn("age", F.explode(F.lit(list(range(WEEK_DAYS)))))
         .groupBy(F.date_add("day", F.col("age")).alias("order_day"))
         .agg(
             F.max(F.when(same_day, F.col("orders"))).alias("order_count"),
             F.max(F.when(same_day, F.theta_sketch_estimate("sketch"))).alias("day_customers"),
-            F.theta_sketch_estimate(week).alias("week_customers"),
+            F.theta_sketch_estimate(merged).alias("week_customers"),
         )
         .where("order_count is not null")
     )
@@ -39,11 +49,13 @@ def active_customers(orders: DataFrame) -> DataFrame:
 
 def heavy_products(records: DataFrame) -> DataFrame:
     """The products that have a noticeable share of all order lines, with estimated counts."""
-    room = 2 * int(1 / HEAVY_SHARE)
-    leaders = F.expr(f"approx_top_k(product_id, {room}, {PRODUCT_COUNTERS})")
+    leaders = F.expr(f"approx_top_k(product_id, {LEADERS_PER_LANE}, {PRODUCT_COUNTERS})")
+    lines = ordered_products(records).groupBy(_lane())
+    lanes = checkpoint(lines.agg(leaders.alias("leaders"), F.count("*").alias("lines")))
     return (
-        ordered_products(records)
-        .agg(leaders.alias("leaders"), F.count("*").alias("total_lines"))
-        .select(F.inline("leaders").alias("product_id", "estimated_lines"), "total_lines")
+        lanes.select(F.inline("leaders").alias("product_id", "lines"))
+        .groupBy("product_id")
+        .agg(F.sum("lines").alias("estimated_lines"))
+        .withColumn("total_lines", lanes.agg(F.sum("lines")).scalar())
         .where(F.col("estimated_lines") >= F.col("total_lines") * HEAVY_SHARE)
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.rows import holds
 from orderloom.functions.time import instant
-from orderloom.model import IDEMPOTENCY_PREFIX, TERMINAL_STATUSES
+from orderloom.model import IDEMPOTENCY_PREFIX, IDEMPOTENCY_VALUE, TERMINAL_STATUSES
 
 
 def is_terminal(status: str = "payment_status") -> Column:
@@ -32,8 +32,21 @@ def payment_keys(keys: DataFrame) -> DataFrame:
     )
 
 
+def key_columns(expires_at: Column) -> list[Column]:
+    """The cache entry that marks a row's `order_id` as paid."""
+    return [
+        F.concat(F.lit(IDEMPOTENCY_PREFIX), "order_id").alias("cache_key"),
+        F.lit(IDEMPOTENCY_VALUE).alias("cache_value"),
+        expires_at.alias("expires_at"),
+    ]
+
+
+def is_live(now: datetime) -> Column:
+    return F.isnull("expires_at") | (F.col("expires_at") > instant(now))
+
+
 def live_keys(keys: DataFrame, now: datetime) -> DataFrame:
-    return payment_keys(keys).where(F.isnull("expires_at") | (F.col("expires_at") > instant(now)))
+    return payment_keys(keys).where(is_live(now))
 
 
 def with_guards(
@@ -58,9 +71,3 @@ def never_attempted(
     """Those of `orders` that have neither a payment nor a live key."""
     known = payments.select("order_id").union(live_keys(keys, now).select("order_id"))
     return orders.join(known, "order_id", "left_anti")
-
-
-def keyed_orders(records: DataFrame, *topics: str) -> DataFrame:
-    """Record keys as `order_id`: they show which orders are hot without decoding anything."""
-    in_topics = records.where(F.col("topic").isin(*topics))
-    return in_topics.select(F.lower(F.trim("record_key")).alias("order_id"))

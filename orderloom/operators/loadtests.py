@@ -17,6 +17,7 @@ from orderloom.session import checkpoint
 
 ORDER_SCENARIO = "order_load"
 LOAD_BAND_USERS = 50
+SUSTAINED_SECONDS = 60
 EPISODE_BUCKET = timedelta(seconds=10)
 ESTIMATED_PERCENTILES = (50, 90, 95, 99)
 
@@ -71,6 +72,32 @@ def every_run_passed(report: DataFrame) -> bool:
     return report.where("not passed").isEmpty()
 
 
+def throughput(samples: DataFrame) -> DataFrame:
+    """Each run's accepted orders per second: on average, over its best minute and at its peak.
+
+    The window sees one row per second, so its size follows a run's length and not its traffic.
+    """
+    accepted = F.col("http_status") == CREATED
+    minute = Window.partitionBy("run_id").orderBy("second").rangeBetween(1 - SUSTAINED_SECONDS, 0)
+    length = F.max("second") - F.min("second") + 1
+    totals = named(
+        requests=F.sum("requests"),
+        accepted_orders=F.sum("orders"),
+        seconds=length,
+        mean_rate=F.sum("orders") / length,
+        sustained_rate=F.max("in_minute") / F.least(length, F.lit(SUSTAINED_SECONDS)),
+        peak_rate=F.max("orders"),
+    )
+    return (
+        _order_requests(samples, second=F.unix_seconds("sent_at"), accepted=accepted)
+        .groupBy("run_id", "second")
+        .agg(F.count("*").alias("requests"), F.count_if("accepted").alias("orders"))
+        .withColumn("in_minute", F.sum("orders").over(minute))
+        .groupBy("run_id")
+        .agg(*totals)
+    )
+
+
 def response_checks(samples: DataFrame) -> DataFrame:
     """Per run, how many responses pass each of the two checks on an order's answer."""
     body = parse_standard(F.col("response_body"), "map<string,string>")
@@ -84,7 +111,11 @@ def response_checks(samples: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("taken"), *(F.count_if(name).alias(name) for name in checks))
         .unpivot(["run_id", "taken"], list(checks), "check_name", "passes")
         .selectExpr(
-            "run_id", "check_name", "passes", "taken - passes as fails", "passes / taken as pass_rate"
+            "run_id",
+            "check_name",
+            "passes",
+            "taken - passes as fails",
+            "passes / taken as pass_rate",
         )
     )
 

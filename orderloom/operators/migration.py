@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.messages import decode_records, schema_version
 from orderloom.functions.rows import computed_once
-from orderloom.functions.strict_json import parse_standard
 from orderloom.model import EVENT_TOPICS
 
 _ANY_OBJECT = "map<string,variant>"
@@ -21,7 +20,7 @@ _ANY_OBJECT = "map<string,variant>"
 class Migration:
     """What the version after `from_version` changes in the payload.
 
-    By default totals become JSON strings, which no consumer can mistake for a floating point number.
+    By default totals become JSON strings, which no consumer can mistake for a float.
     """
 
     from_version: int = 1
@@ -48,7 +47,7 @@ def migrate(records: DataFrame, migration: Migration) -> DataFrame:
     due = F.col("readable") & (schema_version() == migration.from_version)
     parsed = computed_once(
         decode_records(records, *EVENT_TOPICS),
-        fields=F.when(due, parse_standard(F.col("record_value"), "variant").cast(_ANY_OBJECT)),
+        fields=F.when(due, F.try_parse_json("record_value").cast(_ANY_OBJECT)),
     )
     fields, new_version = F.col("fields"), F.lit(migration.from_version + 1)
     rewritten = F.map_concat(

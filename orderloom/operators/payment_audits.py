@@ -32,7 +32,9 @@ STUCK_AFTER = timedelta(minutes=5)
 RETRY_TOPIC_RETENTION = timedelta(hours=24)
 
 
-def unprocessed(records: DataFrame, payments: DataFrame, keys: DataFrame, now: datetime) -> DataFrame:
+def unprocessed(
+    records: DataFrame, payments: DataFrame, keys: DataFrame, now: datetime
+) -> DataFrame:
     """The placed orders that neither a live key nor a settled payment accounts for."""
     orders = (
         readable_events(records, ORDER_PLACED)
@@ -53,7 +55,9 @@ def unprocessed(records: DataFrame, payments: DataFrame, keys: DataFrame, now: d
     )
 
 
-def redelivered(records: DataFrame, payments: DataFrame, keys: DataFrame, now: datetime) -> DataFrame:
+def redelivered(
+    records: DataFrame, payments: DataFrame, keys: DataFrame, now: datetime
+) -> DataFrame:
     """The orders delivered more than once, with the `guard` that a further delivery would meet."""
     orders = (
         readable_events(records, ORDER_PLACED)
@@ -77,9 +81,8 @@ def redelivered(records: DataFrame, payments: DataFrame, keys: DataFrame, now: d
 
 def stuck(payments: DataFrame, records: DataFrame, policy: RetryPolicy, now: datetime) -> DataFrame:
     """The payments that have been unsettled for too long, and what each is waiting for."""
-    overdue = payments.where(
-        ~F.col("status").isin(*TERMINAL_STATUSES) & (F.col("created_at") < instant(now - STUCK_AFTER))
-    )
+    unsettled = payments.where(~F.col("status").isin(*TERMINAL_STATUSES))
+    overdue = unsettled.where(F.col("created_at") < instant(now - STUCK_AFTER))
     retries = (
         readable_events(records, PAYMENT_RETRY)
         .groupBy("order_id", "attempts")

@@ -1,4 +1,6 @@
-"""Corrections to the payment table: saved rows and missing amounts."""
+"""Corrections to the payment table and its cache: saved rows, missing amounts and wrong keys."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,8 +8,10 @@ from pyspark.sql import functions as F
 from orderloom.algorithms.skew import salted_join
 from orderloom.functions.messages import readable_events
 from orderloom.functions.money import table_amount
-from orderloom.functions.rows import first_in_log
-from orderloom.model import ORDER_PLACED
+from orderloom.functions.rows import first_in_log, named
+from orderloom.functions.time import instant, shifted
+from orderloom.model import IDEMPOTENCY_PREFIX, IDEMPOTENCY_TTL, ORDER_PLACED, SUCCESS
+from orderloom.operators.guards import is_live, key_columns
 
 
 def judge_saves(saves: DataFrame, payments: DataFrame) -> DataFrame:
@@ -63,3 +67,24 @@ def recovered_amounts(payments: DataFrame, orders: DataFrame, records: DataFrame
         .withColumn("total_price", F.coalesce("order_total", "event_total", "total_price"))
         .select(*payments.columns, source.alias("amount_source"))
     )
+
+
+def repaired_keys(keys: DataFrame, payments: DataFrame, now: datetime) -> DataFrame:
+    """Every cache entry, and every one that a recent success lacks, with its `action`.
+
+    A recent success without a live key has one 'added'. Any other entry is 'kept' unless it has
+    'expired', or is 'unbacked' by a successful payment and so would block an unpaid order.
+    """
+    paid = payments.where(F.col("status") == SUCCESS)
+    due = paid.select(key_columns(shifted("created_at", IDEMPOTENCY_TTL)))
+    present = F.isnotnull("cache_value")
+    lacking = (F.col("due_expiry") > instant(now)) & ~(present & is_live(now))
+    unbacked = F.col("cache_key").startswith(IDEMPOTENCY_PREFIX) & F.isnull("due_value")
+    action = F.when(lacking, "added").when(~is_live(now), "expired").when(unbacked, "unbacked")
+    columns = named(
+        cache_value=F.when(lacking, F.col("due_value")).otherwise(F.col("cache_value")),
+        expires_at=F.when(lacking, F.col("due_expiry")).otherwise(F.col("expires_at")),
+        action=action.otherwise("kept"),
+    )
+    entries = keys.join(due.toDF("cache_key", "due_value", "due_expiry"), "cache_key", "full")
+    return entries.where(present | lacking).select("cache_key", *columns)

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.algorithms.percentiles import describe
-from orderloom.functions.strict_json import as_integer, bind, parse_standard
+from orderloom.functions.rows import bind
+from orderloom.functions.strict_json import as_integer, parse_standard
 from orderloom.model import TERMINAL_STATUSES
 from orderloom.operators.loadtests import distinct_samples
 

@@ -22,9 +22,8 @@ def rollup_by_time(payments: DataFrame) -> DataFrame:
         *(F.count_if(group).alias(name) for name, group in counts.items()),
         *(F.sum(F.when(group, amount)).alias(name) for name, group in amounts.items()),
     )
-    periods = hours.withColumn("day", period_start("hour", DAY)).selectExpr(
-        "stack(3, 'hour', hour, 'day', day, 'all', null) as (grain, period_start)", *counts, *amounts
-    )
+    grains = F.expr("stack(3, 'hour', hour, 'day', day, 'all', null) as (grain, period_start)")
+    periods = hours.withColumn("day", period_start("hour", DAY)).select(grains, *counts, *amounts)
     overall_even_if_empty = payments.sparkSession.sql("SELECT 'all' AS grain")
     return (
         periods.unionByName(overall_even_if_empty, allowMissingColumns=True)

@@ -14,6 +14,11 @@ def load_test_report(
     return loadtests.run_report(read_table(spark, data_dir, "http_samples"), thresholds)
 
 
+def load_test_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many orders per second each run got accepted: mean, sustained and peak."""
+    return loadtests.throughput(read_table(spark, data_dir, "http_samples"))
+
+
 def load_test_poll_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The consumer lag and confirmed revenue that each run saw when it polled the views."""
     return polls.poll_trends(read_table(spark, data_dir, "http_samples"))

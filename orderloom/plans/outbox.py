@@ -23,7 +23,7 @@ def outbox_relay(
     stream: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Publish outbox rows to their topics as they arrive, and list what is published."""
-    rows = stream_table(spark, data_dir, "outbox_events", stream.files_per_batch)
+    rows = stream_table(spark, data_dir, "outbox_events", stream.batch_size)
     return relay.relay_outbox(rows, output or new_location(spark), stream).selectExpr(
         "outbox_id",
         "topic",
@@ -45,6 +45,11 @@ def outbox_relay_audit(
     return outbox.relay_audit(rows, records, now, retention_hours)
 
 
+def outbox_relay_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour by hour, whether the relay to each topic was up, and its delay."""
+    return outbox.relay_health(*read_tables(spark, data_dir, "outbox_events", "topic_records"))
+
+
 def outbox_backfill(
     spark: SparkSession, data_dir: str, *, output: str | None = None, now: datetime = EXPORTED_AT
 ) -> DataFrame:

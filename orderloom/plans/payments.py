@@ -4,16 +4,15 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderloom.jobs import charging, corrections, screening
 from orderloom.model import RetryPolicy
 from orderloom.plans import EXPORTED_AT
 from orderloom.sources.catalog import IDEMPOTENCY_KEYS, PAYMENTS, open_store
-from orderloom.sources.store import COMMIT, Store
-from orderloom.sources.tables import read_table, read_tables, stream_table
-from orderloom.streaming import once, retries
-from orderloom.streaming.runner import StreamOptions
+from orderloom.sources.store import Store
+from orderloom.sources.tables import read_table, read_tables
+from orderloom.streaming import once, retries, services
+from orderloom.streaming.runner import StreamOptions, arriving_records
 
 
 def payment_processing(
@@ -28,10 +27,24 @@ def payment_processing(
     store = open_store(spark, output, data_dir, PAYMENTS, IDEMPOTENCY_KEYS)
     records, draws = read_tables(spark, data_dir, "topic_records", "payment_draws")
     charging.process_payments(store, records, draws, policy, now)
-    changed = (F.col(COMMIT) == store.version).alias("changed")
-    return store.read(PAYMENTS, with_commit=True).select(
-        "order_id", "customer_id", "status", "attempts", "total_price", "transaction_id", changed
-    )
+    return charging.payment_overview(store, changed_after=store.version - 1)
+
+
+def payment_service_stream(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    stream: StreamOptions = StreamOptions(),
+    policy: RetryPolicy = RetryPolicy(),
+    now: datetime | None = EXPORTED_AT,
+) -> DataFrame:
+    """Settle orders as they arrive, with events, keys and dead letters; list all payments."""
+    store = open_store(spark, output, data_dir, PAYMENTS, IDEMPOTENCY_KEYS)
+    records = arriving_records(spark, data_dir, stream)
+    draws = partial(read_table, spark, data_dir, "payment_draws")
+    services.settle_payments(records, draws, store, stream, policy, now)
+    return charging.payment_overview(store, changed_after=0)
 
 
 def payment_retry_handler(
@@ -81,6 +94,14 @@ def payment_amount_backfill(
     return recovered.select("id", "order_id", "status", "total_price", "amount_source")
 
 
+def idempotency_key_repair(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, now: datetime = EXPORTED_AT
+) -> DataFrame:
+    """Store the cache without expired and unbacked keys and with the missing ones; list each."""
+    store = open_store(spark, output, data_dir, PAYMENTS, IDEMPOTENCY_KEYS)
+    return corrections.repair_keys(store, now)
+
+
 def approx_processed_filter(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
@@ -101,7 +122,7 @@ def payment_state_stream(
 ) -> DataFrame:
     """Attempt the payments of arriving orders with a delay between tries; list their states."""
     store = Store(spark, output)
-    records = stream_table(spark, data_dir, "topic_records", stream.files_per_batch)
+    records = arriving_records(spark, data_dir, stream)
     table = partial(read_table, spark, data_dir)
     retries.track_payments(records, table, store, stream, policy, now)
     return store.read(retries.PAYMENT_STATES).where("status is not null").drop("started_at")
@@ -118,7 +139,7 @@ def retry_delay_stream(
 ) -> DataFrame:
     """Queue arriving retries until they are due, and list the released and the waiting ones."""
     store = Store(spark, output)
-    records = stream_table(spark, data_dir, "topic_records", stream.files_per_batch)
+    records = arriving_records(spark, data_dir, stream)
     retries.delay_retries(records, store, stream, policy, now)
     return retries.delay_queue(store).drop(
         "topic", "record_key", "record_value", "record_ts", "headers"
@@ -134,6 +155,6 @@ def first_delivery_stream(
 ) -> DataFrame:
     """Pass each arriving order at most once in 24 hours, and list the records that passed."""
     store = Store(spark, output)
-    records = stream_table(spark, data_dir, "topic_records", stream.files_per_batch)
+    records = arriving_records(spark, data_dir, stream)
     once.pass_first_deliveries(records, store, stream)
     return store.read(once.FIRST_DELIVERIES)

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.operators import baskets, customers, estimates, revenue
 from orderloom.sources.store import Store
-from orderloom.sources.tables import read_table, read_tables, stream_table
-from orderloom.streaming import bursts, once, windows
-from orderloom.streaming.runner import StreamOptions
+from orderloom.sources.tables import read_table, read_tables
+from orderloom.streaming import bursts, once, trending
+from orderloom.streaming.runner import StreamOptions, arriving_records
 
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +23,7 @@ def revenue_once_stream(
 ) -> DataFrame:
     """Total arriving payments by hour with every order counted once, and list the totals."""
     store = Store(spark, output)
-    records = stream_table(spark, data_dir, "topic_records", stream.files_per_batch)
+    records = arriving_records(spark, data_dir, stream)
     once.count_revenue_once(records, store, stream)
     return store.read(once.HOURLY_REVENUE).where("paid_orders > 0")
 
@@ -47,9 +47,9 @@ def trending_products_stream(
 ) -> DataFrame:
     """Rank products by distinct orders as records arrive, and list each hour's top five."""
     store = Store(spark, output)
-    records = stream_table(spark, data_dir, "topic_records", stream.files_per_batch)
-    windows.rank_trending_products(records, store, stream)
-    return store.read(windows.TRENDING)
+    records = arriving_records(spark, data_dir, stream)
+    trending.rank_trending_products(records, store, stream)
+    return store.read(trending.TRENDING)
 
 
 def product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +91,6 @@ def customer_bursts_stream(
 ) -> DataFrame:
     """Watch for bursts of orders, as from card testing or a looping client, and list them."""
     store = Store(spark, output)
-    records = stream_table(spark, data_dir, "topic_records", stream.files_per_batch)
+    records = arriving_records(spark, data_dir, stream)
     bursts.watch_bursts(records, store, stream)
     return store.read(bursts.BURSTS)

@@ -8,7 +8,8 @@ WITH dated AS (
     FROM payments
 )
 SELECT
-    CASE grouping(day_start, hour_start) WHEN 0 THEN 'hour' WHEN 1 THEN 'day' ELSE 'all' END AS grain,
+    CASE grouping(day_start, hour_start) WHEN 0 THEN 'hour' WHEN 1 THEN 'day' ELSE 'all' END
+        AS grain,
     coalesce(hour_start, day_start) AS period_start,
     count(*) FILTER (status = 'SUCCESS') AS successes,
     count(*) FILTER (status = 'FAILED') AS failures,

@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.jobs import dead_letters as letters
 from orderloom.jobs import retention
+from orderloom.model import RetryPolicy
 from orderloom.operators import consumers, topics
+from orderloom.operators.dead_letters import daily_causes
 from orderloom.plans import EXPORTED_AT
 from orderloom.session import new_location
 from orderloom.sources.catalog import RECORDS, open_store
 from orderloom.sources.store import Store
-from orderloom.sources.tables import read_table, read_tables, stream_table
+from orderloom.sources.tables import read_table, read_tables
 from orderloom.streaming import relay
-from orderloom.streaming.runner import StreamOptions
+from orderloom.streaming.runner import StreamOptions, arriving_records
 
 
 def topic_archive(
@@ -24,7 +26,7 @@ def topic_archive(
     stream: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """File arriving records by topic and day, and describe what the archive holds."""
-    records = stream_table(spark, data_dir, "topic_records", stream.files_per_batch)
+    records = arriving_records(spark, data_dir, stream)
     return topics.manifest(relay.archive_topics(records, output or new_location(spark), stream))
 
 
@@ -43,6 +45,11 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.offset_gaps(read_table(spark, data_dir, "topic_records"))
 
 
+def partition_key_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each partition's load and busiest key, and the keys whose records it has to share."""
+    return topics.key_balance(read_table(spark, data_dir, "topic_records"))
+
+
 def topic_resume_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each consumer group would read if it restarted now."""
     records, commits = read_tables(spark, data_dir, "topic_records", "consumer_commits")
@@ -62,6 +69,18 @@ def consumer_lag_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return consumers.hourly_lag(*read_tables(spark, data_dir, "consumer_commits", "topic_records"))
 
 
+def consumer_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When and how far consumer groups moved back, which is where redeliveries come from."""
+    return consumers.rewinds(read_table(spark, data_dir, "consumer_commits"))
+
+
+def retry_blocking_delay(
+    spark: SparkSession, data_dir: str, *, policy: RetryPolicy = RetryPolicy()
+) -> DataFrame:
+    """How long retries queue behind a consumer that sleeps through each retry delay."""
+    return consumers.blocking_waits(read_table(spark, data_dir, "topic_records"), policy)
+
+
 def dead_letters(
     spark: SparkSession, data_dir: str, *, output: str | None = None, now: datetime = EXPORTED_AT
 ) -> DataFrame:
@@ -72,6 +91,11 @@ def dead_letters(
     return store.read(letters.DEAD_LETTERS).drop("record_ts", "headers")
 
 
+def dead_letter_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The errors that filled the dead letter topics, day by day."""
+    return daily_causes(read_table(spark, data_dir, "topic_records"))
+
+
 def dead_letter_replay(
     spark: SparkSession, data_dir: str, *, output: str | None = None, now: datetime = EXPORTED_AT
 ) -> DataFrame:

@@ -8,9 +8,9 @@ from orderloom.jobs import views as stored
 from orderloom.operators import lateness, views
 from orderloom.plans import EXPORTED_AT
 from orderloom.sources.store import Store
-from orderloom.sources.tables import read_table, stream_table
+from orderloom.sources.tables import read_table
 from orderloom.streaming import services, windows
-from orderloom.streaming.runner import StreamOptions
+from orderloom.streaming.runner import StreamOptions, arriving_records
 
 
 def analytics_views(
@@ -22,7 +22,7 @@ def analytics_views(
 ) -> DataFrame:
     """Update the minute, product, outcome and revenue views as records arrive, and list them."""
     store = Store(spark, output)
-    records = stream_table(spark, data_dir, "topic_records", stream.files_per_batch)
+    records = arriving_records(spark, data_dir, stream)
     services.keep_views(records, store, stream)
     return stored.all_views(store)
 
@@ -36,7 +36,7 @@ def orders_per_minute(
 ) -> DataFrame:
     """Count arriving order records per minute, late ones included, and list the totals."""
     store = Store(spark, output)
-    records = stream_table(spark, data_dir, "topic_records", stream.files_per_batch)
+    records = arriving_records(spark, data_dir, stream)
     windows.count_orders_per_minute(records, store, stream)
     return store.read(windows.MINUTE_TOTALS)
 

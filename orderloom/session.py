@@ -4,6 +4,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -52,3 +53,8 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A frame that the optimiser knows to be empty, so that joins with it cost nothing."""
+    return spark.createDataFrame([], schema).limit(0)

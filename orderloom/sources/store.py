@@ -22,15 +22,16 @@ from dataclasses import dataclass
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from orderloom.session import new_location
+from orderloom.algorithms.skew import small_side_join
+from orderloom.session import checkpoint, new_location, no_rows
 from orderloom.sources.files import Files
+from orderloom.sources.tables import conform
 
 COMMIT = "_commit"
 
-# A keyed table is rewritten as one folder once this many changes have piled up on it.
-COMPACT_AFTER = 32
+# Once a table has this many folders, the next change to it also merges the newer ones.
+MAX_FOLDERS = 32
 
 
 @dataclass(frozen=True)
@@ -58,7 +59,7 @@ class Change:
 
 
 def add(table: Table, rows: DataFrame, **subfolders: Column) -> Change:
-    """Add `rows` to a table, split into subfolders by the given expressions."""
+    """Add `rows` to a table, split into subfolders by expressions over its columns."""
     return Change(table, rows, None, subfolders)
 
 
@@ -98,14 +99,23 @@ class Store:
     def read(self, table: Table, with_commit: bool = False) -> DataFrame:
         """A table's rows, optionally with the commit that wrote each (0 for an original's)."""
         folders = self.folders(table)
-        if not folders and table in self._originals:
-            rows = self._conform(table, self._originals[table], commit=0)
-        elif table.key and len(folders) > 1:
+        if table.key and len(folders) > 1:
             rows = _combine(table, self.scan(table, folders[:1]), self.scan(table, folders[1:]))
         else:
-            rows = self.scan(table, folders)
+            rows = self._as_written(table)
         return rows if with_commit else rows.drop(COMMIT)
 
+    def lookup(self, table: Table, wanted: DataFrame) -> DataFrame:
+        """The rows that match a row of `wanted`, whose columns must be part of the table's key.
+
+        While few rows are wanted, as in a micro-batch, the table is scanned once and not shuffled.
+        """
+        rows = self._as_written(table)
+        if self.folders(table) or table in self._originals:
+            matches = small_side_join(rows, wanted.distinct(), wanted.columns, "left_semi")
+            rows = checkpoint(_resolve(table, matches).select(rows.columns))
+        return rows.drop(COMMIT)
+
     def read_since(self, table: Table, version: int) -> DataFrame | None:
         """The rows appended after commit `version`, or None if the table has not changed."""
         newer = [folder for folder in self.folders(table) if _written_by(folder) > version]
@@ -114,14 +124,14 @@ class Store:
         return self.scan(table, newer).where(F.col(COMMIT) > version).drop(COMMIT)
 
     def absent_from(self, table: Table, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
-        """Those of `rows` that the table does not hold yet; adding only these makes a rerun safe."""
+        """Those of `rows` that the table lacks; adding only these makes a rerun safe."""
         return rows.join(self.read(table).select(*identity), list(identity), "left_anti")
 
     def scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
         """The rows in some of a table's folders, just as they were written."""
         schema = f"{table.schema}, {COMMIT} bigint"
         if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
+            return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
         return reader.parquet(*(f"{self.root}/{folder}" for folder in folders))
 
@@ -162,27 +172,32 @@ class Store:
                 unused.append(f"{self.root}/{folder}")
         return sorted(unused)
 
+    def _as_written(self, table: Table) -> DataFrame:
+        if not self.folders(table) and table in self._originals:
+            return conform(self._originals[table], table.schema, f"0L as {COMMIT}")
+        return self.scan(table, self.folders(table))
+
     def _write(self, change: Change) -> list[str]:
+        """Write one change and return the folders that its table then consists of."""
         table, version = change.table, self.version + 1
-        keep = self.folders(table) if change.keep is None else list(change.keep)
-        rows = change.rows.withColumns(dict(change.subfolders))
-        rows = self._conform(table, rows, version, *change.subfolders)
-        first_copy = not keep and table in self._originals
-        if change.keep is None and (first_copy or (table.key and len(keep) > COMPACT_AFTER)):
-            current = self.read(table, with_commit=True).withColumns(dict(change.subfolders))
-            rows, keep = _combine(table, current, rows), []
+
+        def filed(rows: DataFrame) -> DataFrame:
+            # Rows that are merely moved keep the commit that first wrote them.
+            written_by = COMMIT if COMMIT in rows.columns else f"{version}L as {COMMIT}"
+            labelled = rows.withColumns(dict(change.subfolders))
+            return conform(labelled, table.schema, written_by, *change.subfolders)
+
+        rows, keep = filed(change.rows), change.keep
+        if keep is None:
+            keep, merged = _split_for_merging(self.folders(table), version)
+            if merged:
+                rows = _resolve(table, filed(self.scan(table, merged)).union(rows))
+            elif not keep and table in self._originals:
+                rows = _combine(table, filed(self._as_written(table)), rows)
         folder = f"{table.name}/{version:08d}-{uuid.uuid4().hex}"
         rows.write.partitionBy(*change.subfolders).parquet(f"{self.root}/{folder}")
         return [*keep, folder]
 
-    @staticmethod
-    def _conform(table: Table, rows: DataFrame, commit: int, *extra: str) -> DataFrame:
-        """`rows` in the table's layout. Rows that are merely moved keep their commit."""
-        fields = StructType.fromDDL(table.schema).fields
-        columns = [f"cast({f.name} as {f.dataType.simpleString()}) as {f.name}" for f in fields]
-        written_by = COMMIT if COMMIT in rows.columns else f"{commit}L as {COMMIT}"
-        return rows.selectExpr(*columns, written_by, *extra)
-
     @staticmethod
     def _listing(version: int) -> str:
         return f"_commits/{version:08d}.json"
@@ -207,15 +222,36 @@ def _written_by(folder: str) -> int:
     return int(folder.split("/")[1].partition("-")[0])
 
 
-def _combine(table: Table, base: DataFrame, later: DataFrame) -> DataFrame:
-    """A table's content, given rows that are already combined and rows added after them."""
+def _split_for_merging(folders: list[str], version: int) -> tuple[list[str], list[str]]:
+    """The folders to leave as they are, and the newer ones to merge into commit `version`.
+
+    A folder is merged once as many commits have followed it as it covers, so a row is written
+    again only a logarithmic number of times.
+    """
+    if len(folders) >= MAX_FOLDERS:
+        began = 0
+        for place, ended in enumerate(map(_written_by, folders)):
+            if 0 < ended - began <= version - ended:
+                return folders[:place], folders[place:]
+            began = ended
+    return folders, []
+
+
+def _resolve(table: Table, rows: DataFrame) -> DataFrame:
+    """Rows of several commits as the table shows them: summed up, or the newest of each key."""
     key = list(table.key)
     if not key:
-        return base.unionByName(later)
+        return rows
     if table.additive:
-        counters = [F.sum(name).alias(name) for name in base.columns if name not in (*key, COMMIT)]
-        totals = base.unionByName(later).groupBy(key).agg(*counters, F.max(COMMIT).alias(COMMIT))
-        return totals.select(base.columns)
+        counters = [F.sum(name).alias(name) for name in rows.columns if name not in (*key, COMMIT)]
+        return rows.groupBy(key).agg(*counters, F.max(COMMIT).alias(COMMIT)).select(rows.columns)
     age = F.rank().over(Window.partitionBy(key).orderBy(F.desc(COMMIT)))
-    newest = later.withColumn("_age", age).where("_age = 1").drop("_age")
-    return base.join(later, key, "left_anti").unionByName(newest).select(base.columns)
+    return rows.withColumn("_age", age).where("_age = 1").drop("_age")
+
+
+def _combine(table: Table, base: DataFrame, later: DataFrame) -> DataFrame:
+    """`_resolve` for a large, already resolved `base`, which few `later` rows leave unshuffled."""
+    if table.additive or not table.key:
+        return _resolve(table, base.union(later))
+    unchanged = base.join(later, list(table.key), "left_anti").select(base.columns)
+    return unchanged.union(_resolve(table, later))

@@ -3,6 +3,7 @@
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 _PAYMENT = (
     "id string, customer_id string, order_id string, transaction_id string, status string,"
@@ -44,6 +45,13 @@ PARTITION = ["topic", "partition_id"]
 POSITION = [*PARTITION, "record_offset"]
 
 
+def conform(rows: DataFrame, schema: str, *further: str) -> DataFrame:
+    """The columns of `schema`, in its order and types, followed by `further` expressions."""
+    fields = StructType.fromDDL(schema).fields
+    columns = [f"cast({f.name} as {f.dataType.simpleString()}) as {f.name}" for f in fields]
+    return rows.selectExpr(*columns, *further)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table at `<data_dir>/<name>.parquet`, which may be one file or a folder of files."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{_literal(data_dir)}/{name}.parquet")
@@ -57,7 +65,8 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A table as a stream of its files, oldest first, including those that appear later."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    # By default Spark would pass over a late file that is a week older than the newest one.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream takes a single file only through a pattern, so the name is written as one.

@@ -42,17 +42,14 @@ def watch_bursts(records: DataFrame, store: Store, options: StreamOptions) -> No
 
     def step(batch: DataFrame) -> list[Change]:
         slot = period_start("record_ts", SESSION_GAP).alias("slot")
-        activity = fresh = checkpoint(
+        fresh = checkpoint(
             batch.groupBy("customer_id", slot, "order_id").agg(
                 F.min("record_ts").alias("first_at"),
                 F.max("record_ts").alias("last_at"),
                 F.count("*").alias("deliveries"),
             )
         )
-        if store.folders(ACTIVITY):
-            customers = fresh.select("customer_id").distinct()
-            earlier = salted_join(store.read(ACTIVITY), customers, ["customer_id"], "left_semi")
-            activity = checkpoint(earlier).unionByName(fresh)
+        activity = store.lookup(ACTIVITY, fresh.select("customer_id")).union(fresh)
         return [add(ACTIVITY, fresh), add(BURSTS, _bursts(activity))]
 
     feed(store, BURSTS.name, orders, step, options)

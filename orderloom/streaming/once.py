@@ -55,8 +55,8 @@ def pass_first_deliveries(
         )
         stream_time = passed.agg(F.max("record_ts")).scalar()
         periods = suppressed.union(passed.select(suppressed.columns))
-        still_open = F.coalesce(F.col("expires_at") > stream_time, F.lit(True))
-        return [add(FIRST_DELIVERIES, passed), replace(SUPPRESSED_ORDERS, periods.where(still_open))]
+        still_open = periods.where(F.coalesce(F.col("expires_at") > stream_time, F.lit(True)))
+        return [add(FIRST_DELIVERIES, passed), replace(SUPPRESSED_ORDERS, still_open)]
 
     feed(store, FIRST_DELIVERIES.name, deliveries, step, options)
 
@@ -74,7 +74,7 @@ def count_revenue_once(records: DataFrame, store: Store, options: StreamOptions)
         changed = checkpoint(
             batch.groupBy("order_id")
             .agg(F.min("record").alias("first"))
-            .join(store.read(COUNTED_PAYMENTS), "order_id", "left")
+            .join(store.lookup(COUNTED_PAYMENTS, batch.select("order_id")), "order_id", "left")
             .where("counted is null or first < counted")
         )
         corrections = (

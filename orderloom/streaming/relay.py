@@ -9,19 +9,28 @@ from pyspark.sql import functions as F
 from orderloom.functions.identifiers import topic_folder
 from orderloom.functions.time import utc_date
 from orderloom.operators.outbox import route
-from orderloom.streaming.runner import StreamOptions, run_to_end
+from orderloom.session import no_rows
+from orderloom.sources import kafka
+from orderloom.streaming.runner import StreamOptions, run
 
 
 def _land(rows: DataFrame, path: str, folders: list[str], options: StreamOptions) -> DataFrame:
     writer = rows.writeStream.format("parquet").option("path", path).partitionBy(folders)
-    run_to_end(writer, f"{path}/_progress", options)
+    run(writer, f"{path}/_progress", options)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).drop(*folders)
 
 
 def relay_outbox(outbox: DataFrame, destination: str, options: StreamOptions) -> DataFrame:
-    """Publish a stream of outbox rows to one folder per topic; return all that is published."""
-    records = route(outbox).withColumn("destination", topic_folder("topic"))
-    return _land(records, destination, ["destination"], options)
+    """Publish a stream of outbox rows to one folder per topic; return what the folders hold.
+
+    With `kafka_servers` the records go to those brokers, and only progress is kept here.
+    """
+    records = route(outbox)
+    if options.kafka_servers:
+        run(kafka.publisher(records, options.kafka_servers), f"{destination}/_progress", options)
+        return no_rows(records.sparkSession, records.schema)
+    filed = records.withColumn("destination", topic_folder("topic"))
+    return _land(filed, destination, ["destination"], options)
 
 
 def archive_topics(records: DataFrame, destination: str, options: StreamOptions) -> DataFrame:

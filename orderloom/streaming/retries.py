@@ -3,13 +3,15 @@
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.algorithms.skew import prefilter
 from orderloom.functions.messages import readable_events
+from orderloom.functions.rows import named
 from orderloom.functions.time import instant, shifted
 from orderloom.model import ORDER_PLACED, PAYMENT_RETRY, RetryPolicy
-from orderloom.operators.guards import is_terminal, never_attempted
+from orderloom.operators.guards import never_attempted
 from orderloom.operators.payments import states_at
 from orderloom.session import checkpoint
 from orderloom.sources.store import Change, Store, Table, add, replace
@@ -44,19 +46,31 @@ def track_payments(
     `table` reads the payments, keys and draws by name, afresh for each batch.
     """
 
+    def due() -> DataFrame:
+        waiting = store.read(PAYMENT_STATES).where(F.col("next_due_at") <= instant(clock(now)))
+        return waiting.select("order_id", "started_at")
+
     def step(batch: DataFrame) -> list[Change]:
-        moment = clock(now)
-        arrivals = batch.groupBy("order_id").agg(F.min("record_ts").alias("arrived_at"))
-        moving = (
-            never_attempted(arrivals, table("payments"), table("idempotency_keys"), moment)
-            .join(store.read(PAYMENT_STATES), "order_id", "full")
-            .where(~is_terminal("status") | (F.col("arrived_at") < F.col("started_at")))
-            .select("order_id", F.least("arrived_at", "started_at").alias("started_at"))
+        moment, waiting, arrivals = clock(now), due(), checkpoint(_earliest_starts(batch))
+        relevant = prefilter(arrivals.union(waiting).select("order_id"))
+        payments, draws = relevant(table("payments")), relevant(table("payment_draws"))
+        known = store.lookup(PAYMENT_STATES, arrivals.select("order_id"))
+        starting = (
+            never_attempted(arrivals, payments, table("idempotency_keys"), moment)
+            .join(known.selectExpr("order_id", "started_at as known_start"), "order_id", "left")
+            .where("known_start is null or started_at < known_start")
+            .drop("known_start")
         )
-        return [add(PAYMENT_STATES, states_at(moving, table("payment_draws"), policy, moment))]
+        moving = _earliest_starts(starting.union(waiting))
+        return [add(PAYMENT_STATES, states_at(moving, draws, policy, moment))]
+
+    placed = readable_events(records, ORDER_PLACED)
+    orders = placed.selectExpr("order_id", "record_ts as started_at")
+    feed(store, PAYMENT_STATES.name, orders, step, options, due=due)
+
 
-    orders = readable_events(records, ORDER_PLACED).select("order_id", "record_ts")
-    feed(store, PAYMENT_STATES.name, orders, step, options, timed=True)
+def _earliest_starts(orders: DataFrame) -> DataFrame:
+    return orders.groupBy("order_id").agg(F.min("started_at").alias("started_at"))
 
 
 def delay_retries(
@@ -66,19 +80,27 @@ def delay_retries(
     policy: RetryPolicy,
     now: datetime | None = None,
 ) -> None:
-    """Release each retry record once its delay is over; an exhausted one has nothing to wait for."""
+    """Release each retry record once its delay is over; an exhausted one need not wait."""
     exhausted = F.col("attempts") >= policy.max_attempts
     due_at = F.when(exhausted, F.col("record_ts")).otherwise(shifted("record_ts", policy.delay))
     retries = readable_events(records, PAYMENT_RETRY).select(
-        *records.columns, "order_id", "attempts", exhausted.alias("exhausted"), due_at.alias("due_at")
+        *records.columns, "order_id", "attempts", *named(exhausted=exhausted, due_at=due_at)
     )
 
+    def is_due() -> Column:
+        return F.col("due_at") <= instant(clock(now))
+
+    def due() -> DataFrame:
+        return store.read(WAITING_RETRIES).where(is_due())
+
     def step(batch: DataFrame) -> list[Change]:
-        queue = checkpoint(batch).unionByName(store.read(WAITING_RETRIES))
-        due = F.col("due_at") <= instant(clock(now))
-        return [add(RELEASED_RETRIES, queue.where(due)), replace(WAITING_RETRIES, queue.where(~due))]
+        queue, ready = checkpoint(batch).unionByName(store.read(WAITING_RETRIES)), is_due()
+        return [
+            add(RELEASED_RETRIES, queue.where(ready)),
+            replace(WAITING_RETRIES, queue.where(~ready)),
+        ]
 
-    feed(store, RELEASED_RETRIES.name, retries, step, options, timed=True)
+    feed(store, RELEASED_RETRIES.name, retries, step, options, due=due)
 
 
 def delay_queue(store: Store) -> DataFrame:

@@ -3,12 +3,15 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from orderloom.session import checkpoint
+from orderloom.session import checkpoint, no_rows
+from orderloom.sources import kafka
 from orderloom.sources.store import Change, Store
+from orderloom.sources.tables import stream_table
 
 Step = Callable[[DataFrame], Sequence[Change]]
 
@@ -18,12 +21,15 @@ class StreamOptions:
     """How a stream is run.
 
     `progress` is the checkpoint folder, by default one inside the output. Without `poll_seconds`
-    a job handles what has arrived and stops; with it the job keeps looking for more.
+    a job handles what has arrived and stops; with it the job keeps looking for more. With
+    `kafka_servers`, topic records come from those brokers instead of the table's files.
+    `batch_size` limits a micro-batch to that many files or Kafka records.
     """
 
     progress: str | None = None
-    files_per_batch: int | None = None
+    batch_size: int | None = None
     poll_seconds: float | None = None
+    kafka_servers: str | None = None
 
 
 def clock(now: datetime | None) -> datetime:
@@ -31,14 +37,26 @@ def clock(now: datetime | None) -> datetime:
     return now or datetime.now(UTC)
 
 
-def run_to_end(writer: DataStreamWriter, default_progress: str, options: StreamOptions) -> None:
+def arriving_records(spark: SparkSession, data_dir: str, options: StreamOptions) -> DataFrame:
+    """The records of all topics as a stream."""
+    if options.kafka_servers:
+        return kafka.subscribe(spark, options.kafka_servers, batch_size=options.batch_size)
+    return stream_table(spark, data_dir, "topic_records", options.batch_size)
+
+
+def run(
+    writer: DataStreamWriter,
+    default_progress: str,
+    options: StreamOptions,
+    on_poll: Callable[[], None] = lambda: None,
+) -> None:
     """Start a stream and wait until it has caught up or, if it polls, until it is stopped."""
-    if options.poll_seconds is None:
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime=f"{round(options.poll_seconds * 1000)} milliseconds")
-    query = writer.option("checkpointLocation", options.progress or default_progress).start()
+    pause = options.poll_seconds
+    trigger = {"processingTime": f"{pause} seconds"} if pause else {"availableNow": True}
+    query = writer.trigger(**trigger).start(checkpointLocation=options.progress or default_progress)
     try:
+        while pause and not query.awaitTermination(pause):
+            on_poll()
         query.awaitTermination()
     finally:
         query.stop()
@@ -51,19 +69,18 @@ def feed(
     step: Step,
     options: StreamOptions,
     aggregated: bool = False,
-    timed: bool = False,
+    due: Callable[[], DataFrame] | None = None,
 ) -> None:
     """Commit the changes that `step` gives for each micro-batch of `stream`.
 
     The batch's number is committed with them, so one that Spark delivers again after a failure is
-    recognised and skipped. An `aggregated` stream delivers the groups that have changed. The step
-    of a `timed` job also runs when nothing has arrived, because something may have come due.
+    recognised and skipped. An `aggregated` stream delivers the groups that have changed. `due`
+    gives the stored rows whose time has come; for them the step also runs when nothing arrives.
     """
-    spark = store.spark
-    nothing = spark.createDataFrame([], stream.schema).limit(0)
+    nothing, committing = no_rows(store.spark, stream.schema), Lock()
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         done = store.progress.get(name, {"query": query_id, "batch": -1})
         if done["query"] != query_id or batch_id > done["batch"] + 1:
             raise ValueError(f"the checkpoint of {name} does not belong to {store.root}")
@@ -71,15 +88,18 @@ def feed(
             # State is only saved if the batch is read in full, even when it is then skipped.
             batch = checkpoint(batch)
         if batch_id > done["batch"]:
-            # The union moves the batch to the store's session, where plans adapt at run time.
-            changes = step(nothing.union(batch))
-            store.commit(*changes, progress={name: {"query": query_id, "batch": batch_id}})
+            with committing:
+                # The union moves the batch to the store's session, where plans adapt at run time.
+                changes = step(nothing.union(batch))
+                store.commit(*changes, progress={name: {"query": query_id, "batch": batch_id}})
+
+    def apply_due() -> None:
+        with committing:
+            if due and not due().isEmpty():
+                store.commit(*step(nothing))
 
-    if timed and options.poll_seconds is not None:
-        pulse = spark.readStream.format("rate").load().where("false").select()
-        stream = stream.unionByName(pulse, allowMissingColumns=True)
     version = store.version
-    writer = stream.writeStream.outputMode("update" if aggregated else "append")
-    run_to_end(writer.foreachBatch(apply), f"{store.root}/_progress/{name}", options)
-    if timed and store.version == version:
-        store.commit(*step(nothing))
+    writer = stream.writeStream.outputMode("update" if aggregated else "append").foreachBatch(apply)
+    run(writer, f"{store.root}/_progress/{name}", options, on_poll=apply_due)
+    if store.version == version:
+        apply_due()

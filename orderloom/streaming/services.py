@@ -1,14 +1,21 @@
-"""Order intake, notifications and the views, run continuously."""
+"""Order intake, payments, notifications and the views, run continuously."""
 
+from collections.abc import Callable
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from orderloom.algorithms.skew import prefilter
+from orderloom.jobs.charging import payment_changes, payment_input
 from orderloom.jobs.intake import intake_changes
 from orderloom.jobs.notifications import notification_changes, notification_input
 from orderloom.jobs.views import view_changes, view_input
-from orderloom.sources.store import Store
-from orderloom.streaming.runner import StreamOptions, feed
+from orderloom.model import RetryPolicy
+from orderloom.session import checkpoint
+from orderloom.sources.catalog import PAYMENTS
+from orderloom.sources.store import Change, Store
+from orderloom.streaming.runner import StreamOptions, clock, feed
 
 
 def accept_orders(requests: DataFrame, store: Store, options: StreamOptions) -> None:
@@ -16,9 +23,29 @@ def accept_orders(requests: DataFrame, store: Store, options: StreamOptions) ->
     feed(store, "intake", requests, partial(intake_changes, store), options)
 
 
+def settle_payments(
+    records: DataFrame,
+    read_draws: Callable[[], DataFrame],
+    store: Store,
+    options: StreamOptions,
+    policy: RetryPolicy,
+    now: datetime | None = None,
+) -> None:
+    """Charge each order in the batch that first brings it; later deliveries find it settled."""
+
+    def step(batch: DataFrame) -> list[Change]:
+        deliveries = checkpoint(batch)
+        orders = deliveries.select("order_id")
+        payments, draws = store.lookup(PAYMENTS, orders), prefilter(orders)(read_draws())
+        return payment_changes(store, deliveries, payments, draws, policy, clock(now))
+
+    feed(store, "payments", payment_input(records), step, options)
+
+
 def send_notifications(records: DataFrame, store: Store, options: StreamOptions) -> None:
     """Store one message for each readable outcome record and a dead letter for each other."""
-    feed(store, "notifications", notification_input(records), notification_changes, options)
+    step = partial(notification_changes, store)
+    feed(store, "notifications", notification_input(records), step, options)
 
 
 def keep_views(records: DataFrame, store: Store, options: StreamOptions) -> None:

@@ -1,24 +1,20 @@
 """Windowed counts that live in Spark's state store.
 
-A record counts in its own window however late it is, so these streams have no watermark.
+A record counts in its own window however late it is, so these streams have no watermark. Their
+state is one row per window: it grows with time, not with traffic.
 """
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.algorithms.skew import small_side_join
-from orderloom.functions.time import HOUR, period_start
 from orderloom.model import ORDER_FAILED, ORDER_PLACED, OUTCOME_TOPICS
-from orderloom.operators.views import ordered_products
-from orderloom.session import checkpoint
-from orderloom.sources.store import Change, Store, Table, add
+from orderloom.sources.store import Store, Table, add
 from orderloom.streaming.runner import StreamOptions, feed
 
 ALERT_MIN_OUTCOMES = 5
 ALERT_FAILURE_RATE = Fraction(1, 10)
-TRENDING_PRODUCTS = 5
 
 MINUTE_TOTALS = Table(
     "minute_totals",
@@ -31,17 +27,6 @@ FAILURE_WINDOWS = Table(
     " failure_rate double, is_alert boolean",
     key=("window_start",),
 )
-HOURLY_PRODUCT_ORDERS = Table(
-    "hourly_product_orders",
-    "hour_start timestamp, product_id string, order_count bigint",
-    key=("hour_start", "product_id"),
-    additive=True,
-)
-TRENDING = Table(
-    "trending_products",
-    "hour_start timestamp, product_rank int, product_id string, order_count bigint",
-    key=("hour_start",),
-)
 
 _WINDOW_BOUNDS = ["window.start as window_start", "window.end as window_end"]
 
@@ -76,35 +61,3 @@ def watch_failure_rate(records: DataFrame, store: Store, options: StreamOptions)
 
 def _mirror(store: Store, table: Table, groups: DataFrame, options: StreamOptions) -> None:
     feed(store, table.name, groups, lambda changed: [add(table, changed)], options, aggregated=True)
-
-
-def rank_trending_products(records: DataFrame, store: Store, options: StreamOptions) -> None:
-    """Keep each hour's products with the most distinct orders; only changed hours are ranked anew.
-
-    Repeats are removed by an aggregation, which merges a hot order's copies before the shuffle as
-    streaming `dropDuplicates` would not. A sighting is new if only one batch has had it.
-    """
-    batch_time = F.current_timestamp()
-    sightings = (
-        ordered_products(records)
-        .groupBy(period_start("record_ts", HOUR).alias("hour_start"), "product_id", "order_id")
-        .agg((F.min(batch_time) == F.max(batch_time)).alias("is_new"))
-    )
-
-    def step(batch: DataFrame) -> list[Change]:
-        key = list(HOURLY_PRODUCT_ORDERS.key)
-        gains = checkpoint(batch.where("is_new").groupBy(key).agg(F.count("*").alias("order_count")))
-        totals = gains
-        if store.folders(HOURLY_PRODUCT_ORDERS):
-            hours = gains.select("hour_start").distinct()
-            earlier = small_side_join(store.read(HOURLY_PRODUCT_ORDERS), hours, ["hour_start"])
-            both = earlier.unionByName(gains).groupBy(key)
-            totals = both.agg(F.sum("order_count").alias("order_count"))
-        best_first = Window.partitionBy("hour_start").orderBy(F.desc("order_count"), "product_id")
-        ranked = totals.withColumn("product_rank", F.row_number().over(best_first))
-        return [
-            add(HOURLY_PRODUCT_ORDERS, gains),
-            add(TRENDING, ranked.where(F.col("product_rank") <= TRENDING_PRODUCTS)),
-        ]
-
-    feed(store, TRENDING.name, sightings, step, options, aggregated=True)

@@ -72,7 +72,8 @@ def double_charges(tables):
 
 
 def event_sequence_violations(tables):
-    for order, events in grouped(tables.events(PLACED, RETRY, PROCESSED, FAILED), "order_id").items():
+    histories = grouped(tables.events(PLACED, RETRY, PROCESSED, FAILED), "order_id")
+    for order, events in histories.items():
         of = grouped(events, "topic")
         attempts = sorted({retry.attempts for retry in of[RETRY]})
         settled = min((e.occurred_at for e in of[PROCESSED] + of[FAILED]), default=None)

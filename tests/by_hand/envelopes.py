@@ -14,8 +14,8 @@ def envelope_decode(tables):
         if r.readable:
             envelope = r.event_id, r.event_type, r.occurred_at, _version(r)
             ids = r.order_id, r.customer_id, r.transaction_id
-            line_count = None if r.lines is None else len(r.lines)
-            yield *r.position, "ok", *envelope, *ids, r.total_price, r.attempts, r.reason, line_count
+            rest = r.total_price, r.attempts, r.reason, None if r.lines is None else len(r.lines)
+            yield *r.position, "ok", *envelope, *ids, *rest
         else:
             yield *r.position, "null" if r.record_value is None else "unreadable", *[None] * 11
 

@@ -67,7 +67,8 @@ def order_timeout_stream(tables):
         in_time = [e for e in outcomes if placed <= e.record_ts <= min(deadline, NOW)]
         if in_time:
             match = min(in_time, key=lambda outcome: outcome.record_ts)
-            yield order, placed, "SUCCESS" if match.topic == PROCESSED else "FAILED", match.record_ts
+            verdict = "SUCCESS" if match.topic == PROCESSED else "FAILED"
+            yield order, placed, verdict, match.record_ts
         else:
             yield order, placed, "TIMEOUT" if deadline <= NOW else "WAITING", None
 

@@ -118,7 +118,7 @@ def order_resubmissions(tables):
 
 
 def order_price_outliers(tables):
-    lines = [(o.id, number, line) for o in tables.orders for number, line in enumerate(o.lines or [])]
+    lines = [(o.id, n, line) for o in tables.orders for n, line in enumerate(o.lines or [])]
     for product, entries in grouped(lines, lambda entry: entry[2].product_id).items():
         usual = statistics.median_low(line.price for _, _, line in entries)
         for order_id, number, line in entries if len(entries) >= 5 else []:

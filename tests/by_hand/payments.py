@@ -1,7 +1,6 @@
 from datetime import timedelta
 
 from tests.support.rows import FAILED, NOW, PLACED, PROCESSED, RETRY
-from tests.support.tables import grouped
 from tests.support.wire import rounded
 
 FRESH = "a new transaction"
@@ -9,7 +8,7 @@ _DELAY = timedelta(seconds=2)
 
 
 def _first_records(tables):
-    return {order: events[0] for order, events in grouped(tables.events(PLACED), "order_id").items()}
+    return {event.order_id: event for event in reversed(tables.events(PLACED))}
 
 
 def payment_processing(tables):
@@ -30,6 +29,10 @@ def payment_processing(tables):
         yield order, source.customer_id, *outcome, True
 
 
+def payment_service_stream(tables):
+    return payment_processing(tables)
+
+
 def _retry_decision(tables, retry):
     if tables.is_processed(retry.order_id):
         return "skip", None, None, None

@@ -1,7 +1,29 @@
+import re
+from collections import defaultdict
+from datetime import timedelta
+from statistics import fmean
+
+from tests.support.arithmetic import hour_of, micros_from
 from tests.support.rows import FAILED, PLACED, PROCESSED, RETRY, ago
 from tests.support.tables import grouped
 
 
+def retry_blocking_delay(tables):
+    for partition, retries in grouped(tables.events(RETRY), "partition_id").items():
+        retries.sort(key=lambda retry: retry.record_offset)
+        arrived_at = free_at = retries[0].record_ts
+        hours = defaultdict(list)
+        for retry in retries:
+            arrived_at = max(arrived_at, retry.record_ts)
+            began_at, sleep = max(arrived_at, free_at), 2000.0 if retry.attempts < 3 else 0.0
+            free_at = began_at + timedelta(milliseconds=sleep)
+            hours[hour_of(arrived_at)].append((micros_from(arrived_at, began_at) / 1000, sleep))
+        for hour, entries in hours.items():
+            waits, sleeps = zip(*entries)
+            counts = len(waits), sum(wait > 0 for wait in waits)
+            yield partition, hour, *counts, sum(sleeps), fmean(waits), max(waits)
+
+
 def dead_letters(tables):
     for r in tables.records(PLACED, RETRY, PROCESSED, FAILED):
         if r.record_value is None:
@@ -15,6 +37,18 @@ def dead_letters(tables):
         yield *r.position, f"{r.topic}.DLT", cause, r.record_key, r.record_value, error
 
 
+def _masked_error(letter):
+    error = {h["header_key"]: h["header_value"] for h in letter.headers or [] if h}.get("error")
+    return error and re.sub(r"(?i)[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}", "<id>", error)
+
+
+def dead_letter_causes(tables):
+    letters = tables.records(*(f"{topic}.DLT" for topic in (PLACED, RETRY, PROCESSED, FAILED)))
+    causes = grouped(letters, lambda r: (r.topic, r.record_ts.date(), _masked_error(r)))
+    for cause, group in causes.items():
+        yield *cause, len(group), sum(letter.readable for letter in group)
+
+
 def dead_letter_replay(tables):
     for topic in (PLACED, RETRY, PROCESSED, FAILED):
         candidates = [

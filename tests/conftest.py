@@ -16,7 +16,11 @@ from tests.support.wire import EXACT
 def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[4]",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "3g",
+        # Many tiny jobs end before the JVM's optimising compiler could pay off.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC"
+        ),
         "spark.sql.shuffle.partitions": "3",
         "spark.ui.showConsoleProgress": "false",
         # Results are defined in UTC, which a session in another zone must not change.

@@ -105,6 +105,9 @@ class _Shop(random.Random):
                 self.time() if copy else at,
                 self.choice([0, 0, 1, 2]),
             )
+            if row["topic"].endswith(".DLT"):
+                error = self.choice(["Timed out", f"No payment for {key.upper()}", "", None])
+                row["headers"].append({"header_key": "error", "header_value": error})
             wrong = [{"header_key": "eventType", "header_value": self.choice([None, topic])}]
             row["headers"] = self.choice([row["headers"]] * 9 + [None, [], wrong, [None]])
             self.add("topic_records", row)
@@ -232,7 +235,8 @@ def awkward_tables(seed=0):
     retention = {PLACED: 7 * day, RETRY: day, PROCESSED: 2**63 - 1, FAILED: -1, f"{RETRY}.DLT": 0}
     for topic, milliseconds in retention.items():
         shop.add("topic_settings", {"topic": topic, "retention_ms": milliseconds})
-    for key in [rows.KEY_PREFIX, rows.KEY_PREFIX + uid("order 1").upper(), f"lock:{uid('order 2')}"]:
+    order = uid("order 1")
+    for key in [rows.KEY_PREFIX, rows.KEY_PREFIX + order.upper(), f"lock:{order}"]:
         shop.add("idempotency_keys", {"cache_key": key, "cache_value": "held", "expires_at": None})
     for table in shop.tables.values():
         shop.shuffle(table)

@@ -61,10 +61,12 @@ _OPEN_PARTS = {
     "order_intake_stream": _with_envelope_content,
     "outbox_backfill": _with_envelope_content,
     "payment_processing": _with_fresh_transactions,
+    "payment_service_stream": _with_fresh_transactions,
 }
 
 
 def assert_expected(name, result, tables):
+    """Check a plan's result on `tables` and return its rows."""
     rows = _OPEN_PARTS.get(name, list)(tuples(result))
     if name in STATEMENTS:
         expected = tables.query(STATEMENTS[name])
@@ -72,3 +74,4 @@ def assert_expected(name, result, tables):
     else:
         expected = BY_HAND[name](tables)
     assert_same_rows(rows, expected)
+    return rows
