@@ -14,6 +14,7 @@ from pyspark.sql.types import ArrayType
 
 from orderloom.algorithms.skew import PROBES_PER_SLICE, group_hash, probe
 from orderloom.functions.rows import bind
+from orderloom.session import checkpoint
 
 _SLICE = "_slice"
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
@@ -70,25 +71,37 @@ def running(
     keys = list(keys)
     cut = _cut_hot_groups(frame, keys, order) if slices is None else _Cut(F.lit(True), slices)
     if cut is None:
-        group = Window.partitionBy(*keys).orderBy(*order)
-        return frame.withColumns({name: m.over(m.value, group) for name, m in measures.items()})
+        return _scan(frame, keys, order, measures)
 
-    sliced = frame.withColumn(_SLICE, F.when(cut.applies, cut.slice).otherwise(0))
-    one_slice = Window.partitionBy(*keys, _SLICE).orderBy(*order)
-    local = sliced.withColumns({name: m.over(m.value, one_slice) for name, m in measures.items()})
-
-    all_slices = Window.partitionBy(*keys).orderBy(_SLICE)
-    carried = [m.over(name, all_slices).alias(f"_carried_{name}") for name, m in measures.items()]
-    summaries = (
+    sliced, one_slice = frame.withColumn(_SLICE, cut.slice), [*keys, _SLICE]
+    totals = (
         sliced.where(cut.applies)
-        .groupBy(*keys, _SLICE)
+        .groupBy(one_slice)
         .agg(*(m.aggregate(m.value).alias(name) for name, m in measures.items()))
-        .select(*keys, _SLICE, *carried)
     )
+    carried = {f"_carried_{name}": m._replace(value=name) for name, m in measures.items()}
+    if slices is None:
+        summaries = _scan(totals, keys, [_SLICE], carried)
+    else:
+        # Given slices grow in number with the input, so their summaries may need cutting in turn.
+        blocks = checkpoint(totals.withColumnRenamed(_SLICE, "_block"))
+        summaries = running(blocks, keys, ["_block"], **carried).withColumnRenamed("_block", _SLICE)
     merged = [
         m.merged(F.col(name), F.col(f"_carried_{name}")).alias(name) for name, m in measures.items()
     ]
-    return local.join(summaries, [*keys, _SLICE], "left").select(*frame.columns, *merged)
+    return (
+        _scan(sliced, one_slice, order, measures)
+        .join(summaries.select(*one_slice, *carried), one_slice, "left")
+        .select(*frame.columns, *merged)
+    )
+
+
+def _scan(
+    frame: DataFrame, keys: list[str], order: Sequence[Column | str], measures: dict[str, Measure]
+) -> DataFrame:
+    """The measures by a plain window, for groups that are known to fit a task."""
+    window = Window.partitionBy(*keys).orderBy(*order)
+    return frame.withColumns({name: m.over(m.value, window) for name, m in measures.items()})
 
 
 def _cut_hot_groups(
@@ -115,8 +128,9 @@ def _cut_hot_groups(
     if not found.cut_count:
         return None
     cuts = F.from_json(F.lit(found.cuts), ArrayType(drawn.schema["place"].dataType), _EXACT_TIMES)
+    is_hot = group.isin(found.groups)
     passed = bind(place, lambda value: _bisect(cuts, found.cut_count, value))
-    return _Cut(group.isin(found.groups), F.coalesce(passed, F.lit(0)))
+    return _Cut(is_hot, F.coalesce(F.when(is_hot, passed), F.lit(0)))
 
 
 def _bisect(values: Column, length: int, value: Column) -> Column:

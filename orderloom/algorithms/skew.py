@@ -106,8 +106,8 @@ def small_side_join(
 def prefilter(wanted: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """Cuts large tables down to the rows that match `wanted`, before they are joined with it.
 
-    This spares a micro-batch the shuffle of whole tables. If too much is wanted to broadcast it,
-    the tables are left as they are and the join does the work.
+    This spares a few rows, such as a micro-batch, the shuffle of whole tables. If too much is
+    wanted to broadcast it, the tables are left as they are and the join does the work.
     """
     wanted = checkpoint(wanted.distinct())
     if wanted.count() > _setting(wanted.sparkSession, BROADCAST_ROWS_SETTING):

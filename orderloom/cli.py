@@ -104,8 +104,8 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="orderloom", description="Run a query or a job.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, plan in PLANS.items():
-        purpose = plan.__doc__
-        command = commands.add_parser(name, help=purpose, description=purpose, parents=[results])
+        purpose, about = plan.__doc__.splitlines()[0], plan.__doc__
+        command = commands.add_parser(name, help=purpose, description=about, parents=[results])
         command.add_argument("--data", required=True, help="the folder with the input tables")
         command.set_defaults(run=_run_plan)
         for option in _options(plan):

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.algorithms.skew import salted_join
+from orderloom.algorithms.skew import prefilter, salted_join
 from orderloom.functions.messages import readable_events
 from orderloom.functions.money import table_amount
 from orderloom.functions.rows import first_in_log, named
@@ -49,9 +49,11 @@ def winning_saves(judged: DataFrame) -> DataFrame:
 
 def recovered_amounts(payments: DataFrame, orders: DataFrame, records: DataFrame) -> DataFrame:
     """The payments of amount 0, with the amount of their order or else of its first event."""
-    from_orders = orders.selectExpr("id as order_id", "total_price as order_total")
+    unpriced = payments.where("total_price = 0")
+    relevant = prefilter(unpriced.select("order_id"))
+    from_orders = relevant(orders.selectExpr("id as order_id", "total_price as order_total"))
     from_events = (
-        readable_events(records, ORDER_PLACED)
+        relevant(readable_events(records, ORDER_PLACED))
         .groupBy("order_id")
         .agg(table_amount(first_in_log("total_price")["total_price"]).alias("event_total"))
     )
@@ -61,8 +63,7 @@ def recovered_amounts(payments: DataFrame, orders: DataFrame, records: DataFrame
         .otherwise("none")
     )
     return (
-        payments.where("total_price = 0")
-        .join(from_orders, "order_id", "left")
+        unpriced.join(from_orders, "order_id", "left")
         .join(from_events, "order_id", "left")
         .withColumn("total_price", F.coalesce("order_total", "event_total", "total_price"))
         .select(*payments.columns, source.alias("amount_source"))

@@ -38,17 +38,22 @@ def rollup_by_time(payments: DataFrame) -> DataFrame:
 
 def value_by_product(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Each product's line amounts, divided by how the payment of their order stands."""
-    lines = decode_items(with_payment_status(orders, payments)).select(
-        "payment_status", "product_id_list", F.posexplode("items").alias("line_no", "line")
+    # Besides its lines, an order gives one entry without a quantity for each of its products.
+    # Counting those spares the shuffle that a distinct count of orders would need.
+    mentions = F.arrays_zip(
+        F.array_distinct("product_id_list").alias("productId"),
+        F.array().alias("quantity"),
+        F.array().alias("pricePerItem"),
     )
-    # An order counts at the first line that names the product, which saves a distinct count.
-    first_mention = F.expr("array_position(product_id_list, line.productId) = line_no + 1")
-    status, amount = F.col("payment_status"), F.expr("line.quantity * line.pricePerItem")
+    entries = decode_items(with_payment_status(orders, payments)).select(
+        "payment_status", F.inline(F.concat("items", mentions))
+    )
+    status, amount = F.col("payment_status"), F.col("quantity") * F.col("pricePerItem")
     totals = named(
-        order_count=F.count_if(first_mention),
-        units=F.sum("line.quantity"),
+        order_count=F.count_if(F.isnull("quantity")),
+        units=F.sum("quantity"),
         confirmed_amount=money_sum(F.when(status == SUCCESS, amount)),
         lost_amount=money_sum(F.when(status == FAILED, amount)),
         open_amount=money_sum(F.when(~is_terminal(), amount)),
     )
-    return lines.groupBy(F.col("line.productId").alias("product_id")).agg(*totals)
+    return entries.groupBy(F.col("productId").alias("product_id")).agg(*totals)

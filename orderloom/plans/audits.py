@@ -13,7 +13,11 @@ from orderloom.sources.tables import read_table, read_tables
 def unprocessed_orders(
     spark: SparkSession, data_dir: str, *, now: datetime = EXPORTED_AT
 ) -> DataFrame:
-    """Placed orders that are still to be settled."""
+    """Placed orders that are still to be settled.
+
+    These have neither a live key nor a payment in SUCCESS or FAILED. Customer, amount and time are
+    those of the order's first record.
+    """
     tables = read_tables(spark, data_dir, "topic_records", "payments", "idempotency_keys")
     return payment_audits.unprocessed(*tables, now)
 
@@ -21,7 +25,11 @@ def unprocessed_orders(
 def duplicate_deliveries(
     spark: SparkSession, data_dir: str, *, now: datetime = EXPORTED_AT
 ) -> DataFrame:
-    """Orders that arrived more than once, and what would stop them the next time."""
+    """Orders that arrived more than once, and what would stop them the next time.
+
+    The `guard` 'key' or 'terminal' makes the payment service skip a delivery. With 'in_flight' or
+    'none' nothing does.
+    """
     tables = read_tables(spark, data_dir, "topic_records", "payments", "idempotency_keys")
     return payment_audits.redelivered(*tables, now)
 
@@ -33,7 +41,11 @@ def stuck_payments(
     policy: RetryPolicy = RetryPolicy(),
     now: datetime = EXPORTED_AT,
 ) -> DataFrame:
-    """Payments that have been open for over five minutes, with the cause."""
+    """Payments that have been open for over five minutes, with the cause.
+
+    A payment is 'exhausted' if its attempts are used up. Otherwise the retry event that would move
+    it on was never seen ('no_retry_event'), has left its topic ('retry_expired') or is 'waiting'.
+    """
     payments, records = read_tables(spark, data_dir, "payments", "topic_records")
     return payment_audits.stuck(payments, records, policy, now)
 
@@ -41,32 +53,53 @@ def stuck_payments(
 def idempotency_key_audit(
     spark: SparkSession, data_dir: str, *, now: datetime = EXPORTED_AT
 ) -> DataFrame:
-    """Where the idempotency cache and the payment table disagree."""
+    """Where the idempotency cache and the payment table disagree.
+
+    A live key without a success blocks an unpaid order. A success of the last 24 hours without a
+    key has lost its quick protection against redeliveries. `idempotency_key_repair` mends both.
+    """
     keys, payments = read_tables(spark, data_dir, "idempotency_keys", "payments")
     return payment_audits.key_mismatches(keys, payments, now)
 
 
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where payments disagree with their orders or with the published outcomes."""
+    """Where payments disagree with their orders or with the published outcomes.
+
+    One row per order and finding: a payment without an order, an amount that differs from the
+    order's or an event's, an outcome that was never published, or one that the payment does not
+    back.
+    """
     tables = read_tables(spark, data_dir, "payments", "stored_orders", "topic_records")
     return payment_audits.reconcile(*tables)
 
 
 def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders that were charged more than once, and the refund that is due."""
+    """Orders that were charged more than once, and the refund that is due.
+
+    Only a different transaction id is a further charge; a redelivery is not. The first charge in
+    log order is kept and the others are to be refunded.
+    """
     return payment_audits.charged_twice(read_table(spark, data_dir, "topic_records"))
 
 
 def event_sequence_violations(
     spark: SparkSession, data_dir: str, *, policy: RetryPolicy = RetryPolicy()
 ) -> DataFrame:
-    """Orders with a history of events that the payment rules do not allow."""
+    """Orders with a history of events that the payment rules do not allow.
+
+    These point to lost events or a faulty consumer: no placement, both outcomes, gaps in the
+    attempts or too many, a failure before the last attempt, or a retry after the outcome.
+    """
     return lifecycle.impossible_histories(read_table(spark, data_dir, "topic_records"), policy)
 
 
 def payment_consumer_replay(
     spark: SparkSession, data_dir: str, *, policy: RetryPolicy = RetryPolicy()
 ) -> DataFrame:
-    """What the payment consumers do with each archived record in turn, and why."""
+    """What the payment consumers do with each archived record in turn, and why.
+
+    The replay starts from an empty payment table and follows log order. It explains an order's
+    past: `replayed_status` is where the records lead, next to the `stored_status`.
+    """
     names = ("topic_records", "payments", "payment_draws", "idempotency_keys")
     return consumer_replay.replay(*read_tables(spark, data_dir, *names), policy)

@@ -10,27 +10,47 @@ from orderloom.sources.tables import read_table
 
 
 def envelope_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All event records as typed columns, with null and unreadable ones marked."""
+    """All event records as typed columns, with null and unreadable ones marked.
+
+    One row per record of the five event topics. Only those with `decode_state` 'ok' have their
+    fields filled, and only the fields that their topic defines. A missing version reads as 1.
+    """
     return envelopes.typed_envelopes(read_table(spark, data_dir, "topic_records"))
 
 
 def envelope_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Successful payments as keyed envelopes that can be published again."""
+    """Successful payments as keyed envelopes that can be published again.
+
+    The payment's id serves as the event id, so a rerun gives the same text. A success without a
+    transaction id has no value.
+    """
     return envelopes.payment_envelopes(read_table(spark, data_dir, "payments"))
 
 
 def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of all order events, one typed row each."""
+    """The lines of all order events, one typed row each.
+
+    A line is identified by its record's position and `line_no`, so a redelivered order gives its
+    lines again. `line_amount` is quantity times price.
+    """
     return envelopes.placed_lines(read_table(spark, data_dir, "topic_records"))
 
 
 def schema_version_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The envelope versions and unknown fields in use, by topic and day."""
+    """The envelope versions and unknown fields in use, by topic and day.
+
+    This shows who would be affected by a schema change. `defaulted` counts readable records that
+    declare no version, and `extended` those with extra fields in the envelope or the payload.
+    """
     return envelopes.version_census(read_table(spark, data_dir, "topic_records"))
 
 
 def record_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records whose key, type, header or total does not fit their topic or payload."""
+    """Records whose key, type, header or total does not fit their topic or payload.
+
+    Consumers accept such records, so a faulty producer goes unnoticed otherwise. One row per
+    readable record and finding: 'key', 'event_type', 'header' or 'total'.
+    """
     return envelopes.inconsistencies(read_table(spark, data_dir, "topic_records"))
 
 
@@ -41,7 +61,11 @@ def envelope_version_migration(
     output: str | None = None,
     migration: Migration = Migration(),
 ) -> DataFrame:
-    """Store the archive under the next envelope version, and list each record's outcome."""
+    """Store the archive under the next envelope version, and list each record's outcome.
+
+    `migration` names the payload fields that are removed or become text. Unknown fields are carried
+    over, and records that are unreadable or of another version stay as they are.
+    """
     store = Store(spark, output)
     migrate_archive(store, read_table(spark, data_dir, "topic_records"), migration)
     return store.read(MIGRATED).drop("headers")

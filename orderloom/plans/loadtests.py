@@ -10,42 +10,72 @@ from orderloom.sources.tables import read_table
 def load_test_report(
     spark: SparkSession, data_dir: str, *, thresholds: Thresholds = Thresholds()
 ) -> DataFrame:
-    """Each run's latency and failure rate, and whether it met the thresholds."""
+    """Each run's latency and failure rate, and whether it met the thresholds.
+
+    Only order requests count, each once. One fails if its status is outside 200 to 399, and
+    percentiles are exact. On the command line the exit status says whether every run passed.
+    """
     return loadtests.run_report(read_table(spark, data_dir, "http_samples"), thresholds)
 
 
 def load_test_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many orders per second each run got accepted: mean, sustained and peak."""
+    """How many orders per second each run got accepted: mean, sustained and peak.
+
+    An order is accepted with status 201. The sustained rate is that of the best 60 seconds in a
+    row.
+    """
     return loadtests.throughput(read_table(spark, data_dir, "http_samples"))
 
 
 def load_test_poll_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The consumer lag and confirmed revenue that each run saw when it polled the views."""
+    """The consumer lag and confirmed revenue that each run saw when it polled the views.
+
+    A poll's lag is the sum of its product counts less its payment outcomes. Answers that are not
+    what the view would send, such as error pages, give no reading.
+    """
     return polls.poll_trends(read_table(spark, data_dir, "http_samples"))
 
 
 def check_pass_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each run's responses had the right status and named an order."""
+    """How many of each run's responses had the right status and named an order.
+
+    The two checks are independent: status 201, and a JSON object with an `orderId` field.
+    """
     return loadtests.response_checks(read_table(spark, data_dir, "http_samples"))
 
 
 def latency_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latency and failures at each level of load, which shows where the system saturates."""
+    """Latency and failures at each level of load, which shows where the system saturates.
+
+    Levels are bands of 50 concurrent users. `p95_growth` compares a band with the run's lowest.
+    """
     return loadtests.load_bands(read_table(spark, data_dir, "http_samples"))
 
 
 def slo_breach_episodes(
     spark: SparkSession, data_dir: str, *, thresholds: Thresholds = Thresholds()
 ) -> DataFrame:
-    """The stretches of each run in which a threshold was broken."""
+    """The stretches of each run in which a threshold was broken.
+
+    A run can pass as a whole and still have these. Thresholds are applied to every 10 seconds, and
+    adjacent breaches form one episode.
+    """
     return loadtests.breach_episodes(read_table(spark, data_dir, "http_samples"), thresholds)
 
 
 def load_test_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each run's latencies differ from those of the run before."""
+    """How each run's latencies differ from those of the run before.
+
+    `p95_ratio` compares the tails. `max_cdf_gap`, the Kolmogorov-Smirnov distance, notices a change
+    anywhere in the distribution.
+    """
     return loadtests.run_comparisons(read_table(spark, data_dir, "http_samples"))
 
 
 def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated latency percentiles of each endpoint, per run and over all runs."""
+    """Estimated latency percentiles of each endpoint, per run and over all runs.
+
+    For tests too large to sort. The 50th, 90th, 95th and 99th percentile are each off by about
+    0.05% of the samples in rank. The rows over all runs have no `run_id`.
+    """
     return loadtests.estimated_percentiles(read_table(spark, data_dir, "http_samples"))

@@ -22,7 +22,11 @@ def outbox_relay(
     output: str | None = None,
     stream: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    """Publish outbox rows to their topics as they arrive, and list what is published."""
+    """Publish outbox rows to their topics as they arrive, and list what is published.
+
+    Each row becomes one record in the topic that it names, keyed by order and with its type as a
+    header. Nothing is parsed or corrected, so a misspelt topic gets a folder of its own.
+    """
     rows = stream_table(spark, data_dir, "outbox_events", stream.batch_size)
     return relay.relay_outbox(rows, output or new_location(spark), stream).selectExpr(
         "outbox_id",
@@ -40,20 +44,32 @@ def outbox_relay_audit(
     now: datetime = EXPORTED_AT,
     retention_hours: int = OUTBOX_RETENTION_HOURS,
 ) -> DataFrame:
-    """Whether, how often and how soon each outbox row reached its topic."""
+    """Whether, how often and how soon each outbox row reached its topic.
+
+    A record counts if topic, key and value equal the row's as text. A row that is 'missing' and
+    past retention is `at_risk`: the next cleanup would lose its event for good.
+    """
     rows, records = read_tables(spark, data_dir, "outbox_events", "topic_records")
     return outbox.relay_audit(rows, records, now, retention_hours)
 
 
 def outbox_relay_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hour by hour, whether the relay to each topic was up, and its delay."""
+    """Hour by hour, whether the relay to each topic was up, and its delay.
+
+    The status is UP if all rows written in the hour were published, DOWN if none was, and DEGRADED
+    otherwise. The delays are those of the published rows.
+    """
     return outbox.relay_health(*read_tables(spark, data_dir, "outbox_events", "topic_records"))
 
 
 def outbox_backfill(
     spark: SparkSession, data_dir: str, *, output: str | None = None, now: datetime = EXPORTED_AT
 ) -> DataFrame:
-    """Add outbox events for stored orders that were never announced, and list them."""
+    """Add outbox events for stored orders that were never announced, and list them.
+
+    Without an outbox row or a readable record, an order would never be charged. The new event
+    carries the order's own time, lines and stored total; orders with unreadable lines are left out.
+    """
     store = open_store(spark, output, data_dir, OUTBOX)
     orders, records = read_tables(spark, data_dir, "stored_orders", "topic_records")
     return corrections.backfill_outbox(store, orders, records, now).select(
@@ -75,7 +91,11 @@ def outbox_cleanup(
     now: datetime = EXPORTED_AT,
     retention_hours: int = OUTBOX_RETENTION_HOURS,
 ) -> DataFrame:
-    """Delete old rows from the stored outbox and list those that remain; meant to run hourly."""
+    """Delete old rows from the stored outbox and list those that remain; meant to run hourly.
+
+    Age alone decides, and a row exactly as old as the retention stays. Run `outbox_relay_audit`
+    first to see whether an unpublished row would go.
+    """
     store = open_store(spark, output, data_dir, OUTBOX)
     retention.clean_outbox(store, now, retention_hours)
     return store.read(OUTBOX)

@@ -23,7 +23,12 @@ def payment_processing(
     policy: RetryPolicy = RetryPolicy(),
     now: datetime = EXPORTED_AT,
 ) -> DataFrame:
-    """Settle every open order once, and list all payments with whether this run changed them."""
+    """Settle every open order once, and list all payments with whether this run changed them.
+
+    An order is open unless it has a live idempotency key or a payment in SUCCESS or FAILED.
+    Attempts go on from the stored count until a draw succeeds or the limit is reached. Payments,
+    outbox events, keys for the successes and dead letters are committed together.
+    """
     store = open_store(spark, output, data_dir, PAYMENTS, IDEMPOTENCY_KEYS)
     records, draws = read_tables(spark, data_dir, "topic_records", "payment_draws")
     charging.process_payments(store, records, draws, policy, now)
@@ -39,7 +44,11 @@ def payment_service_stream(
     policy: RetryPolicy = RetryPolicy(),
     now: datetime | None = EXPORTED_AT,
 ) -> DataFrame:
-    """Settle orders as they arrive, with events, keys and dead letters; list all payments."""
+    """Settle orders as they arrive, with events, keys and dead letters; list all payments.
+
+    The rules are those of `payment_processing`, applied to each micro-batch. `changed` marks the
+    payments that the stream has settled.
+    """
     store = open_store(spark, output, data_dir, PAYMENTS, IDEMPOTENCY_KEYS)
     records = arriving_records(spark, data_dir, stream)
     draws = partial(read_table, spark, data_dir, "payment_draws")
@@ -55,7 +64,12 @@ def payment_retry_handler(
     policy: RetryPolicy = RetryPolicy(),
     now: datetime = EXPORTED_AT,
 ) -> DataFrame:
-    """Decide on each retry record, storing those that cannot be handled as dead letters."""
+    """Decide on each retry record, storing those that cannot be handled as dead letters.
+
+    Every record is judged alone, against tables that stay unchanged. It is skipped if its order is
+    processed, a dead letter if it is unreadable or has no payment, fails the order once the
+    attempts are used up, and otherwise succeeds or retries by the next draw.
+    """
     store = open_store(spark, output, data_dir, PAYMENTS, IDEMPOTENCY_KEYS)
     records, draws = read_tables(spark, data_dir, "topic_records", "payment_draws")
     return charging.handle_retries(store, records, draws, policy, now)
@@ -69,7 +83,11 @@ def payment_retry_loop(
     policy: RetryPolicy = RetryPolicy(),
     now: datetime = EXPORTED_AT,
 ) -> DataFrame:
-    """Follow each new order through its retries; store and list every event on the way."""
+    """Follow each new order through its retries; store and list every event on the way.
+
+    A new order has neither a payment nor a live key. It emits a retry event for each failed attempt
+    and then exactly one outcome, numbered by `round_no`. The payment table is not changed.
+    """
     store = open_store(spark, output, data_dir, PAYMENTS, IDEMPOTENCY_KEYS)
     records, draws = read_tables(spark, data_dir, "topic_records", "payment_draws")
     events = charging.announce_new_orders(store, records, draws, policy, now)
@@ -77,7 +95,11 @@ def payment_retry_loop(
 
 
 def payment_upsert(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Merge saved rows into the payment table, and list it with what happened to each order."""
+    """Merge saved rows into the payment table, and list it with what happened to each order.
+
+    The latest save of an order's payment replaces the whole row. A save under another payment id
+    would give the order two payments; it is refused, counted and kept in a table of its own.
+    """
     store = open_store(spark, output, data_dir, PAYMENTS)
     saved = corrections.apply_saves(store, read_table(spark, data_dir, "payment_saves"))
     merged = store.read(PAYMENTS).join(saved, "order_id", "left")
@@ -87,7 +109,11 @@ def payment_upsert(spark: SparkSession, data_dir: str, *, output: str | None = N
 def payment_amount_backfill(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Recover the amounts of payments stored with 0, and list where each came from."""
+    """Recover the amounts of payments stored with 0, and list where each came from.
+
+    Payments from before the amount column existed hold 0. The stored order is the preferred source,
+    then the order's first event; a payment with neither stays as it is.
+    """
     store = open_store(spark, output, data_dir, PAYMENTS)
     orders, records = read_tables(spark, data_dir, "stored_orders", "topic_records")
     recovered = corrections.backfill_amounts(store, orders, records)
@@ -97,7 +123,11 @@ def payment_amount_backfill(
 def idempotency_key_repair(
     spark: SparkSession, data_dir: str, *, output: str | None = None, now: datetime = EXPORTED_AT
 ) -> DataFrame:
-    """Store the cache without expired and unbacked keys and with the missing ones; list each."""
+    """Store the cache without expired and unbacked keys and with the missing ones; list each.
+
+    A rollback can leave a key that blocks an unpaid order, and a lost key makes every redelivery go
+    to the payment table. `action` is 'kept', 'added', 'expired' or 'unbacked'.
+    """
     store = open_store(spark, output, data_dir, PAYMENTS, IDEMPOTENCY_KEYS)
     return corrections.repair_keys(store, now)
 
@@ -105,7 +135,11 @@ def idempotency_key_repair(
 def approx_processed_filter(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Store a Bloom filter of the settled orders and screen the placed ones with it."""
+    """Store a Bloom filter of the settled orders and screen the placed ones with it.
+
+    `maybe_settled` is true for every settled order and for about one in 200 of the others, so only
+    those orders need the exact check. The filter takes about three bytes per order.
+    """
     store = Store(spark, output)
     screening.store_settled_filter(store, read_table(spark, data_dir, "payments"))
     return screening.screen_orders(store, read_table(spark, data_dir, "topic_records"))
@@ -120,7 +154,11 @@ def payment_state_stream(
     policy: RetryPolicy = RetryPolicy(),
     now: datetime | None = EXPORTED_AT,
 ) -> DataFrame:
-    """Attempt the payments of arriving orders with a delay between tries; list their states."""
+    """Attempt the payments of arriving orders with a delay between tries; list their states.
+
+    Only orders without a payment or live key are tracked. The first attempt is at the order's
+    earliest record, and `now` decides how far each has come. A waiting order holds up no other.
+    """
     store = Store(spark, output)
     records = arriving_records(spark, data_dir, stream)
     table = partial(read_table, spark, data_dir)
@@ -137,7 +175,11 @@ def retry_delay_stream(
     policy: RetryPolicy = RetryPolicy(),
     now: datetime | None = EXPORTED_AT,
 ) -> DataFrame:
-    """Queue arriving retries until they are due, and list the released and the waiting ones."""
+    """Queue arriving retries until they are due, and list the released and the waiting ones.
+
+    A retry is due a delay after its record's time, or at once if its attempts are used up. Records
+    are released unchanged, so a consumer of the released table never has to sleep.
+    """
     store = Store(spark, output)
     records = arriving_records(spark, data_dir, stream)
     retries.delay_retries(records, store, stream, policy, now)
@@ -153,7 +195,11 @@ def first_delivery_stream(
     output: str | None = None,
     stream: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    """Pass each arriving order at most once in 24 hours, and list the records that passed."""
+    """Pass each arriving order at most once in 24 hours, and list the records that passed.
+
+    The 24 hours run from the record that passed, by record time; suppressed ones do not prolong
+    them. Batches are expected in log order.
+    """
     store = Store(spark, output)
     records = arriving_records(spark, data_dir, stream)
     once.pass_first_deliveries(records, store, stream)

@@ -23,7 +23,11 @@ def payment_failure_model(
     split: datetime = TRAINING_SPLIT,
     train: bool = True,
 ) -> DataFrame:
-    """Store a model of which payments fail, unless one is reused, and score the later orders."""
+    """Store a model of which payments fail, unless one is reused, and score the later orders.
+
+    The model learns from orders before `split` that were paid or failed, using the amount, the time
+    of day and the customer's earlier failures. With `train` off, the model in `output` is used.
+    """
     store = Store(spark, output)
     orders = read_table(spark, data_dir, "stored_orders")
     if train:
@@ -36,12 +40,20 @@ def payment_failure_model(
 def order_volume_forecast(
     spark: SparkSession, data_dir: str, *, split: datetime = FORECAST_SPLIT
 ) -> DataFrame:
-    """Expected and actual orders for each of the next 48 hours, for sizing the consumers."""
+    """Expected and actual orders for each of the next 48 hours, for sizing the consumers.
+
+    The forecast follows the daily rhythm and the weekends before `split`. Past rushes are left out,
+    since they are not expected again.
+    """
     return forecast.hourly_forecast(read_table(spark, data_dir, "stored_orders"), split)
 
 
 def product_recommendations(
     spark: SparkSession, data_dir: str, *, split: datetime = TRAINING_SPLIT
 ) -> DataFrame:
-    """The five products that each customer is most likely to order next."""
+    """The five products that each customer is most likely to order next.
+
+    Learnt from the orders before `split`: regulars get their own favourites, and the best sellers
+    fill the remaining places.
+    """
     return recommendations.recommend(read_table(spark, data_dir, "stored_orders"), split)

@@ -10,7 +10,11 @@ from orderloom.streaming.runner import StreamOptions, arriving_records
 
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payment outcomes and their amounts by hour, by day and in total."""
+    """Payment outcomes and their amounts by hour, by day and in total.
+
+    Taken from the payment table, so no order counts twice. `failure_rate` leaves unsettled payments
+    out.
+    """
     return revenue.rollup_by_time(read_table(spark, data_dir, "payments"))
 
 
@@ -21,7 +25,11 @@ def revenue_once_stream(
     output: str | None = None,
     stream: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    """Total arriving payments by hour with every order counted once, and list the totals."""
+    """Total arriving payments by hour with every order counted once, and list the totals.
+
+    An order counts with its first payment record in log order, even if that arrives last.
+    Redeliveries and second charges add nothing.
+    """
     store = Store(spark, output)
     records = arriving_records(spark, data_dir, stream)
     once.count_revenue_once(records, store, stream)
@@ -29,12 +37,19 @@ def revenue_once_stream(
 
 
 def product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's confirmed, lost and open order value."""
+    """Each product's confirmed, lost and open order value.
+
+    A line's value goes by its order's payment: SUCCESS, FAILED, or anything else including none.
+    """
     return revenue.value_by_product(*read_tables(spark, data_dir, "stored_orders", "payments"))
 
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The best-selling products from a sketch whose size does not grow with the catalogue."""
+    """The best-selling products from a sketch whose size does not grow with the catalogue.
+
+    Every product with 0.5% of all lines is listed and none with less than 0.3%. Counts are off by
+    less than 0.1% of all lines.
+    """
     return estimates.heavy_products(read_table(spark, data_dir, "topic_records"))
 
 
@@ -45,7 +60,11 @@ def trending_products_stream(
     output: str | None = None,
     stream: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    """Rank products by distinct orders as records arrive, and list each hour's top five."""
+    """Rank products by distinct orders as records arrive, and list each hour's top five.
+
+    An order counts once per product and hour, whatever its quantities and redeliveries. Ties go to
+    the lower product id.
+    """
     store = Store(spark, output)
     records = arriving_records(spark, data_dir, stream)
     trending.rank_trending_products(records, store, stream)
@@ -53,32 +72,56 @@ def trending_products_stream(
 
 
 def product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of products that are bought together, with their lift."""
+    """Pairs of products that are bought together, with their lift.
+
+    A pair must share three orders. A lift above 1 means that it occurs more often than if the two
+    were chosen independently.
+    """
     return baskets.pairs_with_lift(read_table(spark, data_dir, "stored_orders"))
 
 
 def frequent_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sets of two to four products that at least one order in a thousand contains."""
+    """Sets of two to four products that at least one order in a thousand contains.
+
+    Candidates for bundle offers. A set also needs three orders, and counts are exact however long
+    an order is.
+    """
     return baskets.bundles(read_table(spark, data_dir, "stored_orders"))
 
 
 def product_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products grouped by chains of being bought together."""
+    """Products grouped by chains of being bought together.
+
+    Two products are linked if three orders hold both and these are a tenth of the orders that hold
+    either. A family is named after its lowest product id and may be a single product.
+    """
     return baskets.families(read_table(spark, data_dir, "stored_orders"))
 
 
 def customer_payment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's orders, spending and longest run of failed payments."""
+    """Each customer's orders, spending and longest run of failed payments.
+
+    Spending is the stored total of the paid orders. A paid order ends a run of failures, and an
+    open one is passed over.
+    """
     return customers.payment_summary(*read_tables(spark, data_dir, "stored_orders", "payments"))
 
 
 def failed_order_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each failed order, the paid order that its customer placed within a day, if any."""
+    """For each failed order, the paid order that its customer placed within a day, if any.
+
+    This shows how much of the lost value comes back. The earliest later paid order counts, whatever
+    it holds.
+    """
     return customers.recoveries(*read_tables(spark, data_dir, "stored_orders", "payments"))
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated numbers of ordering customers per day and per trailing week."""
+    """Estimated numbers of ordering customers per day and per trailing week.
+
+    The standard error is below 1%, and the same orders give the same estimates. `order_count` is
+    exact.
+    """
     return estimates.active_customers(read_table(spark, data_dir, "stored_orders"))
 
 
@@ -89,7 +132,11 @@ def customer_bursts_stream(
     output: str | None = None,
     stream: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    """Watch for bursts of orders, as from card testing or a looping client, and list them."""
+    """Watch for bursts of orders, as from card testing or a looping client, and list them.
+
+    A customer's session ends after ten minutes without an order record, and is a burst if it has
+    three different orders. A late record can join two sessions.
+    """
     store = Store(spark, output)
     records = arriving_records(spark, data_dir, stream)
     bursts.watch_bursts(records, store, stream)

@@ -25,7 +25,11 @@ def topic_archive(
     output: str | None = None,
     stream: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    """File arriving records by topic and day, and describe what the archive holds."""
+    """File arriving records by topic and day, and describe what the archive holds.
+
+    Records of all topics are stored unchanged, late ones under their own day. The result is counted
+    from the stored files, per topic, partition and day, so it can be checked against the source.
+    """
     records = arriving_records(spark, data_dir, stream)
     return topics.manifest(relay.archive_topics(records, output or new_location(spark), stream))
 
@@ -33,7 +37,11 @@ def topic_archive(
 def topic_retention(
     spark: SparkSession, data_dir: str, *, output: str | None = None, now: datetime = EXPORTED_AT
 ) -> DataFrame:
-    """Remove expired records from the stored topics, and count what stayed and what went."""
+    """Remove expired records from the stored topics, and count what stayed and what went.
+
+    A record expires once it is older than its topic's retention. Topics with no setting or a
+    negative one keep everything. One row per partition.
+    """
     store = open_store(spark, output, data_dir, RECORDS)
     records, settings = store.read(RECORDS), read_table(spark, data_dir, "topic_settings")
     retention.trim_topics(store, settings, now)
@@ -41,17 +49,28 @@ def topic_retention(
 
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The offsets that the archive lacks, to be checked before a replay."""
+    """The offsets that the archive lacks, to be checked before a replay.
+
+    One row per missing range between two records of a partition, with the times of those two.
+    """
     return topics.offset_gaps(read_table(spark, data_dir, "topic_records"))
 
 
 def partition_key_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each partition's load and busiest key, and the keys whose records it has to share."""
+    """Each partition's load and busiest key, and the keys whose records it has to share.
+
+    A high `busiest_share` means that more partitions would not help. A key in several partitions
+    (`split_keys`) has no defined order among its records.
+    """
     return topics.key_balance(read_table(spark, data_dir, "topic_records"))
 
 
 def topic_resume_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each consumer group would read if it restarted now."""
+    """What each consumer group would read if it restarted now.
+
+    A group goes on from its latest commit, even if that moved it back. Where it has none, the
+    analytics start at the beginning and the other groups at the end.
+    """
     records, commits = read_tables(spark, data_dir, "topic_records", "consumer_commits")
     return consumers.unread_records(records, commits)
 
@@ -59,32 +78,52 @@ def topic_resume_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def consumer_group_lag(
     spark: SparkSession, data_dir: str, *, now: datetime = EXPORTED_AT
 ) -> DataFrame:
-    """Each group's backlog per partition, and how much of it is past retention."""
+    """Each group's backlog per partition, and how much of it is past retention.
+
+    `offset_lag` is a difference of offsets and `unread_records` a count, so gaps make them differ.
+    `expired_unread` records are lost to the group when retention next runs.
+    """
     tables = read_tables(spark, data_dir, "consumer_commits", "topic_records", "topic_settings")
     return consumers.current_lag(*tables, now)
 
 
 def consumer_lag_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each group's peak and mean lag per topic and hour."""
+    """Each group's peak and mean lag per topic and hour.
+
+    The lag at a commit is its distance from the end of the partition as it stood at that time, and
+    never below 0.
+    """
     return consumers.hourly_lag(*read_tables(spark, data_dir, "consumer_commits", "topic_records"))
 
 
 def consumer_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When and how far consumer groups moved back, which is where redeliveries come from."""
+    """When and how far consumer groups moved back, which is where redeliveries come from.
+
+    Each commit is compared with the group's previous one in the partition. Of commits at the same
+    time the highest counts.
+    """
     return consumers.rewinds(read_table(spark, data_dir, "consumer_commits"))
 
 
 def retry_blocking_delay(
     spark: SparkSession, data_dir: str, *, policy: RetryPolicy = RetryPolicy()
 ) -> DataFrame:
-    """How long retries queue behind a consumer that sleeps through each retry delay."""
+    """How long retries queue behind a consumer that sleeps through each retry delay.
+
+    Per partition and hour of arrival. Growing waits show where a blocking consumer falls behind,
+    and so what `retry_delay_stream` saves.
+    """
     return consumers.blocking_waits(read_table(spark, data_dir, "topic_records"), policy)
 
 
 def dead_letters(
     spark: SparkSession, data_dir: str, *, output: str | None = None, now: datetime = EXPORTED_AT
 ) -> DataFrame:
-    """Store the records that no consumer can handle as dead letters, and list them."""
+    """Store the records that no consumer can handle as dead letters, and list them.
+
+    The cause is 'null_value', 'unreadable', or 'no_payment' for a retry of an unknown order. Each
+    letter keeps its key, value, headers and position, in the folder of its topic's `.DLT`.
+    """
     store = Store(spark, output)
     tables = read_tables(spark, data_dir, "topic_records", "payments", "idempotency_keys")
     letters.route_dead_letters(store, *tables, now)
@@ -92,14 +131,22 @@ def dead_letters(
 
 
 def dead_letter_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The errors that filled the dead letter topics, day by day."""
+    """The errors that filled the dead letter topics, day by day.
+
+    Ids in the error text are masked, so a fault is one row. Only `readable_letters` can be
+    replayed.
+    """
     return daily_causes(read_table(spark, data_dir, "topic_records"))
 
 
 def dead_letter_replay(
     spark: SparkSession, data_dir: str, *, output: str | None = None, now: datetime = EXPORTED_AT
 ) -> DataFrame:
-    """Send the dead letters that deserve another delivery back to their topics, and list them."""
+    """Send the dead letters that deserve another delivery back to their topics, and list them.
+
+    Those are readable and at most 30 days old, and would not charge a settled order. Each event
+    goes back once, as its first letter has it.
+    """
     store = Store(spark, output)
     records, payments = read_tables(spark, data_dir, "topic_records", "payments")
     letters.replay_dead_letters(store, records, payments, now)

@@ -20,7 +20,12 @@ def analytics_views(
     output: str | None = None,
     stream: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    """Update the minute, product, outcome and revenue views as records arrive, and list them."""
+    """Update the minute, product, outcome and revenue views as records arrive, and list them.
+
+    The views count what is delivered, redeliveries included. Minutes are counted per record key and
+    close as soon as their partition reaches a later one. Products count lines, not quantities.
+    Outcomes count records without reading them, and revenue sums the readable ones.
+    """
     store = Store(spark, output)
     records = arriving_records(spark, data_dir, stream)
     services.keep_views(records, store, stream)
@@ -34,7 +39,10 @@ def orders_per_minute(
     output: str | None = None,
     stream: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    """Count arriving order records per minute, late ones included, and list the totals."""
+    """Count arriving order records per minute, late ones included, and list the totals.
+
+    Unlike the minute view this is one total over all keys, of every order record that has a value.
+    """
     store = Store(spark, output)
     records = arriving_records(spark, data_dir, stream)
     windows.count_orders_per_minute(records, store, stream)
@@ -44,7 +52,11 @@ def orders_per_minute(
 def orders_per_minute_by_key(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Rebuild the per-order minute view, which drops late records, and list it."""
+    """Rebuild the per-order minute view, which drops late records, and list it.
+
+    Records count per exact key and minute of their record time, without being decoded. One is late
+    if an earlier offset of its partition lies in a later minute.
+    """
     store = Store(spark, output)
     stored.rebuild_minute_view(store, read_table(spark, data_dir, "topic_records"))
     return store.read(stored.ORDERS_PER_MINUTE)
@@ -53,42 +65,73 @@ def orders_per_minute_by_key(
 def current_window_orders(
     spark: SparkSession, data_dir: str, *, now: datetime = EXPORTED_AT
 ) -> DataFrame:
-    """Each order's count in its latest window that began within the last minute."""
+    """Each order's count in its latest window that began within the last minute.
+
+    This is how a dashboard reads the minute view, here answered from the archive. Counts of two
+    current windows are not added.
+    """
     return lateness.current_counts_from_archive(read_table(spark, data_dir, "topic_records"), now)
 
 
 def late_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order records that arrived after their minute had closed."""
+    """Order records that arrived after their minute had closed.
+
+    These are missing from the minute view. `stream_time` is the latest time that the partition had
+    seen before, and `late_by_us` how long the minute had been over by then.
+    """
     return lateness.late_order_records(read_table(spark, data_dir, "topic_records"))
 
 
 def grace_period_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many records each topic would lose under grace periods from none to a day."""
+    """How many records each topic would lose under grace periods from none to a day.
+
+    A longer grace loses fewer records but keeps minute windows open longer; this gives the numbers
+    for choosing one.
+    """
     return lateness.drops_by_grace(read_table(spark, data_dir, "topic_records"))
 
 
 def top_products(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Rebuild the ranking of all products by order lines, and list it."""
+    """Rebuild the ranking of all products by order lines, and list it.
+
+    Lines count whatever their quantity, and again when redelivered; `order_count` counts distinct
+    orders. The list is complete, and ties go to the lower product id.
+    """
     store = Store(spark, output)
     stored.rebuild_product_ranking(store, read_table(spark, data_dir, "topic_records"))
     return store.read(stored.PRODUCT_RANKING)
 
 
 def payment_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number and share of payment successes and failures."""
+    """The number and share of payment successes and failures.
+
+    The topic alone decides, so unreadable and redelivered records count too.
+    """
     return views.outcome_shares(read_table(spark, data_dir, "topic_records"))
 
 
 def confirmed_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact total of all confirmed payment events."""
+    """The exact total of all confirmed payment events.
+
+    Redeliveries and second charges count again, as in the live view; `revenue_once_stream` counts
+    each order once. There is always one row.
+    """
     return views.revenue_total(read_table(spark, data_dir, "topic_records"))
 
 
 def order_backlog_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How orders, outcomes, their backlog and revenue grew, minute by minute."""
+    """How orders, outcomes, their backlog and revenue grew, minute by minute.
+
+    All figures are running totals. `order_backlog` is the true lag of the payment service;
+    `line_backlog` is what a load test derives from the views, which count lines.
+    """
     return views.backlog_timeline(read_table(spark, data_dir, "topic_records"))
 
 
 def view_redelivery_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """By how much repeated events and orders overstate the views."""
+    """By how much repeated events and orders overstate the views.
+
+    Orders, lines, successes, revenue and failures are each taken as delivered, from the first
+    record of every event, and from the first record of every order.
+    """
     return views.redelivery_inflation(read_table(spark, data_dir, "topic_records"))
