@@ -13,11 +13,11 @@ from orderloom.session import checkpoint
 
 SLICE_ROWS_SETTING = "spark.orderloom.sliceRows"
 BROADCAST_ROWS_SETTING = "spark.orderloom.broadcastRows"
-_DEFAULTS = {SLICE_ROWS_SETTING: 4096, BROADCAST_ROWS_SETTING: 200_000}
+_DEFAULTS = {SLICE_ROWS_SETTING: 1024, BROADCAST_ROWS_SETTING: 200_000}
 
 # An input of fewer slices is not worth dividing. One of more gets longer slices instead, which
 # limits the size of the probe however large the input is.
-MIN_SLICES = 8
+MIN_SLICES = 32
 MAX_SLICES = 8192
 
 # A group is hot if it fills a slice, that is, if it has this many rows in the probe.

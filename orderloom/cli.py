@@ -6,6 +6,7 @@ Two further commands look into a job's output: `view` and `unused_folders`.
 
 import dataclasses
 import inspect
+import logging
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Sequence
 from datetime import UTC, datetime
@@ -126,5 +127,7 @@ def build_parser() -> ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> int:
     arguments = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"orderloom {arguments.command}")
     return arguments.run(spark, arguments)

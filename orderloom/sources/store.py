@@ -13,6 +13,7 @@ A store has one writer at a time; a second one fails when it tries to publish.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from bisect import bisect_left
 from collections.abc import Mapping, Sequence
@@ -28,6 +29,8 @@ from orderloom.session import checkpoint, new_location, no_rows
 from orderloom.sources.files import Files
 from orderloom.sources.tables import conform
 
+logger = logging.getLogger(__name__)
+
 COMMIT = "_commit"
 
 # Once a table has this many folders, the next change to it also merges the newer ones.
@@ -92,6 +95,9 @@ class Store:
         self._folders: dict[str, list[str]] = listing.get("tables", {})
         self.progress: dict = listing.get("progress", {})
 
+    def table_names(self) -> list[str]:
+        return sorted(self._folders)
+
     def folders(self, table: Table) -> list[str]:
         """The folders that make up a table, relative to the root."""
         return self._folders.get(table.name, [])
@@ -150,6 +156,7 @@ class Store:
         self._files.publish(self._listing(self.version + 1), json.dumps(listing))
         self.version += 1
         self._folders, self.progress = tables, listing["progress"]
+        logger.info("commit %d to %s changed %s", self.version, self.root, ", ".join(names))
 
     def unused_folders(self) -> list[str]:
         """Folders that no table needs any more, for the storage's own cleanup to remove.

@@ -98,7 +98,7 @@ def configured(spark):
 def as_if_huge(configured):
     """Makes small tables take the paths of large ones: hot keys are split, nothing is broadcast."""
     settings = {
-        SLICE_ROWS_SETTING: 8,
+        SLICE_ROWS_SETTING: 2,
         BROADCAST_ROWS_SETTING: 0,
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.adaptive.coalescePartitions.enabled": False,

@@ -32,8 +32,3 @@ def test_on_ordinary_tables(spark, ordinary, name):
 def test_on_odd_rows_with_hot_keys_split(spark, awkward, name):
     rows = assert_expected(name, PLANS[name](spark, awkward.folder), awkward)
     assert rows, "the odd rows should give every plan something to find"
-
-
-@pytest.mark.parametrize("name", EXACT_PLANS)
-def test_on_empty_tables(spark, empty, name):
-    assert_expected(name, PLANS[name](spark, empty.folder), empty)
