@@ -27,6 +27,27 @@ VERDICTS = {load_test_report: every_run_passed}
 
 _PRESENT = "present"
 
+_OPTION_HELP = {
+    "output": "where the job keeps its tables; given the same folder again, it carries on",
+    "now": "the moment against which ages and deadlines are judged",
+    "retention_hours": "how long outbox rows are kept",
+    "progress": "the stream's checkpoint folder, if it is not to lie inside the output",
+    "batch_size": "the most files, or Kafka records, in one micro-batch",
+    "poll_seconds": "keep running and look for new input this often",
+    "kafka_servers": "brokers to use for the topics instead of files",
+    "kafka_start": "where a new job begins in the topics: earliest, latest or offsets as JSON",
+    "failure_rate": "a payment attempt succeeds if its draw is above this",
+    "max_attempts": "how often a payment is attempted before its order fails",
+    "delay_ms": "the wait between two attempts",
+    "max_p95_ms": "the 95th percentile of the durations must stay below this",
+    "max_failure_rate": "the share of failed requests must stay below this",
+    "from_version": "the envelope version to migrate from",
+    "removed_fields": "payload fields that the next version lacks",
+    "text_fields": "payload fields that are strings in the next version",
+    "split": "only orders before this moment are learnt from",
+    "train": "train a new model instead of using the stored one",
+}
+
 
 def _moment(text: str) -> datetime:
     moment = datetime.now(UTC) if text == _PRESENT else datetime.fromisoformat(text)
@@ -49,8 +70,8 @@ def _add_option(parser: ArgumentParser, name: str, kind: type, default: object)
         details = {"type": read, "metavar": f"ISO_TIME|{_PRESENT}"}
     else:
         details = {"type": plain}
-    flag = "--" + name.replace("_", "-")
-    parser.add_argument(flag, default=default, help="default: %(default)s", **details)
+    meaning = _OPTION_HELP[name] + ("" if default is None else " (default: %(default)s)")
+    parser.add_argument("--" + name.replace("_", "-"), default=default, help=meaning, **details)
 
 
 def _options(plan: Plan) -> list[inspect.Parameter]:

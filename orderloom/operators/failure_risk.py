@@ -55,6 +55,7 @@ def train(orders: DataFrame, payments: DataFrame, split: datetime) -> RiskModel:
     label = F.col("failed").cast("int")
     # An order is left out of its own customer's history, or the label would leak into a feature.
     features = _features(F.col("settled") - 1, F.col("failures") - label)
+    # There are fewer than 150,000 cells. One sorted partition fixes the order of their sums.
     cells = checkpoint(
         salted_join(examples, history, ["customer_id"])
         .groupBy(features.alias("features"), label.alias("label"))

@@ -63,18 +63,20 @@ def hourly_settlement_times(records: DataFrame) -> DataFrame:
         .where("placed_at is not null")
         .select(
             period_start("placed_at", HOUR).alias("hour_start"),
-            (micros_between("placed_at", "settled_at") / 1000).alias("ms"),
+            micros_between("placed_at", "settled_at").cast("double").alias("us"),
         )
     )
-    percentiles = {"med_ms": 0.5, "p95_ms": 0.95}
-    summary = describe(latencies, ["hour_start"], "ms", percentiles, placed_orders=F.count("*"))
+    # Whole microseconds add up without rounding errors, so they are converted only at the end.
+    percentiles = {"median": 0.5, "p95": 0.95}
+    summary = describe(latencies, ["hour_start"], "us", percentiles, placed_orders=F.count("*"))
     return summary.selectExpr(
         "hour_start",
         "placed_orders",
         "size as settled_orders",
-        "mean as avg_ms",
-        *percentiles,
-        "highest as max_ms",
+        "mean / 1000 as avg_ms",
+        "median / 1000 as med_ms",
+        "p95 / 1000 as p95_ms",
+        "highest / 1000 as max_ms",
     )
 
 

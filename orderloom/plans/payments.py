@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.jobs import charging, corrections, screening
-from orderloom.model import RetryPolicy
+from orderloom.model import ORDER_PLACED, PAYMENT_INPUT_TOPICS, PAYMENT_RETRY, RetryPolicy
 from orderloom.plans import EXPORTED_AT
 from orderloom.sources.catalog import IDEMPOTENCY_KEYS, PAYMENTS, open_store
 from orderloom.sources.store import Store
@@ -50,7 +50,7 @@ def payment_service_stream(
     payments that the stream has settled.
     """
     store = open_store(spark, output, data_dir, PAYMENTS, IDEMPOTENCY_KEYS)
-    records = arriving_records(spark, data_dir, stream)
+    records = arriving_records(spark, data_dir, stream, *PAYMENT_INPUT_TOPICS)
     draws = partial(read_table, spark, data_dir, "payment_draws")
     services.settle_payments(records, draws, store, stream, policy, now)
     return charging.payment_overview(store, changed_after=0)
@@ -160,7 +160,7 @@ def payment_state_stream(
     earliest record, and `now` decides how far each has come. A waiting order holds up no other.
     """
     store = Store(spark, output)
-    records = arriving_records(spark, data_dir, stream)
+    records = arriving_records(spark, data_dir, stream, ORDER_PLACED)
     table = partial(read_table, spark, data_dir)
     retries.track_payments(records, table, store, stream, policy, now)
     return store.read(retries.PAYMENT_STATES).where("status is not null").drop("started_at")
@@ -181,7 +181,7 @@ def retry_delay_stream(
     are released unchanged, so a consumer of the released table never has to sleep.
     """
     store = Store(spark, output)
-    records = arriving_records(spark, data_dir, stream)
+    records = arriving_records(spark, data_dir, stream, PAYMENT_RETRY)
     retries.delay_retries(records, store, stream, policy, now)
     return retries.delay_queue(store).drop(
         "topic", "record_key", "record_value", "record_ts", "headers"
@@ -201,6 +201,6 @@ def first_delivery_stream(
     them. Batches are expected in log order.
     """
     store = Store(spark, output)
-    records = arriving_records(spark, data_dir, stream)
+    records = arriving_records(spark, data_dir, stream, ORDER_PLACED)
     once.pass_first_deliveries(records, store, stream)
     return store.read(once.FIRST_DELIVERIES)

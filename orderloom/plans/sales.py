@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.model import ORDER_PLACED, PAYMENT_PROCESSED
 from orderloom.operators import baskets, customers, estimates, revenue
 from orderloom.sources.store import Store
 from orderloom.sources.tables import read_table, read_tables
@@ -31,7 +32,7 @@ def revenue_once_stream(
     Redeliveries and second charges add nothing.
     """
     store = Store(spark, output)
-    records = arriving_records(spark, data_dir, stream)
+    records = arriving_records(spark, data_dir, stream, PAYMENT_PROCESSED)
     once.count_revenue_once(records, store, stream)
     return store.read(once.HOURLY_REVENUE).where("paid_orders > 0")
 
@@ -66,7 +67,7 @@ def trending_products_stream(
     the lower product id.
     """
     store = Store(spark, output)
-    records = arriving_records(spark, data_dir, stream)
+    records = arriving_records(spark, data_dir, stream, ORDER_PLACED)
     trending.rank_trending_products(records, store, stream)
     return store.read(trending.TRENDING)
 
@@ -138,6 +139,6 @@ def customer_bursts_stream(
     three different orders. A late record can join two sessions.
     """
     store = Store(spark, output)
-    records = arriving_records(spark, data_dir, stream)
+    records = arriving_records(spark, data_dir, stream, ORDER_PLACED)
     bursts.watch_bursts(records, store, stream)
     return store.read(bursts.BURSTS)

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.jobs import views as stored
+from orderloom.model import ORDER_PLACED, VIEW_TOPICS
 from orderloom.operators import lateness, views
 from orderloom.plans import EXPORTED_AT
 from orderloom.sources.store import Store
@@ -27,7 +28,7 @@ def analytics_views(
     Outcomes count records without reading them, and revenue sums the readable ones.
     """
     store = Store(spark, output)
-    records = arriving_records(spark, data_dir, stream)
+    records = arriving_records(spark, data_dir, stream, *VIEW_TOPICS)
     services.keep_views(records, store, stream)
     return stored.all_views(store)
 
@@ -44,7 +45,7 @@ def orders_per_minute(
     Unlike the minute view this is one total over all keys, of every order record that has a value.
     """
     store = Store(spark, output)
-    records = arriving_records(spark, data_dir, stream)
+    records = arriving_records(spark, data_dir, stream, ORDER_PLACED)
     windows.count_orders_per_minute(records, store, stream)
     return store.read(windows.MINUTE_TOTALS)
 

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# No result depends on these settings; they only make long-running jobs cheaper.
+# No result depends on these settings; they make unattended jobs cheaper to run.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -8,6 +8,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from orderloom.model import DEAD_LETTER_TOPICS, EVENT_TOPICS
 from orderloom.session import checkpoint, no_rows
 from orderloom.sources import kafka
 from orderloom.sources.store import Change, Store
@@ -22,14 +23,16 @@ class StreamOptions:
 
     `progress` is the checkpoint folder, by default one inside the output. Without `poll_seconds`
     a job handles what has arrived and stops; with it the job keeps looking for more. With
-    `kafka_servers`, topic records come from those brokers instead of the table's files.
-    `batch_size` limits a micro-batch to that many files or Kafka records.
+    `kafka_servers`, topic records come from those brokers instead of the table's files, and a new
+    job begins at the offsets in `kafka_start`. `batch_size` limits a micro-batch to that many files
+    or Kafka records.
     """
 
     progress: str | None = None
     batch_size: int | None = None
     poll_seconds: float | None = None
     kafka_servers: str | None = None
+    kafka_start: str = "earliest"
 
 
 def clock(now: datetime | None) -> datetime:
@@ -37,11 +40,15 @@ def clock(now: datetime | None) -> datetime:
     return now or datetime.now(UTC)
 
 
-def arriving_records(spark: SparkSession, data_dir: str, options: StreamOptions) -> DataFrame:
-    """The records of all topics as a stream."""
+def arriving_records(
+    spark: SparkSession, data_dir: str, options: StreamOptions, *topics: str
+) -> DataFrame:
+    """The records of `topics` as a stream, or of all topics if none is named."""
     if options.kafka_servers:
-        return kafka.subscribe(spark, options.kafka_servers, batch_size=options.batch_size)
-    return stream_table(spark, data_dir, "topic_records", options.batch_size)
+        chosen, start = topics or (*EVENT_TOPICS, *DEAD_LETTER_TOPICS), options.kafka_start
+        return kafka.subscribe(spark, options.kafka_servers, chosen, start, options.batch_size)
+    records = stream_table(spark, data_dir, "topic_records", options.batch_size)
+    return records.where(records["topic"].isin(*topics)) if topics else records
 
 
 def run(

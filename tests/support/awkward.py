@@ -17,6 +17,7 @@ ORDERS = 240
 AGES_IN_MINUTES = [0, 1, 5, 15, 60, 1440, 2 * 1440, 5 * 1440, 7 * 1440, 30 * 1440]
 STEPS_IN_SECONDS = [0, 0, 0, 1e-6, -1e-6, 1, -2, -3, -4, 20, 59, 60, -60, 600, 900]
 STATUSES = ["SUCCESS"] * 5 + ["FAILED"] * 3 + ["RETRYING"] * 3 + ["PENDING", "success", "FAILED "]
+RETRY_SERIES = [[], [], [1], [1, 2], [1, 2, 3], [2], [0], [1, 2, 3, 4], [-1], [2**31 - 1, -(2**31)]]
 PRICES = ["10.00"] * 8 + ["5", "20.0", "4.99999", "20.000001", "0.01", "0.00005", "1E+2"]
 WRONG_VALUES = [None, True, "", "text", 1.5, 2**31, [], {}, "1,000", " 1", Raw("1e15"), Raw("01")]
 STRANGE_TOPICS = ["Order-Placed", "order-placed ", "a/b=c%41", "", "übrig", "007", "_hidden", ".."]
@@ -44,7 +45,7 @@ class _Shop(random.Random):
         return [
             rows.line(
                 "product" if self.chance(1 / 3) else f"product {3 * shelf + self.randrange(5)}",
-                self.choice([1] * 12 + [2, 3, 0, -1]),
+                self.choice([1] * 24 + [2, 2, 3, 3, 0, 0, -1, 2**31 - 1, -(2**31)]),
                 self.choice(PRICES) if self.chance(0.95) else self.choice(["0", "-3.5"]),
             )
             for _ in range(self.choice([0, 1, 1, 1, 1, 2, 2, 3, 4, 6, 12]))
@@ -123,7 +124,7 @@ class _Shop(random.Random):
             self.add("stored_orders", twin)
             self.add("payments", rows.payment(f"{name} again", self.choice(STATUSES), amount=0))
         if self.chance(0.65):
-            attempts = self.choice([0, 1, 1, 1, 2, 2, 3, 5])
+            attempts = self.choice([0, 1, 1, 1, 2, 2, 3, 5, -1, 2**31 - 1])
             row = rows.payment(name, self.choice(STATUSES), attempts, amount, self.near(at))
             self.add("payments", row | ({"transaction_id": None} if self.chance(0.1) else {}))
         if self.chance(0.25):
@@ -137,7 +138,7 @@ class _Shop(random.Random):
         who = {"customerId": uid(customer)}
         what = {"items": lines, "totalPrice": self.choice([rows.total(lines)] * 9 + [Decimal(1)])}
         self.publish(PLACED, name, at, **who, **what)
-        for attempts in self.choice([[], [], [1], [1, 2], [1, 2, 3], [2], [0], [1, 2, 3, 4], [-1]]):
+        for attempts in self.choice(RETRY_SERIES):
             self.publish(RETRY, name, self.near(at), **who, **what, attempts=attempts)
         for charge in range(self.choice([0, 0, 1, 1, 1, 2])):
             paid = {"transactionId": uid(f"{name} {charge}"), "totalPrice": what["totalPrice"]}
@@ -170,7 +171,7 @@ class _Shop(random.Random):
         def arrival(row):
             return row["record_ts"] + timedelta(seconds=self.choice([0] * 9 + [30, 4000, 90_000]))
 
-        offsets = defaultdict(lambda: self.choice([0, 65_500, 5_000_000_000]))
+        offsets = defaultdict(lambda: self.choice([0, -20, 65_500, 5_000_000_000]))
         for row in sorted(self.tables["topic_records"], key=arrival):
             partition = row["topic"], row["partition_id"]
             row["record_offset"] = offsets[partition]
@@ -226,10 +227,11 @@ def awkward_tables(seed=0):
         shop.commit()
 
     unusable = [None, float("nan"), float("inf")]
-    usable = [round(shop.expovariate(0.01), 1) for _ in range(40)] + [1999.0, 2000.0, 60_000.0]
+    usable = [round(shop.expovariate(0.01), 1) for _ in range(40)] + [0.0, 1999.0, 2000.0, 6e4]
     for run, days in [(4, 9), (2, 8), (3, 8), (1, 6)]:
         shop.load_test(run, rows.ago(days=days), usable + unusable)
     shop.load_test(5, rows.ago(days=7), unusable)
+    shop.load_test(6, rows.ago(days=7), [0.0, -0.0, -1.0])
 
     day = 86_400_000
     retention = {PLACED: 7 * day, RETRY: day, PROCESSED: 2**63 - 1, FAILED: -1, f"{RETRY}.DLT": 0}

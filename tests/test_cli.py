@@ -33,9 +33,9 @@ def test_options_reach_the_plan(spark, arrive, output):
 
 
 def test_each_view_is_read_from_the_store(spark, arrive, output, tmp_path):
-    def view(name, store):
-        result = str(tmp_path / f"{name}-{store == output}")
-        main(["view", name, "--store", store, "--now", NOW.isoformat(), "--result", result])
+    def view(name):
+        result = str(tmp_path / name)
+        main(["view", name, "--store", output, "--now", NOW.isoformat(), "--result", result])
         return spark.read.parquet(result)
 
     records = [
@@ -45,8 +45,17 @@ def test_each_view_is_read_from_the_store(spark, arrive, output, tmp_path):
         event(FAILED, 0),
     ]
     main(["analytics_views", "--data", arrive(topic_records=records), "--output", output])
-    assert_same_rows(view("orders-per-minute", output), [(uid("new"), NOW, 1)])
-    assert_same_rows(view("top-products", output), [(uid("tea"), 2), (uid("jam"), 1)])
-    assert_same_rows(view("payment-outcomes", output), [("SUCCESS", 1), ("FAILED", 1)])
-    assert_same_rows(view("confirmed-revenue", output), [("total", Decimal(20))])
-    assert_same_rows(view("confirmed-revenue", str(tmp_path / "new")), [("total", 0)])
+    assert_same_rows(view("orders-per-minute"), [(uid("new"), NOW, 1)])
+    assert_same_rows(view("top-products"), [(uid("tea"), 2), (uid("jam"), 1)])
+    assert_same_rows(view("payment-outcomes"), [("SUCCESS", 1), ("FAILED", 1)])
+    assert_same_rows(view("confirmed-revenue"), [("total", Decimal(20))])
+
+
+def test_revenue_is_zero_before_any_payment_but_unknown_before_any_run(arrive, output, capsys):
+    read = ["view", "confirmed-revenue", "--store", output]
+    with pytest.raises(LookupError, match="no job has written"):
+        main(read)
+    main(["analytics_views", "--data", arrive(), "--output", output])
+    capsys.readouterr()
+    main(read)
+    assert "|   total|0.000000|" in capsys.readouterr().out

@@ -1,13 +1,17 @@
 """Layouts of outside systems, checked without a connection, and the shared folder."""
 
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from orderloom.session import CHECKPOINT_SETTING, new_location, shared_folder
 from orderloom.sources import kafka, postgres
 from orderloom.sources.tables import read_table
+from orderloom.streaming.runner import StreamOptions, arriving_records
 from tests.support.compare import assert_same_rows
 from tests.support.rows import PLACED, event, uid
 from tests.support.tables import write_tables
@@ -19,7 +23,10 @@ def test_records_survive_the_layout_of_kafka(spark, arrive):
     sent = kafka.to_kafka(records)
     assert dict(sent.dtypes)["headers"] == "array<struct<key:string,value:binary>>"
     position = {"partition": F.lit(3), "offset": F.lit(7), "timestamp": F.lit(record["record_ts"])}
-    assert_same_rows(kafka.from_kafka(sent.withColumns(position)), records)
+    options = StreamOptions(kafka_servers="broker.invalid:9092", kafka_start="latest")
+    with patch.object(DataStreamReader, "load", return_value=sent.withColumns(position)) as load:
+        assert_same_rows(arriving_records(spark, "unused", options, PLACED), records)
+    load.assert_called_once_with(subscribe=PLACED, startingOffsets="latest", includeHeaders=True)
 
 
 def test_id_ranges_hold_every_uuid_once():
@@ -34,7 +41,10 @@ def test_database_rows_get_the_layout_of_the_input_table(spark, awkward, name):
     table = read_table(spark, awkward.folder, name)
     names = {"items_json": "items", "type_name": "type"}
     in_database = table.select(sorted(table.columns)).withColumnsRenamed(names)
-    assert_same_rows(postgres.from_database(in_database, name), table)
+    with patch.object(DataFrameReader, "jdbc", return_value=in_database) as jdbc:
+        read = postgres.read_database(spark, "jdbc:postgresql://shop.invalid/orders", name, {}, 4)
+    assert_same_rows(read, table)
+    assert jdbc.call_args.kwargs["predicates"] == postgres.id_ranges(4)
 
 
 def test_a_folder_name_is_not_taken_for_a_pattern(spark, tmp_path):

@@ -171,6 +171,7 @@ def test_a_polling_job_releases_a_retry_while_nothing_arrives(spark, arrive, out
         while not Store(spark, output).read(WAITING_RETRIES).isEmpty():
             if job.done() or time.monotonic() > give_up:
                 break
+            time.sleep(0.2)
         released_at = datetime.now(UTC)
         for query in spark.streams.active:
             query.stop()
