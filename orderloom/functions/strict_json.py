@@ -258,7 +258,7 @@ class Decoder:
             conditions, paths = zip(*found)
             quick = F.when(usual & reduce(or_, conditions), _cut_out(text, leaf))
             fields[leaf.column] = quick.otherwise(F.coalesce(*paths))
-        self._fields = [usual, *named(**fields)]
+        self._fields = named(**fields)
 
     def __call__(self, frame: DataFrame) -> DataFrame:
         parsed = computed_once(frame.withColumn("usual_layout", self._usual), **self._parsed)

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 from datetime import timedelta
 
+# The names of the topics.
 ORDER_PLACED = "order-placed"
 PAYMENT_RETRY = "payment-retry"
 PAYMENT_PROCESSED = "payment-processed"
@@ -25,6 +26,7 @@ LIFECYCLE_TOPICS = (*PAYMENT_INPUT_TOPICS, *OUTCOME_TOPICS)
 VIEW_TOPICS = (ORDER_PLACED, *OUTCOME_TOPICS)
 DEAD_LETTER_TOPICS = tuple(topic + DEAD_LETTER_SUFFIX for topic in LIFECYCLE_TOPICS)
 
+# The statuses of a payment; an order itself stays PENDING.
 PENDING = "PENDING"
 RETRYING = "RETRYING"
 SUCCESS = "SUCCESS"
@@ -36,6 +38,7 @@ IDEMPOTENCY_PREFIX = "idempotency:payment:"
 IDEMPOTENCY_VALUE = "processed"
 IDEMPOTENCY_TTL = timedelta(hours=24)
 
+# The reason that an order-failed event gives, and how long outbox rows are kept.
 FAILURE_REASON = "Order processing failed"
 OUTBOX_RETENTION_HOURS = 24
 

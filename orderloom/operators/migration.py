@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.messages import decode_records, schema_version
-from orderloom.functions.rows import computed_once
+from orderloom.functions.rows import bind, computed_once
 from orderloom.model import EVENT_TOPICS
 
 _ANY_OBJECT = "map<string,variant>"
+_NUMERIC_FIELDS = {"totalPrice", "attempts"}
 
 
 @dataclass(frozen=True)
@@ -27,6 +28,10 @@ class Migration:
     removed_fields: tuple[str, ...] = ()
     text_fields: tuple[str, ...] = ("totalPrice",)
 
+    @property
+    def to_version(self) -> int:
+        return self.from_version + 1
+
 
 def _new_payload(payload: Column, migration: Migration) -> Column:
     def retyped(name: Column, value: Column) -> Column:
@@ -38,33 +43,55 @@ def _new_payload(payload: Column, migration: Migration) -> Column:
     return F.to_variant_object(F.transform_values(kept, retyped))
 
 
+def _rebuilt(fields: Column, migration: Migration) -> Column:
+    """The new text of an envelope in any layout, from its parsed fields."""
+    version = F.lit(migration.to_version).cast("variant")
+    rewritten = F.map_concat(
+        F.map_filter(fields, lambda name, _: ~name.isin("payload", "schemaVersion")),
+        F.create_map(F.lit("payload"), _new_payload(fields["payload"], migration)),
+        F.create_map(F.lit("schemaVersion"), version),
+    )
+    return F.when(fields.isNotNull(), F.to_json(rewritten))
+
+
+def _edited(migration: Migration) -> Column:
+    """The new text of an envelope in a usual layout, if quoting numbers is all that it takes.
+
+    There a name cannot occur in any other meaning, so the costly parsing can be left out.
+    """
+    if migration.removed_fields or not _NUMERIC_FIELDS.issuperset(migration.text_fields):
+        return F.lit(None)
+    text = F.col("record_value")
+    for name in migration.text_fields:
+        text = F.regexp_replace(text, rf'("{name}": ?)([-\d.]+)', '$1"$2"')
+    # In both usual layouts the version, if there is one, is the last field.
+    ending = f',"schemaVersion":{migration.to_version}}}'
+    versioned = F.regexp_replace(text, r'(, ?"schemaVersion": ?-?\d+)?\}\z', ending)
+    return F.when(F.col("usual_layout"), versioned)
+
+
 def migrate(records: DataFrame, migration: Migration) -> DataFrame:
     """The event records with rewritten values, their `schema_version` and the `outcome`.
 
     Unknown fields are carried over. A record that is 'unreadable', has an 'other_version' or is
     'ambiguous' because it names a field twice keeps its value.
     """
-    due = F.col("readable") & (schema_version() == migration.from_version)
-    parsed = computed_once(
-        decode_records(records, *EVENT_TOPICS),
-        fields=F.when(due, F.try_parse_json("record_value").cast(_ANY_OBJECT)),
-    )
-    fields, new_version = F.col("fields"), F.lit(migration.from_version + 1)
-    rewritten = F.map_concat(
-        F.map_filter(fields, lambda name, _: ~name.isin("payload", "schemaVersion")),
-        F.create_map(F.lit("payload"), _new_payload(fields["payload"], migration)),
-        F.create_map(F.lit("schemaVersion"), new_version.cast("variant")),
+    readable, migrated = F.col("readable"), F.isnotnull("new_value")
+    due = readable & (schema_version() == migration.from_version)
+    fields = F.try_parse_json("record_value").cast(_ANY_OBJECT)
+    new_value = F.coalesce(_edited(migration), bind(fields, lambda f: _rebuilt(f, migration)))
+    rewritten = computed_once(
+        decode_records(records, *EVENT_TOPICS), new_value=F.when(due, new_value)
     )
-    migrated = fields.isNotNull()
     outcome = (
         F.when(migrated, "migrated")
         .when(due, "ambiguous")
-        .when(F.col("readable"), "other_version")
+        .when(readable, "other_version")
         .otherwise("unreadable")
     )
     changed = {
-        "record_value": F.when(migrated, F.to_json(rewritten)).otherwise(F.col("record_value")),
-        "schema_version": F.when(migrated, new_version).when(F.col("readable"), schema_version()),
+        "record_value": F.coalesce("new_value", "record_value"),
+        "schema_version": F.when(migrated, migration.to_version).when(readable, schema_version()),
         "outcome": outcome,
     }
-    return parsed.withColumns(changed).select(*records.columns, "schema_version", "outcome")
+    return rewritten.withColumns(changed).select(*records.columns, "schema_version", "outcome")

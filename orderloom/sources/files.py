@@ -20,6 +20,9 @@ class Files:
     def exists(self, name: str) -> bool:
         return self._system.exists(self._path(name))
 
+    def is_file(self, name: str) -> bool:
+        return self._system.isFile(self._path(name))
+
     def subfolders(self, name: str) -> list[str]:
         entries = self._system.listStatus(self._path(name))
         return [f"{name}/{entry.getPath().getName()}" for entry in entries if entry.isDirectory()]

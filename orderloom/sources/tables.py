@@ -5,6 +5,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from orderloom.sources.files import Files
+
 _PAYMENT = (
     "id string, customer_id string, order_id string, transaction_id string, status string,"
     " attempts int, created_at timestamp, total_price decimal(19,4)"
@@ -53,8 +55,9 @@ def conform(rows: DataFrame, schema: str, *further: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table at `<data_dir>/<name>.parquet`, which may be one file or a folder of files."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{_literal(data_dir)}/{name}.parquet")
+    """The table at `<data_dir>/<name>.parquet`: one file, or a folder that may be partitioned."""
+    rows = spark.read.schema(SCHEMAS[name]).parquet(f"{_literal(data_dir)}/{name}.parquet")
+    return _declared_columns(rows, name)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -69,8 +72,16 @@ def stream_table(
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A stream takes a single file only through a pattern, so the name is written as one.
-    return reader.parquet(f"{_literal(data_dir)}/{{{name}.parquet}}")
+    table = f"{name}.parquet"
+    if Files(spark, str(data_dir)).is_file(table):
+        # A stream takes a single file only through a pattern, so the name is written as one.
+        table = f"{{{table}}}"
+    return _declared_columns(reader.parquet(f"{_literal(data_dir)}/{table}"), name)
+
+
+def _declared_columns(rows: DataFrame, name: str) -> DataFrame:
+    """Spark puts partition columns last, and adds those that the schema does not name."""
+    return rows.select(StructType.fromDDL(SCHEMAS[name]).names)
 
 
 def _literal(folder: str) -> str:

@@ -1,5 +1,6 @@
 import decimal
 import os
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -15,12 +16,13 @@ from tests.support.wire import EXACT
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.master": "local[4]",
+        "spark.master": "local[*]",
         "spark.driver.memory": "3g",
         # Many tiny jobs end before the JVM's optimising compiler could pay off.
         "spark.driver.extraJavaOptions": (
             "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC"
         ),
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": "3",
         "spark.ui.showConsoleProgress": "false",
         # Results are defined in UTC, which a session in another zone must not change.
@@ -74,6 +76,25 @@ def output(tmp_path):
     return str(tmp_path / "output")
 
 
+@pytest.fixture(scope="session")
+def side_by_side(request):
+    """Does the work for all selected cases of a test at once, when the first of them runs.
+
+    Small Spark jobs are mostly planning, which leaves the other cores idle.
+    """
+    outcomes = {}
+
+    def outcome(test, work, name):
+        if test not in outcomes:
+            cases = [item for item in request.session.items if item.function is test]
+            names = [case.callspec.params["name"] for case in cases]
+            with ThreadPoolExecutor(5, initializer=decimal.setcontext, initargs=[EXACT]) as pool:
+                outcomes[test] = {each: pool.submit(work, each) for each in names}
+        return outcomes[test].pop(name).result()
+
+    return outcome
+
+
 @pytest.fixture
 def configured(spark):
     """A context in which the session has other settings."""

@@ -1,5 +1,7 @@
 """Every plan with a fixed result, against its SQL or its version worked out by hand."""
 
+from functools import partial
+
 import pytest
 
 from orderloom.plans.registry import PLANS
@@ -18,17 +20,21 @@ OPEN_PLANS = {
 }
 
 
+def checked_rows(spark, tables, name):
+    return assert_expected(name, PLANS[name](spark, tables.folder), tables)
+
+
 def test_no_plan_goes_unchecked():
     assert PLANS.keys() == {*EXACT_PLANS, *OPEN_PLANS}
 
 
 @pytest.mark.parametrize("name", EXACT_PLANS)
-def test_on_ordinary_tables(spark, ordinary, name):
-    assert_expected(name, PLANS[name](spark, ordinary.folder), ordinary)
+def test_on_ordinary_tables(spark, ordinary, side_by_side, name):
+    side_by_side(test_on_ordinary_tables, partial(checked_rows, spark, ordinary), name)
 
 
 @pytest.mark.usefixtures("as_if_huge")
 @pytest.mark.parametrize("name", EXACT_PLANS)
-def test_on_odd_rows_with_hot_keys_split(spark, awkward, name):
-    rows = assert_expected(name, PLANS[name](spark, awkward.folder), awkward)
+def test_on_odd_and_skewed_rows(spark, awkward, side_by_side, name):
+    rows = side_by_side(test_on_odd_and_skewed_rows, partial(checked_rows, spark, awkward), name)
     assert rows, "the odd rows should give every plan something to find"

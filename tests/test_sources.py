@@ -1,4 +1,4 @@
-"""Layouts of outside systems, checked without a connection, and the shared folder."""
+"""Where tables come from. No connection is opened; the addresses are made up for the tests."""
 
 from types import SimpleNamespace
 from unittest.mock import patch
@@ -8,13 +8,15 @@ from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from orderloom.plans.registry import PLANS
 from orderloom.session import CHECKPOINT_SETTING, new_location, shared_folder
 from orderloom.sources import kafka, postgres
 from orderloom.sources.tables import read_table
 from orderloom.streaming.runner import StreamOptions, arriving_records
 from tests.support.compare import assert_same_rows
+from tests.support.expected import assert_expected
 from tests.support.rows import PLACED, event, uid
-from tests.support.tables import write_tables
+from tests.support.tables import Tables, write_tables
 
 
 def test_records_survive_the_layout_of_kafka(spark, arrive):
@@ -47,6 +49,25 @@ def test_database_rows_get_the_layout_of_the_input_table(spark, awkward, name):
     assert jdbc.call_args.kwargs["predicates"] == postgres.id_ranges(4)
 
 
+@pytest.mark.parametrize("name", ["analytics_views", "retry_delay_stream", "topic_retention"])
+def test_records_may_be_partitioned_by_topic(spark, arrive, awkward, name):
+    folder = arrive(topic_settings=awkward.arrow("topic_settings").to_pylist())
+    records = read_table(spark, awkward.folder, "topic_records").where("topic != ''")
+    records.write.parquet(f"{folder}/topic_records.parquet", "overwrite", "topic")
+    flat = write_tables(
+        f"{folder}-flat",
+        topic_records=records.toArrow().to_pylist(),
+        topic_settings=awkward.arrow("topic_settings").to_pylist(),
+    )
+    assert_expected(name, PLANS[name](spark, folder), Tables(flat))
+
+
+def test_the_archive_serves_as_an_input_table(spark, awkward, output):
+    PLANS["topic_archive"](spark, awkward.folder, output=f"{output}/topic_records.parquet")
+    assert_same_rows(read_table(spark, output, "topic_records"), awkward.arrow("topic_records"))
+    assert_expected("retry_delay_stream", PLANS["retry_delay_stream"](spark, output), awkward)
+
+
 def test_a_folder_name_is_not_taken_for_a_pattern(spark, tmp_path):
     folder = write_tables(tmp_path / "odd [1] {a,b}*", topic_records=[event(PLACED, 0)])
     assert read_table(spark, folder, "topic_records").count() == 1
