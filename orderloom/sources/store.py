@@ -115,12 +115,15 @@ class Store:
         """The rows that match a row of `wanted`, whose columns must be part of the table's key.
 
         While few rows are wanted, as in a micro-batch, the table is scanned once and not shuffled.
+        If they are wanted by time, the scan skips the files that are older than all of them.
         """
         rows = self._as_written(table)
-        if self.folders(table) or table in self._originals:
-            matches = small_side_join(rows, wanted.distinct(), wanted.columns, "left_semi")
-            rows = checkpoint(_resolve(table, matches).select(rows.columns))
-        return rows.drop(COMMIT)
+        if not self.folders(table) and table not in self._originals:
+            return rows.drop(COMMIT)
+        for time in (name for name, kind in wanted.dtypes if kind == "timestamp"):
+            rows = rows.where(F.col(time) >= wanted.agg(F.min(time)).scalar())
+        matches = small_side_join(rows, wanted.distinct(), wanted.columns, "left_semi")
+        return checkpoint(_resolve(table, matches).select(rows.columns)).drop(COMMIT)
 
     def read_since(self, table: Table, version: int) -> DataFrame | None:
         """The rows appended after commit `version`, or None if the table has not changed."""

@@ -1,7 +1,9 @@
 """Sessions in which one customer places many orders in quick succession.
 
 Time is cut into slots as long as the gap that ends a session, so no session ends inside a slot.
-Sessions are then put together from one row per slot, however many records a customer has.
+Each slot counts its orders by the slot in which they were last seen before. A session's distinct
+orders are then those last seen before it began, however late records shift or join sessions. A
+batch thus needs its own orders and its customers' slot totals, never all their records.
 """
 
 from datetime import timedelta
@@ -21,10 +23,11 @@ from orderloom.streaming.runner import StreamOptions, feed
 SESSION_GAP = timedelta(minutes=10)
 BURST_MIN_ORDERS = 3
 
-ACTIVITY = Table(
-    "customer_activity",
-    "customer_id string, slot timestamp, order_id string, first_at timestamp, last_at timestamp,"
-    " deliveries bigint",
+ORDER_SLOTS = Table("order_slots", "customer_id string, order_id string, slot timestamp")
+SLOT_TOTALS = Table(
+    "slot_totals",
+    "customer_id string, slot timestamp, previous_slot timestamp, first_at timestamp,"
+    " last_at timestamp, deliveries bigint, orders bigint",
 )
 BURSTS = Table(
     "customer_bursts",
@@ -33,43 +36,70 @@ BURSTS = Table(
     key=("customer_id",),
 )
 
+_ORDER = ["customer_id", "order_id"]
 _SLOT = ["customer_id", "slot"]
 
 
 def watch_bursts(records: DataFrame, store: Store, options: StreamOptions) -> None:
-    """Keep all bursts. A late record can join two sessions, so a customer's are worked out anew."""
-    orders = readable_events(records, ORDER_PLACED).select("customer_id", "order_id", "record_ts")
+    """Keep all bursts; those of the customers in a batch are worked out anew from their slots."""
+    orders = readable_events(records, ORDER_PLACED).select(*_ORDER, "record_ts")
 
     def step(batch: DataFrame) -> list[Change]:
-        slot = period_start("record_ts", SESSION_GAP).alias("slot")
-        fresh = checkpoint(
-            batch.groupBy("customer_id", slot, "order_id").agg(
+        arrived = checkpoint(
+            batch.groupBy(*_ORDER, period_start("record_ts", SESSION_GAP).alias("slot")).agg(
                 F.min("record_ts").alias("first_at"),
                 F.max("record_ts").alias("last_at"),
                 F.count("*").alias("deliveries"),
             )
         )
-        activity = store.lookup(ACTIVITY, fresh.select("customer_id")).union(fresh)
-        return [add(ACTIVITY, fresh), add(BURSTS, _bursts(activity))]
+        known = store.lookup(ORDER_SLOTS, arrived.select(_ORDER))
+        gains = checkpoint(_slot_gains(arrived, known))
+        totals = store.lookup(SLOT_TOTALS, arrived.select("customer_id")).union(gains)
+        return [
+            add(ORDER_SLOTS, arrived.join(known, known.columns, "left_anti")),
+            add(SLOT_TOTALS, gains),
+            add(BURSTS, _bursts(totals)),
+        ]
 
     feed(store, BURSTS.name, orders, step, options)
 
 
-def _bursts(activity: DataFrame) -> DataFrame:
+def _slot_gains(arrived: DataFrame, known: DataFrame) -> DataFrame:
+    """What a batch adds to the totals: its orders as they stand now, less how they stood before."""
+    previous = F.lag("slot").over(Window.partitionBy(_ORDER).orderBy("slot"))
+
+    def counted(slots: DataFrame, sign: int) -> DataFrame:
+        return slots.withColumns({"previous_slot": previous, "orders": F.lit(sign)})
+
+    return (
+        counted(arrived.join(known, known.columns, "full"), 1)
+        .unionByName(counted(known, -1), allowMissingColumns=True)
+        .groupBy(*_SLOT, "previous_slot")
+        .agg(
+            F.min("first_at").alias("first_at"),
+            F.max("last_at").alias("last_at"),
+            F.sum("deliveries").alias("deliveries"),
+            F.sum("orders").alias("orders"),
+        )
+    )
+
+
+def _bursts(totals: DataFrame) -> DataFrame:
     in_time_order = Window.partitionBy("customer_id").orderBy("slot")
     pause = micros_between(F.lag("last_at").over(in_time_order), "first_at")
     sessions = (
-        activity.groupBy(_SLOT)
+        totals.groupBy(_SLOT)
         .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
         .withColumn("opening", F.when(~holds(pause < micros(SESSION_GAP)), F.col("first_at")))
         .select(*_SLOT, F.max("opening").over(in_time_order).alias("session_start"))
     )
+    seen_in_session = holds(F.col("previous_slot") >= period_start("session_start", SESSION_GAP))
     return (
-        salted_join(activity, sessions, _SLOT)
+        salted_join(totals, sessions, _SLOT)
         .groupBy("customer_id", "session_start")
         .agg(
             F.max("last_at").alias("session_end"),
-            F.count_distinct("order_id").alias("order_count"),
+            F.sum(F.when(~seen_in_session, F.col("orders"))).alias("order_count"),
             F.sum("deliveries").alias("deliveries"),
         )
         .where(F.col("order_count") >= BURST_MIN_ORDERS)

@@ -157,6 +157,15 @@ def test_a_late_order_joins_two_sessions_into_a_burst(spark, arrive, output):
     assert_same_rows(bursts, [(uid("customer"), ago(minutes=18), NOW, 3, 3)])
 
 
+def test_an_order_in_two_sessions_counts_once_when_they_are_joined(spark, arrive, output):
+    early = [event(PLACED, n, order, ago(minutes=18)) for n, order in enumerate("abc")]
+    folder = arrive(topic_records=[*early, event(PLACED, 3, "a"), event(PLACED, 4, "d")])
+    sales.customer_bursts_stream(spark, folder, output=output)
+    arrive(topic_records=[event(PLACED, 5, "d", ago(minutes=9))])
+    bursts = sales.customer_bursts_stream(spark, folder, output=output)
+    assert_same_rows(bursts, [(uid("customer"), ago(minutes=18), NOW, 4, 6)])
+
+
 def test_a_polling_job_releases_a_retry_while_nothing_arrives(spark, arrive, output):
     policy, sent_at = RetryPolicy(delay_ms=6000), datetime.now(UTC)
     retry = event(RETRY, 0, at=sent_at)
