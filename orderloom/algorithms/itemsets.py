@@ -27,6 +27,7 @@ def item_counts(baskets: DataFrame) -> DataFrame:
 
 
 def merge_equal(baskets: DataFrame) -> DataFrame:
+    """Each distinct basket once, with the weights of its copies added up."""
     return baskets.groupBy("items").agg(F.sum("weight").alias("weight"))
 
 

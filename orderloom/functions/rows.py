@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 
 def named(**columns: Column) -> list[Column]:
+    """The columns under the names of their keywords."""
     return [column.alias(name) for name, column in columns.items()]
 
 

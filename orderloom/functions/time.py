@@ -37,6 +37,7 @@ def period_start(time: Column | str, length: timedelta) -> Column:
 
 
 def utc_date(time: Column | str) -> Column:
+    """The calendar day of `time` in UTC."""
     days = F.unix_seconds(period_start(time, DAY)) / DAY.total_seconds()
     return F.date_from_unix_date(days.cast("int"))
 

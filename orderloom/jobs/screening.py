@@ -14,6 +14,7 @@ _WORD_COUNT = "settled_filter.word_count"
 
 
 def store_settled_filter(store: Store, payments: DataFrame) -> None:
+    """Replace the stored filter with one that is sized for the orders settled by now."""
     settled = settled_orders(payments)
     word_count = bloom.words_needed(settled.count())
     words = bloom.build(settled, "order_id", word_count).sortWithinPartitions("word_no")

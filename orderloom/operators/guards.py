@@ -11,6 +11,7 @@ from orderloom.model import IDEMPOTENCY_PREFIX, IDEMPOTENCY_VALUE, TERMINAL_STAT
 
 
 def is_terminal(status: str = "payment_status") -> Column:
+    """Whether a payment is settled for good; false where there is none."""
     return holds(F.col(status).isin(*TERMINAL_STATUSES))
 
 
@@ -42,6 +43,7 @@ def key_columns(expires_at: Column) -> list[Column]:
 
 
 def is_live(now: datetime) -> Column:
+    """Whether a cache entry still holds; one without an expiry always does."""
     return F.isnull("expires_at") | (F.col("expires_at") > instant(now))
 
 

@@ -1,7 +1,8 @@
 """Windowed counts that live in Spark's state store.
 
 A record counts in its own window however late it is, so these streams have no watermark. Their
-state is one row per window: it grows with time, not with traffic.
+state is one row per window: it grows with time, not with traffic. Spark opens a store for each
+shuffle partition, so a small `spark.sql.shuffle.partitions` suits them at any size of input.
 """
 
 from fractions import Fraction
