@@ -1,9 +1,11 @@
 """The models against simple baselines on held-out orders, and blind to what follows the split."""
 
 import math
+import random
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import timedelta
+from decimal import Decimal
 from statistics import fmean, median
 
 import pytest
@@ -24,9 +26,32 @@ from tests.support.tables import Tables, grouped, write_tables
 HOUR = timedelta(hours=1)
 
 
-@pytest.fixture(scope="module")
-def large(data_root):
-    return Tables(data_root / "sf0.1")
+def planted_tables():
+    """Made-up orders with a daily rhythm, favourites and a risk that grows with the price.
+
+    A few have lines that cannot be read, a negative total or no payment.
+    """
+    chance, orders, payments = random.Random(11), [], []
+    for age in range(14 * 24):
+        hour = rows.ago(hours=age)
+        for _ in range(chance.randint(0, 4) + (18 if 8 <= hour.hour < 20 else 1)):
+            name, customer, price = len(orders), chance.randrange(700), 3 ** chance.randint(1, 7)
+            product = customer % 90 if chance.random() < 0.6 else int(chance.paretovariate(1))
+            order = rows.stored_order(name, [rows.line(product, price=price)], hour, customer)
+            odd = [{"items_json": "{"}, {"items_json": "[]"}, {"total_price": Decimal(-5)}]
+            orders.append(order | chance.choice([{}] * 60 + odd))
+            if chance.random() < 0.95:
+                failed = chance.random() < price / (price + 3000)
+                payments.append(rows.payment(name, "FAILED" if failed else "SUCCESS"))
+    return {"stored_orders": orders, "payments": payments}
+
+
+@pytest.fixture(scope="module", params=["sample", "planted"])
+def shop(request, spark, data_root, tmp_path_factory):
+    """Tables with enough orders to judge a model by."""
+    if request.param == "sample":
+        return Tables(data_root / "sf0.1")
+    return Tables(write_tables(tmp_path_factory.mktemp("planted"), **planted_tables()))
 
 
 def area_under_curve(positives, negatives):
@@ -35,9 +60,9 @@ def area_under_curve(positives, negatives):
     return fmean(beaten) / 2 / len(negatives)
 
 
-def test_failure_scores_rank_as_well_as_the_price_and_are_calibrated(spark, large):
-    scores = dict(tuples(payment_failure_model(spark, large.folder)))
-    orders = grouped(large.orders, lambda o: (o.created_at >= TRAINING_SPLIT, large.status(o.id)))
+def test_failure_scores_rank_as_well_as_the_price_and_are_calibrated(spark, shop):
+    scores = dict(tuples(payment_failure_model(spark, shop.folder)))
+    orders = grouped(shop.orders, lambda o: (o.created_at >= TRAINING_SPLIT, shop.status(o.id)))
 
     def quality(score):
         failed, paid = orders[True, "FAILED"], orders[True, "SUCCESS"]
@@ -69,12 +94,12 @@ def test_a_history_with_one_outcome_or_none_still_gives_scores(spark, arrive, st
     assert tuples(payment_failure_model(spark, folder)) == [(rows.uid("new"), score)]
 
 
-def test_the_forecast_is_about_as_good_as_the_median_of_each_hour(spark, large):
-    counts, same_hour = Counter(hour_of(o.created_at) for o in large.orders), defaultdict(list)
+def test_the_forecast_is_about_as_good_as_the_median_of_each_hour(spark, shop):
+    counts, same_hour = Counter(hour_of(o.created_at) for o in shop.orders), defaultdict(list)
     for age in range(1, (FORECAST_SPLIT - min(counts)) // HOUR + 1):
         hour = FORECAST_SPLIT - age * HOUR
         same_hour[hour.hour].append(counts[hour])
-    result = sorted(tuples(order_volume_forecast(spark, large.folder)))
+    result = sorted(tuples(order_volume_forecast(spark, shop.folder)))
     ahead = [FORECAST_SPLIT + n * HOUR for n in range(48)]
     assert [row[:2] for row in result] == [(hour, counts[hour]) for hour in ahead]
     error = fmean(abs(actual - forecast) for _, actual, forecast in result)
@@ -87,16 +112,16 @@ def test_the_forecast_is_zero_without_history(spark, arrive):
     assert_same_rows(order_volume_forecast(spark, folder), expected)
 
 
-def test_recommendations_beat_the_best_sellers(spark, large):
+def test_recommendations_beat_the_best_sellers(spark, shop):
     popularity, later = Counter(), defaultdict(set)
-    for order in large.orders:
+    for order in shop.orders:
         products = {line.product_id for line in order.lines or []}
         if order.created_at < TRAINING_SPLIT:
             popularity.update(products)
         else:
             later[order.customer_id] |= products
     best_sellers = set(sorted(popularity, key=lambda p: (-popularity[p], p))[:5])
-    result = tuples(product_recommendations(spark, large.folder))
+    result = tuples(product_recommendations(spark, shop.folder))
     hits = {customer for customer, _, product in result if product in later[customer]}
     plain_hits = {customer for customer, _, _ in result if best_sellers & later[customer]}
     assert len(hits) >= 1.1 * len(plain_hits)
