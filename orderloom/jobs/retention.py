@@ -36,6 +36,7 @@ def _expire(
     expired = has_expired(now)
     rows, untouched = store.read(table, with_commit=True), []
     if store.folders(table):
+        # One row per folder, so about as many as there are days of retention.
         folders = (
             dated(rows.withColumn("folder", row_folder()))
             .groupBy("folder")

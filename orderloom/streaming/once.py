@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.algorithms.quiet_periods import passing_rows
 from orderloom.functions.messages import readable_events
 from orderloom.functions.money import EVENT_MONEY
+from orderloom.functions.rows import holds
 from orderloom.functions.time import HOUR, period_start, shifted
 from orderloom.model import IDEMPOTENCY_TTL, ORDER_PLACED, PAYMENT_PROCESSED
 from orderloom.session import checkpoint
@@ -40,7 +41,8 @@ def pass_first_deliveries(
 ) -> None:
     """Let an order through, then suppress it for `ttl`. Batches must arrive in log order.
 
-    An order is forgotten as soon as a later record shows that its time is over.
+    An order is forgotten once a later record shows that its time is over, but not before it is over
+    by the real clock: one producer whose clock runs fast would otherwise release all orders.
     """
     deliveries = readable_events(records, ORDER_PLACED).selectExpr(
         "order_id", "struct(record_ts as at, partition_id, record_offset) as place"
@@ -55,7 +57,8 @@ def pass_first_deliveries(
         )
         stream_time = passed.agg(F.max("record_ts")).scalar()
         periods = suppressed.union(passed.select(suppressed.columns))
-        still_open = periods.where(F.coalesce(F.col("expires_at") > stream_time, F.lit(True)))
+        expiry = F.col("expires_at")
+        still_open = periods.where(~holds(expiry <= stream_time) | (expiry > F.current_timestamp()))
         return [add(FIRST_DELIVERIES, passed), replace(SUPPRESSED_ORDERS, still_open)]
 
     feed(store, FIRST_DELIVERIES.name, deliveries, step, options)

@@ -142,6 +142,16 @@ def test_an_order_is_forgotten_after_its_day(spark, arrive, output):
     assert_same_rows(remembered.select("order_id"), [(uid("new"),)])
 
 
+def test_a_fast_clock_does_not_make_other_orders_be_forgotten(spark, arrive, output):
+    present = datetime.now(UTC)
+    ahead = event(PLACED, 1, "ahead", present + timedelta(days=3))
+    folder = arrive(topic_records=[event(PLACED, 0, at=present), ahead])
+    payments.first_delivery_stream(spark, folder, output=output)
+    arrive(topic_records=[event(PLACED, 2, at=present + timedelta(seconds=1))])
+    passed = payments.first_delivery_stream(spark, folder, output=output)
+    assert_same_rows(passed.select("record_offset"), [(0,), (1,)])
+
+
 def test_an_alert_is_withdrawn_when_late_successes_arrive(spark, arrive, output):
     folder = arrive(topic_records=[event(FAILED, 0), *(event(PROCESSED, n) for n in range(9))])
     assert lifecycle.failure_rate_alert_stream(spark, folder, output=output).count() == 4
