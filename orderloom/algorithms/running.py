@@ -129,11 +129,11 @@ def _cut_hot_groups(
         return None
     cuts = F.from_json(F.lit(found.cuts), ArrayType(drawn.schema["place"].dataType), _EXACT_TIMES)
     is_hot = group.isin(found.groups)
-    passed = bind(place, lambda value: _bisect(cuts, found.cut_count, value))
+    passed = bind(place, lambda value: bisect(cuts, found.cut_count, value))
     return _Cut(is_hot, F.coalesce(F.when(is_hot, passed), F.lit(0)))
 
 
-def _bisect(values: Column, length: int, value: Column) -> Column:
+def bisect(values: Column, length: int, value: Column) -> Column:
     """How many of the `length` sorted `values` are at most `value`."""
 
     def advance(passed: Column, stride: Column) -> Column:

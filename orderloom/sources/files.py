@@ -1,9 +1,13 @@
 """Small text files on whichever file system Spark reads its tables from."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from orderloom.session import new_location
+
 
 class Files:
     """Files under one folder, addressed by relative paths."""
@@ -14,6 +18,19 @@ class Files:
         configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self._system = self._new_path(root).getFileSystem(configuration)
 
+    @classmethod
+    @contextmanager
+    def temporary_folder(cls, spark: SparkSession) -> Iterator[str]:
+        """A new folder that all executors can reach, removed again when the context ends."""
+        folder = new_location(spark)
+        files = cls(spark, folder)
+        made = files._new_path(folder)
+        files._system.mkdirs(made)
+        try:
+            yield folder
+        finally:
+            files._system.delete(made, True)
+
     def _path(self, name: str):
         return self._new_path(f"{self._root}/{name}")
 
