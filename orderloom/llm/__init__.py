@@ -10,9 +10,9 @@ The operators take a table of documents with an integer `doc_id` and a `text`; s
 * an empty table gives an empty result.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
-# The helpers that run inside tasks travel with them, so executors need not install this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import orderloom
+
+# The helpers that run inside tasks travel with them, so executors need not install the library.
+cloudpickle.register_pickle_by_value(orderloom)

@@ -16,6 +16,7 @@ BLOCKS = "target int, block binary"
 PORTION_BYTES = 1 << 19
 # A row counts as this many bytes more than its text, which bounds the rows of a portion as well.
 _ROW_BYTES = 256
+PORTION_ROW_BITS = (PORTION_BYTES // _ROW_BYTES).bit_length()
 
 
 def portions(texts: pa.Array, size: int = PORTION_BYTES) -> Iterator[slice]:

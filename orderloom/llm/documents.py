@@ -26,6 +26,11 @@ def doc_key() -> Column:
     return F.struct(doc_id(), F.xxhash64("text").alias("text_hash")).alias("doc")
 
 
+def in_corpus_order(*further: str) -> Column:
+    """A struct that sorts by `doc`, null ids last, and then by the `further` columns."""
+    return F.struct(F.col("doc.doc_id").isNull().alias("unnumbered"), "doc", *further)
+
+
 def keyed_rows(docs: DataFrame, *keys: Column) -> DataFrame:
     """`keys` beside each whole `row`, whose columns thus cannot clash with an operator's own."""
     return docs.select(*keys, F.struct("*").alias("row"))

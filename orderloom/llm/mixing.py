@@ -21,6 +21,7 @@ from orderloom.algorithms.running import before, overall, running
 from orderloom.algorithms.skew import small_side_join
 from orderloom.functions.rows import bind, named
 from orderloom.llm.documents import SPACE, WORD, doc_key, one_row_per_key, whole_text
+from orderloom.llm.packing import blocks_for, cut_into_blocks, quotient
 from orderloom.llm.permutations import swap_or_not
 from orderloom.llm.staging import shuffle_partitions
 from orderloom.session import checkpoint
@@ -80,7 +81,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, policy: MixPolicy = MixPoli
     slots = _fill_slots(_draw_counts(sources, policy), policy)
     words = F.least("length", F.col("filled") - F.col("position")).alias("n_words")
     segments = (
-        _cut_into_blocks(packed, policy.block_words)
+        cut_into_blocks(packed, _or_zero("offset"), policy.block_words)
         .join(slots, ["origin", "block"])
         .where("position < filled")
         .select("shard", "slot", "position", "origin", "pass", "row_id", "doc", "start", words)
@@ -139,14 +140,6 @@ def _or_zero(name: str) -> Column:
     return F.coalesce(name, F.lit(0))
 
 
-def _blocks_for(words: Column, block_words: int) -> Column:
-    return _quotient(words + (block_words - 1), F.lit(block_words))
-
-
-def _quotient(dividend: Column, divisor: Column) -> Column:
-    return F.call_function("div", dividend, divisor)
-
-
 def _targets(sized: DataFrame, weights: DataFrame, policy: MixPolicy) -> DataFrame:
     """Each origin's source_size and target: its share by weight, with any excess shared again.
 
@@ -173,21 +166,6 @@ def _targets(sized: DataFrame, weights: DataFrame, policy: MixPolicy) -> DataFra
     return sources.select("origin", "source_size", target.alias("target"))
 
 
-def _cut_into_blocks(packed: DataFrame, block_words: int) -> DataFrame:
-    """The piece of each document in each block: its start, length and position in the block."""
-    begin = _or_zero("offset")
-    end, block_begin = begin + F.col("size"), F.col("block") * block_words
-    blocks = F.sequence(_quotient(begin, F.lit(block_words)), _blocks_for(end, block_words) - 1)
-    first = F.greatest(begin, block_begin)
-    return packed.withColumn("block", F.explode(blocks)).withColumns(
-        {
-            "start": first - begin,
-            "position": first - block_begin,
-            "length": F.least(end, block_begin + block_words) - first,
-        }
-    )
-
-
 def _draw_counts(sources: DataFrame, policy: MixPolicy) -> DataFrame:
     """How many `blocks` each `shard` gets from each source.
 
@@ -195,8 +173,8 @@ def _draw_counts(sources: DataFrame, policy: MixPolicy) -> DataFrame:
     tickets from the urn. A permutation of the tickets does that for all shards side by side.
     """
     quota, size = F.round("target").cast("long"), F.col("source_size")
-    whole_passes = _quotient(quota, size) * _blocks_for(size, policy.block_words)
-    tickets = whole_passes + _blocks_for(quota % size, policy.block_words)
+    whole_passes = quotient(quota, size) * blocks_for(size, policy.block_words)
+    tickets = whole_passes + blocks_for(quota % size, policy.block_words)
     owing = sources.where(quota > 0).select("origin", size, *named(quota=quota, tickets=tickets))
     urn = running(
         owing, [], ["origin"], earlier=before(F.sum, "tickets"), urn=overall(F.sum, "tickets")
@@ -204,7 +182,7 @@ def _draw_counts(sources: DataFrame, policy: MixPolicy) -> DataFrame:
     first, last = _or_zero("earlier"), _or_zero("earlier") + F.col("tickets") - 1
     bundle = F.sequence("bundle", F.least(F.col("bundle") + _TICKETS_PER_ROW - 1, last))
     drawn_as = swap_or_not(F.col("ticket"), F.col("urn"), F.lit(policy.seed))
-    shard = _quotient(drawn_as, F.lit(policy.shard_blocks)).alias("shard")
+    shard = quotient(drawn_as, F.lit(policy.shard_blocks)).alias("shard")
     return checkpoint(
         urn.withColumn("bundle", F.explode(F.sequence(first, last, F.lit(_TICKETS_PER_ROW))))
         .repartition(shuffle_partitions(sources.sparkSession), "bundle")
@@ -224,14 +202,14 @@ def _fill_slots(counts: DataFrame, policy: MixPolicy) -> DataFrame:
         .repartition(shuffle_partitions(counts.sparkSession), "shard", "origin")
         .withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     )
-    draw, per_pass = _or_zero("drawn") + F.col("turn"), _blocks_for(size, length)
-    in_pass = _quotient(draw, per_pass)
+    draw, per_pass = _or_zero("drawn") + F.col("turn"), blocks_for(size, length)
+    in_pass = quotient(draw, per_pass)
     left_in_urn = F.col("urn") - F.col("shard") * policy.shard_blocks
     numbered = placed.withColumns(
         {
             "pass": in_pass,
             "index": draw % per_pass,
-            "full_blocks": _quotient(size, F.lit(length)),
+            "full_blocks": quotient(size, F.lit(length)),
             "pass_key": F.xxhash64(seed, "origin", in_pass),
             "shard_key": F.xxhash64(seed, "shard"),
             "shard_size": F.least(left_in_urn, F.lit(policy.shard_blocks)),

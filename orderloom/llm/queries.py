@@ -1,15 +1,35 @@
 """Each corpus operator applied to the whole of its table, with production parameters."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.rows import named
-from orderloom.llm import mixing, quality, sharding, substrings
+from orderloom.functions.rows import holds, named
+from orderloom.llm import (
+    decontamination,
+    language,
+    lines,
+    mixing,
+    near_duplicates,
+    quality,
+    sharding,
+    substrings,
+    token_shards,
+    toxicity,
+)
 from orderloom.llm.documents import doc_id, read_corpus_table, whole_text
+from orderloom.llm.tokenizer import Tokenizer
+from orderloom.session import new_location
+
+logger = logging.getLogger(__name__)
 
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_POLICY = mixing.MixPolicy(budget=1.5, max_passes=2)
 SHARDS = 8
+HELD_OUT_MODULUS = 5
+# The columns of the labels table in the order of the chain, whose last link decides.
+LABEL_CHAIN = ("quality", "toxic")
 
 
 def _kept_sha256() -> Column:
@@ -21,6 +41,19 @@ def training_mix(docs: DataFrame) -> mixing.Mix:
     return mixing.mix_sources(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHTS), MIX_POLICY)
 
 
+def toxicity_model(docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
+    """The production chain, fitted on those of `docs` that the labels table covers."""
+    labels = read_corpus_table(docs.sparkSession, data_dir, "labels")
+    return toxicity.train_toxicity_model(docs, labels, LABEL_CHAIN)
+
+
+def write_for_training(docs: DataFrame, output: str | None = None) -> DataFrame:
+    """Write token shards to `output`, by default a new part of the shared folder; list the slots."""
+    folder = output or new_location(docs.sparkSession)
+    logger.info("writing token shards to %s", folder)
+    return token_shards.write_token_shards(docs, folder, Tokenizer.load())
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 13-word passages that an earlier one has."""
     cleaned = substrings.remove_repeats(read_corpus_table(spark, data_dir), min_words=13)
@@ -38,6 +71,48 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.judge_quality(read_corpus_table(spark, data_dir))
 
 
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language, from a model that has not seen the held-out fifth."""
+    docs = read_corpus_table(spark, data_dir)
+    remainder = F.crc32(F.col("doc_id").cast("string").cast("binary")) % HELD_OUT_MODULUS
+    model = language.train_language_model(docs.where(remainder != 0))
+    held_out = holds(remainder == 0).alias("held_out")
+    return language.identify_languages(docs, model).select("doc_id", held_out, "lang_pred", "score")
+
+
+def training_sequences(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Write all documents as shuffled sequences of token ids, and list what each slot holds."""
+    return write_for_training(read_corpus_table(spark, data_dir), output)
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the lines that resemble an earlier line."""
+    cleaned = lines.remove_similar_lines(read_corpus_table(spark, data_dir))
+    removed = named(
+        n_removed=F.size("removed").cast("long"),
+        removed_lines=F.col("removed.line_no"),
+        match_doc_ids=F.col("removed.match_doc_id"),
+    )
+    return cleaned.select("doc_id", "n_lines", *removed, _kept_sha256())
+
+
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, and whether it is the one to keep."""
+    return near_duplicates.duplicate_classes(read_corpus_table(spark, data_dir))
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in passages of the benchmark, and of which items."""
+    docs, benchmark = (read_corpus_table(spark, data_dir, t) for t in ("documents", "benchmark"))
+    digests = named(
+        n_items=F.size("item_ids").cast("long"),
+        items_sha256=F.sha2(F.array_join("item_ids", ","), 256),
+        contaminated=F.col("n_hit") > 0,
+    )
+    found = decontamination.find_contamination(docs, benchmark)
+    return found.select("doc_id", "n_words", "n_hit", *digests)
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in eight shards of nearly equal bytes; equal texts are neighbours."""
     content = whole_text().cast("binary")
@@ -54,3 +129,9 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document is toxic, with the probability of every link of the chain."""
+    docs = read_corpus_table(spark, data_dir)
+    return toxicity.score_toxicity(docs, toxicity_model(docs, data_dir))

@@ -1,12 +1,25 @@
 """The words of a portion of texts, as flat arrays."""
 
 import string
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from orderloom.llm.arrays import GOLDEN, bounds_of, bytes_of, mix, padded, ranges, read_bytes, slices
+from orderloom.llm.arrays import (
+    GOLDEN,
+    bounds_of,
+    bytes_of,
+    mix,
+    owners,
+    padded,
+    ranges,
+    read_bytes,
+    runs,
+    slices,
+)
+from orderloom.llm.batches import PORTION_ROW_BITS
 
 _SPACE = ord(" ")
 
@@ -73,3 +86,20 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
         combined *= GOLDEN
         combined[:-step] += hashes[step:]
     return mix(combined)
+
+
+class Bags(NamedTuple):
+    """For each text of a portion, its distinct `elements` in ascending order, with their counts."""
+
+    bounds: np.ndarray
+    elements: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, hashes: np.ndarray, per_text: np.ndarray) -> "Bags":
+        """Count hashes, shortened so that one sort serves all texts."""
+        bits = 64 - PORTION_ROW_BITS
+        keys = np.sort(owners(per_text).view(np.uint64) << bits | hashes >> PORTION_ROW_BITS)
+        heads, counts = runs(keys)
+        bounds = np.searchsorted(heads, bounds_of(per_text))
+        return cls(bounds, keys[heads] & ((1 << bits) - 1), counts)
