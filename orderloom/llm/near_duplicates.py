@@ -5,15 +5,17 @@ bucket are linked if their probability Jaccard similarity reaches the threshold.
 components of all those links, yet a bucket's pairs are never listed:
 
 1. Every member is compared with its bucket's earliest one, which joins most copies.
-2. Buckets that lie within one class are closed. In the others, each member gets a lower bound on its
-   distance from every other class, from the weight of the shingles that none of them has. Members
-   that are too far away leave, as do texts that merely share a passage. The rest are compared with
-   their bucket's most central member.
-3. After pruning once more, the pairs across classes that the bound still allows are compared.
+2. Buckets that lie within one class are closed. In the others, each member gets a lower bound on
+   its distance from every other class, from the weight of the shingles that none of them has.
+   Members that are too far away leave, such as texts that merely share a passage. The rest are
+   compared with their bucket's most central member.
+3. After pruning once more, the pairs across classes that the bound still allows are estimated from
+   much longer signatures, and those that come near the threshold are compared.
 """
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from math import sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -27,13 +29,17 @@ from orderloom.functions.rows import named
 from orderloom.llm.arrays import as_lists, as_struct, bounds_of, mix
 from orderloom.llm.batches import over_texts, portions
 from orderloom.llm.documents import doc_key, in_corpus_order, one_row_per_key, whole_text
-from orderloom.llm.probminhash import Shingles, probability_jaccard, signatures
+from orderloom.llm.probminhash import Shingles, one_bit_signatures, probability_jaccard, signatures
 from orderloom.llm.staging import Stage, scratch, stored
 
 # Sums of weights are rounded, and a pair exactly at the threshold must not be lost to that.
 _ROUNDING = 1e-9
 _DISTANCE_LEVELS = 8
 
+# The long signatures, and by how many standard deviations their estimate may miss the threshold.
+_ESTIMATE_WORDS = 32
+_ESTIMATE_DEVIATIONS = 5
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -48,14 +54,47 @@ class Similarity:
     band_registers: int = 6
 
     def __post_init__(self) -> None:
-        if not 0 < self.threshold <= 1 or min(self.shingle_words, self.bands, self.band_registers) < 1:
+        counts = self.shingle_words, self.bands, self.band_registers
+        if not 0 < self.threshold <= 1 or min(counts) < 1:
             raise ValueError("the threshold must lie in (0, 1], and the counts must be positive")
 
     @property
     def slack(self) -> float:
-        """The most that the distances of two linked nodes can add up to; see `_distances`."""
+        """The most that the distances of two linked nodes can add up to."""
         return 1 / self.threshold - 1 + _ROUNDING
 
+    def shingles(self, texts: pa.Array) -> Shingles:
+        return Shingles.of(texts, self.shingle_words)
+
+    def bags(self, texts: pa.Array) -> pa.Array:
+        bounds, hashes, weights = self.shingles(texts)
+        return as_lists(as_struct(shingle=hashes.view(np.int64), weight=weights), bounds)
+
+    def buckets(self, texts: pa.Array) -> pa.Array:
+        """A hash of each band of each text's signature; none for a text without words."""
+        shingles, bands, width = self.shingles(texts), self.bands, self.band_registers
+        worded = np.diff(shingles.bounds) > 0
+        signed = signatures(shingles, bands * width)[worded].reshape(-1, bands, width)
+        keys = np.arange(bands, dtype=np.uint64)
+        for register in range(width):
+            keys = mix(keys + signed[:, :, register])
+        return as_lists(keys.ravel().view(np.int64), bounds_of(worded * bands))
+
+    def long_signatures(self, texts: pa.Array) -> pa.Array:
+        packed = one_bit_signatures(self.shingles(texts), 64 * _ESTIMATE_WORDS)
+        return as_lists(packed.ravel(), np.arange(len(texts) + 1) * _ESTIMATE_WORDS)
+
+    def verify(self, batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        """The other columns of the rows whose `text` and `other` are similar."""
+        for batch in batches:
+            sizes = pc.binary_length(batch["text"]), pc.binary_length(batch["other"])
+            for portion in portions(pc.if_else(pc.greater(*sizes), batch["text"], batch["other"])):
+                rows = batch[portion]
+                sides = self.shingles(rows["text"]), self.shingles(rows["other"])
+                pairs = ([side.texts(row, row + 1) for side in sides] for row in range(len(rows)))
+                found = np.array([probability_jaccard(*pair) for pair in pairs]) + _ROUNDING
+                yield rows.drop_columns(["text", "other"]).filter(found >= self.threshold)
+
 
 def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """doc_id, class_id, class_size (in rows) and whether the document is `kept` for its class.
@@ -73,14 +112,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    def buckets_of(texts: pa.Array) -> pa.Array:
-        return _buckets(Shingles.of(texts, similarity.shingle_words), similarity)
-
-    content = F.coalesce(F.unhex(F.sha1("text")), F.unhex(F.md5(F.to_json(doc_key()))))
-    buckets = over_texts(buckets_of, whole_text(), "array<long>")
+    content = F.unhex(F.coalesce(F.sha1("text"), F.md5(F.to_json(doc_key()))))
+    buckets = over_texts(similarity.buckets, whole_text(), "array<long>")
+    merged = named(first=F.min(in_corpus_order()), copies=F.count("*"), buckets=F.first("buckets"))
     with scratch(docs.sparkSession) as stage:
         signed = stage(docs.select(doc_key(), *named(content=content, buckets=buckets)))
-        merged = named(first=F.min(in_corpus_order()), copies=F.count("*"), buckets=F.first("buckets"))
         nodes = signed.groupBy("content").agg(*merged)
         nodes = stage(nodes.withColumn("node", F.monotonically_increasing_id()))
 
@@ -88,12 +124,11 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
         wanted = nodes.join(members.select("node").distinct(), "node").select("first.doc", "node")
         texts = docs.select(doc_key(), F.make_valid_utf8("text").alias("text")).join(wanted, "doc")
         texts = stage(texts.dropDuplicates(["doc"]).select("node", "text"))
-        components = _components(members, texts, similarity, stage)
+        components = _Linker(texts, similarity, stage).components_of(members)
 
-        labelled = nodes.join(components, "node", "left").select(
-            "content", "first", "copies", F.coalesce("component", "node").alias("component")
-        )
-        labelled = stage(labelled)
+        component = F.coalesce("component", "node").alias("component")
+        labelled = nodes.join(components, "node", "left")
+        labelled = stage(labelled.select("content", "first", "copies", component))
         summary = named(keeper=F.min("first")["doc"], class_size=F.sum("copies"))
         classes = labelled.groupBy("component").agg(*summary)
         contents = salted_join(labelled.select("content", "component"), classes, ["component"])
@@ -102,120 +137,102 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
         return stored(rows.select("doc", "class_size", *verdict))
 
 
-def _buckets(shingles: Shingles, similarity: Similarity) -> pa.Array:
-    """A hash of each band of each text's signature; none for a text without words."""
-    bands, width = similarity.bands, similarity.band_registers
-    worded = np.diff(shingles.bounds) > 0
-    signed = signatures(shingles, bands * width)[worded].reshape(-1, bands, width)
-    keys = np.arange(bands, dtype=np.uint64)
-    for register in range(width):
-        keys = mix(keys + signed[:, :, register])
-    return as_lists(keys.ravel().view(np.int64), bounds_of(worded * bands))
-
-
 def _shared_buckets(nodes: DataFrame, stage: Stage) -> DataFrame:
-    """bucket, node and the bucket's earliest node as `pivot`, where a bucket has several nodes."""
+    """bucket, node and the bucket's earliest node as `partner`, where it has several nodes."""
     age = F.coalesce("first.doc.doc_id", F.lit((1 << 63) - 1))
     members = nodes.select("node", *named(age=age, bucket=F.explode("buckets")))
-    pivots = members.groupBy("bucket").agg(*named(pivot=F.min_by("node", "age"), n=F.count("*")))
+    pivots = members.groupBy("bucket").agg(*named(partner=F.min_by("node", "age"), n=F.count("*")))
     shared = stage(pivots.where("n > 1").drop("n"))
     return salted_join(members.drop("age"), shared, ["bucket"])
 
 
-def _components(
-    members: DataFrame, texts: DataFrame, similarity: Similarity, stage: Stage
-) -> DataFrame:
-    """The `component` of each `node` of `texts`."""
-    components = texts.select("node", F.col("node").alias("component"))
-
-    def linked_by(pairs: DataFrame) -> DataFrame:
-        links = stage(_verified(stage(pairs), texts.join(components, "node"), similarity, stage))
-        merged = connected_components(links).toDF("component", "merged")
-        relabelled = salted_join(components, merged, ["component"], "left")
-        return stage(relabelled.select("node", F.coalesce("merged", "component").alias("component")))
-
-    components = linked_by(_with_pivot(members))
-    for choose in (_with_pivot, lambda rest: _within_slack(rest, similarity.slack)):
-        members = _still_open(members, components, texts, similarity, stage)
-        if members.isEmpty():
-            break
-        components = linked_by(choose(members))
-    return components
-
-
-def _with_pivot(members: DataFrame) -> DataFrame:
-    apart = "component != pivot_component" if "component" in members.columns else "node != pivot"
-    return members.where(apart).select("node", F.col("pivot").alias("partner")).distinct()
-
-
-def _within_slack(members: DataFrame, slack: float) -> DataFrame:
-    """The pairs across components of a bucket whose distances add up to no more than `slack`."""
-    level = F.floor(F.col("distance") / slack * _DISTANCE_LEVELS)
-    partner = named(
-        partner=F.col("node"), other=F.col("component"), spare=slack - F.col("distance"), level=level
-    )
-    partners = members.select("bucket", *partner)
-    # Of two components, one is not the pivot's. Levels keep distant members from meeting at all.
-    outsiders = members.where("component != pivot_component").withColumn(
-        "level", F.explode(F.sequence(F.lit(0), _DISTANCE_LEVELS - level))
-    )
-    once = (F.col("other") == F.col("pivot_component")) | (F.col("other") < F.col("component"))
-    met = salted_join(outsiders, partners, ["bucket", "level"])
-    return met.where(once & (F.col("distance") <= F.col("spare"))).select("node", "partner").distinct()
-
-
-def _still_open(
-    members: DataFrame, components: DataFrame, texts: DataFrame, similarity: Similarity, stage: Stage
-) -> DataFrame:
-    """The members that may yet be linked to another component in their bucket, with a new pivot."""
-    is_mixed = (F.min("component") < F.max("component")).alias("mixed")
-    members = stage(members.select("bucket", "node").join(components, "node"))
-    mixed = members.groupBy("bucket").agg(is_mixed).where("mixed")
-    involved = salted_join(members, mixed, ["bucket"], "left_semi").select("node", "component")
-    distances = _distances(stage(texts.join(involved.distinct(), "node")), similarity, stage)
-
-    near = stage(members.join(distances.where(F.col("distance") <= similarity.slack), "node"))
-    centre = F.min(F.struct("distance", "node", "component")).alias("centre")
-    centres = near.groupBy("bucket").agg(is_mixed, centre).where("mixed")
-    pivot = named(pivot=F.col("centre.node"), pivot_component=F.col("centre.component"))
-    reachable = F.col("distance") + F.col("centre.distance") <= similarity.slack
-    return stage(salted_join(near, centres, ["bucket"]).where(reachable).select(*near.columns, *pivot))
-
-
-def _distances(texts: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
-    """Each node's weight on shingles that no other component has, divided by its other weight.
-
-    Two nodes of different components, with the distances a and b, have a similarity of at most
-    1 / (1 + a + b). The distance is null for a node that shares nothing.
-    """
-
-    def listed(portion: pa.Array) -> pa.Array:
-        bounds, hashes, weights = Shingles.of(portion, similarity.shingle_words)
-        return as_lists(as_struct(shingle=hashes.view(np.int64), weight=weights), bounds)
-
-    bags = over_texts(listed, F.col("text"), "array<struct<shingle:long,weight:double>>")
-    shingles = stage(texts.select("node", "component", bags.alias("bag")))
-    shingles = shingles.select("node", "component", F.inline("bag"))
-    holders = shingles.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("shared"))
-    marked = salted_join(shingles.drop("component"), holders.where("shared"), ["shingle"], "left")
-    distance = F.sum("weight") / F.sum(F.when(F.col("shared"), F.col("weight"))) - 1
-    return marked.groupBy("node").agg(F.abs(distance).alias("distance"))
-
-
-def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
-    """The links, `low` < `high`, between the components of those pairs that are similar."""
+class _Linker:
+    """Grows the `component` of each `node` of some texts, by the three steps described above."""
+
+    def __init__(self, texts: DataFrame, similarity: Similarity, stage: Stage) -> None:
+        self._texts, self._similarity, self._stage = texts, similarity, stage
+        self._components = texts.select("node", F.col("node").alias("component"))
+
+    def components_of(self, members: DataFrame) -> DataFrame:
+        self._link(members.where("node != partner"))
+        if not (members := self._still_open(members)).isEmpty():
+            self._link(members.where("component != central"))
+            if not (members := self._still_open(members)).isEmpty():
+                self._link(self._likely_pairs(members.drop("partner")))
+        return self._components
+
+    def _link(self, pairs: DataFrame) -> None:
+        """Merge the components of each `node` and `partner` that prove to be similar."""
+        pairs = self._stage(pairs.select("node", "partner").distinct())
+        texts = self._texts.join(self._components, "node")
+        partners = texts.select("node", "text", "component").toDF("partner", "other", "opposite")
+        both = salted_join(pairs, texts, ["node"])
+        both = salted_join(both, partners, ["partner"], keys_like=pairs)
+        ends = named(low=F.least("component", "opposite"), high=F.greatest("component", "opposite"))
+        links = both.select("text", "other", *ends).mapInArrow(
+            self._similarity.verify, "low long, high long"
+        )
+        merged = connected_components(self._stage(links.distinct())).toDF("component", "merged")
+        relabelled = salted_join(self._components, merged, ["component"], "left")
+        component = F.coalesce("merged", "component").alias("component")
+        self._components = self._stage(relabelled.select("node", component))
+
+    def _still_open(self, members: DataFrame) -> DataFrame:
+        """The members that may yet be linked to another component of their bucket.
+
+        Each gets the bucket's most central node as `partner`, and its component as `central`.
+        """
+        slack, distance = self._similarity.slack, F.col("distance")
+        is_mixed = (F.min("component") < F.max("component")).alias("mixed")
+        members = self._stage(members.select("bucket", "node").join(self._components, "node"))
+        mixed = members.groupBy("bucket").agg(is_mixed).where("mixed")
+        involved = salted_join(members, mixed, ["bucket"], "left_semi").drop("bucket").distinct()
+        near = self._stage(members.join(self._distances(involved), "node").where(distance <= slack))
+
+        centre = F.min(F.struct(distance, "node", "component")).alias("centre")
+        centres = near.groupBy("bucket").agg(is_mixed, centre).where("mixed")
+        return self._stage(
+            salted_join(near, centres, ["bucket"])
+            .where(distance + F.col("centre.distance") <= slack)
+            .selectExpr(*near.columns, "centre.node as partner", "centre.component as central")
+        )
 
-    def similar(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
-        for batch in batches:
-            longer = pc.greater(pc.binary_length(batch["text"]), pc.binary_length(batch["other"]))
-            for portion in portions(pc.if_else(longer, batch["text"], batch["other"])):
-                rows = batch[portion]
-                one, other = (Shingles.of(rows[c], similarity.shingle_words) for c in ("text", "other"))
-                found = [probability_jaccard(one.text(i), other.text(i)) for i in range(len(rows))]
-                yield rows.select(["low", "high"]).filter(np.array(found) >= similarity.threshold - _ROUNDING)
-
-    partners = texts.select("node", "text", "component").toDF("partner", "other", "other_component")
-    both = salted_join(salted_join(pairs, texts, ["node"]), partners, ["partner"], keys_like=pairs)
-    ends = ("component", "other_component")
-    edges = both.select("text", "other", *named(low=F.least(*ends), high=F.greatest(*ends)))
-    return edges.mapInArrow(similar, "low long, high long").distinct()
+    def _distances(self, nodes: DataFrame) -> DataFrame:
+        """Each node's weight on shingles that no other component has, divided by its other weight.
+
+        Two nodes of different components, with the distances a and b, have a similarity of at most
+        1 / (1 + a + b). The distance is null for a node that shares nothing.
+        """
+        listed = "array<struct<shingle:long,weight:double>>"
+        bag = over_texts(self._similarity.bags, F.col("text"), listed)
+        bags = self._stage(self._texts.join(nodes, "node").withColumn("bag", bag).drop("text"))
+        shingles = bags.select("node", "component", F.inline("bag"))
+        is_shared = (F.min("component") < F.max("component")).alias("shared")
+        shared = shingles.groupBy("shingle").agg(is_shared).where("shared")
+        marked = salted_join(shingles.drop("component"), shared, ["shingle"], "left")
+        distance = F.sum("weight") / F.sum(F.when(F.col("shared"), F.col("weight"))) - 1
+        return marked.groupBy("node").agg(F.abs(distance).alias("distance"))
+
+    def _likely_pairs(self, members: DataFrame) -> DataFrame:
+        """The pairs across a bucket's components that neither distances nor estimates rule out."""
+        similarity = self._similarity
+        bits = over_texts(similarity.long_signatures, F.col("text"), "array<long>").alias("bits")
+        signed = self._texts.join(members.select("node").distinct(), "node").select("node", bits)
+        members = self._stage(members.join(self._stage(signed), "node"))
+
+        level = F.floor(F.col("distance") / similarity.slack * _DISTANCE_LEVELS)
+        partners = members.select("bucket", *named(level=level, other=F.struct("*")))
+        # Of two components, one is not central. Levels keep distant members from meeting at all.
+        reachable = F.explode(F.sequence(F.lit(0), _DISTANCE_LEVELS - level))
+        outsiders = members.where("component != central").withColumn("level", reachable)
+
+        share, size = (1 - similarity.threshold) / 2, 64 * _ESTIMATE_WORDS
+        tolerated = size * share + _ESTIMATE_DEVIATIONS * sqrt(size * share * (1 - share))
+        differing = [f"bit_count(bits[{n}] ^ other.bits[{n}])" for n in range(_ESTIMATE_WORDS)]
+        return (
+            salted_join(outsiders, partners, ["bucket", "level"])
+            .where("other.component = central or other.component < component")
+            .where(F.col("distance") + F.col("other.distance") <= similarity.slack)
+            .where(F.expr(" + ".join(differing)) <= tolerated)
+            .selectExpr("node", "other.node as partner")
+        )

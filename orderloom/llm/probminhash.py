@@ -10,6 +10,7 @@ from orderloom.llm.arrays import GOLDEN, mix, owners, ranges
 from orderloom.llm.words import Bags, Words, window_hashes
 
 _REGISTER_BITS = 24
+_TEXTS_AT_ONCE = 32
 
 
 class Shingles(NamedTuple):
@@ -36,9 +37,10 @@ class Shingles(NamedTuple):
         bags = Bags.of(hashed[ranges(words.bounds[:-1], per_text)], per_text)
         return cls(bags.bounds, bags.elements, 1 + np.log(bags.counts))
 
-    def text(self, number: int) -> tuple[np.ndarray, np.ndarray]:
-        own = slice(*self.bounds[number : number + 2])
-        return self.hashes[own], self.weights[own]
+    def texts(self, first: int, end: int) -> "Shingles":
+        bounds = self.bounds[first : end + 1]
+        own = slice(bounds[0], bounds[-1])
+        return Shingles(bounds - bounds[0], self.hashes[own], self.weights[own])
 
 
 def signatures(shingles: Shingles, registers: int) -> np.ndarray:
@@ -71,17 +73,27 @@ def signatures(shingles: Shingles, registers: int) -> np.ndarray:
     return winners.reshape(texts, registers)
 
 
-def probability_jaccard(
-    one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.ndarray]
-) -> float:
-    """The sum, over shared shingles i, of 1 / sum over all j of max(x_j / x_i, y_j / y_i).
+def one_bit_signatures(shingles: Shingles, registers: int) -> np.ndarray:
+    """One bit of each register, packed into 64-bit numbers.
+
+    Two texts of similarity s differ in a share (1 - s) / 2 of these bits (Li and König, 2010).
+    """
+    packed = np.zeros((len(shingles.bounds) - 1, registers // 64), np.int64)
+    for first in range(0, len(packed), _TEXTS_AT_ONCE):
+        bits = signatures(shingles.texts(first, first + _TEXTS_AT_ONCE), registers) & 1
+        packed[first : first + _TEXTS_AT_ONCE] = np.packbits(bits > 0, axis=1).view(np.int64)
+    return packed
+
+
+def probability_jaccard(one: Shingles, other: Shingles) -> float:
+    """For two single texts, the sum over shared shingles i of 1 / sum of max(x_j / x_i, y_j / y_i).
 
     In the order of x / y, the maximum is the second term before i and the first from i on.
     """
-    _, in_one, in_other = np.intersect1d(one[0], other[0], assume_unique=True, return_indices=True)
-    x, y = one[1][in_one], other[1][in_other]
+    _, *shared = np.intersect1d(one.hashes, other.hashes, assume_unique=True, return_indices=True)
+    x, y = one.weights[shared[0]], other.weights[shared[1]]
     order = np.argsort(x / y)
     x, y = x[order], y[order]
-    x_from_here = one[1].sum() - np.cumsum(x) + x
-    y_before = other[1].sum() - y.sum() + np.cumsum(y) - y
+    x_from_here = one.weights.sum() - np.cumsum(x) + x
+    y_before = other.weights.sum() - y.sum() + np.cumsum(y) - y
     return float(np.sum(1 / (x_from_here / x + y_before / y)))
