@@ -92,15 +92,17 @@ def write_token_shards(
     sequence_tokens: int = 2048,
     shard_sequences: int = 4096,
     key: int = 0,
+    waves: int = 2,
 ) -> DataFrame:
     """Write `docs` to a new `folder` that all executors share, and return its `INDEX`.
 
     Every row is one document and ends with `end_of_text`, which is all that a null or empty text
     gives. Repeated rows are all written, far apart. The same rows and key give the same bytes,
     except that the places of repeated rows also depend on which of them lie in one partition.
+    The shards are written in so many `waves`, each of which shuffles only its own part of the ids.
     """
-    if min(sequence_tokens, shard_sequences) < 1:
-        raise ValueError("sequence_tokens and shard_sequences must be positive")
+    if min(sequence_tokens, shard_sequences, waves) < 1:
+        raise ValueError("sequence_tokens, shard_sequences and waves must be positive")
     files = Files(docs.sparkSession, folder)
     if files.exists("index") or files.exists(MANIFEST):
         raise FileExistsError(f"{folder} already holds token shards")
@@ -111,15 +113,18 @@ def write_token_shards(
         lanes = stage(laid_out.groupBy("lane").agg(F.sum("size").alias("tokens")))
         tokens = lanes.agg(F.sum("tokens")).first()[0] or 0
         manifest = Manifest(*described, tokens, sequence_tokens, shard_sequences, key)
-        index = stored(
-            _pieces(laid_out, lanes, manifest)
-            .repartitionById(max(manifest.shards, 1), "shard")
-            .sortWithinPartitions("slot", "position")
-            .mapInArrow(partial(_write_shards, folder, manifest), from_arrow_schema(INDEX)),
-            f"{folder}/index",
-        )
+        pieces, shards = _pieces(laid_out, lanes, manifest), max(manifest.shards, 1)
+        per_wave = -(-shards // waves)
+        for first in range(0, shards, per_wave):
+            listed = (
+                pieces.where(F.col("shard").between(first, first + per_wave - 1))
+                .repartitionById(per_wave, "shard")
+                .sortWithinPartitions("slot", "position")
+                .mapInArrow(partial(_write_shards, folder, manifest), from_arrow_schema(INDEX))
+            )
+            stored(listed, f"{folder}/index/first_shard={first}")
     files.publish(MANIFEST, json.dumps(asdict(manifest), indent=2))
-    return index
+    return docs.sparkSession.read.parquet(f"{folder}/index").select(INDEX.names)
 
 
 def read_manifest(folder: str) -> Manifest:
