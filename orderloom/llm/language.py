@@ -23,12 +23,14 @@ from orderloom.llm.staging import scratch
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 512
-LEARNER = Ftrl(rate=4.0, l1=0.005, l2=0.001)
+LEARNER = Ftrl(rate=1.0, l1=0.05, l2=1.0)
 
 _LETTER = r"\p{L}"
 _LONGEST_GRAM = 4
 _BUCKET_BITS = 20
 _CALIBRATION_TURN = 5
+# At full size, the intercept alone would weigh as much as all n-grams of a text together.
+_INTERCEPT_SCALE = 0.1
 # Knuth's multiplier for hashing 32-bit numbers.
 _MULTIPLIER = np.uint32(2654435761)
 
@@ -115,6 +117,7 @@ def train_language_model(
     languages = tuple(sorted(sizes))
     vocabulary = _count_vocabulary(rows, sum(sizes.values()), max_features)
     scales = np.ones((len(languages), len(vocabulary.buckets) + 1), np.float32)
+    scales[:, -1] = _INTERCEPT_SCALE
     if not languages:
         return LanguageModel(languages, vocabulary, scales, temperature=1.0)
 

@@ -27,7 +27,7 @@ from orderloom.llm.linear import Features, Ftrl, sigmoid
 from orderloom.llm.staging import scratch
 from orderloom.llm.words import ALPHANUMERIC, Bags, Words
 
-LEARNER = Ftrl(rate=0.2, l1=0.5, l2=0.1, min_steps=600, batch_rows=32, shard_rows=8000)
+LEARNER = Ftrl(rate=1.0, l1=1.0, l2=0.1, min_steps=600, batch_rows=32, shard_rows=8000)
 
 # A word's log odds ratio is moved towards zero by so many standard errors.
 _STANDARD_ERRORS = 2.0
