@@ -14,7 +14,8 @@ declared once and gives two readers that agree with each other:
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator, Mapping
+import secrets
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
 from functools import cache, reduce
 from operator import and_, or_
@@ -39,27 +40,37 @@ _DAY_OF_ANY_YEAR = (
 _QUOTED_VALUE = r'"([^"]*)'
 _NUMERIC_VALUE = r'"?([-\d.]+)'
 
-_END_MARK = "end of document"
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damaged",
 }
+# JSON itself limits neither depth nor length, and unknown fields may hold anything.
+NO_LIMITS = dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1))
+# No option lifts this limit on the nested values that `from_json` returns as text.
+_MAX_COPIED_DEPTH = 1000
 
+# No input can know these names, so none can close the wrapper and open a like one.
+_WRAPPER_NAMES = [secrets.token_hex(16) for _ in range(2)]
 
-def parse_standard(text: Column, schema: str) -> Column:
+
+def parse_standard(text: Column, schema: str, limits: Mapping[str, str] = NO_LIMITS) -> Column:
     """`from_json`, but null unless the whole text is one standard JSON value of that schema.
 
-    The text is parsed inside a wrapper whose end mark is only reached if nothing is left over.
+    The text is parsed inside a wrapper, which has just its own two members only if the text neither
+    ends early nor adds anything. Variants are built by recursion, so a schema in which they could
+    meet deeply nested input needs the parser's default `limits`.
     """
-    wrapped = F.concat(F.lit('{"document":['), text, F.lit(f'],"{_END_MARK}":true}}'))
-    wrapper = f"document array<{schema}>, `{_END_MARK}` boolean, damaged string"
+    first, last = _WRAPPER_NAMES
+    wrapped = F.concat(F.lit(f'{{"wrapper":{{"{first}":['), text, F.lit(f'],"{last}":[]}}}}'))
+    layout = f"wrapper map<string,array<{schema}>>, damaged string"
 
     def whole_document(parsed: Column) -> Column:
-        whole = parsed[_END_MARK] & parsed["damaged"].isNull() & (F.size(parsed["document"]) == 1)
-        return F.when(whole, parsed["document"][0])
+        wrapper = parsed["wrapper"]
+        intact = parsed["damaged"].isNull() & (F.map_keys(wrapper) == F.lit(_WRAPPER_NAMES))
+        return F.when(intact & (F.size(wrapper[first]) == 1), wrapper[first][0])
 
-    return bind(F.from_json(wrapped, wrapper, _STANDARD_JSON), whole_document)
+    return bind(F.from_json(wrapped, layout, {**_STANDARD_JSON, **limits}), whole_document)
 
 
 def as_integer(value: Column, data_type: str = "int") -> Column:
@@ -71,7 +82,7 @@ def _as_text(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
-def _as_uuid(text: Column) -> Column:
+def as_uuid(text: Column) -> Column:
     # `lower` would make every new executor spend seconds on building Unicode case tables.
     return F.when(text.rlike(rf"(?i)\A{UUID_PATTERN}\z"), F.translate(text, "ABCDEF", "abcdef"))
 
@@ -124,7 +135,7 @@ class Scalar:
         yield Leaf(path, self, repeated)
 
 
-UUID = Scalar("string", f'"{UUID_PATTERN}"', _QUOTED_VALUE, "string", _as_uuid)
+UUID = Scalar("string", f'"{UUID_PATTERN}"', _QUOTED_VALUE, "string", as_uuid)
 TEXT = Scalar("string", r'"[^"\\\x00-\x1f]*+"', _QUOTED_VALUE, "variant", _as_text)
 INT = Scalar("int", r"-?(?:0|[1-9]\d{0,8})", _NUMERIC_VALUE, "variant", as_integer)
 OPTIONAL_INT = replace(INT, required=False)
@@ -215,6 +226,12 @@ def _cut_out(text: str, leaf: Leaf) -> Column:
     return F.regexp_extract(text, pattern, 1).try_cast(leaf.kind.data_type)
 
 
+def _any_name(names: Iterable[str]) -> str:
+    """A pattern for any of these member names up to its value, however its letters are escaped."""
+    spellings = ("".join(rf"(?:{c}|\\u(?i:{ord(c):04x}))" for c in name) for name in sorted(names))
+    return rf'"(?:{"|".join(spellings)})"\s*+:\s*+'
+
+
 @cache
 def _parse_and_check(text: str, shape: Shape) -> Column:
     """A document in any layout as a typed value; null unless every field is of its kind.
@@ -222,13 +239,33 @@ def _parse_and_check(text: str, shape: Shape) -> Column:
     Nested values are parsed level by level, so of a repeated name only the last is looked into.
     """
     source = F.col(text)
-    if amounts := "|".join(leaf.path[-1] for leaf in shape.leaves() if leaf.kind == MONEY):
+    if amounts := {leaf.path[-1] for leaf in shape.leaves() if leaf.kind == MONEY}:
         # A bare amount is put in quotes, or the parser would pass its digits through a double.
-        source = F.regexp_replace(source, rf'("(?:{amounts})"\s*:\s*)({_NUMBER})', '$1"$2"')
-    if nested := "|".join(sorted({name for leaf in shape.leaves() for name in leaf.path[:-1]})):
+        source = F.regexp_replace(source, f"({_any_name(amounts)})({_NUMBER})", '$1"$2"')
+    if nested := {name for leaf in shape.leaves() for name in leaf.path[:-1]}:
         # A string in place of a nested value is spoilt, or JSON inside it would pass for the value.
-        source = F.regexp_replace(source, rf'"(?:{nested})"\s*:\s*"', "$0!")
-    return shape.checked(source)
+        source = F.regexp_replace(source, f'{_any_name(nested)}"', "$0!")
+    if variants := {leaf.path[-1] for leaf in shape.leaves() if leaf.kind.parsed_type == "variant"}:
+        # A nested value or a huge number in place of a text or an integer is wrong in any case. It
+        # is moved to an unknown field, which the parser skips, before it can exhaust the stack.
+        unfit = rf"{_any_name(variants)}(?=[\[{{]|[-+.\deE]{{40}})"
+        source = F.regexp_replace(source, unfit, '$0false,"":')
+    return shape.checked(bind(source, lambda bound: _known_part(bound, shape)))
+
+
+def _known_part(text: Column, shape: Shape) -> Column:
+    """A long text without its unknown fields, which may be too deep to pass from level to level."""
+
+    def nested_type(part: Shape) -> str:
+        if isinstance(part, Object):
+            members = (f"{name}:{nested_type(member)}" for name, member in part.members.items())
+            return f"struct<{','.join(members)}>"
+        if isinstance(part, ListOf):
+            return f"array<{nested_type(part.element)}>"
+        return part.parsed_type
+
+    known = F.to_json(parse_standard(text, nested_type(shape)))
+    return F.coalesce(F.when(F.octet_length(text) > 2 * _MAX_COPIED_DEPTH, known), text)
 
 
 class Decoder:

@@ -4,33 +4,59 @@ A new optional field needs no new version. Removing a field or changing its type
 of the old version are then rewritten so that consumers have only one format to read.
 """
 
+import secrets
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.messages import decode_records, schema_version
+from orderloom.functions.messages import PAYLOADS, decode_records, schema_version
 from orderloom.functions.rows import computed_once
+from orderloom.functions.strict_json import MONEY, TEXT, UUID
 from orderloom.model import EVENT_TOPICS
 
 _ANY_OBJECT = "map<string,variant>"
 
+# The parser would round some numbers and replace lone surrogates. While an envelope is rebuilt,
+# both are therefore plain text behind marks that no input can know.
+_NUMBER_MARK, _ESCAPE_MARK = (secrets.token_hex(16) for _ in range(2))
+_UP_TO_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)([-+.\deE]++)'
+_UP_TO_SURROGATE = r"(?<!\\)((?:\\\\)*+)\\u(?=[dD][89a-fA-F])"
+
 
 @dataclass(frozen=True)
 class Migration:
     """What the version after `from_version` changes in the payload.
 
-    By default totals become JSON strings, which no consumer can mistake for a float.
+    By default totals become JSON strings, which no consumer can mistake for a float. A change
+    that would leave the consumers unable to read the new version is refused.
     """
 
     from_version: int = 1
     removed_fields: tuple[str, ...] = ()
     text_fields: tuple[str, ...] = ("totalPrice",)
 
+    def __post_init__(self) -> None:
+        needed = {name: kind for each in PAYLOADS.values() for name, kind in each.members.items()}
+        untextual = {name for name, kind in needed.items() if kind not in (MONEY, TEXT, UUID)}
+        if broken := needed.keys() & self.removed_fields | untextual & {*self.text_fields}:
+            raise ValueError(f"consumers need these fields as they are: {sorted(broken)}")
+
+
+def _protected(text: Column | str) -> Column:
+    quoted = F.regexp_replace(text, _UP_TO_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+    return F.regexp_replace(quoted, _UP_TO_SURROGATE, f"$1<{_ESCAPE_MARK}")
+
+
+def _restored(text: Column) -> Column:
+    bare = F.regexp_replace(text, f'"{_NUMBER_MARK}([^"]*)"', "$1")
+    return F.replace(bare, F.lit(f"<{_ESCAPE_MARK}"), F.lit("\\u"))
+
 
 def _new_payload(payload: Column, migration: Migration) -> Column:
     def retyped(name: Column, value: Column) -> Column:
-        as_text = value.cast("string").cast("variant")
+        marks = f'"{_NUMBER_MARK}([^"]*)"|{_NUMBER_MARK}'
+        as_text = F.regexp_replace(value.cast("string"), marks, "$1").cast("variant")
         return F.when(name.isin(*migration.text_fields), as_text).otherwise(value)
 
     fields = payload.cast(_ANY_OBJECT)
@@ -41,13 +67,14 @@ def _new_payload(payload: Column, migration: Migration) -> Column:
 def migrate(records: DataFrame, migration: Migration) -> DataFrame:
     """The event records with rewritten values, their `schema_version` and the `outcome`.
 
-    Unknown fields are carried over. A record that is 'unreadable', has an 'other_version' or is
-    'ambiguous' because it names a field twice keeps its value.
+    Unknown fields are carried over, and numbers keep their digits. A record keeps its whole value
+    if it is 'unreadable', has an 'other_version', or is 'ambiguous': it names a field twice or is
+    nested too deeply to be rebuilt.
     """
     due = F.col("readable") & (schema_version() == migration.from_version)
     parsed = computed_once(
         decode_records(records, *EVENT_TOPICS),
-        fields=F.when(due, F.try_parse_json("record_value").cast(_ANY_OBJECT)),
+        fields=F.when(due, F.try_parse_json(_protected("record_value")).cast(_ANY_OBJECT)),
     )
     fields, new_version = F.col("fields"), F.lit(migration.from_version + 1)
     rewritten = F.map_concat(
@@ -62,8 +89,9 @@ def migrate(records: DataFrame, migration: Migration) -> DataFrame:
         .when(F.col("readable"), "other_version")
         .otherwise("unreadable")
     )
+    value = F.when(migrated, _restored(F.to_json(rewritten))).otherwise(F.col("record_value"))
     changed = {
-        "record_value": F.when(migrated, F.to_json(rewritten)).otherwise(F.col("record_value")),
+        "record_value": value,
         "schema_version": F.when(migrated, new_version).when(F.col("readable"), schema_version()),
         "outcome": outcome,
     }

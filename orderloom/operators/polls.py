@@ -37,7 +37,8 @@ def _lag_share() -> Column:
         sign = F.when(products, 1).when(entry["key"].isin(*TERMINAL_STATUSES), -1).otherwise(0)
         return total + sign * as_integer(entry["value"], "decimal(20,0)")
 
-    entries = bind(parse_standard(F.col("response_body"), "map<string,variant>"), _last_entries)
+    counts = parse_standard(F.col("response_body"), "map<string,variant>", limits={})
+    entries = bind(counts, _last_entries)
     return F.aggregate(entries, F.lit(0).cast("decimal(38,0)"), plus)
 
 

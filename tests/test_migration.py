@@ -2,9 +2,21 @@
 
 from decimal import Decimal
 
+import pytest
+
 from orderloom.operators.migration import Migration
 from orderloom.plans.envelopes import envelope_version_migration
-from tests.support.rows import EVENT_TOPICS, FAILED, RETRY, envelope, event, record, to_json
+from tests.support.rows import (
+    EVENT_TOPICS,
+    FAILED,
+    RETRY,
+    Raw,
+    envelope,
+    event,
+    line,
+    record,
+    to_json,
+)
 from tests.support.wire import read_envelope, read_object
 
 
@@ -29,12 +41,32 @@ def test_old_records_keep_their_content_and_others_their_text(spark, awkward):
 
 
 def test_fields_are_removed_and_retyped_as_asked(spark, arrive):
-    folder = arrive(topic_records=[event(RETRY, 0, channel="web", note=None)])
-    migration = Migration(removed_fields=("items", "channel"), text_fields=("attempts",))
+    folder = arrive(topic_records=[event(RETRY, 0, channel="web", note=None, shelf=7)])
+    migration = Migration(removed_fields=("channel",), text_fields=("shelf",))
     [row] = envelope_version_migration(spark, folder, migration=migration).collect()
     payload = read_object(row.record_value)["payload"]
-    assert payload.keys() == {"orderId", "customerId", "totalPrice", "attempts", "note"}
-    assert (payload["attempts"], payload["totalPrice"], payload["note"]) == ("1", 10, None)
+    assert payload.keys() == {*envelope(RETRY)["payload"], "note", "shelf"}
+    assert (payload["shelf"], payload["totalPrice"], payload["note"]) == ("7", 10, None)
+
+
+@pytest.mark.parametrize(
+    "change", [{"removed_fields": ("customerId",)}, {"text_fields": ("attempts",)}]
+)
+def test_a_change_that_consumers_could_not_read_is_refused(change):
+    with pytest.raises(ValueError, match="consumers need"):
+        Migration(**change)
+
+
+def test_numbers_and_escapes_are_carried_over_exactly(spark, arrive):
+    amount = "1.23456789012345678901E14"
+    unknown = Raw(r'[1e999, -0.10, {"1":"2 \" 3"}, "\ud83d", "\\ud83d", "\ud83d\ude00", true]')
+    lines = [line() | {"pricePerItem": Raw(amount)}]
+    old = event(RETRY, 0, totalPrice=Raw(amount), items=lines, unknown=unknown)
+    [row] = envelope_version_migration(spark, arrive(topic_records=[old])).collect()
+    assert row.outcome == "migrated"
+    before, after = map(read_object, (old["record_value"], row.record_value))
+    assert after["payload"] == before["payload"] | {"totalPrice": amount}
+    assert read_envelope(RETRY, row.record_value)["total_price"] == Decimal(amount)
 
 
 def test_a_record_that_names_a_field_twice_is_left_alone(spark, arrive):
