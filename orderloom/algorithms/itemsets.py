@@ -7,7 +7,7 @@ inside each task before the shuffle, and larger sets are only tried where their
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.algorithms.skew import salted_join, small_side_join
@@ -48,30 +48,39 @@ def recode(baskets: DataFrame, codes: DataFrame) -> DataFrame:
     return merge_equal(rebuilt.where(F.size("items") > 1))
 
 
-def frequent_pairs(baskets: DataFrame, min_baskets: int, tile: int = TILE_ITEMS) -> DataFrame:
-    """The pairs `low` < `high` that at least `min_baskets` baskets hold `together`."""
+def frequent_pairs(
+    baskets: DataFrame, min_baskets: int, tile: int = TILE_ITEMS, only: Column | None = None
+) -> DataFrame:
+    """The pairs `low` < `high` that at least `min_baskets` baskets hold `together`.
+
+    Pairs that fail the condition `only` are left out before they are counted or shuffled.
+    """
+    wanted = F.lit(True) if only is None else only
     is_long = F.size("items") > tile
     short = baskets.where(~is_long).selectExpr("items as lows", "items as highs", "weight")
     long = baskets.where(is_long)
     if long.isEmpty():
-        counts = _count_tiles(short)
+        counts = _count_tiles(short, wanted)
     else:
-        counts = _count_with_long_baskets(short, long, min_baskets, tile)
+        counts = _count_with_long_baskets(short, long, min_baskets, tile, wanted)
     return counts.where(F.col("together") >= min_baskets)
 
 
-def _count_tiles(tiles: DataFrame) -> DataFrame:
+def _count_tiles(tiles: DataFrame, wanted: Column) -> DataFrame:
+    """`highs` are either the same items as `lows`, or all beyond them."""
+    first_high = F.when(F.expr("lows[0] = highs[0]"), F.col("place") + 2).otherwise(1)
+    later = F.slice("highs", first_high, F.size("highs"))
     return (
-        tiles.select(F.explode("lows").alias("low"), "highs", "weight")
-        .select("low", F.explode("highs").alias("high"), "weight")
-        .where("low < high")
+        tiles.select("*", F.posexplode("lows").alias("place", "low"))
+        .select("low", F.explode(later).alias("high"), "weight")
+        .where(wanted)
         .groupBy("low", "high")
         .agg(F.sum("weight").alias("together"))
     )
 
 
 def _count_with_long_baskets(
-    short: DataFrame, long: DataFrame, min_baskets: int, tile: int
+    short: DataFrame, long: DataFrame, min_baskets: int, tile: int, wanted: Column
 ) -> DataFrame:
     """Count pairs without combining the items of each item's longest baskets.
 
@@ -95,7 +104,7 @@ def _count_with_long_baskets(
         .groupBy("basket", "weight")
         .agg(F.sort_array(F.collect_list("item")).alias("items"))
     )
-    candidates = checkpoint(_count_tiles(short.unionByName(_tiles(remaining, tile))))
+    candidates = checkpoint(_count_tiles(short.unionByName(_tiles(remaining, tile)), wanted))
 
     def shared_but_held_by(holder: str, partner: str) -> DataFrame:
         pairs = candidates.select("low", "high")

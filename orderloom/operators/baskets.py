@@ -2,10 +2,10 @@
 
 from fractions import Fraction
 from functools import reduce
-from math import ceil
+from math import ceil, log2
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.algorithms import itemsets
@@ -21,6 +21,9 @@ MAX_BUNDLE_SIZE = 4
 # Two products are linked if this share of the baskets that hold either one holds both.
 MIN_LINK_OVERLAP = Fraction(1, 10)
 
+# The last byte of a product's code is the logarithm of its baskets, in so many steps per doubling.
+_LEVELS_PER_DOUBLING = 4
+
 
 class _Market(NamedTuple):
     """All baskets, prepared for counting: frequent products are replaced by numeric codes."""
@@ -37,9 +40,9 @@ def _prepare(orders: DataFrame, min_support: Fraction = Fraction(0)) -> _Market:
     baskets = checkpoint(itemsets.merge_equal(each_order)).where(F.array_size("items") > 0)
     basket_count = baskets.agg(F.sum("weight")).first()[0] or 0
     min_baskets = max(MIN_BASKETS, ceil(basket_count * min_support))
-    products = checkpoint(
-        itemsets.item_counts(baskets).withColumn("code", F.monotonically_increasing_id())
-    )
+    level = F.floor(F.log2("baskets") * _LEVELS_PER_DOUBLING)
+    code = F.shiftleft(F.monotonically_increasing_id(), 8) + level
+    products = checkpoint(itemsets.item_counts(baskets).withColumn("code", code))
     coded = itemsets.recode(baskets, products.where(F.col("baskets") >= min_baskets))
     return _Market(basket_count, min_baskets, products, checkpoint(coded))
 
@@ -52,8 +55,8 @@ def _named_sets(sets: DataFrame, market: _Market) -> DataFrame:
     return named.agg(F.sort_array(F.collect_list("member")).alias("members")).drop("itemset")
 
 
-def _pairs(market: _Market) -> DataFrame:
-    pairs = itemsets.frequent_pairs(market.coded_baskets, market.min_baskets)
+def _pairs(market: _Market, only: Column | None = None) -> DataFrame:
+    pairs = itemsets.frequent_pairs(market.coded_baskets, market.min_baskets, only=only)
     coded = pairs.selectExpr("array(low, high) as itemset", "together")
     return _named_sets(coded, market).selectExpr(
         "members[0].item as product_a",
@@ -88,8 +91,10 @@ def families(orders: DataFrame) -> DataFrame:
     """Every product with its family: all that it is linked to, directly or through others."""
     market = _prepare(orders)
     both, either = F.col("together"), F.expr("baskets_a + baskets_b - together")
+    # The overlap is at most the ratio of the two basket counts, which the codes give away.
+    widest_gap = ceil(-log2(MIN_LINK_OVERLAP) * _LEVELS_PER_DOUBLING)
     links = checkpoint(
-        _pairs(market)
+        _pairs(market, only=F.abs(F.col("low") % 256 - F.col("high") % 256) <= widest_gap)
         .where(both * MIN_LINK_OVERLAP.denominator >= either * MIN_LINK_OVERLAP.numerator)
         .selectExpr("product_a as low", "product_b as high")
     )
