@@ -23,6 +23,9 @@ MAX_SLICES = 8192
 # A group is hot if it fills a slice, that is, if it has this many rows in the probe.
 PROBES_PER_SLICE = 8
 
+# So many bare 64-bit hashes take the room of one ordinary row in a broadcast.
+HASHES_PER_ROW = 16
+
 
 def _setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(_DEFAULTS[name])))
@@ -103,13 +106,29 @@ def small_side_join(
     return salted_join(facts, dimension, keys, how)
 
 
-def prefilter(wanted: DataFrame) -> Callable[[DataFrame], DataFrame]:
+def prefilter(wanted: DataFrame, exact: bool = False) -> Callable[[DataFrame], DataFrame]:
     """Cuts large tables down to the rows that match `wanted`, before they are joined with it.
 
-    This spares a few rows, such as a micro-batch, the shuffle of whole tables. If too much is
-    wanted to broadcast it, the tables are left as they are and the join does the work.
+    This spares a few rows, such as a micro-batch, the shuffle of whole tables. If the keys are too
+    many to broadcast, their hashes are, and beyond that nothing is. Further rows may then be left
+    for the join to drop, unless the cut is to be `exact`.
     """
-    wanted = checkpoint(wanted.distinct())
-    if wanted.count() > _setting(wanted.sparkSession, BROADCAST_ROWS_SETTING):
-        return lambda table: table
-    return lambda table: table.join(F.broadcast(wanted), wanted.columns, "left_semi")
+    wanted, keys = checkpoint(wanted.distinct()), wanted.columns
+    count, limit = wanted.count(), _setting(wanted.sparkSession, BROADCAST_ROWS_SETTING)
+    key_hash = group_hash([F.col(key.name).try_cast(key.dataType) for key in wanted.schema])
+
+    def cut(table: DataFrame) -> DataFrame:
+        if count <= limit:
+            return table.join(F.broadcast(wanted), keys, "left_semi")
+        if count <= limit * HASHES_PER_ROW:
+            hashes = F.broadcast(wanted.select(key_hash.alias("_wanted")))
+            table = table.join(hashes, key_hash == F.col("_wanted"), "left_semi")
+        return salted_join(table, wanted, keys, "left_semi") if exact else table
+
+    return lambda table: cut(table).select(table.columns)
+
+
+def without(table: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of `table` but for some stored 64-bit `ids`, which are broadcast if few enough."""
+    limit = _setting(table.sparkSession, BROADCAST_ROWS_SETTING) * HASHES_PER_ROW
+    return table.join(F.broadcast(ids) if ids.count() <= limit else ids, ids.columns, "left_anti")

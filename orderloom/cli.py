@@ -10,13 +10,13 @@ import logging
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Sequence
 from datetime import UTC, datetime
-from types import NoneType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.jobs.views import VIEWS, read_view
 from orderloom.operators.loadtests import every_run_passed
+from orderloom.plans import PRESENT, StreamTime
 from orderloom.plans.loadtests import load_test_report
 from orderloom.plans.registry import PLANS, Plan
 from orderloom.session import build_session
@@ -25,8 +25,6 @@ from orderloom.sources.store import Store
 # Plans whose result is a verdict, which the exit status reports.
 VERDICTS = {load_test_report: every_run_passed}
 
-_PRESENT = "present"
-
 _OPTION_HELP = {
     "output": "where the job keeps its tables; given the same folder again, it carries on",
     "now": "the moment against which ages and deadlines are judged",
@@ -36,6 +34,14 @@ _OPTION_HELP = {
     "poll_seconds": "keep running and look for new input this often",
     "kafka_servers": "brokers to use for the topics instead of files",
     "kafka_start": "where a new job begins in the topics: earliest, latest or offsets as JSON",
+    "also_follow": "the output folders of further jobs whose outboxes are to be relayed",
+    "letters_of": "the output folders of jobs whose dead letters are to be included",
+    "max_lateness_days": "how long deliveries are remembered, so that late ones can correct them",
+    "order_ids": "only these orders",
+    "orders_url": "the JDBC address of the order service's database, instead of files",
+    "payments_url": "the JDBC address of the payment service's database, instead of files",
+    "connections": "how many connections read a database table side by side",
+    "partitions": "the new number of partitions of every topic",
     "failure_rate": "a payment attempt succeeds if its draw is above this",
     "max_attempts": "how often a payment is attempted before its order fails",
     "delay_ms": "the wait between two attempts",
@@ -50,24 +56,24 @@ _OPTION_HELP = {
 
 
 def _moment(text: str) -> datetime:
-    moment = datetime.now(UTC) if text == _PRESENT else datetime.fromisoformat(text)
+    moment = datetime.now(UTC) if text == PRESENT else datetime.fromisoformat(text)
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
-def _stream_moment(text: str) -> datetime | None:
-    """A stream that is given no fixed time reads the clock anew for every batch."""
-    return None if text == _PRESENT else _moment(text)
+def _stream_moment(text: str) -> StreamTime:
+    """A stream that is told to use the present reads the clock anew for every batch."""
+    return text if text == PRESENT else _moment(text)
 
 
 def _add_option(parser: ArgumentParser, name: str, kind: type, default: object) -> None:
-    plain = next((part for part in get_args(kind) if part is not NoneType), kind)
-    if get_origin(kind) is tuple:
-        details = {"type": plain, "nargs": "*"}
+    plain = kind if get_origin(kind) in (None, tuple) else get_args(kind)[0]
+    if get_origin(plain) is tuple:
+        details = {"type": get_args(plain)[0], "nargs": "*"}
     elif plain is bool:
         details = {"action": BooleanOptionalAction}
     elif plain is datetime:
         read = _moment if kind is datetime else _stream_moment
-        details = {"type": read, "metavar": f"ISO_TIME|{_PRESENT}"}
+        details = {"type": read, "metavar": f"ISO_TIME|{PRESENT}"}
     else:
         details = {"type": plain}
     meaning = _OPTION_HELP[name] + ("" if default is None else " (default: %(default)s)")
@@ -139,7 +145,7 @@ def build_parser() -> ArgumentParser:
 
     view = commands.add_parser("view", help=_show_view.__doc__, parents=[stores, results])
     view.add_argument("name", choices=list(VIEWS))
-    _add_option(view, "now", datetime, _PRESENT)
+    _add_option(view, "now", datetime, PRESENT)
     view.set_defaults(run=_show_view)
     unused = commands.add_parser("unused_folders", help=_list_unused.__doc__, parents=[stores])
     unused.set_defaults(run=_list_unused)

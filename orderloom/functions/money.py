@@ -14,6 +14,11 @@ def table_amount(amount: Column | str) -> Column:
     return F.round(amount, 4).try_cast(TABLE_MONEY)
 
 
+def fits_table(amount: Column | str) -> Column:
+    """Whether a table can store an amount."""
+    return table_amount(amount).isNotNull()
+
+
 def money_sum(amount: Column | str, result_type: str = EVENT_MONEY) -> Column:
     """The exact sum of a group's amounts, 0 if it has none."""
     return F.coalesce(F.sum(amount), F.lit(0)).cast(result_type)

@@ -2,7 +2,7 @@
 
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MICROSECOND = timedelta(microseconds=1)
@@ -26,6 +26,11 @@ def shifted(time: Column | str, span: timedelta) -> Column:
     return F.timestamp_micros(F.unix_micros(time) + micros(span))
 
 
+def earliest(rows: DataFrame, time: Column | str) -> Column:
+    """The lowest `time` of `rows`, as a value that a scan of another table can skip files by."""
+    return rows.agg(F.min(time)).scalar()
+
+
 def micros_between(start: Column | str, end: Column | str) -> Column:
     return F.unix_micros(end) - F.unix_micros(start)
 

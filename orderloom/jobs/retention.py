@@ -4,7 +4,7 @@ Rows are filed under the day on which they expire. A later run then lets go of w
 rewrites only those that hold both expired and current rows.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -16,36 +16,43 @@ from orderloom.operators.topics import has_expired, with_expiry
 from orderloom.sources.catalog import OUTBOX, RECORDS
 from orderloom.sources.store import Store, Table, replace, row_folder
 
+Dating = Callable[[DataFrame], DataFrame]
+
 
 def clean_outbox(
     store: Store, now: datetime, retention_hours: int = OUTBOX_RETENTION_HOURS
 ) -> None:
     """Delete the outbox rows that are older than the retention, relayed or not."""
     kept_until = shifted("createdat", timedelta(hours=retention_hours))
-    _expire(store, OUTBOX, lambda rows: rows.withColumn("kept_until", kept_until), now)
+    expire(store, OUTBOX, lambda rows: rows.withColumn("kept_until", kept_until), now)
 
 
 def trim_topics(store: Store, settings: DataFrame, now: datetime) -> None:
     """Delete the records that are older than their topic's retention."""
-    _expire(store, RECORDS, lambda rows: with_expiry(rows, settings), now)
+    expire(store, RECORDS, lambda rows: with_expiry(rows, settings), now)
 
 
-def _expire(
-    store: Store, table: Table, dated: Callable[[DataFrame], DataFrame], now: datetime
+def expire(
+    store: Store, table: Table, dated: Dating, now: datetime, progress: Mapping | None = None
 ) -> None:
-    expired = has_expired(now)
-    rows, untouched = store.read(table, with_commit=True), []
+    """Drop the rows whose `kept_until`, as added by `dated`, has passed; commit `progress` too."""
+    expired, untouched = has_expired(now), []
     if store.folders(table):
         # One row per folder, so about as many as there are days of retention.
         folders = (
-            dated(rows.withColumn("folder", row_folder()))
+            dated(store.scan(table, store.folders(table)).withColumn("folder", row_folder()))
             .groupBy("folder")
             .agg(F.bool_or(expired).alias("some"), F.bool_and(expired).alias("every"))
             .collect()
         )
         untouched = sorted(row.folder for row in folders if not row.some)
         if len(untouched) == len(folders):
+            if progress:
+                store.commit(progress=progress)
             return
         rows = store.scan(table, [row.folder for row in folders if row.some and not row.every])
+    else:
+        rows = store.read(table, with_commit=True)
     last_day = F.coalesce(utc_date("kept_until").cast("string"), F.lit("never"))
-    store.commit(replace(table, dated(rows).where(~expired), untouched, expires=last_day))
+    change = replace(table, dated(rows).where(~expired), untouched, expires=last_day)
+    store.commit(change, progress=progress)

@@ -7,26 +7,20 @@ from pyspark.sql import functions as F
 
 from orderloom.algorithms.running import before, running
 from orderloom.algorithms.skew import small_side_join
-from orderloom.functions.messages import readable_events
 from orderloom.functions.rows import labels_that_apply
-from orderloom.functions.time import HOUR, micros, period_start
-from orderloom.model import (
-    LIFECYCLE_TOPICS,
-    OUTCOME_TOPICS,
-    PAYMENT_INPUT_TOPICS,
-    PAYMENT_RETRY,
-    VIEW_TOPICS,
-    RetryPolicy,
-)
-from orderloom.operators.topics import along_offsets, has_expired, with_expiry
+from orderloom.functions.time import HOUR, period_start
+from orderloom.model import LIFECYCLE_TOPICS, OUTCOME_TOPICS, PAYMENT_INPUT_TOPICS, VIEW_TOPICS
+from orderloom.operators.topics import has_expired, with_expiry
 from orderloom.session import checkpoint
 from orderloom.sources.tables import PARTITION, POSITION
 
+NOTIFICATION_GROUP = "notification-service"
+
 # The topics that each consumer group reads, and the groups that begin at a partition's start
 # where they have no commit. The others begin at its end.
 SUBSCRIPTIONS = {
     "payment-service": PAYMENT_INPUT_TOPICS,
-    "notification-service": OUTCOME_TOPICS,
+    NOTIFICATION_GROUP: OUTCOME_TOPICS,
     "analytics-service": VIEW_TOPICS,
 }
 READ_FROM_START = ("analytics-service",)
@@ -132,36 +126,15 @@ def rewinds(commits: DataFrame) -> DataFrame:
     )
 
 
-def blocking_waits(records: DataFrame, policy: RetryPolicy) -> DataFrame:
-    """Per partition and hour, how long retries queue if a consumer sleeps through each delay.
+def with_commit_time(records: DataFrame, commits: DataFrame, group: str) -> DataFrame:
+    """Add `passed_at`: when a group first committed beyond each record, even if it went back later.
 
-    A retry begins when it has arrived and the one before it is over. That is the time slept so far
-    plus the largest lead that any arrival had over the time slept before it (Lindley, 1952), so two
-    running aggregates replace the walk through the partition.
+    Records and commits are laid along falling offsets, where a running minimum finds that time.
     """
-    sleep = F.when(F.col("attempts") < policy.max_attempts, micros(policy.delay)).otherwise(0)
-    retries = readable_events(records, PAYMENT_RETRY).withColumn("sleep", sleep)
-    queued = along_offsets(
-        checkpoint(retries.select(*POSITION, "record_ts", "sleep")),
-        slept=before(F.sum, "sleep"),
-        stream_time=before(F.max, "record_ts"),
-    )
-    arrived_at, lead = F.greatest("record_ts", "stream_time"), F.col("lead")
-    leads = queued.select(
-        *POSITION,
-        "sleep",
-        period_start(arrived_at, HOUR).alias("hour_start"),
-        (F.unix_micros(arrived_at) - F.zeroifnull("slept")).alias("lead"),
-    )
-    wait_ms = (F.greatest("largest_lead", lead) - lead) / 1000
-    return (
-        along_offsets(checkpoint(leads), largest_lead=before(F.max, lead))
-        .groupBy("partition_id", "hour_start")
-        .agg(
-            F.count("*").alias("retries"),
-            F.count_if(wait_ms > 0).alias("queued_retries"),
-            (F.sum("sleep") / 1000).alias("slept_ms"),
-            F.avg(wait_ms).alias("avg_wait_ms"),
-            F.max(wait_ms).alias("max_wait_ms"),
-        )
-    )
+    passes = commits.where(F.col("group_id") == group).groupBy(*PARTITION, "committed_offset")
+    marks = passes.agg(F.min("committed_at").alias("committed_at"))
+    line = checkpoint(records.unionByName(marks, allowMissingColumns=True))
+    is_commit = F.isnotnull("committed_offset")
+    falling = F.bitwise_not(F.coalesce("committed_offset", "record_offset"))
+    timed = running(line, PARTITION, [falling, is_commit], passed_at=before(F.min, "committed_at"))
+    return timed.where(~is_commit).select(*records.columns, "passed_at")

@@ -24,19 +24,27 @@ def payment_statuses(payments: DataFrame, *columns: str) -> DataFrame:
     return payments.selectExpr("order_id", "status as payment_status", *columns)
 
 
+def with_order_id(keys: DataFrame) -> DataFrame:
+    """The cache's payment entries, each with the `order_id` that it stands for."""
+    order_id = F.substr("cache_key", F.lit(len(IDEMPOTENCY_PREFIX) + 1))
+    of_payments = keys.where(F.col("cache_key").startswith(IDEMPOTENCY_PREFIX))
+    return of_payments.withColumn("order_id", order_id)
+
+
 def payment_keys(keys: DataFrame) -> DataFrame:
     """The cache's payment entries, live or not, as `order_id`, `expires_at` and `has_key`."""
-    return keys.where(F.col("cache_key").startswith(IDEMPOTENCY_PREFIX)).select(
-        F.substr("cache_key", F.lit(len(IDEMPOTENCY_PREFIX) + 1)).alias("order_id"),
-        "expires_at",
-        F.lit(True).alias("has_key"),
-    )
+    return with_order_id(keys).select("order_id", "expires_at", F.lit(True).alias("has_key"))
+
+
+def cache_key() -> Column:
+    """The name of the cache entry for a row's `order_id`."""
+    return F.concat(F.lit(IDEMPOTENCY_PREFIX), "order_id").alias("cache_key")
 
 
 def key_columns(expires_at: Column) -> list[Column]:
     """The cache entry that marks a row's `order_id` as paid."""
     return [
-        F.concat(F.lit(IDEMPOTENCY_PREFIX), "order_id").alias("cache_key"),
+        cache_key(),
         F.lit(IDEMPOTENCY_VALUE).alias("cache_value"),
         expires_at.alias("expires_at"),
     ]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.algorithms.skew import prefilter, salted_join
 from orderloom.functions.messages import readable_events
-from orderloom.functions.money import table_amount
+from orderloom.functions.money import fits_table, table_amount
 from orderloom.functions.rows import first_in_log, named
 from orderloom.functions.time import instant, shifted
 from orderloom.model import IDEMPOTENCY_PREFIX, IDEMPOTENCY_TTL, ORDER_PLACED, SUCCESS
@@ -48,12 +48,13 @@ def winning_saves(judged: DataFrame) -> DataFrame:
 
 
 def recovered_amounts(payments: DataFrame, orders: DataFrame, records: DataFrame) -> DataFrame:
-    """The payments of amount 0, with the amount of their order or else of its first event."""
+    """The payments of amount 0, with the amount of their order or its first event that fits."""
     unpriced = payments.where("total_price = 0")
     relevant = prefilter(unpriced.select("order_id"))
     from_orders = relevant(orders.selectExpr("id as order_id", "total_price as order_total"))
     from_events = (
         relevant(readable_events(records, ORDER_PLACED))
+        .where(fits_table("total_price"))
         .groupBy("order_id")
         .agg(table_amount(first_in_log("total_price")["total_price"]).alias("event_total"))
     )

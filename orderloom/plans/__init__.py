@@ -6,6 +6,22 @@ carries on where it left off.
 """
 
 from datetime import UTC, datetime
+from typing import Literal
 
-# The moment at which the tables were exported, and so the default for every plan's `now`.
+from orderloom.streaming.runner import StreamOptions
+
+# The moment at which the tables were exported, and so the default `now` of a plan that runs once.
 EXPORTED_AT = datetime(2025, 3, 17, 12, tzinfo=UTC)
+
+PRESENT = "present"
+StreamTime = datetime | Literal["present"] | None
+
+
+def fixed_time(now: StreamTime, stream: StreamOptions) -> datetime | None:
+    """The moment by which a stream judges, or None if it is to read the clock for every batch.
+
+    Unless `now` says otherwise, a stream that keeps polling follows the clock.
+    """
+    if now is None:
+        return None if stream.poll_seconds else EXPORTED_AT
+    return None if now == PRESENT else now

@@ -4,12 +4,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.functions.headers import header
 from orderloom.jobs import corrections, retention
 from orderloom.model import OUTBOX_RETENTION_HOURS
 from orderloom.operators import outbox
 from orderloom.plans import EXPORTED_AT
 from orderloom.session import new_location
 from orderloom.sources.catalog import OUTBOX, open_store
+from orderloom.sources.store import Store
 from orderloom.sources.tables import read_tables, stream_table
 from orderloom.streaming import relay
 from orderloom.streaming.runner import StreamOptions
@@ -21,20 +23,24 @@ def outbox_relay(
     *,
     output: str | None = None,
     stream: StreamOptions = StreamOptions(),
+    also_follow: tuple[str, ...] = (),
 ) -> DataFrame:
     """Publish outbox rows to their topics as they arrive, and list what is published.
 
     Each row becomes one record in the topic that it names, keyed by order and with its type as a
     header. Nothing is parsed or corrected, so a misspelt topic gets a folder of its own.
+
+    If the input is a job's output folder, such as the intake's, its commits are followed, and so
+    are those of the folders in `also_follow`. The output is then an input for further streams.
     """
-    rows = stream_table(spark, data_dir, "outbox_events", stream.batch_size)
-    return relay.relay_outbox(rows, output or new_location(spark), stream).selectExpr(
-        "outbox_id",
-        "topic",
-        "record_key",
-        "record_value",
-        "map_from_entries(headers)['eventType'] as event_type_header",
-    )
+    if also_follow or Store(spark, data_dir).folders(OUTBOX):
+        roots = [data_dir, *also_follow]
+        published = relay.relay_stored_outboxes(roots, Store(spark, output), stream)
+    else:
+        rows = stream_table(spark, data_dir, "outbox_events", stream.batch_size)
+        published = relay.relay_outbox(rows, output or new_location(spark), stream)
+    event_type = header("eventType").alias("event_type_header")
+    return published.select("outbox_id", "topic", "record_key", "record_value", event_type)
 
 
 def outbox_relay_audit(

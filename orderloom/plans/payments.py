@@ -1,14 +1,19 @@
 """Charging orders and keeping the payment table."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from orderloom.algorithms.skew import prefilter
 from orderloom.jobs import charging, corrections, screening
 from orderloom.model import ORDER_PLACED, PAYMENT_INPUT_TOPICS, PAYMENT_RETRY, RetryPolicy
-from orderloom.plans import EXPORTED_AT
+from orderloom.operators.orders import ids_on_dead_letters, payments_of, valid_ids
+from orderloom.plans import EXPORTED_AT, StreamTime, fixed_time
+from orderloom.session import checkpoint
 from orderloom.sources.catalog import IDEMPOTENCY_KEYS, PAYMENTS, open_store
+from orderloom.sources.postgres import Databases
 from orderloom.sources.store import Store
 from orderloom.sources.tables import read_table, read_tables
 from orderloom.streaming import once, retries, services
@@ -27,7 +32,8 @@ def payment_processing(
 
     An order is open unless it has a live idempotency key or a payment in SUCCESS or FAILED.
     Attempts go on from the stored count until a draw succeeds or the limit is reached. Payments,
-    outbox events, keys for the successes and dead letters are committed together.
+    outbox events, keys for the successes and dead letters are committed together. An order record
+    whose amount no payment could store is not charged but becomes a dead letter.
     """
     store = open_store(spark, output, data_dir, PAYMENTS, IDEMPOTENCY_KEYS)
     records, draws = read_tables(spark, data_dir, "topic_records", "payment_draws")
@@ -42,17 +48,17 @@ def payment_service_stream(
     output: str | None = None,
     stream: StreamOptions = StreamOptions(),
     policy: RetryPolicy = RetryPolicy(),
-    now: datetime | None = EXPORTED_AT,
+    now: StreamTime = None,
 ) -> DataFrame:
     """Settle orders as they arrive, with events, keys and dead letters; list all payments.
 
     The rules are those of `payment_processing`, applied to each micro-batch. `changed` marks the
-    payments that the stream has settled.
+    payments that the stream has settled. On Kafka, a new job begins with the latest records.
     """
     store = open_store(spark, output, data_dir, PAYMENTS, IDEMPOTENCY_KEYS)
-    records = arriving_records(spark, data_dir, stream, *PAYMENT_INPUT_TOPICS)
+    records = arriving_records(spark, data_dir, stream, *PAYMENT_INPUT_TOPICS, default_start="latest")
     draws = partial(read_table, spark, data_dir, "payment_draws")
-    services.settle_payments(records, draws, store, stream, policy, now)
+    services.settle_payments(records, draws, store, stream, policy, fixed_time(now, stream))
     return charging.payment_overview(store, changed_after=0)
 
 
@@ -91,7 +97,28 @@ def payment_retry_loop(
     store = open_store(spark, output, data_dir, PAYMENTS, IDEMPOTENCY_KEYS)
     records, draws = read_tables(spark, data_dir, "topic_records", "payment_draws")
     events = charging.announce_new_orders(store, records, draws, policy, now)
-    return events.drop("items", "transaction_id")
+    return events.drop("items", "transaction_id", "occasion")
+
+
+def payment_lookup(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    order_ids: tuple[str, ...] | None = None,
+    source: Databases = Databases(),
+) -> DataFrame:
+    """The payments of given orders, by default those on dead letters, and which have none.
+
+    Ids are UUIDs in any case; anything else is ignored. Given ids become a filter of the scan or of
+    the database query, so only their payments are fetched.
+    """
+    payments = source.read(spark, data_dir, "payments")
+    if order_ids is None:
+        ids = checkpoint(ids_on_dead_letters(read_table(spark, data_dir, "topic_records")))
+        return payments_of(ids, prefilter(ids)(payments))
+    asked = valid_ids(order_ids)
+    ids = spark.range(1).select(F.explode(F.lit(asked).cast("array<string>")).alias("order_id"))
+    return payments_of(ids, payments.where(F.col("order_id").isin(asked)))
 
 
 def payment_upsert(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -112,7 +139,7 @@ def payment_amount_backfill(
     """Recover the amounts of payments stored with 0, and list where each came from.
 
     Payments from before the amount column existed hold 0. The stored order is the preferred source,
-    then the order's first event; a payment with neither stays as it is.
+    then the order's first event with a storable amount; a payment with neither stays as it is.
     """
     store = open_store(spark, output, data_dir, PAYMENTS)
     orders, records = read_tables(spark, data_dir, "stored_orders", "topic_records")
@@ -152,7 +179,7 @@ def payment_state_stream(
     output: str | None = None,
     stream: StreamOptions = StreamOptions(),
     policy: RetryPolicy = RetryPolicy(),
-    now: datetime | None = EXPORTED_AT,
+    now: StreamTime = None,
 ) -> DataFrame:
     """Attempt the payments of arriving orders with a delay between tries; list their states.
 
@@ -160,9 +187,9 @@ def payment_state_stream(
     earliest record, and `now` decides how far each has come. A waiting order holds up no other.
     """
     store = Store(spark, output)
-    records = arriving_records(spark, data_dir, stream, ORDER_PLACED)
+    records = arriving_records(spark, data_dir, stream, ORDER_PLACED, default_start="latest")
     table = partial(read_table, spark, data_dir)
-    retries.track_payments(records, table, store, stream, policy, now)
+    retries.track_payments(records, table, store, stream, policy, fixed_time(now, stream))
     return store.read(retries.PAYMENT_STATES).where("status is not null").drop("started_at")
 
 
@@ -173,7 +200,7 @@ def retry_delay_stream(
     output: str | None = None,
     stream: StreamOptions = StreamOptions(),
     policy: RetryPolicy = RetryPolicy(),
-    now: datetime | None = EXPORTED_AT,
+    now: StreamTime = None,
 ) -> DataFrame:
     """Queue arriving retries until they are due, and list the released and the waiting ones.
 
@@ -182,7 +209,7 @@ def retry_delay_stream(
     """
     store = Store(spark, output)
     records = arriving_records(spark, data_dir, stream, PAYMENT_RETRY)
-    retries.delay_retries(records, store, stream, policy, now)
+    retries.delay_retries(records, store, stream, policy, fixed_time(now, stream))
     return retries.delay_queue(store).drop(
         "topic", "record_key", "record_value", "record_ts", "headers"
     )
@@ -194,13 +221,16 @@ def first_delivery_stream(
     *,
     output: str | None = None,
     stream: StreamOptions = StreamOptions(),
+    now: StreamTime = None,
+    max_lateness_days: int = once.MAX_LATENESS_DAYS,
 ) -> DataFrame:
     """Pass each arriving order at most once in 24 hours, and list the records that passed.
 
     The 24 hours run from the record that passed, by record time; suppressed ones do not prolong
-    them. Batches are expected in log order.
+    them. A record that arrives out of order corrects the result. Deliveries are forgotten after
+    `max_lateness_days`, and a record that is later than that stops the stream.
     """
-    store = Store(spark, output)
+    store, lateness = Store(spark, output), timedelta(days=max_lateness_days)
     records = arriving_records(spark, data_dir, stream, ORDER_PLACED)
-    once.pass_first_deliveries(records, store, stream)
-    return store.read(once.FIRST_DELIVERIES)
+    once.pass_first_deliveries(records, store, stream, fixed_time(now, stream), lateness)
+    return once.FIRST_DELIVERIES.read(store)

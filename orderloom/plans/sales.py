@@ -141,4 +141,4 @@ def customer_bursts_stream(
     store = Store(spark, output)
     records = arriving_records(spark, data_dir, stream, ORDER_PLACED)
     bursts.watch_bursts(records, store, stream)
-    return store.read(bursts.BURSTS)
+    return bursts.bursts(store)

@@ -1,17 +1,18 @@
 """Running the topics: archive, retention, dead letters and consumer positions."""
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.jobs import copies, recovery, retention
 from orderloom.jobs import dead_letters as letters
-from orderloom.jobs import retention
 from orderloom.model import RetryPolicy
 from orderloom.operators import consumers, topics
 from orderloom.operators.dead_letters import daily_causes
 from orderloom.plans import EXPORTED_AT
 from orderloom.session import new_location
-from orderloom.sources.catalog import RECORDS, open_store
+from orderloom.sources.catalog import IDEMPOTENCY_KEYS, PAYMENTS, RECORDS, open_store
 from orderloom.sources.store import Store
 from orderloom.sources.tables import read_table, read_tables
 from orderloom.streaming import relay
@@ -48,6 +49,19 @@ def topic_retention(
     return topics.retention_report(records, settings, now)
 
 
+def topic_repartition(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, partitions: int = 12
+) -> DataFrame:
+    """Store the topics spread over more partitions by key, and list where each record went.
+
+    A key goes where Kafka's producers would send it, so live traffic can carry on from the copy,
+    and records that stay together keep their order. A record without a key follows its old
+    partition. New offsets run from 0 without gaps.
+    """
+    records = read_table(spark, data_dir, "topic_records")
+    return copies.repartition_topics(Store(spark, output), records, partitions)
+
+
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offsets that the archive lacks, to be checked before a replay.
 
@@ -105,17 +119,6 @@ def consumer_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
     return consumers.rewinds(read_table(spark, data_dir, "consumer_commits"))
 
 
-def retry_blocking_delay(
-    spark: SparkSession, data_dir: str, *, policy: RetryPolicy = RetryPolicy()
-) -> DataFrame:
-    """How long retries queue behind a consumer that sleeps through each retry delay.
-
-    Per partition and hour of arrival. Growing waits show where a blocking consumer falls behind,
-    and so what `retry_delay_stream` saves.
-    """
-    return consumers.blocking_waits(read_table(spark, data_dir, "topic_records"), policy)
-
-
 def dead_letters(
     spark: SparkSession, data_dir: str, *, output: str | None = None, now: datetime = EXPORTED_AT
 ) -> DataFrame:
@@ -130,24 +133,58 @@ def dead_letters(
     return store.read(letters.DEAD_LETTERS).drop("record_ts", "headers")
 
 
-def dead_letter_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+def _with_letters(spark: SparkSession, data_dir: str, folders: tuple[str, ...]) -> DataFrame:
+    """The archived records, and the dead letters that jobs have set aside in these folders."""
+    fresh = (letters.letter_records(Store(spark, folder)) for folder in folders)
+    return reduce(DataFrame.unionByName, fresh, read_table(spark, data_dir, "topic_records"))
+
+
+def dead_letter_causes(
+    spark: SparkSession, data_dir: str, *, letters_of: tuple[str, ...] = ()
+) -> DataFrame:
     """The errors that filled the dead letter topics, day by day.
 
     Ids in the error text are masked, so a fault is one row. Only `readable_letters` can be
-    replayed.
+    replayed. `letters_of` adds the letters in the output folders of other jobs.
     """
-    return daily_causes(read_table(spark, data_dir, "topic_records"))
+    return daily_causes(_with_letters(spark, data_dir, letters_of))
 
 
 def dead_letter_replay(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, now: datetime = EXPORTED_AT
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    now: datetime = EXPORTED_AT,
+    letters_of: tuple[str, ...] = (),
 ) -> DataFrame:
     """Send the dead letters that deserve another delivery back to their topics, and list them.
 
     Those are readable and at most 30 days old, and would not charge a settled order. Each event
-    goes back once, as its first letter has it.
+    goes back once, with the key, value and headers of its first letter. `letters_of` adds the
+    letters in the output folders of other jobs.
     """
-    store = Store(spark, output)
-    records, payments = read_tables(spark, data_dir, "topic_records", "payments")
-    letters.replay_dead_letters(store, records, payments, now)
-    return store.read(letters.REPLAYED)
+    store, records = Store(spark, output), _with_letters(spark, data_dir, letters_of)
+    letters.replay_dead_letters(store, records, read_table(spark, data_dir, "payments"), now)
+    return store.read(letters.REPLAYED).drop("partition_id", "record_offset", "headers")
+
+
+def dead_letter_recovery(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    policy: RetryPolicy = RetryPolicy(),
+    now: datetime = EXPORTED_AT,
+) -> DataFrame:
+    """Let the payment consumers handle their dead letters again, and list what each one did.
+
+    The letters are those of the last 30 days and the retries that find no payment now. Order
+    letters and all order records go first, so a retry that had overtaken its order finds the
+    payment. Payments, events and keys are committed together; a letter that still fails is kept
+    with its cause, and one that lacks only its payment is tried again by the next run.
+    """
+    store = open_store(spark, output, data_dir, PAYMENTS, IDEMPOTENCY_KEYS)
+    records, draws = read_tables(spark, data_dir, "topic_records", "payment_draws")
+    recovery.recover_letters(store, records, draws, policy, now)
+    return recovery.letter_outcomes(store)

@@ -3,13 +3,13 @@
 from pyspark.sql import SparkSession
 
 from orderloom.sources.store import Store, Table
-from orderloom.sources.tables import SCHEMAS, read_table
+from orderloom.sources.tables import read_table, stored_table
 
-ORDERS = Table("stored_orders", SCHEMAS["stored_orders"])
-OUTBOX = Table("outbox_events", SCHEMAS["outbox_events"])
-RECORDS = Table("topic_records", SCHEMAS["topic_records"])
-PAYMENTS = Table("payments", SCHEMAS["payments"], key=("order_id",))
-IDEMPOTENCY_KEYS = Table("idempotency_keys", SCHEMAS["idempotency_keys"], key=("cache_key",))
+ORDERS = stored_table("stored_orders")
+OUTBOX = stored_table("outbox_events")
+RECORDS = stored_table("topic_records")
+PAYMENTS = stored_table("payments")
+IDEMPOTENCY_KEYS = stored_table("idempotency_keys")
 
 
 def open_store(spark: SparkSession, root: str | None, data_dir: str, *copied: Table) -> Store:

@@ -15,8 +15,8 @@ class Files:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._root = root
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        configuration = spark._jsparkSession.sessionState().newHadoopConf()
-        self._system = self._new_path(root).getFileSystem(configuration)
+        self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
+        self._system = self._new_path(root).getFileSystem(self._configuration)
 
     @classmethod
     @contextmanager
@@ -34,6 +34,11 @@ class Files:
     def _path(self, name: str):
         return self._new_path(f"{self._root}/{name}")
 
+    def qualified(self, location: str) -> str:
+        """Any location in its one full spelling."""
+        path = self._new_path(location)
+        return path.getFileSystem(self._configuration).makeQualified(path).toString()
+
     def exists(self, name: str) -> bool:
         return self._system.exists(self._path(name))
 
@@ -51,13 +56,17 @@ class Files:
         finally:
             stream.close()
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or folder a name that is not taken yet."""
+        if self.exists(new_name) or not self._system.rename(*map(self._path, (name, new_name))):
+            raise FileExistsError(f"{self._root}/{new_name} was written by another job")
+
     def publish(self, name: str, text: str) -> None:
         """Make a new file appear with its whole content at once; fail if the name is taken."""
-        draft = self._path(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._system.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._system.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(name) or not self._system.rename(draft, self._path(name)):
-            raise FileExistsError(f"{self._root}/{name} was written by another job")
+        self.rename(draft, name)

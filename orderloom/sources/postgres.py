@@ -4,11 +4,14 @@ Reading needs the PostgreSQL JDBC library on the class path.
 """
 
 import uuid
+from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.sources.tables import SCHEMAS, conform
+from orderloom.functions.rows import conform
+from orderloom.sources.tables import SCHEMAS, read_table
 
 # For each input table, the database table behind it and the columns that are named differently.
 DATABASE_TABLES = {
@@ -40,3 +43,25 @@ def read_database(
     table, _ = DATABASE_TABLES[name]
     rows = spark.read.jdbc(url, table, predicates=id_ranges(connections), properties=properties)
     return from_database(rows, name)
+
+
+@dataclass(frozen=True)
+class Databases:
+    """The JDBC addresses of the two services' databases, with the login as their parameters.
+
+    A table whose database is not given is read from the files. Both databases have an outbox.
+    """
+
+    orders_url: str | None = None
+    payments_url: str | None = None
+    connections: int = 16
+
+    def read(self, spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+        holders = {
+            "stored_orders": [self.orders_url],
+            "payments": [self.payments_url],
+            "outbox_events": [self.orders_url, self.payments_url],
+        }
+        urls = dict.fromkeys(filter(None, holders[name]))
+        parts = [read_database(spark, url, name, {}, self.connections) for url in urls]
+        return reduce(DataFrame.union, parts) if parts else read_table(spark, data_dir, name)

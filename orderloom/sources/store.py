@@ -24,10 +24,10 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderloom.algorithms.skew import small_side_join
+from orderloom.algorithms.skew import prefilter
+from orderloom.functions.rows import conform
 from orderloom.session import checkpoint, new_location, no_rows
 from orderloom.sources.files import Files
-from orderloom.sources.tables import conform
 
 logger = logging.getLogger(__name__)
 
@@ -95,6 +95,11 @@ class Store:
         self._folders: dict[str, list[str]] = listing.get("tables", {})
         self.progress: dict = listing.get("progress", {})
 
+    @property
+    def next_commit(self) -> str:
+        """A name for the coming commit: the same after a restart, and that of no other commit."""
+        return f"{self.root}/{self._listing(self.version + 1)}"
+
     def table_names(self) -> list[str]:
         return sorted(self._folders)
 
@@ -111,18 +116,17 @@ class Store:
             rows = self._as_written(table)
         return rows if with_commit else rows.drop(COMMIT)
 
-    def lookup(self, table: Table, wanted: DataFrame) -> DataFrame:
+    def lookup(self, table: Table, wanted: DataFrame, where: Column | None = None) -> DataFrame:
         """The rows that match a row of `wanted`, whose columns must be part of the table's key.
 
-        While few rows are wanted, as in a micro-batch, the table is scanned once and not shuffled.
-        If they are wanted by time, the scan skips the files that are older than all of them.
+        Only the matches are shuffled. `where` reaches the scan, so a condition on a time skips the
+        files of other times; it must hold for all rows ever written for a key, or for none.
         """
         rows = self._as_written(table)
         if not self.folders(table) and table not in self._originals:
             return rows.drop(COMMIT)
-        for time in (name for name, kind in wanted.dtypes if kind == "timestamp"):
-            rows = rows.where(F.col(time) >= wanted.agg(F.min(time)).scalar())
-        matches = small_side_join(rows, wanted.distinct(), wanted.columns, "left_semi")
+        narrowed = rows if where is None else rows.where(where)
+        matches = prefilter(wanted, exact=True)(narrowed)
         return checkpoint(_resolve(table, matches).select(rows.columns)).drop(COMMIT)
 
     def read_since(self, table: Table, version: int) -> DataFrame | None:

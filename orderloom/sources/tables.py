@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from orderloom.sources.files import Files
+from orderloom.sources.store import Store, Table
 
 _PAYMENT = (
     "id string, customer_id string, order_id string, transaction_id string, status string,"
@@ -43,19 +44,25 @@ SCHEMAS = {
     ),
 }
 
+_KEYS = {"payments": ("order_id",), "idempotency_keys": ("cache_key",)}
+
 PARTITION = ["topic", "partition_id"]
 POSITION = [*PARTITION, "record_offset"]
 
 
-def conform(rows: DataFrame, schema: str, *further: str) -> DataFrame:
-    """The columns of `schema`, in its order and types, followed by `further` expressions."""
-    fields = StructType.fromDDL(schema).fields
-    columns = [f"cast({f.name} as {f.dataType.simpleString()}) as {f.name}" for f in fields]
-    return rows.selectExpr(*columns, *further)
+def stored_table(name: str) -> Table:
+    """An input table as a job stores it."""
+    return Table(name, SCHEMAS[name], key=_KEYS.get(name, ()))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table at `<data_dir>/<name>.parquet`: one file, or a folder that may be partitioned."""
+    """The table at `<data_dir>/<name>.parquet`: one file, or a folder that may be partitioned.
+
+    If `data_dir` is the output of a job that has stored this table, that version is read instead.
+    """
+    store = Store(spark, data_dir)
+    if name in store.table_names():
+        return store.read(stored_table(name))
     rows = spark.read.schema(SCHEMAS[name]).parquet(f"{_literal(data_dir)}/{name}.parquet")
     return _declared_columns(rows, name)
 

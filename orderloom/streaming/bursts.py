@@ -3,7 +3,7 @@
 Time is cut into slots as long as the gap that ends a session, so no session ends inside a slot.
 Each slot counts its orders by the slot in which they were last seen before. A session's distinct
 orders are then those last seen before it began, however late records shift or join sessions. A
-batch thus needs its own orders and its customers' slot totals, never all their records.
+batch thus needs its own orders and the slot totals of the sessions that it can change.
 """
 
 from datetime import timedelta
@@ -14,9 +14,17 @@ from pyspark.sql import functions as F
 from orderloom.algorithms.skew import salted_join
 from orderloom.functions.messages import readable_events
 from orderloom.functions.rows import holds
-from orderloom.functions.time import micros, micros_between, period_start
+from orderloom.functions.time import (
+    earliest,
+    micros,
+    micros_between,
+    period_start,
+    shifted,
+    utc_date,
+)
 from orderloom.model import ORDER_PLACED
 from orderloom.session import checkpoint
+from orderloom.sources.ledger import Ledger
 from orderloom.sources.store import Change, Store, Table, add
 from orderloom.streaming.runner import StreamOptions, feed
 
@@ -29,11 +37,14 @@ SLOT_TOTALS = Table(
     "customer_id string, slot timestamp, previous_slot timestamp, first_at timestamp,"
     " last_at timestamp, deliveries bigint, orders bigint",
 )
-BURSTS = Table(
-    "customer_bursts",
-    "customer_id string, session_start timestamp, session_end timestamp, order_count bigint,"
-    " deliveries bigint",
-    key=("customer_id",),
+SESSIONS = Ledger(
+    "customer_sessions",
+    time="session_end",
+    customer_id="string",
+    session_start="timestamp",
+    session_end="timestamp",
+    order_count="bigint",
+    deliveries="bigint",
 )
 
 _ORDER = ["customer_id", "order_id"]
@@ -41,7 +52,7 @@ _SLOT = ["customer_id", "slot"]
 
 
 def watch_bursts(records: DataFrame, store: Store, options: StreamOptions) -> None:
-    """Keep all bursts; those of the customers in a batch are worked out anew from their slots."""
+    """Keep all sessions; a customer's are worked out anew from the first that a batch touches."""
     orders = readable_events(records, ORDER_PLACED).select(*_ORDER, "record_ts")
 
     def step(batch: DataFrame) -> list[Change]:
@@ -54,14 +65,34 @@ def watch_bursts(records: DataFrame, store: Store, options: StreamOptions) -> No
         )
         known = store.lookup(ORDER_SLOTS, arrived.select(_ORDER))
         gains = checkpoint(_slot_gains(arrived, known))
-        totals = store.lookup(SLOT_TOTALS, arrived.select("customer_id")).union(gains)
+        touched, totals = _touched_sessions(store, arrived)
         return [
             add(ORDER_SLOTS, arrived.join(known, known.columns, "left_anti")),
-            add(SLOT_TOTALS, gains),
-            add(BURSTS, _bursts(totals)),
+            add(SLOT_TOTALS, gains, day=utc_date("slot")),
+            SESSIONS.correct(touched, _sessions(totals.union(gains))),
         ]
 
-    feed(store, BURSTS.name, orders, step, options)
+    feed(store, SESSIONS.table.name, orders, step, options)
+
+
+def bursts(store: Store) -> DataFrame:
+    """The stored sessions that have enough distinct orders."""
+    return SESSIONS.read(store).where(F.col("order_count") >= BURST_MIN_ORDERS)
+
+
+def _touched_sessions(store: Store, arrived: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sessions that were not over before their customer's new records, and their totals."""
+    reach = arrived.groupBy("customer_id").agg(
+        shifted(F.min("first_at"), -SESSION_GAP).alias("reach")
+    )
+    recent = SESSIONS.lookup(store, reach.select("customer_id"), earliest(reach, "reach"))
+    touched = checkpoint(recent.join(reach, "customer_id").where("session_end > reach"))
+    starts = touched.groupBy("customer_id").agg(
+        period_start(F.min("session_start"), SESSION_GAP).alias("since")
+    )
+    not_older = F.col("slot") >= earliest(starts, "since")
+    totals = store.lookup(SLOT_TOTALS, starts.select("customer_id"), not_older)
+    return touched, totals.join(starts, "customer_id").where("slot >= since").drop("since")
 
 
 def _slot_gains(arrived: DataFrame, known: DataFrame) -> DataFrame:
@@ -84,7 +115,7 @@ def _slot_gains(arrived: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
-def _bursts(totals: DataFrame) -> DataFrame:
+def _sessions(totals: DataFrame) -> DataFrame:
     in_time_order = Window.partitionBy("customer_id").orderBy("slot")
     pause = micros_between(F.lag("last_at").over(in_time_order), "first_at")
     sessions = (
@@ -102,5 +133,4 @@ def _bursts(totals: DataFrame) -> DataFrame:
             F.sum(F.when(~seen_in_session, F.col("orders"))).alias("order_count"),
             F.sum("deliveries").alias("deliveries"),
         )
-        .where(F.col("order_count") >= BURST_MIN_ORDERS)
     )

@@ -1,6 +1,6 @@
 """Streams in which only an order's first record has an effect."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,19 +8,42 @@ from pyspark.sql import functions as F
 from orderloom.algorithms.quiet_periods import passing_rows
 from orderloom.functions.messages import readable_events
 from orderloom.functions.money import EVENT_MONEY
-from orderloom.functions.rows import holds
-from orderloom.functions.time import HOUR, period_start, shifted
+from orderloom.functions.time import (
+    DAY,
+    EPOCH,
+    HOUR,
+    MICROSECOND,
+    earliest,
+    instant,
+    period_start,
+    shifted,
+    utc_date,
+)
+from orderloom.jobs.retention import expire
 from orderloom.model import IDEMPOTENCY_TTL, ORDER_PLACED, PAYMENT_PROCESSED
 from orderloom.session import checkpoint
-from orderloom.sources.store import Change, Store, Table, add, replace
-from orderloom.streaming.runner import StreamOptions, feed
+from orderloom.sources.ledger import Ledger
+from orderloom.sources.store import Change, Store, Table, add
+from orderloom.streaming.minima import new_minima
+from orderloom.streaming.runner import StreamOptions, clock, feed
+
+# As long as any topic keeps its records.
+MAX_LATENESS_DAYS = 30
 
-FIRST_DELIVERIES = Table(
+FIRST_DELIVERIES = Ledger(
     "first_deliveries",
-    "partition_id bigint, record_offset bigint, order_id string, record_ts timestamp,"
-    " expires_at timestamp",
+    time="expires_at",
+    partition_id="bigint",
+    record_offset="bigint",
+    order_id="string",
+    record_ts="timestamp",
+    expires_at="timestamp",
 )
-SUPPRESSED_ORDERS = Table("suppressed_orders", "order_id string, expires_at timestamp")
+RECENT_DELIVERIES = Table(
+    "recent_deliveries",
+    "order_id string, record_ts timestamp, partition_id bigint, record_offset bigint",
+)
+_FORGOTTEN_BEFORE = "recent_deliveries.forgotten_before"
 
 COUNTED_PAYMENTS = Table(
     "counted_payments",
@@ -37,31 +60,73 @@ HOURLY_REVENUE = Table(
 
 
 def pass_first_deliveries(
-    records: DataFrame, store: Store, options: StreamOptions, ttl: timedelta = IDEMPOTENCY_TTL
+    records: DataFrame,
+    store: Store,
+    options: StreamOptions,
+    now: datetime | None = None,
+    max_lateness: timedelta = timedelta(days=MAX_LATENESS_DAYS),
+    ttl: timedelta = IDEMPOTENCY_TTL,
 ) -> None:
-    """Let an order through, then suppress it for `ttl`. Batches must arrive in log order.
+    """Let an order through, then suppress it for `ttl`, in whatever order batches arrive.
 
-    An order is forgotten once a later record shows that its time is over, but not before it is over
-    by the real clock: one producer whose clock runs fast would otherwise release all orders.
+    A batch works out each of its orders anew from that order's earliest new record on, so a late
+    record takes the place of a later one that had passed. What had expired by then is not read.
     """
-    deliveries = readable_events(records, ORDER_PLACED).selectExpr(
-        "order_id", "struct(record_ts as at, partition_id, record_offset) as place"
-    )
+    columns = ["order_id", "record_ts", "partition_id", "record_offset"]
 
     def step(batch: DataFrame) -> list[Change]:
-        suppressed = store.read(SUPPRESSED_ORDERS)
-        passed = (
-            passing_rows(batch, "order_id", suppressed, ttl)
+        arrived = checkpoint(batch)
+        _forget_old_deliveries(store, arrived, clock(now), max_lateness)
+        orders, since = arrived.select("order_id"), earliest(arrived, "record_ts")
+        starts = arrived.groupBy("order_id").agg(F.min("record_ts").alias("since"))
+        passed = FIRST_DELIVERIES.lookup(store, orders, since).join(starts, "order_id")
+        known = store.lookup(RECENT_DELIVERIES, orders, F.col("record_ts") >= since)
+        overtaken = known.join(starts, "order_id").where("record_ts >= since").select(columns)
+
+        deliveries = arrived.union(overtaken).selectExpr(
+            "order_id", "struct(record_ts as at, partition_id, record_offset) as place"
+        )
+        quiet = passed.where("record_ts < since and since < expires_at")
+        passing = (
+            passing_rows(deliveries, "order_id", quiet.select("order_id", "expires_at"), ttl)
             .select("order_id", "place.*", shifted("place.at", ttl).alias("expires_at"))
             .withColumnRenamed("at", "record_ts")
         )
-        stream_time = passed.agg(F.max("record_ts")).scalar()
-        periods = suppressed.union(passed.select(suppressed.columns))
-        expiry = F.col("expires_at")
-        still_open = periods.where(~holds(expiry <= stream_time) | (expiry > F.current_timestamp()))
-        return [add(FIRST_DELIVERIES, passed), replace(SUPPRESSED_ORDERS, still_open)]
+        return [
+            FIRST_DELIVERIES.correct(passed.where("record_ts >= since"), passing),
+            add(RECENT_DELIVERIES, arrived, day=utc_date("record_ts")),
+        ]
 
-    feed(store, FIRST_DELIVERIES.name, deliveries, step, options)
+    deliveries = readable_events(records, ORDER_PLACED).select(columns)
+    feed(store, FIRST_DELIVERIES.table.name, deliveries, step, options)
+
+
+def _forget_old_deliveries(
+    store: Store, arrived: DataFrame, now: datetime, max_lateness: timedelta
+) -> None:
+    """Let go of the days that lie `max_lateness` before both the batch and the present.
+
+    Taking the earlier of the two keeps a producer whose clock runs fast from releasing any order.
+    """
+    reached = F.least(F.min("record_ts"), instant(now))
+    horizon = period_start(shifted(reached, -max_lateness), DAY)
+    oldest_us, horizon_us = arrived.agg(*map(F.unix_micros, (F.min("record_ts"), horizon))).first()
+    if oldest_us is None or not store.folders(RECENT_DELIVERIES):
+        return
+    forgotten_us = store.progress.get(_FORGOTTEN_BEFORE)
+    if forgotten_us is not None and oldest_us < forgotten_us:
+        raise ValueError(
+            f"a record is older than {EPOCH + forgotten_us * MICROSECOND}, before which deliveries"
+            " are forgotten; start a new output that allows more lateness"
+        )
+    if forgotten_us is None or horizon_us > forgotten_us:
+        expire(
+            store,
+            RECENT_DELIVERIES,
+            lambda rows: rows.withColumn("kept_until", F.col("record_ts")),
+            EPOCH + horizon_us * MICROSECOND,
+            progress={_FORGOTTEN_BEFORE: horizon_us},
+        )
 
 
 def count_revenue_once(records: DataFrame, store: Store, options: StreamOptions) -> None:
@@ -74,10 +139,12 @@ def count_revenue_once(records: DataFrame, store: Store, options: StreamOptions)
     )
 
     def step(batch: DataFrame) -> list[Change]:
+        # A record that loses its place is later than the new one, so older files are not read.
+        later = F.col("counted.record_ts") >= earliest(batch, "record.record_ts")
+        displaced = store.lookup(COUNTED_PAYMENTS, batch.select("order_id"), later)
         changed = checkpoint(
-            batch.groupBy("order_id")
-            .agg(F.min("record").alias("first"))
-            .join(store.lookup(COUNTED_PAYMENTS, batch.select("order_id")), "order_id", "left")
+            batch.withColumnRenamed("record", "first")
+            .join(displaced, "order_id", "left")
             .where("counted is null or first < counted")
         )
         corrections = (
@@ -94,4 +161,5 @@ def count_revenue_once(records: DataFrame, store: Store, options: StreamOptions)
             add(HOURLY_REVENUE, corrections),
         ]
 
-    feed(store, HOURLY_REVENUE.name, payments, step, options)
+    firsts = new_minima(payments, "order_id", "record")
+    feed(store, HOURLY_REVENUE.name, firsts, step, options, aggregated=True)

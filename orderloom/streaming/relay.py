@@ -3,16 +3,27 @@
 Spark's file sink lists the files of each finished batch, so a reader sees every record once.
 """
 
+import time
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.headers import header
 from orderloom.functions.identifiers import topic_folder
 from orderloom.functions.time import utc_date
-from orderloom.operators.outbox import route
+from orderloom.jobs.relay import relay
+from orderloom.operators.outbox import route, with_id_header
 from orderloom.session import no_rows
 from orderloom.sources import kafka
+from orderloom.sources.catalog import RECORDS
+from orderloom.sources.files import Files
+from orderloom.sources.store import Store
 from orderloom.streaming.runner import StreamOptions, run
 
+_EXPORT = f"{RECORDS.name}.parquet"
+
 
 def _land(rows: DataFrame, path: str, folders: list[str], options: StreamOptions) -> DataFrame:
     writer = rows.writeStream.format("parquet").option("path", path).partitionBy(folders)
@@ -23,16 +34,52 @@ def _land(rows: DataFrame, path: str, folders: list[str], options: StreamOptions
 def relay_outbox(outbox: DataFrame, destination: str, options: StreamOptions) -> DataFrame:
     """Publish a stream of outbox rows to one folder per topic; return what the folders hold.
 
-    With `kafka_servers` the records go to those brokers, and only progress is kept here.
+    With `kafka_servers` the records go to those brokers and are read back from there.
     """
     records = route(outbox)
     if options.kafka_servers:
-        run(kafka.publisher(records, options.kafka_servers), f"{destination}/_progress", options)
-        return no_rows(records.sparkSession, records.schema)
+        publisher = kafka.publisher(with_id_header(records), options.kafka_servers)
+        run(publisher, f"{destination}/_progress", options)
+        return _from_outbox(kafka.read_all(records.sparkSession, options.kafka_servers))
     filed = records.withColumn("destination", topic_folder("topic"))
     return _land(filed, destination, ["destination"], options)
 
 
+def _from_outbox(records: DataFrame) -> DataFrame:
+    return records.withColumn("outbox_id", header("id")).where("outbox_id is not null")
+
+
+def relay_stored_outboxes(roots: Sequence[str], store: Store, options: StreamOptions) -> DataFrame:
+    """Publish what jobs commit to the outboxes in their output folders; return all published.
+
+    The records get partitions and offsets in `store`, whose folder then serves as the input of
+    other streams. With `kafka_servers` they are sent to those brokers as well.
+    """
+    files = Files(store.spark, store.root)
+    parts = files.subfolders(_EXPORT) if files.exists(_EXPORT) else []
+    exported = max((int(part.split("=")[1]) for part in parts if "=" in part), default=-1)
+    while True:
+        relay(store, {root: Store(store.spark, root) for root in map(files.qualified, roots)})
+        if store.version > exported:
+            _export(store, files, exported, options)
+            exported = store.version
+        if not options.poll_seconds:
+            return _from_outbox(store.read(RECORDS))
+        time.sleep(options.poll_seconds)
+
+
+def _export(store: Store, files: Files, after: int, options: StreamOptions) -> None:
+    """Let the records of the commits `after` one appear at once where file streams find them."""
+    records = store.read_since(RECORDS, after)
+    if records is None:
+        records = no_rows(store.spark, RECORDS.schema)
+    if options.kafka_servers:
+        kafka.send(records, options.kafka_servers)
+    draft = f"{_EXPORT}/.{uuid.uuid4().hex}"
+    records.write.parquet(f"{store.root}/{draft}")
+    files.rename(draft, f"{_EXPORT}/commit={store.version}")
+
+
 def archive_topics(records: DataFrame, destination: str, options: StreamOptions) -> DataFrame:
     """Store a stream of records unchanged, in folders by topic and day; return the archive.
 

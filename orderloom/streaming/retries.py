@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from orderloom.algorithms.skew import prefilter
 from orderloom.functions.messages import readable_events
 from orderloom.functions.rows import named
-from orderloom.functions.time import instant, shifted
+from orderloom.functions.time import instant
 from orderloom.model import ORDER_PLACED, PAYMENT_RETRY, RetryPolicy
-from orderloom.operators.guards import never_attempted
-from orderloom.operators.payments import states_at
+from orderloom.operators.guards import never_attempted, with_order_id
+from orderloom.operators.payments import retry_due_at, states_at
 from orderloom.session import checkpoint
 from orderloom.sources.store import Change, Store, Table, add, replace
 from orderloom.sources.tables import SCHEMAS
+from orderloom.streaming.minima import new_minima
 from orderloom.streaming.runner import StreamOptions, clock, feed
 
 PAYMENT_STATES = Table(
@@ -24,6 +25,9 @@ PAYMENT_STATES = Table(
     " last_attempt_at timestamp, next_due_at timestamp",
     key=("order_id",),
 )
+WAITING_PAYMENTS = Table(
+    "waiting_payments", "order_id string, started_at timestamp, next_due_at timestamp"
+)
 
 _QUEUED = (
     f"{SCHEMAS['topic_records']}, order_id string, attempts int, exhausted boolean,"
@@ -47,30 +51,24 @@ def track_payments(
     """
 
     def due() -> DataFrame:
-        waiting = store.read(PAYMENT_STATES).where(F.col("next_due_at") <= instant(clock(now)))
+        waiting = store.read(WAITING_PAYMENTS).where(F.col("next_due_at") <= instant(clock(now)))
         return waiting.select("order_id", "started_at")
 
-    def step(batch: DataFrame) -> list[Change]:
-        moment, waiting, arrivals = clock(now), due(), checkpoint(_earliest_starts(batch))
-        relevant = prefilter(arrivals.union(waiting).select("order_id"))
+    def step(arrivals: DataFrame) -> list[Change]:
+        overdue, moment = due(), clock(now)
+        relevant = prefilter(arrivals.union(overdue).select("order_id"))
         payments, draws = relevant(table("payments")), relevant(table("payment_draws"))
-        known = store.lookup(PAYMENT_STATES, arrivals.select("order_id"))
-        starting = (
-            never_attempted(arrivals, payments, table("idempotency_keys"), moment)
-            .join(known.selectExpr("order_id", "started_at as known_start"), "order_id", "left")
-            .where("known_start is null or started_at < known_start")
-            .drop("known_start")
-        )
-        moving = _earliest_starts(starting.union(waiting))
-        return [add(PAYMENT_STATES, states_at(moving, draws, policy, moment))]
-
-    placed = readable_events(records, ORDER_PLACED)
-    orders = placed.selectExpr("order_id", "record_ts as started_at")
-    feed(store, PAYMENT_STATES.name, orders, step, options, due=due)
-
+        keys = relevant(with_order_id(table("idempotency_keys")))
+        moving = never_attempted(arrivals, payments, keys, moment).union(overdue)
+        moving = moving.groupBy("order_id").agg(F.min("started_at").alias("started_at"))
+        states = checkpoint(states_at(moving, draws, policy, moment))
+        untouched = store.read(WAITING_PAYMENTS).join(states, "order_id", "left_anti")
+        unsettled = states.where("next_due_at is not null").select(untouched.columns)
+        return [add(PAYMENT_STATES, states), replace(WAITING_PAYMENTS, untouched.union(unsettled))]
 
-def _earliest_starts(orders: DataFrame) -> DataFrame:
-    return orders.groupBy("order_id").agg(F.min("started_at").alias("started_at"))
+    placed = readable_events(records, ORDER_PLACED).withColumnRenamed("record_ts", "started_at")
+    starts = new_minima(placed, "order_id", "started_at")
+    feed(store, PAYMENT_STATES.name, starts, step, options, aggregated=True, due=due)
 
 
 def delay_retries(
@@ -81,8 +79,7 @@ def delay_retries(
     now: datetime | None = None,
 ) -> None:
     """Release each retry record once its delay is over; an exhausted one need not wait."""
-    exhausted = F.col("attempts") >= policy.max_attempts
-    due_at = F.when(exhausted, F.col("record_ts")).otherwise(shifted("record_ts", policy.delay))
+    exhausted, due_at = F.col("attempts") >= policy.max_attempts, retry_due_at(policy)
     retries = readable_events(records, PAYMENT_RETRY).select(
         *records.columns, "order_id", "attempts", *named(exhausted=exhausted, due_at=due_at)
     )

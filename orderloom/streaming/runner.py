@@ -24,15 +24,15 @@ class StreamOptions:
     `progress` is the checkpoint folder, by default one inside the output. Without `poll_seconds`
     a job handles what has arrived and stops; with it the job keeps looking for more. With
     `kafka_servers`, topic records come from those brokers instead of the table's files, and a new
-    job begins at the offsets in `kafka_start`. `batch_size` limits a micro-batch to that many files
-    or Kafka records.
+    job begins at the offsets in `kafka_start`: by default the latest if it charges orders, else the
+    earliest. `batch_size` limits a micro-batch to that many files or Kafka records.
     """
 
     progress: str | None = None
     batch_size: int | None = None
     poll_seconds: float | None = None
     kafka_servers: str | None = None
-    kafka_start: str = "earliest"
+    kafka_start: str | None = None
 
 
 def clock(now: datetime | None) -> datetime:
@@ -41,11 +41,16 @@ def clock(now: datetime | None) -> datetime:
 
 
 def arriving_records(
-    spark: SparkSession, data_dir: str, options: StreamOptions, *topics: str
+    spark: SparkSession,
+    data_dir: str,
+    options: StreamOptions,
+    *topics: str,
+    default_start: str = "earliest",
 ) -> DataFrame:
     """The records of `topics` as a stream, or of all topics if none is named."""
     if options.kafka_servers:
-        chosen, start = topics or (*EVENT_TOPICS, *DEAD_LETTER_TOPICS), options.kafka_start
+        chosen = topics or (*EVENT_TOPICS, *DEAD_LETTER_TOPICS)
+        start = options.kafka_start or default_start
         return kafka.subscribe(spark, options.kafka_servers, chosen, start, options.batch_size)
     records = stream_table(spark, data_dir, "topic_records", options.batch_size)
     return records.where(records["topic"].isin(*topics)) if topics else records
@@ -55,7 +60,7 @@ def run(
     writer: DataStreamWriter,
     default_progress: str,
     options: StreamOptions,
-    on_poll: Callable[[], None] = lambda: None,
+    on_poll: Callable[[], object] = lambda: None,
 ) -> None:
     """Start a stream and wait until it has caught up or, if it polls, until it is stopped."""
     pause = options.poll_seconds
@@ -77,12 +82,14 @@ def feed(
     options: StreamOptions,
     aggregated: bool = False,
     due: Callable[[], DataFrame] | None = None,
+    on_poll: Callable[[], object] | None = None,
 ) -> None:
     """Commit the changes that `step` gives for each micro-batch of `stream`.
 
     The batch's number is committed with them, so one that Spark delivers again after a failure is
     recognised and skipped. An `aggregated` stream delivers the groups that have changed. `due`
     gives the stored rows whose time has come; for them the step also runs when nothing arrives.
+    A polling stream without such rows may do other work between its polls with `on_poll`.
     """
     nothing, committing = no_rows(store.spark, stream.schema), Lock()
 
@@ -107,6 +114,6 @@ def feed(
 
     version = store.version
     writer = stream.writeStream.outputMode("update" if aggregated else "append").foreachBatch(apply)
-    run(writer, f"{store.root}/_progress/{name}", options, on_poll=apply_due)
+    run(writer, f"{store.root}/_progress/{name}", options, on_poll=on_poll or apply_due)
     if store.version == version:
         apply_due()

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from orderloom.algorithms.skew import prefilter
-from orderloom.jobs.charging import payment_changes, payment_input
+from orderloom.jobs.charging import payment_changes, payment_input, stored_guards, sweep_keys
 from orderloom.jobs.intake import intake_changes
 from orderloom.jobs.notifications import notification_changes, notification_input
 from orderloom.jobs.views import view_changes, view_input
@@ -18,9 +18,14 @@ from orderloom.sources.store import Change, Store
 from orderloom.streaming.runner import StreamOptions, clock, feed
 
 
-def accept_orders(requests: DataFrame, store: Store, options: StreamOptions) -> None:
+def accept_orders(
+    requests: DataFrame,
+    store: Store,
+    options: StreamOptions,
+    on_poll: Callable[[], object] | None = None,
+) -> None:
     """Answer each request once, however late or often it arrives."""
-    feed(store, "intake", requests, partial(intake_changes, store), options)
+    feed(store, "intake", requests, partial(intake_changes, store), options, on_poll=on_poll)
 
 
 def settle_payments(
@@ -34,10 +39,11 @@ def settle_payments(
     """Charge each order in the batch that first brings it; later deliveries find it settled."""
 
     def step(batch: DataFrame) -> list[Change]:
-        deliveries = checkpoint(batch)
+        deliveries, moment = checkpoint(batch), clock(now)
+        sweep_keys(store, moment)
         orders = deliveries.select("order_id")
-        payments, draws = store.lookup(PAYMENTS, orders), prefilter(orders)(read_draws())
-        return payment_changes(store, deliveries, payments, draws, policy, clock(now))
+        (payments, keys), draws = stored_guards(store, orders), prefilter(orders)(read_draws())
+        return payment_changes(store, deliveries, payments, keys, draws, policy, moment)
 
     feed(store, "payments", payment_input(records), step, options)
 

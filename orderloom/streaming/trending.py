@@ -7,7 +7,7 @@ order to one task and, with no limit on lateness, could never let go of its stat
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.time import HOUR, period_start
+from orderloom.functions.time import HOUR, earliest, period_start
 from orderloom.operators.views import ordered_products
 from orderloom.session import checkpoint
 from orderloom.sources.store import Change, Store, Table, add
@@ -36,10 +36,12 @@ def rank_trending_products(records: DataFrame, store: Store, options: StreamOpti
     key = list(HOURLY_PRODUCT_ORDERS.key)
 
     def step(batch: DataFrame) -> list[Change]:
-        seen = store.lookup(SIGHTINGS, batch.select("hour_start", "order_id"))
-        fresh = checkpoint(batch.distinct().join(seen, batch.columns, "left_anti"))
+        arrived = checkpoint(batch.distinct())
+        recent = F.col("hour_start") >= earliest(arrived, "hour_start")
+        seen = store.lookup(SIGHTINGS, arrived.select("hour_start", "order_id"), recent)
+        fresh = checkpoint(arrived.join(seen, batch.columns, "left_anti"))
         gains = checkpoint(fresh.groupBy(key).agg(F.count("*").alias("order_count")))
-        earlier = store.lookup(HOURLY_PRODUCT_ORDERS, gains.select("hour_start"))
+        earlier = store.lookup(HOURLY_PRODUCT_ORDERS, gains.select("hour_start"), recent)
         totals = earlier.union(gains).groupBy(key).agg(F.sum("order_count").alias("order_count"))
         return [
             add(SIGHTINGS, fresh),

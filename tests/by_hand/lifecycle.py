@@ -82,3 +82,28 @@ def notification_backfill(tables):
     for (topic, order), events in grouped(tables.events(*_MESSAGES), "topic", "order_id").items():
         first = events[0].customer_id, events[0].occurred_at
         yield topic, order, *first, len(events), _MESSAGES[topic] + order
+
+
+def _notified_at(commits, outcome):
+    own = commits.get(("notification-service", outcome.topic, outcome.partition_id), [])
+    beyond = [c.committed_at for c in own if c.committed_offset > outcome.record_offset]
+    return min(beyond, default=None)
+
+
+def order_stage_bottlenecks(tables):
+    published = {event.order_id: event.record_ts for event in reversed(tables.events(PLACED))}
+    outcomes = {event.order_id: event for event in reversed(tables.events(PROCESSED, FAILED))}
+    commits = grouped(tables.rows("consumer_commits"), "group_id", "topic", "partition_id")
+
+    def moments(order):
+        payment, outcome = tables.payments.get(order.id), outcomes.get(order.id)
+        ends = (outcome.record_ts, _notified_at(commits, outcome)) if outcome else (None, None)
+        return order.created_at, published.get(order.id), payment and payment.created_at, *ends
+
+    for hour, orders in grouped(tables.orders, lambda order: hour_of(order.created_at)).items():
+        traces = list(map(moments, orders))
+        for number, stage in enumerate(["relay", "queue", "payment", "notification"]):
+            begun = [trace[number : number + 2] for trace in traces if trace[number]]
+            times = sorted(micros_from(start, end) / 1000 for start, end in begun if end)
+            spread = [percentile(times, share) if times else None for share in (0.5, 0.95, 1)]
+            yield hour, stage, len(times), len(begun) - len(times), *spread

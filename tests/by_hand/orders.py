@@ -4,7 +4,7 @@ from decimal import Decimal
 from itertools import pairwise
 
 from tests.support.arithmetic import micros_from
-from tests.support.rows import PLACED, to_json
+from tests.support.rows import FAILED, PLACED, PROCESSED, RETRY, to_json
 from tests.support.tables import grouped
 from tests.support.wire import read_request, rounded
 
@@ -67,6 +67,18 @@ def order_flow_end_to_end(tables):
             yield *order, "FAILED", 3, 3, message
 
 
+def service_chain_stream(tables):
+    totals = {request.request_id: request.total for request in _accepted(tables)}
+    for order, customer, stored, status, _, retries, message in order_flow_end_to_end(tables):
+        for step, topic in enumerate([PLACED] + [RETRY] * retries):
+            yield order, step, topic, customer, totals[order], None
+        if status == "SUCCESS":
+            total = stored if retries else totals[order]
+            yield order, retries + 1, PROCESSED, customer, total, message
+        else:
+            yield order, retries + 1, FAILED, customer, None, message
+
+
 def rejected_requests(tables):
     for request in _judged(tables):
         if request.status == 400:

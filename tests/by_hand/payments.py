@@ -1,7 +1,7 @@
 from datetime import timedelta
 
 from tests.support.rows import FAILED, NOW, PLACED, PROCESSED, RETRY
-from tests.support.wire import rounded
+from tests.support.wire import fits_table, rounded
 
 FRESH = "a new transaction"
 _DELAY = timedelta(seconds=2)
@@ -11,8 +11,13 @@ def _first_records(tables):
     return {event.order_id: event for event in reversed(tables.events(PLACED))}
 
 
+def _first_storable_records(tables):
+    placed = reversed(tables.events(PLACED))
+    return {event.order_id: event for event in placed if fits_table(event.total_price)}
+
+
 def payment_processing(tables):
-    placed = _first_records(tables)
+    placed = _first_storable_records(tables)
     retried = {event.order_id for event in tables.events(RETRY)} & tables.payments.keys()
     worked_on = {order for order in placed.keys() | retried if not tables.is_processed(order)}
     for order, p in tables.payments.items():
@@ -102,7 +107,7 @@ def first_delivery_stream(tables):
 
 
 def payment_amount_backfill(tables):
-    orders, placed = {order.id: order for order in tables.orders}, _first_records(tables)
+    orders, placed = {order.id: order for order in tables.orders}, _first_storable_records(tables)
     for order, p in tables.payments.items():
         if p.total_price != 0:
             continue

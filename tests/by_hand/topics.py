@@ -1,27 +1,53 @@
 import re
-from collections import defaultdict
-from datetime import timedelta
-from statistics import fmean
+from collections import Counter
 
-from tests.support.arithmetic import hour_of, micros_from
+from tests.support.arithmetic import murmur2
 from tests.support.rows import FAILED, PLACED, PROCESSED, RETRY, ago
-from tests.support.tables import grouped
-
-
-def retry_blocking_delay(tables):
-    for partition, retries in grouped(tables.events(RETRY), "partition_id").items():
-        retries.sort(key=lambda retry: retry.record_offset)
-        arrived_at = free_at = retries[0].record_ts
-        hours = defaultdict(list)
-        for retry in retries:
-            arrived_at = max(arrived_at, retry.record_ts)
-            began_at, sleep = max(arrived_at, free_at), 2000.0 if retry.attempts < 3 else 0.0
-            free_at = began_at + timedelta(milliseconds=sleep)
-            hours[hour_of(arrived_at)].append((micros_from(arrived_at, began_at) / 1000, sleep))
-        for hour, entries in hours.items():
-            waits, sleeps = zip(*entries)
-            counts = len(waits), sum(wait > 0 for wait in waits)
-            yield partition, hour, *counts, sum(sleeps), fmean(waits), max(waits)
+from tests.support.tables import grouped, log_order
+from tests.support.wire import fits_table
+
+
+def topic_repartition(tables):
+    latest, queued, lengths = {}, [], Counter()
+    for r in sorted(tables.rows("topic_records"), key=lambda record: record.record_offset):
+        old = r.topic, r.partition_id
+        latest[old] = max(latest.get(old, r.record_ts), r.record_ts)
+        spread = r.partition_id if r.record_key is None else murmur2(r.record_key) % 2**31
+        queued.append((latest[old], r.partition_id, r.record_offset, r.topic, spread % 12))
+    for _, partition, offset, topic, target in sorted(queued):
+        yield topic, partition, offset, target, lengths[topic, target]
+        lengths[topic, target] += 1
+
+
+def _consumer_action(tables, statuses, record):
+    status, is_retry = statuses.get(record.order_id), record.topic.startswith(RETRY)
+    if tables.has_live_key(record.order_id) or status in ("SUCCESS", "FAILED"):
+        return "skip", status
+    if is_retry and status is None:
+        return "no_payment", None
+    if not is_retry and (status is not None or not fits_table(record.total_price)):
+        return "refused", status
+    if (record.attempts or 0) >= 3:
+        return "fail", "FAILED"
+    if tables.wins(record.order_id, (record.attempts or 0) + 1):
+        return "succeed", "SUCCESS"
+    return "retry", status or "RETRYING"
+
+
+def dead_letter_recovery(tables):
+    def archived(topic):
+        return [r for r in tables.records(f"{topic}.DLT") if r.record_ts >= ago(days=30)]
+
+    orphans = [retry for retry in tables.events(RETRY) if tables.is_new(retry.order_id)]
+    retries = sorted(archived(RETRY) + orphans, key=log_order)
+    statuses = {order: payment.status for order, payment in tables.payments.items()}
+    for record in archived(PLACED) + tables.records(PLACED) + retries:
+        outcome = None, "unreadable", None
+        if record.readable:
+            action, statuses[record.order_id] = _consumer_action(tables, statuses, record)
+            outcome = record.order_id, action, statuses[record.order_id]
+        if record.topic != PLACED:
+            yield *record.position, *outcome
 
 
 def dead_letters(tables):

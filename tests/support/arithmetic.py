@@ -22,3 +22,18 @@ def percentile(values, fraction):
     values, place = sorted(values), fraction * (len(values) - 1)
     lower, upper = values[math.floor(place)], values[math.ceil(place)]
     return float(lower + (upper - lower) * (place % 1))
+
+
+def murmur2(text):
+    """MurmurHash2 with the seed of Kafka's producers."""
+    data, multiplier = text.encode(), 0x5BD1E995
+    state = 0x9747B28C ^ len(data)
+    for start in range(0, len(data), 4):
+        word = int.from_bytes(data[start : start + 4], "little")
+        if start + 4 <= len(data):
+            word = word * multiplier % 2**32
+            state = (state * multiplier ^ (word ^ word >> 24) * multiplier) % 2**32
+        else:
+            state = (state ^ word) * multiplier % 2**32
+    state = (state ^ state >> 13) * multiplier % 2**32
+    return state ^ state >> 15

@@ -24,6 +24,10 @@ def rounded(amount, places):
     return Decimal(amount).quantize(Decimal(1).scaleb(-places), context=EXACT)
 
 
+def fits_table(amount):
+    return abs(rounded(amount, 4)) < 10**15
+
+
 def _of_type(value, *types):
     if type(value) not in types:
         raise ValueError(value)

@@ -32,6 +32,14 @@ def test_options_reach_the_plan(spark, arrive, output):
     assert_same_rows(spark.read.parquet(output).select("id"), [(uid(1),)])
 
 
+@pytest.mark.parametrize("asked", [[], [uid("a").upper(), uid("a"), uid("b"), f" {uid('c')}"]])
+def test_payments_are_looked_up_by_given_ids(spark, arrive, output, asked):
+    folder = arrive(payments=[rows.payment(order, "SUCCESS") for order in "ac"])
+    main(["payment_lookup", "--data", folder, "--result", output, "--order-ids", *asked])
+    expected = [(uid("a"), True), (uid("b"), False)] if asked else []
+    assert_same_rows(spark.read.parquet(output).select("order_id", "found"), expected)
+
+
 def test_each_view_is_read_from_the_store(spark, arrive, output, tmp_path):
     def view(name):
         result = str(tmp_path / name)

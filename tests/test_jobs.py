@@ -8,17 +8,19 @@ from urllib.parse import urlparse
 
 import pytest
 
-from orderloom.jobs import views
+from orderloom.jobs import recovery, views
 from orderloom.jobs.corrections import REFUSED_SAVES
-from orderloom.jobs.dead_letters import DEAD_LETTERS, REPLAYED
+from orderloom.jobs.dead_letters import DEAD_LETTERS, REPLAYED, replayed_records
 from orderloom.jobs.intake import REFUSED_REQUESTS
 from orderloom.model import RetryPolicy
-from orderloom.plans import orders, outbox, payments, topics
+from orderloom.plans import audits, orders, outbox, payments, topics
 from orderloom.plans.registry import PLANS
 from orderloom.sources.catalog import IDEMPOTENCY_KEYS, ORDERS, OUTBOX, PAYMENTS, RECORDS
 from orderloom.sources.store import Store
+from orderloom.sources.tables import read_table
 from tests.by_hand.views import analytics_views
 from tests.support import rows
+from tests.support.arithmetic import murmur2
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.expected import assert_expected
@@ -40,6 +42,9 @@ STORED_BY = {
     "topic_retention": [RECORDS],
     "dead_letters": [DEAD_LETTERS],
     "dead_letter_replay": [REPLAYED],
+    "dead_letter_recovery": [PAYMENTS, OUTBOX, recovery.OUTCOMES, recovery.REDELIVERED],
+    "service_table_snapshot": [ORDERS, PAYMENTS, OUTBOX],
+    "topic_repartition": [RECORDS],
     "orders_per_minute_by_key": [views.ORDERS_PER_MINUTE],
     "top_products": [views.PRODUCT_RANKING],
 }
@@ -116,6 +121,86 @@ def test_charging_sets_aside_only_retries_that_stay_without_a_payment(spark, arr
     assert list(Path(output).glob(f"dead_letters/*/destination={RETRY}.DLT"))
 
 
+def test_an_amount_that_no_payment_can_store_is_set_aside_uncharged(spark, arrive, output):
+    huge = {"totalPrice": Decimal("999999999999999.999999")}
+    records = [event(PLACED, *each, **huge) for each in enumerate(["only", "mended", "zero"])]
+    records += [event(PLACED, 3, "mended"), event(PLACED, 4, "zero")]
+    folder = arrive(topic_records=records, payments=[rows.payment("zero", "PENDING", amount=0)])
+    result = payments.payment_processing(spark, folder, output=output)
+    assert_same_rows(result["order_id", "total_price"], [(uid("mended"), 10), (uid("zero"), 0)])
+    letters = stored(spark, output, DEAD_LETTERS, "dlt_topic", "record_offset", "cause")
+    assert sorted(letters) == [(f"{PLACED}.DLT", n, "amount_too_large") for n in (0, 1)]
+    assert payments.payment_amount_backfill(spark, folder).first().total_price == 10
+
+
+def test_a_second_charge_has_ids_of_its_own(spark, arrive, output, tmp_path):
+    reopened = rows.payment("a", "RETRYING")
+    folder = arrive(
+        topic_records=[event(PLACED, 0)],
+        payments=[reopened],
+        payment_saves=[{"save_seq": 1} | reopened],
+        payment_draws=rows.draws("a", 0.1, 0.9),
+    )
+    payments.payment_processing(spark, folder, output=output)
+    payments.payment_upsert(spark, folder, output=output)
+    payments.payment_processing(spark, folder, output=output, now=NOW + timedelta(days=2))
+    ids, payloads = zip(*stored(spark, output, OUTBOX, "id", "payload"))
+    assert len({*ids}) == len({each["event_id"] for each in outbox_events(spark, output)}) == 2
+    relayed = [rows.record(PROCESSED, n, payload) for n, payload in enumerate(payloads)]
+    found = audits.double_charges(spark, write_tables(tmp_path / "relayed", topic_records=relayed))
+    assert found.count() == 1
+
+
+def test_a_retry_without_payment_is_handled_once_the_payment_exists(spark, arrive, output):
+    def outcomes():
+        return tuples(topics.dead_letter_recovery(spark, folder, output=output)["action", "status"])
+
+    retry = event(RETRY, 0)
+    folder = arrive(topic_records=[retry], payment_draws=rows.draws("a", 0.1, 0.9))
+    assert outcomes() == [("no_payment", None)]
+    assert stored(spark, output, recovery.OUTCOMES, "letter.cause") == [("no_payment",)]
+    [(topic, headers)] = stored(spark, output, recovery.FRESH_LETTERS, "topic", "headers")
+    assert topic == f"{RETRY}.DLT"
+    assert [each["header_key"] for each in headers] == ["eventType", "error", "origin"]
+
+    arrive(topic_records=[event(PLACED, 0)])
+    assert outcomes() == [("succeed", "SUCCESS")]
+    assert sorted(each["event_type"] for each in outbox_events(spark, output)) == [PROCESSED, RETRY]
+    assert stored(spark, output, PAYMENTS, "status", "attempts") == [("SUCCESS", 1)]
+    assert stored(spark, output, IDEMPOTENCY_KEYS, "expires_at") == [(NOW + timedelta(hours=24),)]
+
+
+def test_letters_that_a_job_set_aside_are_counted_and_replayed(spark, arrive, output):
+    retry = event(RETRY, 7)
+    folder = arrive(topic_records=[retry])
+    topics.dead_letters(spark, folder, output=output)
+    causes = topics.dead_letter_causes(spark, folder, letters_of=(output,))
+    assert causes.first().error == "No payment found for orderId: <id>"
+    topics.dead_letter_replay(spark, folder, output=output, letters_of=(output,))
+    [again] = replayed_records(Store(spark, output)).toArrow().to_pylist()
+    assert again | {"headers": again["headers"][:1]} == retry
+
+
+def test_a_snapshot_serves_as_input_until_a_whole_new_one_replaces_it(spark, arrive, output):
+    first, second = rows.payment("a", "SUCCESS"), rows.payment("b", "FAILED", at=ago(days=1))
+    orders.service_table_snapshot(spark, arrive(payments=[first]), output=output)
+    folder = arrive(payments=[second])
+    with stopped_at_commit():
+        orders.service_table_snapshot(spark, folder, output=output)
+    assert_same_rows(read_table(spark, output, "payments"), [first.values()])
+    orders.service_table_snapshot(spark, folder, output=output)
+    assert_same_rows(read_table(spark, output, "payments"), [first.values(), second.values()])
+    assert list(Path(output).glob("payments/*/day=2025-03-16"))
+
+
+def test_repartitioning_moves_whole_records_to_the_partition_of_their_key(spark, arrive, output):
+    assert murmur2("abc") == 479470107
+    record = rows.record(PLACED, 9, "value", "abc")
+    topics.topic_repartition(spark, arrive(topic_records=[record]), output=output, partitions=1000)
+    moved = record | {"partition_id": 107, "record_offset": 0}
+    assert_same_rows(read_table(spark, output, "topic_records"), [moved.values()])
+
+
 def test_a_backfill_changes_nothing_but_missing_amounts(spark, arrive, output):
     missing, whole = rows.payment("a", "SUCCESS", amount=0), rows.payment("b", "FAILED", amount=3)
     placed = [rows.stored_order(name, [line(price="7.25")]) for name in "ab"]

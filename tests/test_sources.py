@@ -8,10 +8,12 @@ from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from orderloom.operators.outbox import route, with_id_header
 from orderloom.plans.registry import PLANS
 from orderloom.session import CHECKPOINT_SETTING, new_location, shared_folder
 from orderloom.sources import kafka, postgres
 from orderloom.sources.tables import read_table
+from orderloom.streaming import relay
 from orderloom.streaming.runner import StreamOptions, arriving_records
 from tests.support.compare import assert_same_rows
 from tests.support.expected import assert_expected
@@ -31,6 +33,39 @@ def test_records_survive_the_layout_of_kafka(spark, arrive):
     load.assert_called_once_with(subscribe=PLACED, startingOffsets="latest", includeHeaders=True)
 
 
+@pytest.mark.parametrize(
+    ("name", "start"), [("payment_service_stream", "latest"), ("analytics_views", "earliest")]
+)
+def test_a_new_stream_charges_only_new_orders_but_counts_all(spark, empty, name, start):
+    with patch.object(DataStreamReader, "load", side_effect=ConnectionError) as load:
+        with pytest.raises(ConnectionError):
+            PLANS[name](spark, empty.folder, stream=StreamOptions(kafka_servers="broker.invalid"))
+    assert load.call_args.kwargs["startingOffsets"] == start
+
+
+def test_the_relay_reads_its_records_back_from_the_brokers(spark, awkward):
+    sent = kafka.to_kafka(with_id_header(route(read_table(spark, awkward.folder, "outbox_events"))))
+    others = kafka.to_kafka(read_table(spark, awkward.folder, "topic_records"))
+    held = sent.union(others).selectExpr("*", "0 as partition", "0 as offset", "now() as timestamp")
+    options = StreamOptions(kafka_servers="broker.invalid")
+    with patch.object(relay, "run"), patch.object(DataFrameReader, "load", return_value=held):
+        published = PLANS["outbox_relay"](spark, awkward.folder, stream=options)
+    assert_expected("outbox_relay", published, awkward)
+
+
+@pytest.mark.parametrize("name", ["service_table_snapshot", "order_payment_status"])
+def test_plans_read_the_databases_instead_of_files(spark, awkward, name):
+    source = postgres.Databases("jdbc:postgresql://orders.invalid", "jdbc:postgresql://pay.invalid")
+
+    def jdbc(url, table, **options):
+        rows = read_table(spark, awkward.folder, {"orders": "stored_orders"}.get(table, table))
+        own = (F.col("aggregatetype") == PLACED) == (url == source.orders_url)
+        return rows.where(own) if table == "outbox_events" else rows
+
+    with patch.object(DataFrameReader, "jdbc", side_effect=jdbc):
+        assert_expected(name, PLANS[name](spark, "unused", source=source), awkward)
+
+
 def test_id_ranges_hold_every_uuid_once():
     lowest, highest = (f"{d * 8}-{d * 4}-{d * 4}-{d * 4}-{d * 12}" for d in "0f")
     ranges = [condition.split("'")[1::2] for condition in postgres.id_ranges(7)]

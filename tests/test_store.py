@@ -5,6 +5,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from orderloom.algorithms.skew import BROADCAST_ROWS_SETTING, SLICE_ROWS_SETTING
 from orderloom.sources import store as store_module
 from orderloom.sources.store import Store, Table, add, replace
 from tests.support.compare import assert_same_rows
@@ -42,17 +43,16 @@ def test_rows_are_appended_replaced_or_summed(spark, store, rows):
     assert_same_rows(reopened.read(TOTALS), rows(a=1, b=7, c=7))
 
 
-@pytest.mark.parametrize("huge", [False, True])
-def test_lookups_give_the_current_rows_of_the_wanted_keys(request, store, rows, huge):
-    if huge:
-        request.getfixturevalue("as_if_huge")
+@pytest.mark.parametrize("broadcast_rows", [0, 1, 1000])
+def test_lookups_give_the_current_rows_of_the_wanted_keys(configured, store, rows, broadcast_rows):
     wanted = rows(b=0, x=0).union(rows(b=0)).select("name")
     assert store.lookup(LATEST, wanted).isEmpty()
     add_everywhere(store, rows(a=1, b=2))
     add_everywhere(store, rows(b=5, c=7))
-    assert_same_rows(store.lookup(LOG, wanted), [(2, "b"), (5, "b")])
-    assert_same_rows(store.lookup(LATEST, wanted), rows(b=5))
-    assert_same_rows(store.lookup(TOTALS, wanted), rows(b=7))
+    with configured({BROADCAST_ROWS_SETTING: broadcast_rows, SLICE_ROWS_SETTING: 2}):
+        assert_same_rows(store.lookup(LOG, wanted), [(2, "b"), (5, "b")])
+        assert_same_rows(store.lookup(LATEST, wanted), rows(b=5))
+        assert_same_rows(store.lookup(TOTALS, wanted), rows(b=7))
 
 
 def test_a_failed_write_changes_no_table(spark, store, rows):

@@ -10,11 +10,11 @@ import pytest
 
 from orderloom.jobs.dead_letters import DEAD_LETTERS
 from orderloom.model import RetryPolicy
-from orderloom.plans import lifecycle, payments, sales, topics, views
+from orderloom.plans import PRESENT, fixed_time, lifecycle, payments, sales, topics, views
 from orderloom.plans.registry import PLANS
-from orderloom.sources.catalog import OUTBOX
+from orderloom.sources.catalog import IDEMPOTENCY_KEYS, OUTBOX
 from orderloom.sources.store import Store
-from orderloom.streaming.once import SUPPRESSED_ORDERS
+from orderloom.streaming.once import RECENT_DELIVERIES
 from orderloom.streaming.retries import RELEASED_RETRIES, WAITING_RETRIES
 from orderloom.streaming.runner import StreamOptions
 from tests.support.awkward import awkward_tables
@@ -33,7 +33,7 @@ STREAMS = {
     "outbox_relay": ("outbox_events", None),
     "topic_archive": ("topic_records", None),
     "analytics_views": ("topic_records", BY_OFFSET),
-    "first_delivery_stream": ("topic_records", IN_LOG_ORDER),
+    "first_delivery_stream": ("topic_records", None),
     "payment_service_stream": ("topic_records", IN_LOG_ORDER),
     "payment_state_stream": ("topic_records", None),
     "retry_delay_stream": ("topic_records", None),
@@ -105,6 +105,7 @@ def test_a_redelivery_in_a_later_batch_is_not_charged(spark, arrive, output):
     arrive(topic_records=[event(PLACED, 1), event(RETRY, 0)])
     payments.payment_service_stream(spark, folder, output=output, now=NOW + timedelta(days=2))
     assert_same_rows(Store(spark, output).read(OUTBOX).select("aggregatetype"), [(PROCESSED,)])
+    assert Store(spark, output).read(IDEMPOTENCY_KEYS).isEmpty()
 
 
 def test_a_waiting_payment_moves_on_with_time_alone(spark, arrive, output):
@@ -133,25 +134,50 @@ def test_a_verdict_follows_time_and_late_records(spark, arrive, output):
     assert verdicts(hours=5) == ["FAILED"]
 
 
-def test_an_order_is_forgotten_after_its_day(spark, arrive, output):
-    folder = arrive(topic_records=[event(PLACED, 0, "old", ago(hours=24))])
-    payments.first_delivery_stream(spark, folder, output=output)
-    arrive(topic_records=[event(PLACED, 1, "new")])
-    payments.first_delivery_stream(spark, folder, output=output)
-    remembered = Store(spark, output).read(SUPPRESSED_ORDERS)
+def test_an_earlier_record_takes_the_place_of_those_that_had_passed(spark, arrive, output):
+    def passed():
+        found = payments.first_delivery_stream(spark, folder, output=output)
+        return sorted(row.record_offset for row in found.collect())
+
+    records = [event(PLACED, n, at=ago(hours=hours)) for n, hours in enumerate([50, 30, 25, 60])]
+    folder = arrive(topic_records=records[:3])
+    assert passed() == [0, 2]
+    arrive(topic_records=records[3:])
+    assert passed() == [1, 3]
+
+
+def test_old_deliveries_are_forgotten_and_cannot_be_corrected(spark, arrive, output):
+    def run(record):
+        folder = arrive(topic_records=[record])
+        payments.first_delivery_stream(spark, folder, output=output, max_lateness_days=1)
+
+    run(event(PLACED, 0, "old", ago(days=2)))
+    run(event(PLACED, 1, "new"))
+    remembered = Store(spark, output).read(RECENT_DELIVERIES)
     assert_same_rows(remembered.select("order_id"), [(uid("new"),)])
+    with pytest.raises(Exception, match="are forgotten"):
+        run(event(PLACED, 2, "old", ago(days=3)))
 
 
 def test_a_fast_clock_does_not_make_other_orders_be_forgotten(spark, arrive, output):
-    present = datetime.now(UTC)
-    ahead = event(PLACED, 1, "ahead", present + timedelta(days=3))
-    folder = arrive(topic_records=[event(PLACED, 0, at=present), ahead])
-    payments.first_delivery_stream(spark, folder, output=output)
-    arrive(topic_records=[event(PLACED, 2, at=present + timedelta(seconds=1))])
-    passed = payments.first_delivery_stream(spark, folder, output=output)
+    ahead = event(PLACED, 1, "ahead", NOW + timedelta(days=300))
+    for each in [event(PLACED, 0), ahead, event(PLACED, 2, at=NOW + timedelta(seconds=1))]:
+        passed = payments.first_delivery_stream(spark, arrive(topic_records=[each]), output=output)
     assert_same_rows(passed.select("record_offset"), [(0,), (1,)])
 
 
+def test_the_views_refuse_offsets_that_go_back(spark, arrive, output):
+    views.analytics_views(spark, arrive(topic_records=[event(PLACED, 5)]), output=output)
+    with pytest.raises(Exception, match="offsets go back from 5 to 4"):
+        views.analytics_views(spark, arrive(topic_records=[event(PLACED, 4)]), output=output)
+
+
+def test_only_a_polling_stream_follows_the_clock_by_default():
+    once, polling = StreamOptions(), StreamOptions(poll_seconds=1)
+    assert [fixed_time(now, once) for now in (None, PRESENT)] == [NOW, None]
+    assert [fixed_time(now, polling) for now in (None, NOW)] == [None, NOW]
+
+
 def test_an_alert_is_withdrawn_when_late_successes_arrive(spark, arrive, output):
     folder = arrive(topic_records=[event(FAILED, 0), *(event(PROCESSED, n) for n in range(9))])
     assert lifecycle.failure_rate_alert_stream(spark, folder, output=output).count() == 4
@@ -186,7 +212,7 @@ def test_a_polling_job_releases_a_retry_while_nothing_arrives(spark, arrive, out
 
     run(now=sent_at)
     with ThreadPoolExecutor() as pool:
-        job, give_up = pool.submit(run, stream=polling, now=None), time.monotonic() + 90
+        job, give_up = pool.submit(run, stream=polling), time.monotonic() + 90
         while not Store(spark, output).read(WAITING_RETRIES).isEmpty():
             if job.done() or time.monotonic() > give_up:
                 break
