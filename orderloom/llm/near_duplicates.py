@@ -10,7 +10,7 @@ components of all those links, yet a bucket's pairs are never listed:
    Members that are too far away leave, such as texts that merely share a passage. The rest are
    compared with their bucket's most central member.
 3. After pruning once more, the pairs across classes that the bound still allows are estimated from
-   much longer signatures, and those that come near the threshold are compared.
+   much longer signatures and bounded by bitmaps, and those that survive both are compared.
 """
 
 from collections.abc import Iterable
@@ -20,24 +20,30 @@ from math import sqrt
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.algorithms.components import connected_components
 from orderloom.algorithms.skew import salted_join
 from orderloom.functions.rows import named
-from orderloom.llm.arrays import as_lists, as_struct, bounds_of, mix
+from orderloom.llm.arrays import as_lists, as_struct, bounds_of, mix, owners
 from orderloom.llm.batches import over_texts, portions
 from orderloom.llm.documents import doc_key, in_corpus_order, one_row_per_key, whole_text
-from orderloom.llm.probminhash import Shingles, one_bit_signatures, probability_jaccard, signatures
+from orderloom.llm.probminhash import (
+    Shingles,
+    bitmaps,
+    one_bit_signatures,
+    probability_jaccard,
+    signatures,
+)
 from orderloom.llm.staging import Stage, scratch, stored
 
 # Sums of weights are rounded, and a pair exactly at the threshold must not be lost to that.
 _ROUNDING = 1e-9
 _DISTANCE_LEVELS = 8
 
-# The long signatures, and by how many standard deviations their estimate may miss the threshold.
-_ESTIMATE_WORDS = 32
+# The size of long signatures and bitmaps, and by how many standard deviations an estimate may miss.
+_SKETCH_BITS = 2048
 _ESTIMATE_DEVIATIONS = 5
 
 
@@ -80,9 +86,28 @@ class Similarity:
             keys = mix(keys + signed[:, :, register])
         return as_lists(keys.ravel().view(np.int64), bounds_of(worded * bands))
 
-    def long_signatures(self, texts: pa.Array) -> pa.Array:
-        packed = one_bit_signatures(self.shingles(texts), 64 * _ESTIMATE_WORDS)
-        return as_lists(packed.ravel(), np.arange(len(texts) + 1) * _ESTIMATE_WORDS)
+    def sketches(self, texts: pa.Array) -> pa.Array:
+        shingles, bounds = self.shingles(texts), np.arange(len(texts) + 1) * _SKETCH_BITS // 64
+        return as_struct(
+            signature=as_lists(one_bit_signatures(shingles, _SKETCH_BITS).ravel(), bounds),
+            bitmap=as_lists(bitmaps(shingles, _SKETCH_BITS).ravel(), bounds),
+            weight=np.bincount(owners(np.diff(shingles.bounds)), shingles.weights, len(texts)),
+        )
+
+    def may_link(self, one: Column, other: Column) -> Column:
+        """Whether two `sketches` leave it possible that their texts are similar."""
+
+        def distance(own: Column, partner: Column) -> Column:
+            lone = F.zip_with(own.bitmap, partner.bitmap, lambda a, b: a.bitwiseOR(b).bitwiseXOR(b))
+            unshared = F.aggregate(lone, F.lit(0), lambda total, bits: total + F.bit_count(bits))
+            return F.try_divide(unshared, own.weight - unshared)
+
+        words = range(_SKETCH_BITS // 64)
+        differing = sum(F.bit_count(one.signature[n].bitwiseXOR(other.signature[n])) for n in words)
+        expected = _SKETCH_BITS * (1 - self.threshold) / 2
+        tolerated = expected + _ESTIMATE_DEVIATIONS * sqrt(expected * (1 + self.threshold) / 2)
+        near_enough = distance(one, other) + distance(other, one) <= self.slack
+        return (differing <= tolerated) & near_enough
 
     def verify(self, batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         """The other columns of the rows whose `text` and `other` are similar."""
@@ -214,25 +239,22 @@ class _Linker:
         return marked.groupBy("node").agg(F.abs(distance).alias("distance"))
 
     def _likely_pairs(self, members: DataFrame) -> DataFrame:
-        """The pairs across a bucket's components that neither distances nor estimates rule out."""
-        similarity = self._similarity
-        bits = over_texts(similarity.long_signatures, F.col("text"), "array<long>").alias("bits")
-        signed = self._texts.join(members.select("node").distinct(), "node").select("node", bits)
-        members = self._stage(members.join(self._stage(signed), "node"))
+        """The pairs across a bucket's components that neither distances nor sketches rule out."""
+        similarity, nodes = self._similarity, members.select("node").distinct()
+        layout = "signature array<long>, bitmap array<long>, weight double"
+        sketch = over_texts(similarity.sketches, F.col("text"), layout).alias("sketch")
+        sketched = self._texts.join(nodes, "node").select("node", sketch)
+        members = self._stage(members.join(self._stage(sketched), "node"))
 
         level = F.floor(F.col("distance") / similarity.slack * _DISTANCE_LEVELS)
         partners = members.select("bucket", *named(level=level, other=F.struct("*")))
         # Of two components, one is not central. Levels keep distant members from meeting at all.
         reachable = F.explode(F.sequence(F.lit(0), _DISTANCE_LEVELS - level))
         outsiders = members.where("component != central").withColumn("level", reachable)
-
-        share, size = (1 - similarity.threshold) / 2, 64 * _ESTIMATE_WORDS
-        tolerated = size * share + _ESTIMATE_DEVIATIONS * sqrt(size * share * (1 - share))
-        differing = [f"bit_count(bits[{n}] ^ other.bits[{n}])" for n in range(_ESTIMATE_WORDS)]
         return (
             salted_join(outsiders, partners, ["bucket", "level"])
             .where("other.component = central or other.component < component")
             .where(F.col("distance") + F.col("other.distance") <= similarity.slack)
-            .where(F.expr(" + ".join(differing)) <= tolerated)
+            .where(similarity.may_link(F.col("sketch"), F.col("other.sketch")))
             .selectExpr("node", "other.node as partner")
         )

@@ -85,6 +85,16 @@ def one_bit_signatures(shingles: Shingles, registers: int) -> np.ndarray:
     return packed
 
 
+def bitmaps(shingles: Shingles, size: int) -> np.ndarray:
+    """A bit set for each shingle of a text, packed into 64-bit numbers.
+
+    Every bit that one text has and another lacks proves a shingle, of weight 1 or more, unshared.
+    """
+    bits = np.zeros((len(shingles.bounds) - 1, size), bool)
+    bits[owners(np.diff(shingles.bounds)), shingles.hashes % size] = True
+    return np.packbits(bits, axis=1).view(np.int64)
+
+
 def probability_jaccard(one: Shingles, other: Shingles) -> float:
     """For two single texts, the sum over shared shingles i of 1 / sum of max(x_j / x_i, y_j / y_i).
 
