@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.algorithms.skew import salted_join
-from orderloom.functions.rows import bind, computed_once, named
+from orderloom.functions.rows import bind, computed_once
 from orderloom.llm.arrays import as_lists, as_struct, bounds_of, owners
 from orderloom.llm.batches import over_texts
 from orderloom.llm.documents import doc_key, keyed_rows, whole_text
@@ -86,9 +86,10 @@ def _report(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFram
         found = stage(_occurrences(scanned, prefixes, overlap))
 
         inside = F.explode(F.sequence("start", F.col("start") + F.col("length") - 1)).alias("word")
-        hits = found.select("doc", inside).groupBy("doc").agg(F.countDistinct("word").alias("n_hit"))
+        hits = found.select("doc", inside).distinct().groupBy("doc").count().toDF("doc", "n_hit")
         listed = F.sort_array(F.collect_set("item_id")).alias("item_ids")
-        sources = salted_join(found.select("doc", "window").distinct(), items, ["window"], keys_like=found)
+        windows = found.select("doc", "window").distinct()
+        sources = salted_join(windows, items, ["window"], keys_like=found)
         defaults = {"n_hit": F.lit(0), "item_ids": F.array()}
         return stored(
             scanned.select("doc", "n_words")
@@ -109,18 +110,20 @@ def _stretches(words: Column, width: int) -> Column:
 
 def _item_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     folded = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
-    items = computed_once(benchmark.select("item_id", "text"), words=F.regexp_extract_all(folded, F.lit(_WORD), 0))
+    words = F.regexp_extract_all(folded, F.lit(_WORD), 0)
+    items = computed_once(benchmark.select(F.col("item_id").cast("string"), "text"), words=words)
     window = F.explode(_stretches(F.col("words"), overlap.window_words)).alias("window")
-    return items.where(F.size("words") > 0).select(F.col("item_id").cast("string"), window).distinct()
+    return items.where(F.size("words") > 0).select("item_id", window).distinct()
 
 
 def _prefixes(windows: DataFrame, docs: DataFrame, overlap: Overlap, stage: Stage) -> DataFrame:
     """The rarest shingles of each window, one more than it may lack, with their offsets."""
     listed = windows.withColumn("shingles", overlap.shingles(F.split("window", " ")))
     spare = (F.size("shingles") - overlap.needed(F.col("shingles"))).alias("spare")
-    shingles = stage(listed.select("window", spare, F.posexplode("shingles").alias("offset", "shingle")))
+    placed = F.posexplode("shingles").alias("offset", "shingle")
+    shingles = stage(listed.select("window", spare, placed))
     seen = docs.select(_Lookout.of(shingles).sightings(whole_text(), reach=0).alias("seen"))
-    counts = seen.select(F.explode("seen.sightings.shingle").alias("shingle")).groupBy("shingle").count()
+    counts = seen.select(F.inline("seen.sightings")).groupBy("shingle").count()
     rarity = Window.partitionBy("window").orderBy(F.asc_nulls_first("count"), "shingle", "offset")
     return (
         salted_join(shingles, counts, ["shingle"], "left")
@@ -132,11 +135,14 @@ def _prefixes(windows: DataFrame, docs: DataFrame, overlap: Overlap, stage: Stag
 
 def _occurrences(scanned: DataFrame, prefixes: DataFrame, overlap: Overlap) -> DataFrame:
     """doc, window, start and length of each occurrence, once for each prefix shingle in it."""
-    wanted = F.split("window", " ")
-    met = salted_join(scanned.select("doc", "n_words", F.inline("sightings")), prefixes, ["shingle"])
-    placed = met.withColumns({"start": F.col("position") - F.col("offset"), "length": F.size(wanted)})
-    fits = (F.col("start") >= 0) & (F.col("start") + F.col("length") <= F.col("n_words"))
-    there = F.slice(F.split("context", " "), (F.col("start") - F.col("context_start") + 1).cast("int"), "length")
+    wanted, start = F.split("window", " "), F.col("position") - F.col("offset")
+    sightings = scanned.select("doc", "n_words", F.inline("sightings"))
+    placed = salted_join(sightings, prefixes, ["shingle"]).withColumns(
+        {"start": start, "length": F.size(wanted)}
+    )
+    fits = (start >= 0) & (start + F.col("length") <= F.col("n_words"))
+    in_context = (start - F.col("context_start")).cast("int")
+    there = F.slice(F.split("context", " "), in_context + 1, "length")
     agree = F.zip_with(overlap.shingles(there), overlap.shingles(wanted), lambda a, b: a == b)
     contained = F.size(F.array_remove(agree, False)) >= overlap.needed(agree)
     return placed.where(F.when(fits, contained)).select("doc", "window", "start", "length")
@@ -151,7 +157,8 @@ class _Lookout:
 
     @classmethod
     def of(cls, shingles: DataFrame) -> "_Lookout":
-        count, widths = shingles.agg(F.count("*"), F.collect_set(F.size(F.split("shingle", " ")))).first()
+        lengths = F.collect_set(F.size(F.split("shingle", " ")))
+        count, widths = shingles.agg(F.count("*"), lengths).first()
         bits = min(1 << (_BITS_PER_SHINGLE * (count + 1)).bit_length(), MAX_FILTER_BITS)
 
         def probed(texts: pa.Array) -> pa.Array:
@@ -175,7 +182,7 @@ class _Lookout:
         return cls(tuple(sorted(widths)), cells)
 
     def sightings(self, text: Column, reach: int) -> Column:
-        """A text's n_words, and the shingles that pass the filter with `reach` words around each."""
+        """A text's n_words, and the shingles that pass, with `reach` words around each."""
 
         def scan(texts: pa.Array) -> pa.Array:
             words = Words(texts, ALPHANUMERIC)

@@ -82,7 +82,7 @@ class Ftrl:
     shard_rows: int = 2000
 
     def weights(self, pull: np.ndarray, squares: np.ndarray) -> np.ndarray:
-        """The leader, given each weight's adjusted sum of gradients and the sum of their squares."""
+        """The leader, given each weight's adjusted sum of gradients and their sum of squares."""
         shrunk = np.sign(pull) * np.maximum(np.abs(pull) - self.l1, 0)
         return -shrunk / ((1 + np.sqrt(squares)) / self.rate + self.l2)
 

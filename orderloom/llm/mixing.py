@@ -109,7 +109,7 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
         mix.segments.groupBy("row_id", "pass")
         .agg(*named(spans=spans, taken=F.sum("n_words")))
         .join(mix.documents, "row_id")
-        .select("doc", "origin", F.when(F.col("taken") < F.col("size"), F.col("spans")).alias("cut"))
+        .select("doc", "origin", F.expr("if(taken < size, spans, null) as cut"))
     )
 
     def excerpt(words: Column) -> Column:
@@ -144,7 +144,7 @@ def _targets(sized: DataFrame, weights: DataFrame, policy: MixPolicy) -> DataFra
     """Each origin's source_size and target: its share by weight, with any excess shared again.
 
     Sources reach their cap in the order of cap per weight. Supposing that all before one source
-    are capped gives a number of words per weight for the rest, and the largest such number is right.
+    are capped gives a number of words per weight for the rest; the largest such number is right.
     """
     positive = weights.where("weight > 0").groupBy(_origin()).agg(F.max("weight").alias("weight"))
     sizes = sized.groupBy("origin").agg(F.sum("size").alias("source_size"))

@@ -48,7 +48,7 @@ def toxicity_model(docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
 
 
 def write_for_training(docs: DataFrame, output: str | None = None) -> DataFrame:
-    """Write token shards to `output`, by default a new part of the shared folder; list the slots."""
+    """Write token shards to `output`, by default within the shared folder, and list the slots."""
     folder = output or new_location(docs.sparkSession)
     logger.info("writing token shards to %s", folder)
     return token_shards.write_token_shards(docs, folder, Tokenizer.load())
@@ -80,7 +80,9 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return language.identify_languages(docs, model).select("doc_id", held_out, "lang_pred", "score")
 
 
-def training_sequences(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def training_sequences(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Write all documents as shuffled sequences of token ids, and list what each slot holds."""
     return write_for_training(read_corpus_table(spark, data_dir), output)
 
@@ -135,3 +137,20 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document is toxic, with the probability of every link of the chain."""
     docs = read_corpus_table(spark, data_dir)
     return toxicity.score_toxicity(docs, toxicity_model(docs, data_dir))
+
+
+QUERIES = {
+    query.__name__: query
+    for query in (
+        substring_dedup,
+        source_mix,
+        quality_rules,
+        language_id,
+        training_sequences,
+        line_dedup,
+        near_dedup,
+        benchmark_decontamination,
+        balanced_shards,
+        toxicity_scores,
+    )
+}

@@ -31,7 +31,7 @@ class Tokenizer:
 
     @classmethod
     def load(cls, path: str | None = None) -> "Tokenizer":
-        """Read a `.tiktoken` file; by default `DEFAULT_RANKS` in the folder of `FOLDER_VARIABLE`."""
+        """Read a `.tiktoken` file; by default `DEFAULT_RANKS` under `FOLDER_VARIABLE`."""
         file = Path(path) if path else Path(os.environ[FOLDER_VARIABLE], DEFAULT_RANKS)
         return cls(file.name, file.read_bytes())
 

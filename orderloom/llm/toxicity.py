@@ -186,7 +186,8 @@ def _prepare(
     words: pd.Index, earlier: tuple[np.ndarray, ...], folds: int, examples: pa.Table
 ) -> tuple[Features, np.ndarray]:
     """The words and out-of-fold probabilities of examples, and their labels for the next link."""
-    features, fold = _features(examples["words"].combine_chunks(), words), examples["fold"].to_numpy()
+    features = _features(examples["words"].combine_chunks(), words)
+    fold = examples["fold"].to_numpy()
     for weights in earlier:
         features = features.plus(sigmoid(features.logits(weights)[np.arange(len(fold)), fold]))
     label = pc.list_element(examples["labels"], len(earlier)).cast(pa.float64()).to_numpy()

@@ -50,7 +50,8 @@ def leaks():
         part = " ".join(words[writer.choice([0, 0, 0, 1, 4]) :][: writer.choice([9, 10, 30])])
         part = writer.choice([part, part.upper(), part.title(), writer.edited(part, 1)])
         around = [writer.text(writer.choice([0, 0, 2, 12])) for _ in range(2)]
-        docs.append(Doc(number, f" {part.replace(' ', writer.choice([' ', ', ', '_']))}.".join(around)))
+        punctuated = part.replace(" ", writer.choice([" ", ", ", "_"]))
+        docs.append(Doc(number, f" {punctuated}.".join(around)))
     return docs, items + items[:3]
 
 

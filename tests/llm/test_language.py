@@ -19,7 +19,8 @@ def written(seed, counts):
     return [Doc(number, writers[lang].text(25), lang) for number, lang in enumerate(langs)]
 
 
-TRAINING = written(1, [150, 60, 60, 6]) + [Doc(None, None, "ee"), Doc(0, "12", "ff"), Doc(0, "x", None)]
+UNUSABLE = [Doc(None, None, "ee"), Doc(0, "12", "ff"), Doc(0, "x", None)]
+TRAINING = written(1, [150, 60, 60, 6]) + UNUSABLE
 
 
 @pytest.fixture(scope="module")

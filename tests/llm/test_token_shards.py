@@ -75,7 +75,8 @@ def test_shards_have_one_stride_and_can_be_resumed(spark, output, tokenizer, pla
         assert zlib.crc32(stored) == row.crc32
     assert {doc_id for row in index for doc_id in row.doc_ids} == set(range(len(docs)))
     for slot in (49, 50, 123, len(index), len(index) + 99):
-        assert list(map(zlib.crc32, read_sequences(output, slot))) == [r.crc32 for r in index[slot:]]
+        resumed = map(zlib.crc32, read_sequences(output, slot))
+        assert list(resumed) == [row.crc32 for row in index[slot:]]
     with pytest.raises(FileExistsError):
         write_token_shards(frame(spark, docs), output, tokenizer)
 

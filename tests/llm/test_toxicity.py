@@ -63,9 +63,10 @@ def test_without_labels_nothing_is_rejected(spark, model):
 
 
 def test_held_out_sample_documents(spark, data_root):
-    docs, labels = (read_corpus_table(spark, data_root / "sf0.1", t) for t in ("documents", "labels"))
+    folder = data_root / "sf0.1"
+    docs, labels = (read_corpus_table(spark, folder, name) for name in ("documents", "labels"))
     model = toxicity.train_toxicity_model(docs, labels.where("doc_id % 5 > 0"), queries.LABEL_CHAIN)
     unseen = docs.join(labels.where("doc_id % 5 = 0"), "doc_id")
-    flagged = {row.doc_id for row in toxicity.score_toxicity(unseen, model).where("toxic").collect()}
+    flagged = {row.doc_id for row in toxicity.score_toxicity(unseen, model).collect() if row.toxic}
     toxic = {row.doc_id for row in unseen.where("toxic = 1").collect()}
     assert len(flagged & toxic) >= max(0.9 * len(toxic), 0.97 * len(flagged))
