@@ -36,18 +36,18 @@ def group_hash(keys: Sequence[Column | str]) -> Column:
     return F.xxhash64(F.lit(0), *keys)
 
 
-def probe(frame: DataFrame) -> DataFrame | None:
+def probe(frame: DataFrame, row_cost: int = 1) -> DataFrame | None:
     """About `PROBES_PER_SLICE` random rows for each slice of work; None if the input is small."""
     rows = frame.count()
-    slices = min(rows // _setting(frame.sparkSession, SLICE_ROWS_SETTING), MAX_SLICES)
+    slices = min(rows * row_cost // _setting(frame.sparkSession, SLICE_ROWS_SETTING), MAX_SLICES)
     if slices < MIN_SLICES:
         return None
     return frame.sample(fraction=min(1.0, slices * PROBES_PER_SLICE / rows), seed=1)
 
 
-def _hot_groups(frame: DataFrame, group: Column) -> list[Row]:
+def _hot_groups(frame: DataFrame, group: Column, row_cost: int) -> list[Row]:
     """The hash and the number of slices of each hot group; about `MAX_SLICES` at the most."""
-    drawn = probe(frame.select(group.alias("group")))
+    drawn = probe(frame.select(group.alias("group")), row_cost)
     if drawn is None:
         return []
     slices = F.ceil(F.count("*") / PROBES_PER_SLICE).alias("slices")
@@ -60,18 +60,20 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     keys_like: DataFrame | None = None,
+    row_cost: int = 1,
 ) -> DataFrame:
     """An inner, left, semi or anti join in which a key may hold any share of `facts`.
 
     The facts of a hot key are dealt out over as many salts as they need, and only that key's
     dimension rows are repeated. Salts come from row content, so a task that runs again deals the
     same way; facts that are exact copies should be counted up first. If `facts` is costly to
-    compute, `keys_like` names a cheaper frame whose `keys` are distributed the same way.
+    compute, `keys_like` names a cheaper frame whose `keys` are distributed the same way. Facts
+    that each cause the work of `row_cost` ordinary rows are dealt out that much more finely.
     """
     keys = list(keys)
     # Equal keys hash alike only if they have the same type on both sides.
     group = group_hash([F.col(key).try_cast(facts.schema[key].dataType) for key in keys])
-    hot = _hot_groups(facts if keys_like is None else keys_like, group)
+    hot = _hot_groups(facts if keys_like is None else keys_like, group, row_cost)
     if not hot:
         return facts.join(dimension, keys, how)
 

@@ -56,7 +56,9 @@ def payment_service_stream(
     payments that the stream has settled. On Kafka, a new job begins with the latest records.
     """
     store = open_store(spark, output, data_dir, PAYMENTS, IDEMPOTENCY_KEYS)
-    records = arriving_records(spark, data_dir, stream, *PAYMENT_INPUT_TOPICS, default_start="latest")
+    records = arriving_records(
+        spark, data_dir, stream, *PAYMENT_INPUT_TOPICS, default_start="latest"
+    )
     draws = partial(read_table, spark, data_dir, "payment_draws")
     services.settle_payments(records, draws, store, stream, policy, fixed_time(now, stream))
     return charging.payment_overview(store, changed_after=0)

@@ -13,7 +13,6 @@ from orderloom.jobs.notifications import notification_changes, notification_inpu
 from orderloom.jobs.views import view_changes, view_input
 from orderloom.model import RetryPolicy
 from orderloom.session import checkpoint
-from orderloom.sources.catalog import PAYMENTS
 from orderloom.sources.store import Change, Store
 from orderloom.streaming.runner import StreamOptions, clock, feed
 
