@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.algorithms.skew import salted_join
-from orderloom.session import checkpoint
+from orderloom.session import checkpoint, counted
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each `node` of the edges (`low` < `high`), the lowest node of its `component`."""
-    edges = checkpoint(edges.select("low", "high"))
+    edges, count = counted(edges.select("low", "high"))
     while not _only_stars(edges):
-        edges = checkpoint(_small_star(checkpoint(_large_star(edges))))
+        # Neither step adds edges.
+        edges = checkpoint(_small_star(checkpoint(_large_star(edges, count)), count))
     members = edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
     centres = members.select(F.col("component").alias("node"), "component").distinct()
     return members.unionByName(centres)
@@ -33,15 +34,15 @@ def _only_stars(edges: DataFrame) -> bool:
     return summary.where("lowest < node and degree > 1").isEmpty()
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, at_most: int) -> DataFrame:
     """Link each node's higher neighbours to the lowest node around it."""
-    lowest = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest"))
-    linked = salted_join(edges, lowest.withColumnRenamed("node", "low"), ["low"], "left")
+    lowest = edges.groupBy("high").agg(F.min("low")).toDF("low", "lowest")
+    linked = salted_join(edges, lowest, ["low"], "left", at_most=at_most)
     return linked.select(F.coalesce("lowest", "low").alias("low"), "high").distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, at_most: int) -> DataFrame:
     """Link each node and its lower neighbours to the lowest of them."""
     lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
-    linked = salted_join(edges, lowest, ["high"])
+    linked = salted_join(edges, lowest, ["high"], at_most=at_most)
     return linked.selectExpr("lowest as low", "if(low = lowest, high, low) as high").distinct()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from orderloom.algorithms.running import before, overall, running
 from orderloom.functions.rows import named
-from orderloom.session import checkpoint
+from orderloom.session import counted
 
 
 def ranked_values(frame: DataFrame, keys: Sequence[str], value: str, **counts: Column) -> DataFrame:
@@ -20,10 +20,12 @@ def ranked_values(frame: DataFrame, keys: Sequence[str], value: str, **counts: C
     `rows_below` counts the group's smaller values and `group_size` all of them. Nulls weigh 0.
     """
     histogram = frame.groupBy(*keys, value).agg(F.count(value).alias("weight"), *named(**counts))
+    histogram, count = counted(histogram)
     return running(
-        checkpoint(histogram),
+        histogram,
         keys,
         [F.coalesce(value, F.lit(0))],
+        at_most=count,
         rows_below=before(F.sum, "weight"),
         group_size=overall(F.sum, "weight"),
     )

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from orderloom.algorithms.skew import PROBES_PER_SLICE, group_hash, probe
+from orderloom.algorithms.skew import PROBES_PER_SLICE, group_hash, known_small, probe
 from orderloom.functions.rows import bind
-from orderloom.session import checkpoint
+from orderloom.session import counted
 
 _SLICE = "_slice"
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
@@ -60,6 +60,7 @@ def running(
     keys: Sequence[str],
     order: Sequence[Column | str],
     slices: Column | None = None,
+    at_most: int | None = None,
     **measures: Measure,
 ) -> DataFrame:
     """Add `measures` to each row, within its group of `keys` in ascending `order`.
@@ -67,8 +68,11 @@ def running(
     Keys and order must not be null. `slices` is an expression that never falls along the order and
     has a bounded number of rows per value. Without it, hot groups are cut where a probe suggests,
     which suits any distribution. `frame` is read several times, so checkpoint a costly one.
+    `at_most` is a bound on its rows, which spares a small frame all that.
     """
     keys = list(keys)
+    if known_small(frame, at_most):
+        return _scan(frame, keys, order, measures)
     cut = _cut_hot_groups(frame, keys, order) if slices is None else _Cut(F.lit(True), slices)
     if cut is None:
         return _scan(frame, keys, order, measures)
@@ -84,8 +88,9 @@ def running(
         summaries = _scan(totals, keys, [_SLICE], carried)
     else:
         # Given slices grow in number with the input, so their summaries may need cutting in turn.
-        blocks = checkpoint(totals.withColumnRenamed(_SLICE, "_block"))
-        summaries = running(blocks, keys, ["_block"], **carried).withColumnRenamed("_block", _SLICE)
+        blocks, count = counted(totals.withColumnRenamed(_SLICE, "_block"))
+        summaries = running(blocks, keys, ["_block"], at_most=count, **carried)
+        summaries = summaries.withColumnRenamed("_block", _SLICE)
     merged = [
         m.merged(F.col(name), F.col(f"_carried_{name}")).alias(name) for name, m in measures.items()
     ]

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.session import checkpoint
+from orderloom.session import counted
 
 SLICE_ROWS_SETTING = "spark.orderloom.sliceRows"
 BROADCAST_ROWS_SETTING = "spark.orderloom.broadcastRows"
@@ -36,17 +36,26 @@ def group_hash(keys: Sequence[Column | str]) -> Column:
     return F.xxhash64(F.lit(0), *keys)
 
 
+def _slices(spark: SparkSession, rows: int) -> int:
+    return min(rows // _setting(spark, SLICE_ROWS_SETTING), MAX_SLICES)
+
+
+def known_small(frame: DataFrame, at_most: int | None) -> bool:
+    """Whether a bound on a frame's rows shows, without a count, that it is not worth dividing."""
+    return at_most is not None and _slices(frame.sparkSession, at_most) < MIN_SLICES
+
+
 def probe(frame: DataFrame, row_cost: int = 1) -> DataFrame | None:
     """About `PROBES_PER_SLICE` random rows for each slice of work; None if the input is small."""
     rows = frame.count()
-    slices = min(rows * row_cost // _setting(frame.sparkSession, SLICE_ROWS_SETTING), MAX_SLICES)
+    slices = _slices(frame.sparkSession, rows * row_cost)
     if slices < MIN_SLICES:
         return None
     return frame.sample(fraction=min(1.0, slices * PROBES_PER_SLICE / rows), seed=1)
 
 
-def _hot_groups(frame: DataFrame, group: Column, row_cost: int) -> list[Row]:
-    """The hash and the number of slices of each hot group; about `MAX_SLICES` at the most."""
+def hot_groups(frame: DataFrame, group: Column, row_cost: int = 1) -> list[Row]:
+    """Each hot value of `group` and its number of `slices`; about `MAX_SLICES` at the most."""
     drawn = probe(frame.select(group.alias("group")), row_cost)
     if drawn is None:
         return []
@@ -61,6 +70,7 @@ def salted_join(
     how: str = "inner",
     keys_like: DataFrame | None = None,
     row_cost: int = 1,
+    at_most: int | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join in which a key may hold any share of `facts`.
 
@@ -69,11 +79,14 @@ def salted_join(
     same way; facts that are exact copies should be counted up first. If `facts` is costly to
     compute, `keys_like` names a cheaper frame whose `keys` are distributed the same way. Facts
     that each cause the work of `row_cost` ordinary rows are dealt out that much more finely.
+    `at_most` is a bound on the number of facts, which may spare counting them.
     """
     keys = list(keys)
+    if known_small(facts, at_most and at_most * row_cost):
+        return facts.join(dimension, keys, how)
     # Equal keys hash alike only if they have the same type on both sides.
     group = group_hash([F.col(key).try_cast(facts.schema[key].dataType) for key in keys])
-    hot = _hot_groups(facts if keys_like is None else keys_like, group, row_cost)
+    hot = hot_groups(facts if keys_like is None else keys_like, group, row_cost)
     if not hot:
         return facts.join(dimension, keys, how)
 
@@ -101,8 +114,7 @@ def small_side_join(
 
     `row_weight` counts a dimension row as several, for rows that carry lists.
     """
-    dimension = checkpoint(dimension)
-    size = dimension.agg(F.sum(F.lit(1) if row_weight is None else row_weight)).first()[0] or 0
+    dimension, size = counted(dimension, row_weight)
     if size <= _setting(facts.sparkSession, BROADCAST_ROWS_SETTING):
         return facts.join(F.broadcast(dimension), list(keys), how)
     return salted_join(facts, dimension, keys, how)
@@ -115,8 +127,8 @@ def prefilter(wanted: DataFrame, exact: bool = False) -> Callable[[DataFrame], D
     many to broadcast, their hashes are, and beyond that nothing is. Further rows may then be left
     for the join to drop, unless the cut is to be `exact`.
     """
-    wanted, keys = checkpoint(wanted.distinct()), wanted.columns
-    count, limit = wanted.count(), _setting(wanted.sparkSession, BROADCAST_ROWS_SETTING)
+    (wanted, count), keys = counted(wanted.distinct()), wanted.columns
+    limit = _setting(wanted.sparkSession, BROADCAST_ROWS_SETTING)
     key_hash = group_hash([F.col(key.name).try_cast(key.dataType) for key in wanted.schema])
 
     def cut(table: DataFrame) -> DataFrame:

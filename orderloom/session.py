@@ -3,7 +3,8 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -56,6 +57,13 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def counted(frame: DataFrame, weight: Column | None = None) -> tuple[DataFrame, int]:
+    """A checkpoint of `frame`, and its rows or their total `weight`, added up on the way."""
+    total, observation = F.sum(F.lit(1) if weight is None else weight), Observation()
+    stored = checkpoint(frame.observe(observation, total.alias("total")))
+    return stored, observation.get["total"] or 0
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A frame that the optimiser knows to be empty, so that joins with it cost nothing."""
     return spark.createDataFrame([], schema).limit(0)

@@ -6,13 +6,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from orderloom.algorithms.skew import prefilter
-from orderloom.jobs.charging import payment_changes, payment_input, stored_guards, sweep_keys
+from orderloom.jobs.charging import payment_changes, payment_input, sweep_keys
 from orderloom.jobs.intake import intake_changes
 from orderloom.jobs.notifications import notification_changes, notification_input
 from orderloom.jobs.views import view_changes, view_input
 from orderloom.model import RetryPolicy
-from orderloom.session import checkpoint
 from orderloom.sources.store import Change, Store
 from orderloom.streaming.runner import StreamOptions, clock, feed
 
@@ -38,11 +36,8 @@ def settle_payments(
     """Charge each order in the batch that first brings it; later deliveries find it settled."""
 
     def step(batch: DataFrame) -> list[Change]:
-        deliveries, moment = checkpoint(batch), clock(now)
-        sweep_keys(store, moment)
-        orders = deliveries.select("order_id")
-        (payments, keys), draws = stored_guards(store, orders), prefilter(orders)(read_draws())
-        return payment_changes(store, deliveries, payments, keys, draws, policy, moment)
+        sweep_keys(store, clock(now))
+        return payment_changes(store, batch, read_draws(), policy, clock(now), is_small=True)
 
     feed(store, "payments", payment_input(records), step, options)
 

@@ -13,6 +13,7 @@ from orderloom.algorithms.components import connected_components
 from orderloom.algorithms.percentiles import describe
 from orderloom.algorithms.quiet_periods import passing_rows
 from orderloom.algorithms.running import before, overall, running
+from orderloom.session import counted
 from tests.support.arithmetic import percentile
 from tests.support.compare import assert_same_rows
 from tests.support.rows import NOW
@@ -149,6 +150,14 @@ def test_quiet_periods_start_at_the_rows_that_pass(spark, chance, rows_per_span)
     assert_same_rows(result.select("key", "place.n"), expected)
 
 
+def test_a_checkpoint_counts_its_rows_on_the_way(spark):
+    groups = spark.range(1000).groupBy(F.col("id") % 70).count()
+    stored, rows = counted(groups)
+    assert stored.count() == rows == 70
+    assert counted(groups, F.col("count"))[1] == 1000
+    assert counted(groups.where("count > 99").distinct())[1] == 0
+
+
 def test_a_bloom_filter_misses_no_key_and_admits_few_others(spark):
     keys = spark.range(40_000).selectExpr("string(id) as key", "id < 20000 as held")
     size = bloom.words_needed(20_000)

@@ -1,16 +1,15 @@
 """A micro-batch costs what it holds, not what the history before it holds."""
 
-from contextlib import suppress
 from datetime import timedelta
 
 import pytest
-from py4j.protocol import Py4JJavaError
 
 from orderloom.plans.registry import PLANS
 from orderloom.sources.store import Store
 from orderloom.streaming.retries import WAITING_PAYMENTS
 from orderloom.streaming.timeouts import OPEN_ORDERS
 from tests.support import rows
+from tests.support.event_log import work_done
 from tests.support.rows import PLACED, PROCESSED, ago, event, uid
 
 ORDERS_PER_BATCH = 30
@@ -38,20 +37,6 @@ def traffic(count, start):
     return {"order_requests": requests, "topic_records": records}
 
 
-def rows_moved(spark, work):
-    """How many rows the stages of some work read from files, and how many they shuffled."""
-    context = spark.sparkContext._jsc.sc()
-    first = context.dagScheduler().nextStageId()
-    work()
-    context.listenerBus().waitUntilEmpty()
-    stages = []
-    for number in range(first, context.dagScheduler().nextStageId()):
-        # Spark forgets the stages that it skipped first, and those moved no rows.
-        with suppress(Py4JJavaError):
-            stages.append(context.statusStore().lastStageAttempt(number))
-    return sum(s.inputRecords() for s in stages), sum(s.shuffleWriteRecords() for s in stages)
-
-
 @pytest.mark.parametrize("name", SCANS_HISTORY)
 def test_a_long_history_is_neither_shuffled_nor_read(spark, arrive, output, configured, name):
     history = 100 * ORDERS_PER_BATCH
@@ -67,9 +52,9 @@ def test_a_long_history_is_neither_shuffled_nor_read(spark, arrive, output, conf
         arrive(**traffic(ORDERS_PER_BATCH, ago(hours=3)))
         run()
         arrive(**traffic(ORDERS_PER_BATCH, ago(hours=1)))
-        read, shuffled = rows_moved(spark, run)
-    assert 0 < shuffled < history / 2
-    assert read < history * (1 + SCANS_HISTORY[name])
+        done = work_done(spark, folder, run)
+    assert 0 < done["shuffled"] < history / 2
+    assert done["read"] < history * (1 + SCANS_HISTORY[name])
 
 
 @pytest.mark.parametrize(
@@ -81,6 +66,6 @@ def test_an_idle_poll_reads_only_the_open_rows(spark, arrive, output, name, time
     folder = arrive(topic_records=records)
     PLANS[name](spark, folder, output=output)
     assert Store(spark, output).read(timers).count() == 1
-    read, shuffled = rows_moved(spark, lambda: PLANS[name](spark, folder, output=output))
-    assert read <= 1
-    assert shuffled == 0
+    done = work_done(spark, folder, lambda: PLANS[name](spark, folder, output=output))
+    assert done["read"] <= 1
+    assert done["shuffled"] == 0
