@@ -1,9 +1,9 @@
-"""Removing lines that resemble an earlier line, by an exact set-similarity join (Xiao et al., 2008).
+"""Removing lines that resemble an earlier line, by an exact set-similarity join.
 
 A line is the set of its words, ordered from rare to common. Two similar lines must share a word in
-their short prefixes, so only those words are joined, and most meetings end at the length filter,
-the positional filter or a bitmap of the words (Sandes et al., 2020). The Jaccard similarity of the
-rest is computed from the words themselves. Only built-in functions are used.
+their short prefixes (Xiao et al., 2008), so only those words are joined, and most meetings end at
+the length filter, the positional filter or a bitmap of the words (Sandes et al., 2020). The Jaccard
+similarity of the rest is computed from the words themselves. Only built-in functions are used.
 
 One earlier match is enough to remove a line, which keeps groups of similar lines from costing all
 their pairs. Equal lines are merged beforehand. Semi joins, which stop at the first partner, discard
@@ -11,62 +11,35 @@ the prefix words that lead nowhere. Each line then tries the earliest holder of
 and only the lines that are still unmatched go on to ever more holders, in the end to all.
 """
 
-from dataclasses import dataclass
-from fractions import Fraction
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.algorithms.running import before, running
-from orderloom.algorithms.skew import salted_join
+from orderloom.algorithms.skew import hot_groups, prefilter, salted_join, small_side_join, without
 from orderloom.functions.rows import bind, named
-from orderloom.llm.documents import SPACE, doc_key, in_corpus_order, whole_text
-from orderloom.llm.packing import blocks_for
+from orderloom.llm.documents import doc_key, whole_text
+from orderloom.llm.line_signatures import LineSimilarity, postings_of, signed_lines
 from orderloom.llm.staging import Stage, scratch, stored
-
-# A token is a word's level of frequency followed by so many bits of its hash.
-_HASH_BITS = 56
-_LEVELS_PER_DOUBLING = 2
-_BUCKETS_PER_ROW = 1024
-
-# The bitmap says little about long lines. They must share one more prefix word per so many words.
-_WORDS_PER_WITNESS = 96
-_MAX_WITNESSES = 4
+from orderloom.session import checkpoint
 
 _HOLDERS_GROWTH = 32
 
-
-@dataclass(frozen=True)
-class LineSimilarity:
-    """Lines match from the Jaccard similarity `threshold` on. The rest changes no result.
-
-    Words are counted in `rarity_buckets` hash buckets, and every task gets one byte per bucket.
-    The prefix words are joined in `waves` parts, only one of which is on disk at a time.
-    """
-
-    threshold: float = 0.8
-    rarity_buckets: int = 1 << 20
-    waves: int = 2
-
-    def __post_init__(self) -> None:
-        if not 0 < self.threshold <= 1 or self.waves < 1 or self.rarity_buckets.bit_count() != 1:
-            raise ValueError("expected a threshold in (0, 1], a wave, and 2 ** n rarity buckets")
-
-    @property
-    def ratio(self) -> Fraction:
-        return Fraction(self.threshold).limit_denominator(10**6)
+# A token that fills so many slices of work in the heads of prefixes is too much for one task.
+_CROWDED_SLICES = 8
+_LINES_PER_PROBE = 64
 
 
 def remove_similar_lines(
     docs: DataFrame, similarity: LineSimilarity = LineSimilarity()
 ) -> DataFrame:
-    """doc_id, n_lines, the `removed` lines (line_no, match_doc_id, match_line_no) and the text left.
+    """doc_id, n_lines, the `removed` lines (line_no, match_doc_id, match_line_no), the text left.
 
     A null text counts as one blank line, and is returned as an empty text.
     """
     entry = F.struct("line_no", "match_doc_id", "match_line_no")
-    removed = F.sort_array(F.collect_list(entry)).alias("removed")
+    removed = F.sort_array(F.collect_set(entry)).alias("removed")
     per_doc = later_matches(docs, similarity).groupBy("doc").agg(removed)
 
     def left_of(lines: Column) -> Column:
@@ -88,185 +61,101 @@ def later_matches(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()
 
     Lines are split at line feeds and ordered by doc_id, null last, and then by their number; they
     are judged on the input, so a match may itself be removed. Blank lines match nothing. A repeated
-    row is the same document, not a later one.
+    row is the same document, not a later one, and may list its lines again.
     """
     texts = docs.select(doc_key(), whole_text())
+    signed = checkpoint(signed_lines(texts, similarity))
     with scratch(docs.sparkSession) as stage:
-        signed = stage(_signed_lines(texts, _frequency_levels(texts, similarity), similarity))
-        merged = named(first=F.min(in_corpus_order("line_no")), signature=F.first("signature"))
-        distinct = signed.where("signature.size > 0").groupBy("content").agg(*merged)
-        # Ids follow the sort order, so the smaller of two belongs to the earlier line.
-        lines = stage(distinct.orderBy("first").withColumn("line", F.monotonically_increasing_id()))
-
-        postings = stage(_ranked(_promising_postings(lines, similarity, stage), stage))
-        words = stage(_words_of(lines.join(postings.select("line").distinct(), "line"), texts))
-        matches = stage(_first_matches(postings, words, similarity, stage))
-
-        places = lines.select(F.col("line").alias("earlier"), F.col("first").alias("similar"))
-        similar = salted_join(matches, places, ["earlier"])
-        verdicts = lines.select("line", "content", "first").join(similar, "line", "left")
-        is_first = in_corpus_order("line_no") == F.col("first")
-        match = F.when(is_first, F.col("similar")).otherwise(F.col("first"))
-        shown = named(match_doc_id=match["doc"]["doc_id"], match_line_no=match["line_no"])
-        judged = salted_join(signed.select("doc", "line_no", "content"), verdicts, ["content"])
-        return stored(judged.where(match.isNotNull()).select("doc", "line_no", *shown).distinct())
-
-
-def _words(text: Column | str) -> Column:
-    return F.array_remove(F.split(text, SPACE), "")
-
-
-def _bucket(word: Column, similarity: LineSimilarity) -> Column:
-    return F.hash(word).bitwiseAND(similarity.rarity_buckets - 1)
-
-
-def _frequency_levels(texts: DataFrame, similarity: LineSimilarity) -> bytes:
-    """For each bucket, a byte that grows with the logarithm of how often its words occur."""
-    words = texts.select(F.explode(F.split("text", SPACE)).alias("word"))
-    counts = words.groupBy(_bucket(F.col("word"), similarity).alias("id")).count()
-    level = F.least(F.floor(F.log2(F.coalesce("count", F.lit(1))) * _LEVELS_PER_DOUBLING), F.lit(127))
-    in_order = F.sort_array(F.collect_list(F.struct("id", F.char(level).alias("level"))))
-    rows = (
-        texts.sparkSession.range(similarity.rarity_buckets)
-        .select(F.col("id").cast("int"))
-        .join(counts, "id", "left")
-        .groupBy(F.floor(F.col("id") / _BUCKETS_PER_ROW))
-        .agg(F.array_join(in_order["level"], ""))
-    )
-    return "".join(levels for _, levels in sorted(rows.collect())).encode()
-
-
-def _signed_lines(texts: DataFrame, levels: bytes, similarity: LineSimilarity) -> DataFrame:
-    """doc, line_no, a 128-bit hash `content`, and a `signature` of size, prefix and bitmap."""
-
-    def token(word: Column) -> Column:
-        level = F.ascii(F.substring(F.lit(levels), _bucket(word, similarity) + 1, 1)).cast("long")
-        hashed = F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS)
-        return F.coalesce(F.shiftleft(level, _HASH_BITS).bitwiseOR(hashed), F.lit(0))
-
-    def flipped(bit: Column, bits: Column, token: Column) -> Column:
-        return bits.bitwiseXOR(F.call_function("shiftleft", bit, token.bitwiseAND(63).cast("int")))
-
-    # A token flips one of 128 bits: its six low bits choose the place and the seventh the half.
-    nothing, one = F.lit(0).cast("long"), F.lit(1).cast("long")
-    both = F.aggregate("tokens", nothing, lambda bits, token: flipped(one, bits, token))
-    upper = F.aggregate(
-        "tokens", nothing, lambda bits, t: flipped(F.shiftright(t, 6).bitwiseAND(1), bits, t)
-    )
-    size = F.size("tokens")
-    prefix = F.slice("tokens", 1, _prefix_length(size, similarity.ratio).cast("int"))
-    signature = F.struct(*named(size=size, prefix=prefix, both=both, upper=upper))
-    content = F.struct(*named(high=F.xxhash64("line"), low=F.xxhash64(F.lit(1), "line")))
-    tokens = F.sort_array(F.array_distinct(F.transform(_words("line"), token)))
-    return (
-        texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .select("doc", "line_no", *named(content=content, tokens=tokens))
-        .select("doc", "line_no", "content", signature.alias("signature"))
-    )
-
+        copies = stage(_later_copies(signed))
+        postings = _promising_postings(without(signed, copies.select("line")), similarity, stage)
 
-def _share(size: Column, ratio: Fraction) -> Column:
-    """`size` times `ratio`, rounded up."""
-    return blocks_for(size.cast("long") * ratio.numerator, ratio.denominator)
+        # The few lines that are left get new ids, of which the smaller belongs to the earlier line.
+        suspects = prefilter(postings.select("line"), exact=True)(signed.select("line", "place"))
+        in_order = checkpoint(suspects).orderBy("place")
+        suspects = checkpoint(in_order.withColumn("id", F.monotonically_increasing_id()))
+        postings = small_side_join(postings, suspects.drop("place"), ["line"])
+        postings = postings.drop("line").withColumnRenamed("id", "line")
+        similar = _first_matches(postings, checkpoint(_spelled(suspects, texts)), similarity)
 
+        found = copies.where("place != match").drop("line").unionByName(similar)
+        match = named(match_doc_id=F.col("match.doc.doc_id"), match_line_no=F.col("match.line_no"))
+        return stored(found.select("place.doc", "place.line_no", *match))
 
-def _witnesses(size: Column) -> Column:
-    """How many prefix words a line of this size must share with any longer match."""
-    return F.least(blocks_for(size, _WORDS_PER_WITNESS), F.lit(_MAX_WITNESSES))
 
-
-def _prefix_length(size: Column, overlap: Fraction) -> Column:
-    return size - _share(size, overlap) + _witnesses(size)
-
-
-def _may_match(similarity: LineSimilarity) -> Column:
-    """Whether the postings `x` and `y` pass the length, positional and bitmap filters."""
-
-    def pair(name: str) -> tuple[Column, Column]:
-        return F.col(f"x.{name}"), F.col(f"y.{name}")
-
-    ratio, (x_size, y_size) = similarity.ratio, pair("size")
-    shorter, longer = F.least(x_size, y_size), F.greatest(x_size, y_size)
-    overlap = _share(x_size + y_size, ratio / (1 + ratio))
-    upper, both = (x.bitwiseXOR(y) for x, y in map(pair, ("upper", "both")))
-    differing = F.bit_count(upper) + F.bit_count(upper.bitwiseXOR(both))
-    return (
-        (F.col("x.token") == F.col("y.token"))
-        & (shorter * ratio.denominator >= longer * ratio.numerator)
-        & (differing <= x_size + y_size - 2 * overlap)
-        & (F.least(*pair("behind")) + _witnesses(shorter) >= overlap)
-        & (F.col("x.line") != F.col("y.line"))
-    )
+def _later_copies(signed: DataFrame) -> DataFrame:
+    """line, place and the place of the first equal line as `match`, for all other equal lines."""
+    lines, content = signed.select("line", "place", "high", "low"), ["high", "low"]
+    repeated = lines.groupBy("high").count().where("count > 1").select("high")
+    lines = checkpoint(prefilter(repeated)(lines))
+    firsts = lines.groupBy(content).agg(F.min(F.struct("place", "line")).alias("first"))
+    later = salted_join(lines, firsts, content).where("line != first.line")
+    return later.select("line", "place", F.col("first.place").alias("match"))
 
 
 def _promising_postings(lines: DataFrame, similarity: LineSimilarity, stage: Stage) -> DataFrame:
-    """The prefix words at which a line passes the filters with some other line.
+    """The prefix words at which a line passes the filters with another line; some come twice.
 
-    A posting has line, token, size, the bitmap, and the number of words `behind` the token.
+    In a similar pair, the shorter line has the shared word in the head of its prefix. So all
+    postings look for a partner among the heads, and the heads among the tails that found one.
+    The postings of crowded tokens are kept unasked, because the next step divides them.
     """
-    size = F.col("signature.size").cast("long")
-    placed = lines.select("line", "signature", F.posexplode("signature.prefix").alias("at", "token"))
-    columns = named(size=size, behind=size - F.col("at") - 1)
-    postings = placed.select("line", "token", "signature.both", "signature.upper", *columns)
-    # The shorter line of a pair shares a larger part of its words, so its prefix is shorter.
-    as_shorter = _prefix_length(F.col("size"), 2 * similarity.ratio / (1 + similarity.ratio))
-    meet = _may_match(similarity) & (F.col("y.size") <= F.col("x.size"))
-
-    found = []
-    for wave in range(similarity.waves):
-        probes = postings.where(F.col("token") % similarity.waves == wave)
-        index = probes.where(F.col("size") - F.col("behind") <= as_shorter).alias("y")
-        longer = stage(probes.alias("x").join(index, meet, "left_semi"))
-        found += [longer, stage(index.join(longer.alias("x"), meet, "left_semi"))]
-    return reduce(DataFrame.union, found).distinct()
-
-
-def _ranked(postings: DataFrame, stage: Stage) -> DataFrame:
-    """Add how many earlier lines hold the same token."""
-    ranked = running(stage(postings), ["token"], ["line"], rank=before(F.sum, F.lit(1)))
-    return ranked.fillna(0, ["rank"])
-
-
-def _words_of(lines: DataFrame, texts: DataFrame) -> DataFrame:
-    """The `text` of each given `line`."""
-    wanted = lines.groupBy("first.doc").agg(F.collect_list(F.struct("line", "first.line_no")).alias("wanted"))
-
-    def picked(all_lines: Column) -> Column:
-        return F.transform("wanted", lambda w: F.struct(*named(line=w["line"], text=all_lines[w["line_no"]])))
-
-    holders = texts.join(wanted, "doc").dropDuplicates(["doc"])
+    postings, meet = postings_of(lines), similarity.may_match("x", "y")
+    is_head = similarity.in_head(F.col("size"), F.col("behind"))
+
+    def with_partner(seekers: DataFrame, partners: DataFrame) -> DataFrame:
+        # Few rows are left, which are better read again from few files.
+        matched = seekers.alias("x").join(partners.alias("y"), meet, "left_semi")
+        return stage(matched.hint("rebalance", F.col("line")))
+
+    probed = checkpoint(postings_of(lines.sample(1 / _LINES_PER_PROBE, seed=1)).where(is_head))
+    hot = hot_groups(probed, F.col("token"), row_cost=_LINES_PER_PROBE)
+    is_crowded = F.col("token").isin([token for token, slices in hot if slices >= _CROWDED_SLICES])
+    crowded, postings = postings.where(is_crowded), postings.where(~is_crowded)
+    waves = (postings.where(f"token % {similarity.waves} = {n}") for n in range(similarity.waves))
+    found = reduce(DataFrame.union, [with_partner(wave, wave.where(is_head)) for wave in waves])
+    tails = found.where(~is_head)
+    heads = prefilter(tails.select("token"))(postings.where(is_head))
+    return found.union(with_partner(heads, tails)).union(stage(crowded))
+
+
+def _spelled(suspects: DataFrame, texts: DataFrame) -> DataFrame:
+    """The id, as `line`, with the place and the `text` of some lines."""
+    listed = F.collect_list(F.struct(F.col("id").alias("line"), "place")).alias("wanted")
+    wanted = suspects.groupBy("place.doc").agg(listed)
+
+    def picked(lines: Column) -> Column:
+        return F.transform("wanted", lambda w: w.withField("text", lines[w["place"]["line_no"]]))
+
+    holders = prefilter(wanted.select("doc"))(texts).join(wanted, "doc").dropDuplicates(["doc"])
     return holders.select(F.inline(bind(F.split("text", "\n"), picked)))
 
 
-def _first_matches(
-    postings: DataFrame, texts: DataFrame, similarity: LineSimilarity, stage: Stage
-) -> DataFrame:
-    """Each `line` that is similar to an `earlier` one, with one such line."""
-    meet = _may_match(similarity) & (F.col("y.line") < F.col("x.line"))
-    shorter = F.least("x.size", "y.size")
-    needed = F.least(_witnesses(shorter), _share(shorter, similarity.ratio))
+def _first_matches(postings: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The `place` of each line that is similar to an earlier one, and that of one such `match`."""
+    ranked = running(postings, ["token"], ["line"], rank=before(F.sum, F.lit(1)))
+    ranked, rank = checkpoint(ranked.fillna(0, ["rank"])), F.col("rank")
+    meet = similarity.may_match("x", "y") & (F.col("y.line") < F.col("x.line"))
+    needed = similarity.witnesses(F.least("x.size", "y.size"))
     pair = named(line=F.col("x.line"), earlier=F.col("y.line"), needed=needed)
 
-    unmatched, found, holders = postings, [], 1
+    unmatched, found, holders = ranked.where(rank > 0), [], 1
     while True:
-        met = unmatched.alias("x").join(postings.where(F.col("rank") < holders).alias("y"), meet)
-        pairs = stage(met.groupBy(pair).count().where("count >= needed").select("line", "earlier"))
-        found.append(stage(_verified(pairs, texts, similarity.ratio)))
+        partners = prefilter(unmatched.select("token"))(ranked) if found else ranked
+        met = unmatched.alias("x").join(partners.where(rank < holders).alias("y"), meet)
+        pairs = checkpoint(met.groupBy(pair).count().where("count >= needed")["line", "earlier"])
+        found.append(checkpoint(_verified(pairs, texts, similarity)))
         # A line that has met all earlier holders of its tokens has no match.
-        waiting = unmatched.groupBy("line").agg(F.max("rank").alias("rank")).where(F.col("rank") > holders)
-        waiting = waiting.join(found[-1], "line", "left_anti")
-        unmatched, holders = stage(unmatched.join(waiting, "line", "left_semi")), holders * _HOLDERS_GROWTH
+        unmatched = without(unmatched, found[-1].select("line"))
+        waiting = unmatched.where(rank > holders).select("line").distinct()
+        unmatched = checkpoint(unmatched.join(waiting, "line", "left_semi"))
+        holders *= _HOLDERS_GROWTH
         if unmatched.isEmpty():
-            return reduce(DataFrame.union, found)
+            return reduce(DataFrame.union, found).drop("line")
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, ratio: Fraction) -> DataFrame:
-    others = texts.toDF("earlier", "other")
+def _verified(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    texts = prefilter(pairs.select(F.explode(F.array("line", "earlier")).alias("line")))(texts)
+    others = texts.select("line", "place", "text").toDF("earlier", "match", "other")
     both = salted_join(pairs.join(texts, "line"), others, ["earlier"], keys_like=pairs)
-
-    def similar(words: Column) -> Column:
-        common, either = (F.size(f(words[0], words[1])) for f in (F.array_intersect, F.array_union))
-        return common >= _share(either, ratio)
-
-    alike = both.where(bind(F.array(_words("text"), _words("other")), similar))
-    return alike.groupBy("line").agg(F.min("earlier").alias("earlier"))
+    alike = both.where(similarity.holds(F.col("text"), F.col("other")))
+    return alike.groupBy("line", "place").agg(F.min("match").alias("match"))

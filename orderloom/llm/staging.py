@@ -13,6 +13,13 @@ Stage = Callable[[DataFrame], DataFrame]
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Intermediate tables are mostly hashes, on which dictionaries and thorough compression are wasted.
+_QUICK_PARQUET = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
+}
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -29,7 +36,7 @@ def stored(frame: DataFrame, folder: str | None = None) -> DataFrame:
     earlier = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        frame.write.parquet(folder, compression="zstd")
+        frame.write.options(**_QUICK_PARQUET).parquet(folder)
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, earlier)
     return spark.read.schema(frame.schema).parquet(folder)

@@ -6,7 +6,8 @@ import pytest
 
 from orderloom.llm import queries
 from orderloom.llm.documents import read_corpus_table
-from orderloom.llm.lines import LineSimilarity, remove_similar_lines
+from orderloom.llm.line_signatures import LineSimilarity
+from orderloom.llm.lines import remove_similar_lines
 from tests.llm.corpus import Doc, Writer, cluttered, frame, odd_docs, words_of
 from tests.support.compare import assert_same_rows, tuples
 
