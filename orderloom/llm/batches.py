@@ -1,6 +1,6 @@
-"""Handing texts to array code in portions of bounded size, and shuffling tiny rows in blocks."""
+"""Handing texts to array code in portions of bounded size."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import runs
 
-BLOCKS = "target int, block binary"
-
 PORTION_BYTES = 1 << 19
 # A row counts as this many bytes more than its text, which bounds the rows of a portion as well.
 _ROW_BYTES = 256
@@ -39,28 +37,3 @@ def over_texts(
 
     # Spark would otherwise repeat the call for each filter that it can push below it.
     return F.arrow_udf(in_portions, returns).asNondeterministic()(F.make_valid_utf8(text))
-
-
-def pack_blocks(rows: pa.RecordBatch, targets: np.ndarray) -> pa.RecordBatch:
-    """One compressed block for each run of rows with the same target, in the layout `BLOCKS`.
-
-    Spark's cost per shuffled row would outweigh the content of rows that stand for single words.
-    """
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    heads, lengths = runs(targets)
-    blocks = []
-    for head, length in zip(heads, lengths):
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
-            writer.write_batch(rows.slice(head, length))
-        blocks.append(sink.getvalue().to_pybytes())
-    columns = [pa.array(targets[heads], pa.int32()), pa.array(blocks, pa.binary())]
-    return pa.record_batch(columns, ["target", "block"])
-
-
-def unpack_blocks(batches: Iterable[pa.RecordBatch]) -> pa.Table | None:
-    """All rows in the blocks that one task was sent; None if there are none."""
-    options = pa.ipc.IpcReadOptions(use_threads=False)
-    blocks = (block.as_buffer() for batch in batches for block in batch["block"])
-    parts = [pa.ipc.open_stream(block, options=options).read_next_batch() for block in blocks]
-    return pa.Table.from_batches(parts) if parts else None

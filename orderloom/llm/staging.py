@@ -11,7 +11,11 @@ from orderloom.sources.files import Files
 
 Stage = Callable[[DataFrame], DataFrame]
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_WRITING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Batches for Python are held outside the heap, by both sides and several at a time.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "12m",
+}
 
 # Intermediate tables are mostly hashes, on which dictionaries and thorough compression are wasted.
 _QUICK_PARQUET = {
@@ -33,15 +37,20 @@ def stored(frame: DataFrame, folder: str | None = None) -> DataFrame:
     """
     spark = frame.sparkSession
     folder = folder or new_location(spark)
-    earlier = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    earlier = {name: spark.conf.get(name) for name in _WHILE_WRITING}
+    _configure(spark, _WHILE_WRITING)
     try:
         frame.write.options(**_QUICK_PARQUET).parquet(folder)
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, earlier)
+        _configure(spark, earlier)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def _configure(spark: SparkSession, settings: dict[str, str]) -> None:
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+
+
 @contextmanager
 def scratch(spark: SparkSession) -> Iterator[Stage]:
     """Gives a function like `stored`, whose tables last only until the context ends."""

@@ -10,7 +10,7 @@ A passage so common that it would overfill a group all alone is a deep node in t
 Its first document is found by an aggregate, and its leaves are never shuffled.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from math import ceil
@@ -24,14 +24,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import as_binaries, bounds_of, covered, list_sums, mix, owners, runs
-from orderloom.llm.batches import BLOCKS, pack_blocks, portions, unpack_blocks
+from orderloom.llm.batches import portions
 from orderloom.llm.documents import doc_key, whole_text
+from orderloom.llm.exchange import Batches, Exchange, unpack
 from orderloom.llm.staging import Stage, scratch, shuffle_partitions, stored
 from orderloom.llm.suffix_trees import TreeTop, earliest_sharers, extended
 from orderloom.llm.words import Words
 
-Batches = Iterable[pa.RecordBatch]
-
 # The top of the tree goes to every task, so it holds no more prefixes than this. In a corpus with
 # more crowded prefixes, all prefixes start out longer instead.
 MAX_TOP_PREFIXES = 1 << 20
@@ -41,7 +40,6 @@ _PREFIXES_PER_GROUP = 16
 _PROBES_PER_PREFIX = 16
 
 _MIN_GROUPS_PER_WAVE = 8
-_BUFFERED_SUFFIXES = 250_000
 _KEY = ["doc_id", "text_hash"]
 
 
@@ -79,17 +77,10 @@ def maximal_repeats(
     texts = _texts(docs).where("doc_id is not null")
     with scratch(docs.sparkSession) as stage:
         layout = _plan(texts, min_words, group_suffixes, waves, stage)
-        found = [
-            stage(
-                texts.mapInArrow(partial(_send_suffixes, layout, wave), BLOCKS)
-                .repartitionById(layout.groups_per_wave, "target")
-                .mapInArrow(partial(_search_group, layout), BLOCKS)
-            )
-            for wave in range(layout.waves)
-        ]
+        found = [stage(_search_wave(texts, layout, wave)) for wave in range(layout.waves)]
         if layout.has_deep_top:
             found.append(_search_top(texts, layout))
-        by_document = reduce(DataFrame.union, found).repartitionById(layout.buckets, "target")
+        by_document = layout.buckets.deliver(reduce(DataFrame.union, found))
         schema = "doc_id long, text_hash long, first_doc_id long, start int, last int"
         length = (F.col("last") - F.col("start") + min_words).alias("n_words")
         chained = by_document.mapInArrow(_chain_bucket, schema)
@@ -102,13 +93,13 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Layout:
-    """How suffixes are divided into groups, and what is found in them into buckets by document."""
+    """How a wave's suffixes are divided into groups, and the findings into buckets by document."""
 
     top: TreeTop
     has_deep_top: bool
     waves: int
-    groups_per_wave: int
-    buckets: int
+    groups: Exchange
+    buckets: Exchange
 
 
 class _Suffixes:
@@ -151,9 +142,8 @@ def _plan(texts: DataFrame, depth: int, group_suffixes: int, waves: int, stage:
     waves = min(waves, ceil(groups / _MIN_GROUPS_PER_WAVE))
     tasks = shuffle_partitions(texts.sparkSession)
     # What is found for a suffix takes a quarter of the suffix's own room.
-    buckets = max(tasks, ceil(groups / 4))
-    has_deep_top = bool(crowded_at.get(depth))
-    return _Layout(top, has_deep_top, waves, max(tasks, ceil(groups / waves)), buckets)
+    exchanges = (Exchange(max(tasks, ceil(groups / part))) for part in (waves, 4))
+    return _Layout(top, bool(crowded_at.get(depth)), waves, *exchanges)
 
 
 def _probe(depth: int, stride: int, batches: Batches) -> Batches:
@@ -169,36 +159,29 @@ def _probe(depth: int, stride: int, batches: Batches) -> Batches:
         yield pa.record_batch({"length": lengths, "prefix": prefixes[1:].ravel()})
 
 
-def _send_suffixes(layout: _Layout, wave: int, batches: Batches) -> Batches:
-    """Blocks of spelled suffixes for the groups of one wave."""
-    depth, width = layout.top.depth, layout.groups_per_wave
-    waiting: list[pa.RecordBatch] = []
-    for suffixes in _suffixes(batches, depth):
-        prefixes, in_top = layout.top.prefixes(suffixes.hashes, suffixes.starts)
-        groups = ((prefixes & 0xFFFFFFFF) * (width * layout.waves) >> 32) - wave * width
-        groups[in_top] = -1
-        chosen = np.flatnonzero((groups >= 0) & (groups < width))
-        starts = suffixes.starts[chosen]
-        labels = suffixes.words.spelled(starts, starts + depth)
-        rows = suffixes.places(chosen).append_column("label", labels)
-        waiting.append(rows.append_column("target", pa.array(groups[chosen])))
-        if sum(map(len, waiting)) >= _BUFFERED_SUFFIXES:
-            yield _by_target(pa.concat_batches(waiting))
-            waiting = []
-    if waiting:
-        yield _by_target(pa.concat_batches(waiting))
+def _search_wave(texts: DataFrame, layout: _Layout, wave: int) -> DataFrame:
+    """Blocks with the leaves of the deep nodes in the groups of one wave."""
+    depth, width = layout.top.depth, layout.groups.targets
 
+    def addressed(batches: Batches) -> Batches:
+        for suffixes in _suffixes(batches, depth):
+            prefixes, in_top = layout.top.prefixes(suffixes.hashes, suffixes.starts)
+            groups = ((prefixes & 0xFFFFFFFF) * (width * layout.waves) >> 32) - wave * width
+            groups[in_top] = -1
+            chosen = np.flatnonzero((groups >= 0) & (groups < width))
+            starts = suffixes.starts[chosen]
+            labels = suffixes.words.spelled(starts, starts + depth)
+            rows = suffixes.places(chosen).append_column("label", labels)
+            yield rows.append_column("target", pa.array(groups[chosen], pa.int32()))
 
-def _by_target(rows: pa.RecordBatch) -> pa.RecordBatch:
-    rows = rows.sort_by("target")
-    return pack_blocks(rows.drop_columns("target"), rows["target"].to_numpy())
-
+    def search(batches: Batches) -> Batches:
+        if parts := list(unpack(batches)):
+            places = pa.concat_batches([part.select([*_KEY, "start"]) for part in parts])
+            labels = pa.chunked_array([part["label"] for part in parts])
+            earliest = earliest_sharers(labels, places["doc_id"].to_numpy())
+            yield _findings(layout, places, earliest)
 
-def _search_group(layout: _Layout, batches: Batches) -> Batches:
-    if (suffixes := unpack_blocks(batches)) is not None:
-        earliest = earliest_sharers(suffixes["label"], suffixes["doc_id"].to_numpy())
-        places = pa.concat_batches(suffixes.drop_columns("label").to_batches())
-        yield _report(layout, places, earliest)
+    return layout.buckets.pack(layout.groups.deliver(layout.groups.pack(texts, addressed)), search)
 
 
 def _search_top(texts: DataFrame, layout: _Layout) -> DataFrame:
@@ -219,23 +202,23 @@ def _search_top(texts: DataFrame, layout: _Layout) -> DataFrame:
 
     def report(batches: Batches) -> Batches:
         for places, nodes in leaves(batches):
-            yield _report(layout, places, first_of.loc[nodes].to_numpy())
+            yield _findings(layout, places, first_of.loc[nodes].to_numpy())
 
-    return texts.mapInArrow(report, BLOCKS)
+    return layout.buckets.pack(texts, report)
 
 
-def _report(layout: _Layout, places: pa.RecordBatch, earliest: np.ndarray) -> pa.RecordBatch:
-    """Blocks, by document, of the leaves that share their deep node with an earlier document."""
+def _findings(layout: _Layout, places: pa.RecordBatch, earliest: np.ndarray) -> pa.RecordBatch:
+    """The leaves that share their deep node with an earlier document, addressed by their own."""
     leaves = places.add_column(2, "first_doc_id", pa.array(earliest))
     leaves = leaves.filter(earliest < places["doc_id"].to_numpy())
     spans = _chained(leaves.append_column("last", leaves["start"]))
     ids, hashes = (spans[name].to_numpy().view(np.uint64) for name in _KEY)
-    return _by_target(spans.append_column("target", pa.array(mix(ids + hashes) % layout.buckets)))
+    return spans.append_column("target", pa.array(mix(ids + hashes) % layout.buckets.targets))
 
 
 def _chain_bucket(batches: Batches) -> Batches:
-    if (spans := unpack_blocks(batches)) is not None:
-        yield _chained(pa.concat_batches(spans.to_batches()))
+    if spans := list(unpack(batches)):
+        yield _chained(pa.concat_batches(spans).drop_columns("target"))
 
 
 def _chained(spans: pa.RecordBatch) -> pa.RecordBatch:

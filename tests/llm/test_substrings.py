@@ -2,7 +2,7 @@
 
 import pytest
 
-from orderloom.llm import queries, substrings
+from orderloom.llm import exchange, queries, substrings
 from tests.llm.corpus import Doc, Writer, by_sql, cluttered, frame, odd_docs, words_of
 from tests.support.compare import assert_same_rows, tuples
 
@@ -50,6 +50,13 @@ def test_tiny_groups_waves_and_a_tiny_top_change_nothing(spark, monkeypatch, wid
     assert_same_rows(found.drop("repeats"), by_brute_force(docs, width))
 
 
+def test_several_hops_change_nothing(spark, monkeypatch):
+    monkeypatch.setattr(exchange, "FAN_OUT", 3)
+    docs = copied_passages()
+    found = substrings.remove_repeats(frame(spark, docs), group_suffixes=100, waves=1)
+    assert_same_rows(found.drop("repeats"), by_brute_force(docs, 13))
+
+
 def test_repeats_are_maximal_and_name_their_first_document(spark):
     writer = Writer(2)
     one, other = writer.text(70), writer.text(13)
