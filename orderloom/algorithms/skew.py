@@ -24,7 +24,7 @@ MAX_SLICES = 8192
 PROBES_PER_SLICE = 8
 
 # So many bare 64-bit hashes take the room of one ordinary row in a broadcast.
-HASHES_PER_ROW = 16
+HASHES_PER_ROW = 4
 
 
 def _setting(spark: SparkSession, name: str) -> int:
