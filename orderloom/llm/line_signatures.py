@@ -7,17 +7,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.rows import bind, named
-from orderloom.llm.documents import in_corpus_order
+from orderloom.llm.documents import WORD, in_corpus_order
 from orderloom.llm.packing import blocks_for
 
 # A token is a word's level of frequency followed by so many bits of its hash.
 _HASH_BITS = 56
-_LEVELS_PER_DOUBLING = 2
+LEVELS_PER_DOUBLING = 2
 _BUCKET_GROUPS = 64
 
 # The bitmap says little about long lines. They must share one more prefix word per so many words.
 _WORDS_PER_WITNESS = 96
-_MAX_WITNESSES = 4
+MAX_WITNESSES = 4
 
 
 @dataclass(frozen=True)
@@ -25,12 +25,15 @@ class LineSimilarity:
     """Lines match from the Jaccard similarity `threshold` on. The rest changes no verdict.
 
     Words are counted in `rarity_buckets` hash buckets, and every task gets one byte per bucket.
-    The prefix words are joined in `waves` parts, only one of which is on disk at a time.
+    The prefix words are joined in `waves` parts, only one of which is on disk at a time. With
+    `native`, the words too are counted and ordered by built-in functions, so no Python runs on the
+    executors; that takes nearly half as much time again.
     """
 
     threshold: float = 0.8
     rarity_buckets: int = 1 << 20
     waves: int = 2
+    native: bool = False
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1 or self.waves < 1 or self.rarity_buckets.bit_count() != 1:
@@ -52,7 +55,7 @@ class LineSimilarity:
 
     def witnesses(self, size: Column) -> Column:
         """How many prefix words a line of this size must share with any longer match."""
-        wanted = F.least(blocks_for(size, _WORDS_PER_WITNESS), F.lit(_MAX_WITNESSES))
+        wanted = F.least(blocks_for(size, _WORDS_PER_WITNESS), F.lit(MAX_WITNESSES))
         return F.least(wanted, _share(size, self._ratio))
 
     def prefix_length(self, size: Column) -> Column:
@@ -85,8 +88,21 @@ class LineSimilarity:
         return _share(size + other_size, self._ratio / (1 + self._ratio))
 
 
+def lines_of(texts: DataFrame, measure: Column) -> DataFrame:
+    """Each line that has words: its id `line`, place, 128-bit hash and a measure of its `text`."""
+    identity = named(
+        line=F.monotonically_increasing_id(),
+        place=in_corpus_order("line_no"),
+        high=F.xxhash64("text"),
+        low=F.xxhash64(F.lit(1), "text"),
+    )
+    lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
+    has_word = (F.ascii("text") > ord(" ")) | F.col("text").rlike(WORD)
+    return lines.where(has_word).select(*identity, measure)
+
+
 def signed_lines(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each line that has words: its id `line`, place, 128-bit hash, size, prefix and bitmap.
+    """The `lines_of` some texts with their size in distinct words, prefix and bitmap.
 
     A word flips one of the bitmap's 128 bits. `upper` is one half, and `both` the XOR of the two.
     """
@@ -113,14 +129,8 @@ def signed_lines(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     )
     hashes = F.array_distinct(F.transform(F.split("text", " "), lambda word: F.xxhash64(word)))
     words = F.array_remove(hashes, F.xxhash64(F.lit(""))).alias("words")
-    content = named(high=F.xxhash64("text"), low=F.xxhash64(F.lit(1), "text"))
-    lines = F.posexplode(F.split(_spaced(F.col("text")), "\n")).alias("line_no", "text")
-    return (
-        texts.select("doc", lines)
-        .where(F.ltrim("text") != "")
-        .select(in_corpus_order("line_no").alias("place"), *content, words)
-        .select(F.monotonically_increasing_id().alias("line"), "place", "high", "low", *signature)
-    )
+    lines = lines_of(texts.withColumn("text", _spaced(F.col("text"))), words)
+    return lines.select("*", *signature).drop("words")
 
 
 def postings_of(signed: DataFrame) -> DataFrame:
@@ -143,7 +153,7 @@ def _frequency_levels(texts: DataFrame, buckets: int) -> Column:
     """An array with a byte per bucket, which grows with the logarithm of its words' frequency."""
     words = F.split(F.regexp_replace("text", r"[\t\n\x0B\f\r]", " "), " ")
     bucket = F.xxhash64("word").bitwiseAND(buckets - 1).alias("bucket")
-    level = F.floor(F.log2("count") * _LEVELS_PER_DOUBLING)
+    level = F.floor(F.log2("count") * LEVELS_PER_DOUBLING)
     groups = (
         texts.select(F.explode(words).alias("word"))
         .groupBy(bucket)

@@ -3,7 +3,8 @@
 A line is the set of its words, ordered from rare to common. Two similar lines must share a word in
 their short prefixes (Xiao et al., 2008), so only those words are joined, and most meetings end at
 the length filter, the positional filter or a bitmap of the words (Sandes et al., 2020). The Jaccard
-similarity of the rest is computed from the words themselves. Only built-in functions are used.
+similarity of the rest is computed from the words themselves. Filters and joins are built-in
+functions; the lines' signatures come from `line_arrays` or, natively, from `line_signatures`.
 
 One earlier match is enough to remove a line, which keeps groups of similar lines from costing all
 their pairs. Equal lines are merged beforehand. Semi joins, which stop at the first partner, discard
@@ -19,8 +20,9 @@ from pyspark.sql import functions as F
 from orderloom.algorithms.running import before, running
 from orderloom.algorithms.skew import hot_groups, prefilter, salted_join, small_side_join, without
 from orderloom.functions.rows import bind, named
+from orderloom.llm import line_arrays, line_signatures
 from orderloom.llm.documents import doc_key, whole_text
-from orderloom.llm.line_signatures import LineSimilarity, postings_of, signed_lines
+from orderloom.llm.line_signatures import LineSimilarity, postings_of
 from orderloom.llm.staging import Stage, scratch, stored
 from orderloom.session import checkpoint
 
@@ -64,7 +66,8 @@ def later_matches(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()
     row is the same document, not a later one, and may list its lines again.
     """
     texts = docs.select(doc_key(), whole_text())
-    signed = checkpoint(signed_lines(texts, similarity))
+    signer = line_signatures if similarity.native else line_arrays
+    signed = checkpoint(signer.signed_lines(texts, similarity))
     with scratch(docs.sparkSession) as stage:
         copies = stage(_later_copies(signed))
         postings = _promising_postings(without(signed, copies.select("line")), similarity, stage)

@@ -95,11 +95,15 @@ class Bags(NamedTuple):
     elements: np.ndarray
     counts: np.ndarray
 
+    @staticmethod
+    def shortened(hashes: np.ndarray) -> np.ndarray:
+        """Hashes as elements, which leave room for a text's number so that one sort serves all."""
+        return hashes >> PORTION_ROW_BITS
+
     @classmethod
     def of(cls, hashes: np.ndarray, per_text: np.ndarray) -> "Bags":
-        """Count hashes, shortened so that one sort serves all texts."""
         bits = 64 - PORTION_ROW_BITS
-        keys = np.sort(owners(per_text).view(np.uint64) << bits | hashes >> PORTION_ROW_BITS)
+        keys = np.sort(owners(per_text).view(np.uint64) << bits | cls.shortened(hashes))
         heads, counts = runs(keys)
         bounds = np.searchsorted(heads, bounds_of(per_text))
         return cls(bounds, keys[heads] & ((1 << bits) - 1), counts)

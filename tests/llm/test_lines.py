@@ -4,8 +4,8 @@ from fractions import Fraction
 
 import pytest
 
-from orderloom.llm import queries
-from orderloom.llm.documents import read_corpus_table
+from orderloom.llm import line_arrays, line_signatures, queries
+from orderloom.llm.documents import doc_key, read_corpus_table
 from orderloom.llm.line_signatures import LineSimilarity
 from orderloom.llm.lines import remove_similar_lines
 from tests.llm.corpus import Doc, Writer, cluttered, frame, odd_docs, words_of
@@ -50,9 +50,12 @@ def shown(found):
     return found.select("doc_id", "n_lines", "removed.line_no", "text")
 
 
-@pytest.mark.parametrize("threshold", ["0.8", "0.5", "1"])
-def test_exactly_the_lines_with_an_earlier_match_go(spark, threshold):
-    docs, similarity = variations(threshold), LineSimilarity(float(threshold), FEW_BUCKETS)
+@pytest.mark.parametrize(
+    ("threshold", "native"), [("0.8", False), ("0.8", True), ("0.5", False), ("1", False)]
+)
+def test_exactly_the_lines_with_an_earlier_match_go(spark, threshold, native):
+    docs = variations(threshold)
+    similarity = LineSimilarity(float(threshold), FEW_BUCKETS, native=native)
     found = remove_similar_lines(frame(spark, docs), similarity)
     assert_same_rows(shown(found), by_brute_force(docs, Fraction(threshold)))
     words = {doc.doc_id: [set(line.split()) for line in doc.text.split("\n")] for doc in docs}
@@ -62,6 +65,13 @@ def test_exactly_the_lines_with_an_earlier_match_go(spark, threshold):
             assert similar(words[doc_id][number], words[match[0]][match[1]], Fraction(threshold))
 
 
+@pytest.mark.parametrize("signer", [line_arrays, line_signatures])
+def test_the_rarest_word_of_a_line_comes_first(spark, signer):
+    docs = frame(spark, [Doc(number, f"a b c d e f g h i {number}") for number in range(100)])
+    signed = signer.signed_lines(docs.select(doc_key(), "text"), LineSimilarity())
+    assert len({row.prefix[0] for row in signed.collect()}) == 100
+
+
 @pytest.mark.usefixtures("as_if_huge")
 def test_split_groups_and_a_useless_rarity_order_change_nothing(spark):
     docs = variations(8)
@@ -69,9 +79,10 @@ def test_split_groups_and_a_useless_rarity_order_change_nothing(spark):
     assert_same_rows(shown(found), by_brute_force(docs, Fraction(4, 5)))
 
 
-def test_on_odd_rows(spark):
-    docs = odd_docs()
-    found = remove_similar_lines(cluttered(frame(spark, docs)), LineSimilarity(0.8, FEW_BUCKETS))
+@pytest.mark.parametrize("native", [False, True])
+def test_on_odd_rows(spark, native):
+    docs, similarity = odd_docs(), LineSimilarity(0.8, FEW_BUCKETS, native=native)
+    found = remove_similar_lines(cluttered(frame(spark, docs)), similarity)
     assert found.count() == len(docs)
     assert_same_rows(shown(found).distinct(), by_brute_force(set(docs), Fraction(4, 5)))
 
