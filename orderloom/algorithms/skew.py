@@ -4,6 +4,7 @@ A thin random probe of the rows shows which keys are hot. It only decides how wo
 every row is processed, and no result depends on what the probe happened to pick.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -90,16 +91,14 @@ def salted_join(
     if not hot:
         return facts.join(dimension, keys, how)
 
-    listed = ", ".join(f"({row.group}L, {row.slices}L)" for row in hot)
-    widths = F.broadcast(facts.sparkSession.sql(f"VALUES {listed} AS hot(_group, _salts)"))
-
-    def with_salt(frame: DataFrame, salt: Column) -> DataFrame:
-        marked = frame.withColumn("_group", group).join(widths, "_group", "left")
-        return marked.select(*frame.columns, salt.alias("_salt"))
-
-    salts = F.coalesce("_salts", F.lit(1))
-    dealt = with_salt(facts, F.pmod(F.xxhash64(*facts.columns), salts))
-    repeated = with_salt(dimension, F.explode(F.sequence(F.lit(0), salts - 1)))
+    # Salts come in powers of two, so a few set lookups find a key's number, without a further join.
+    by_width = defaultdict(list)
+    for row in hot:
+        by_width[1 << (row.slices - 1).bit_length()].append(row.group)
+    widths = (F.when(group.isin(groups), width) for width, groups in by_width.items())
+    salts = F.coalesce(*widths, F.lit(1)).cast("long")
+    dealt = facts.withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), salts))
+    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
