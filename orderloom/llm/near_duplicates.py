@@ -41,6 +41,8 @@ from orderloom.llm.staging import Stage, scratch, stored
 # Sums of weights are rounded, and a pair exactly at the threshold must not be lost to that.
 _ROUNDING = 1e-9
 _DISTANCE_LEVELS = 8
+# A pair brings two whole texts with it, and so weighs as much as many ordinary rows.
+_PAIR_COST = 16
 
 # The size of long signatures and bitmaps, and by how many standard deviations an estimate may miss.
 _SKETCH_BITS = 2048
@@ -191,8 +193,8 @@ class _Linker:
         pairs = self._stage(pairs.select("node", "partner").distinct())
         texts = self._texts.join(self._components, "node")
         partners = texts.select("node", "text", "component").toDF("partner", "other", "opposite")
-        both = salted_join(pairs, texts, ["node"])
-        both = salted_join(both, partners, ["partner"], keys_like=pairs)
+        both = salted_join(pairs, texts, ["node"], row_cost=_PAIR_COST)
+        both = salted_join(both, partners, ["partner"], keys_like=pairs, row_cost=_PAIR_COST)
         ends = named(low=F.least("component", "opposite"), high=F.greatest("component", "opposite"))
         links = both.select("text", "other", *ends).mapInArrow(
             self._similarity.verify, "low long, high long"
