@@ -37,6 +37,10 @@ class Exchange:
             spans.insert(0, spans[0] * min(FAN_OUT, -(-self.targets // (spans[0] * FAN_OUT))))
         return spans
 
+    @property
+    def hops(self) -> int:
+        return len(self._spans)
+
     def pack(self, source: DataFrame, rows_of: Callable[[Batches], Batches]) -> DataFrame:
         """Blocks of the rows that a function makes of each partition of `source`."""
         return source.mapInArrow(lambda batches: _packed(self._spans[0], rows_of(batches)), _BLOCKS)

@@ -70,7 +70,8 @@ def maximal_repeats(
     neither smaller nor larger than another: such a row loses nothing and causes no loss.
 
     A group holds about `group_suffixes` suffixes. The groups are built in up to `waves` passes over
-    the texts, and only one wave's suffixes are on disk at a time. Neither changes the result.
+    the texts, and only one wave's suffixes are on disk at a time. A corpus so large that they take
+    several hops gets that many times the waves. Neither parameter changes the result.
     """
     if min(min_words, group_suffixes, waves) < 1:
         raise ValueError("min_words, group_suffixes and waves must be positive")
@@ -140,6 +141,7 @@ def _plan(texts: DataFrame, depth: int, group_suffixes: int, waves: int, stage:
 
     groups = max((probes for _, probes, _ in levels), default=1) * stride / group_suffixes
     waves = min(waves, ceil(groups / _MIN_GROUPS_PER_WAVE))
+    waves *= Exchange(ceil(groups / waves)).hops
     tasks = shuffle_partitions(texts.sparkSession)
     # What is found for a suffix takes a quarter of the suffix's own room.
     exchanges = (Exchange(max(tasks, ceil(groups / part))) for part in (waves, 4))
