@@ -37,7 +37,7 @@ def settle_payments(
 
     def step(batch: DataFrame) -> list[Change]:
         sweep_keys(store, clock(now))
-        return payment_changes(store, batch, read_draws(), policy, clock(now), is_small=True)
+        return payment_changes(store, batch, read_draws(), policy, clock(now), mostly_new=True)
 
     feed(store, "payments", payment_input(records), step, options)
 
