@@ -1,7 +1,10 @@
 """When two lines are similar, and the small signature of a line that rules most partners out."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,11 +12,20 @@ from pyspark.sql import functions as F
 from orderloom.functions.rows import bind, named
 from orderloom.llm.documents import WORD, in_corpus_order
 from orderloom.llm.packing import blocks_for
+from orderloom.llm.staging import configured
+from orderloom.session import checkpoint
 
 # A token is a word's level of frequency followed by so many bits of its hash.
 _HASH_BITS = 56
 LEVELS_PER_DOUBLING = 2
-_BUCKET_GROUPS = 64
+
+# Spark aggregates fastest while the groups fit a first-level table, of 2 ** 10 to 2 ** 20 rows here.
+_TABLE_BITS_SETTING = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
+_COLUMNAR_TABLE_SETTING = "spark.sql.codegen.aggregate.map.vectorized.enable"
+_MIN_TABLE_BITS, _MAX_TABLE_BITS = 10, 20
+
+_UNROLLED_WORDS = 64
+_OTHER_SPACES = "\t\x0b\f\r"
 
 # The bitmap says little about long lines. They must share one more prefix word per so many words.
 _WORDS_PER_WITNESS = 96
@@ -31,9 +43,9 @@ class LineSimilarity:
     """
 
     threshold: float = 0.8
-    rarity_buckets: int = 1 << 20
+    rarity_buckets: int = 1 << 18
     waves: int = 2
-    native: bool = False
+    native: bool = True
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1 or self.waves < 1 or self.rarity_buckets.bit_count() != 1:
@@ -110,27 +122,25 @@ def signed_lines(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     nothing, one = F.lit(0).cast("long"), F.lit(1).cast("long")
 
     def token(word: Column) -> Column:
-        level = levels[word.bitwiseAND(similarity.rarity_buckets - 1)].cast("long")
+        level = F.col("levels")[word.bitwiseAND(similarity.rarity_buckets - 1)].cast("long")
         hashed = F.shiftrightunsigned(word, 64 - _HASH_BITS)
         # An array that cannot hold nulls is sorted as plain numbers.
         return F.coalesce(F.shiftleft(level, _HASH_BITS).bitwiseOR(hashed), nothing)
 
-    def flipped(bits: Column, word: Column, bit: Column) -> Column:
-        return bits.bitwiseXOR(F.call_function("shiftleft", bit, word.bitwiseAND(63).cast("int")))
+    def placed(bit: Column, word: Column) -> Column:
+        return F.call_function("shiftleft", bit, word.bitwiseAND(63).cast("int"))
 
     rarest_first = F.sort_array(F.transform("words", token))
     signature = named(
         size=size,
         prefix=F.slice(rarest_first, 1, similarity.prefix_length(size)),
-        both=F.aggregate("words", nothing, lambda bits, word: flipped(bits, word, one)),
-        upper=F.aggregate(
-            "words", nothing, lambda bits, word: flipped(bits, word, F.shiftrightunsigned(word, 63))
-        ),
+        both=_xor_of_words(lambda word: placed(one, word)),
+        upper=_xor_of_words(lambda word: placed(F.shiftrightunsigned(word, 63), word)),
     )
     hashes = F.array_distinct(F.transform(F.split("text", " "), lambda word: F.xxhash64(word)))
     words = F.array_remove(hashes, F.xxhash64(F.lit(""))).alias("words")
     lines = lines_of(texts.withColumn("text", _spaced(F.col("text"))), words)
-    return lines.select("*", *signature).drop("words")
+    return lines.withColumn("levels", levels).select("*", *signature).drop("words", "levels")
 
 
 def postings_of(signed: DataFrame) -> DataFrame:
@@ -144,25 +154,42 @@ def _share(size: Column, ratio: Fraction) -> Column:
     return blocks_for(size.cast("long") * ratio.numerator, ratio.denominator)
 
 
+def _xor_of_words(bits_of: Callable[[Column], Column]) -> Column:
+    """The XOR of `bits_of` each of the `words`.
+
+    Spark compiles plain expressions but interprets lambdas, so the first words get a term each.
+    """
+    nothing = F.lit(0).cast("long")
+    first = (F.coalesce(bits_of(F.get("words", at)), nothing) for at in range(_UNROLLED_WORDS))
+    others = F.slice("words", _UNROLLED_WORDS + 1, F.size("words"))
+    rest = F.aggregate(others, nothing, lambda bits, word: bits.bitwiseXOR(bits_of(word)))
+    return reduce(lambda bits, term: bits.bitwiseXOR(term), first, rest)
+
+
 def _spaced(text: Column) -> Column:
     """A text whose words are apart by spaces or line feeds; one plain character splits fastest."""
-    return F.regexp_replace(text, r"[\t\x0B\f\r]", " ")
+    has_others = reduce(or_, (text.contains(space) for space in _OTHER_SPACES))
+    return F.when(has_others, F.regexp_replace(text, f"[{_OTHER_SPACES}]", " ")).otherwise(text)
 
 
 def _frequency_levels(texts: DataFrame, buckets: int) -> Column:
-    """An array with a byte per bucket, which grows with the logarithm of its words' frequency."""
-    words = F.split(F.regexp_replace("text", r"[\t\n\x0B\f\r]", " "), " ")
+    """An array with a byte per bucket, which grows with the logarithm of its words' frequency.
+
+    It is a subquery, whose value reaches the tasks packed. A literal would hold an object per byte.
+    """
+    spark = texts.sparkSession
+    words = F.split(F.replace(_spaced(F.col("text")), F.lit("\n"), F.lit(" ")), " ")
     bucket = F.xxhash64("word").bitwiseAND(buckets - 1).alias("bucket")
     level = F.floor(F.log2("count") * LEVELS_PER_DOUBLING)
-    groups = (
+    entries = F.sort_array(F.collect_list(F.col("bucket") * 256 + level))
+    levels = (
         texts.select(F.explode(words).alias("word"))
         .groupBy(bucket)
         .count()
-        .groupBy(F.col("bucket") % _BUCKET_GROUPS)
-        .agg(F.collect_list(F.col("bucket") * 256 + level))
+        .join(spark.range(buckets).toDF("bucket"), "bucket", "right")
+        .fillna(1)
+        .agg(F.transform(entries, lambda entry: (entry % 256).cast("tinyint")))
     )
-    levels = bytearray(buckets)
-    for _, entries in groups.collect():
-        for entry in entries:
-            levels[entry // 256] = entry % 256
-    return F.from_json(F.lit(str(list(levels))), "array<tinyint>")
+    table_bits = min(max(buckets.bit_length() - 1, _MIN_TABLE_BITS), _MAX_TABLE_BITS)
+    with configured(spark, {_TABLE_BITS_SETTING: str(table_bits), _COLUMNAR_TABLE_SETTING: "true"}):
+        return checkpoint(levels).scalar()

@@ -51,7 +51,7 @@ def remove_similar_lines(
 
     return (
         docs.select(doc_key(), whole_text())
-        .join(per_doc, "doc", "left")
+        .join(per_doc.hint("shuffle_hash"), "doc", "left")
         .withColumn("removed", F.coalesce("removed", F.array()))
         .select("doc.doc_id", "removed", bind(F.split("text", "\n"), left_of).alias("left"))
         .select("doc_id", "left.n_lines", "removed", "left.text")

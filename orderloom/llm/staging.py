@@ -37,13 +37,20 @@ def stored(frame: DataFrame, folder: str | None = None) -> DataFrame:
     """
     spark = frame.sparkSession
     folder = folder or new_location(spark)
-    earlier = {name: spark.conf.get(name) for name in _WHILE_WRITING}
-    _configure(spark, _WHILE_WRITING)
-    try:
+    with configured(spark, _WHILE_WRITING):
         frame.write.options(**_QUICK_PARQUET).parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """A context in which the session has other `settings`."""
+    earlier = {name: spark.conf.get(name) for name in settings}
+    _configure(spark, settings)
+    try:
+        yield
     finally:
         _configure(spark, earlier)
-    return spark.read.schema(frame.schema).parquet(folder)
 
 
 def _configure(spark: SparkSession, settings: dict[str, str]) -> None:
