@@ -9,7 +9,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.rows import bind, named
+from orderloom.functions.rows import named
 from orderloom.llm.documents import WORD, in_corpus_order
 from orderloom.llm.packing import blocks_for
 from orderloom.llm.staging import configured
@@ -19,7 +19,7 @@ from orderloom.session import checkpoint
 _HASH_BITS = 56
 LEVELS_PER_DOUBLING = 2
 
-# Spark aggregates fastest while the groups fit a first-level table, of 2 ** 10 to 2 ** 20 rows here.
+# Spark aggregates fastest while the groups fit a first-level table, which these settings shape.
 _TABLE_BITS_SETTING = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
 _COLUMNAR_TABLE_SETTING = "spark.sql.codegen.aggregate.map.vectorized.enable"
 _MIN_TABLE_BITS, _MAX_TABLE_BITS = 10, 20
@@ -45,7 +45,7 @@ class LineSimilarity:
     threshold: float = 0.8
     rarity_buckets: int = 1 << 20
     waves: int = 2
-    native: bool = True
+    native: bool = False
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1 or self.waves < 1 or self.rarity_buckets.bit_count() != 1:
@@ -55,16 +55,6 @@ class LineSimilarity:
     def _ratio(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(10**6)
 
-    def holds(self, one: Column, other: Column) -> Column:
-        """Whether the texts of two lines are similar."""
-
-        def compared(words: Column) -> Column:
-            shared = F.size(F.array_intersect(words[0], words[1]))
-            return shared >= _share(F.size(F.array_union(words[0], words[1])), self._ratio)
-
-        both = (F.array_remove(F.split(_spaced(text), " "), "") for text in (one, other))
-        return bind(F.array(*both), compared)
-
     def witnesses(self, size: Column) -> Column:
         """How many prefix words a line of this size must share with any longer match."""
         wanted = F.least(blocks_for(size, _WORDS_PER_WITNESS), F.lit(MAX_WITNESSES))
@@ -75,7 +65,7 @@ class LineSimilarity:
 
     def in_head(self, size: Column, behind: Column) -> Column:
         """Whether a word with so many `behind` it can be a witness for a longer match."""
-        return behind + self.witnesses(size) >= self._overlap(size, size)
+        return behind + self.witnesses(size) >= self.overlap(size, size)
 
     def may_match(self, x: str, y: str) -> Column:
         """Whether the postings so aliased pass the length, bitmap and positional filters."""
@@ -84,7 +74,7 @@ class LineSimilarity:
             return F.col(f"{x}.{name}").cast("long"), F.col(f"{y}.{name}").cast("long")
 
         sizes, tokens, lines = map(pair, ("size", "token", "line"))
-        shorter, overlap = F.least(*sizes), self._overlap(*sizes)
+        shorter, overlap = F.least(*sizes), self.overlap(*sizes)
         upper, both = (one.bitwiseXOR(other) for one, other in map(pair, ("upper", "both")))
         differing = F.bit_count(upper) + F.bit_count(upper.bitwiseXOR(both))
         return (
@@ -95,8 +85,8 @@ class LineSimilarity:
             & (lines[0] != lines[1])
         )
 
-    def _overlap(self, size: Column, other_size: Column) -> Column:
-        """How many words similar lines of these sizes share at least."""
+    def overlap(self, size: Column, other_size: Column) -> Column:
+        """Lines of these sizes are similar exactly if they share so many words or more."""
         return _share(size + other_size, self._ratio / (1 + self._ratio))
 
 
@@ -149,6 +139,12 @@ def postings_of(signed: DataFrame) -> DataFrame:
     return placed.selectExpr("line", "token", "both", "upper", "size", "size - at - 1 as behind")
 
 
+def shared_words(one: Column, other: Column) -> Column:
+    """How many distinct words the texts of two lines have in common."""
+    words = (F.split(_spaced(text), " ") for text in (one, other))
+    return F.size(F.array_remove(F.array_intersect(*words), ""))
+
+
 def _share(size: Column, ratio: Fraction) -> Column:
     """`size` times `ratio`, rounded up."""
     return blocks_for(size.cast("long") * ratio.numerator, ratio.denominator)
@@ -179,14 +175,14 @@ def _frequency_levels(texts: DataFrame, buckets: int) -> Column:
     """
     spark = texts.sparkSession
     words = F.split(F.replace(_spaced(F.col("text")), F.lit("\n"), F.lit(" ")), " ")
-    bucket = F.xxhash64("word").bitwiseAND(buckets - 1).alias("bucket")
+    bucket = F.xxhash64("word").bitwiseAND(buckets - 1).cast("int").alias("bucket")
     level = F.floor(F.log2("count") * LEVELS_PER_DOUBLING)
-    entries = F.sort_array(F.collect_list(F.col("bucket") * 256 + level))
+    entries = F.sort_array(F.collect_list(F.col("bucket").cast("long") * 256 + level))
     levels = (
         texts.select(F.explode(words).alias("word"))
         .groupBy(bucket)
         .count()
-        .join(spark.range(buckets).toDF("bucket"), "bucket", "right")
+        .join(spark.range(buckets).selectExpr("int(id) as bucket"), "bucket", "right")
         .fillna(1)
         .agg(F.transform(entries, lambda entry: (entry % 256).cast("tinyint")))
     )

@@ -3,7 +3,7 @@
 A line is the set of its words, ordered from rare to common. Two similar lines must share a word in
 their short prefixes (Xiao et al., 2008), so only those words are joined, and most meetings end at
 the length filter, the positional filter or a bitmap of the words (Sandes et al., 2020). The Jaccard
-similarity of the rest is computed from the words themselves. Filters and joins are built-in
+similarity of the rest is verified by intersecting their words. Filters and joins are built-in
 functions; the lines' signatures come from `line_arrays` or, natively, from `line_signatures`.
 
 One earlier match is enough to remove a line, which keeps groups of similar lines from costing all
@@ -22,13 +22,13 @@ from orderloom.algorithms.skew import hot_groups, prefilter, salted_join, small_
 from orderloom.functions.rows import bind, named
 from orderloom.llm import line_arrays, line_signatures
 from orderloom.llm.documents import doc_key, whole_text
-from orderloom.llm.line_signatures import LineSimilarity, postings_of
+from orderloom.llm.line_signatures import LineSimilarity, postings_of, shared_words
 from orderloom.llm.staging import Stage, scratch, stored
 from orderloom.session import checkpoint
 
 _HOLDERS_GROWTH = 32
 
-# A token that fills so many slices of work in the heads of prefixes is too much for one task.
+# A token that fills so many slices of work is too much for one task.
 _CROWDED_SLICES = 8
 _LINES_PER_PROBE = 64
 
@@ -110,15 +110,36 @@ def _promising_postings(lines: DataFrame, similarity: LineSimilarity, stage: Sta
         matched = seekers.alias("x").join(partners.alias("y"), meet, "left_semi")
         return stage(matched.hint("rebalance", F.col("line")))
 
-    probed = checkpoint(postings_of(lines.sample(1 / _LINES_PER_PROBE, seed=1)).where(is_head))
-    hot = hot_groups(probed, F.col("token"), row_cost=_LINES_PER_PROBE)
-    is_crowded = F.col("token").isin([token for token, slices in hot if slices >= _CROWDED_SLICES])
-    crowded, postings = postings.where(is_crowded), postings.where(~is_crowded)
-    waves = (postings.where(f"token % {similarity.waves} = {n}") for n in range(similarity.waves))
-    found = reduce(DataFrame.union, [with_partner(wave, wave.where(is_head)) for wave in waves])
+    def with_own_heads(wave: DataFrame) -> DataFrame:
+        dealt = wave.repartition("token")
+        return with_partner(_after_shuffle(dealt, F.lit(True)), _after_shuffle(dealt, is_head))
+
+    probed = checkpoint(postings_of(lines.sample(1 / _LINES_PER_PROBE, seed=1)))
+    crowded, token = _frequent_tokens(probed.where(is_head)), F.col("token")
+    sought = _frequent_tokens(probed) - crowded
+    even = postings.where(~token.isin(crowded | sought))
+    waves = (even.where(token % similarity.waves == wave) for wave in range(similarity.waves))
+    found = reduce(DataFrame.union, map(with_own_heads, waves))
+    if sought:
+        # Tokens in very many tails get a plain join, whose skewed side Spark is free to split.
+        skewed = postings.where(token.isin(sought))
+        found = found.union(with_partner(skewed, skewed.where(is_head)))
     tails = found.where(~is_head)
     heads = prefilter(tails.select("token"))(postings.where(is_head))
-    return found.union(with_partner(heads, tails)).union(stage(crowded))
+    return found.union(with_partner(heads, tails)).union(stage(postings.where(token.isin(crowded))))
+
+
+def _after_shuffle(rows: DataFrame, condition: Column) -> DataFrame:
+    """A filter that stays behind the shuffle of `rows`, so that both sides of a join can share it.
+
+    Spark moves neither a filter that asks for its partition, nor a join past such a filter.
+    """
+    return rows.where(F.when(F.spark_partition_id() >= 0, condition))
+
+
+def _frequent_tokens(probed: DataFrame) -> set[int]:
+    hot = hot_groups(probed, F.col("token"), row_cost=_LINES_PER_PROBE)
+    return {token for token, slices in hot if slices >= _CROWDED_SLICES}
 
 
 def _spelled(suspects: DataFrame, texts: DataFrame) -> DataFrame:
@@ -138,14 +159,19 @@ def _first_matches(postings: DataFrame, texts: DataFrame, similarity: LineSimila
     ranked = running(postings, ["token"], ["line"], rank=before(F.sum, F.lit(1)))
     ranked, rank = checkpoint(ranked.fillna(0, ["rank"])), F.col("rank")
     meet = similarity.may_match("x", "y") & (F.col("y.line") < F.col("x.line"))
-    needed = similarity.witnesses(F.least("x.size", "y.size"))
-    pair = named(line=F.col("x.line"), earlier=F.col("y.line"), needed=needed)
+    pair = named(
+        line=F.col("x.line"),
+        earlier=F.col("y.line"),
+        needed=similarity.witnesses(F.least("x.size", "y.size")),
+        overlap=similarity.overlap(F.col("x.size"), F.col("y.size")),
+    )
 
     unmatched, found, holders = ranked.where(rank > 0), [], 1
     while True:
         partners = prefilter(unmatched.select("token"))(ranked) if found else ranked
         met = unmatched.alias("x").join(partners.where(rank < holders).alias("y"), meet)
-        pairs = checkpoint(met.groupBy(pair).count().where("count >= needed")["line", "earlier"])
+        witnessed = met.groupBy(pair).count().where("count >= needed")
+        pairs = checkpoint(witnessed.select("line", "earlier", "overlap"))
         found.append(checkpoint(_verified(pairs, texts, similarity)))
         # A line that has met all earlier holders of its tokens has no match.
         unmatched = without(unmatched, found[-1].select("line"))
@@ -160,5 +186,5 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) ->
     texts = prefilter(pairs.select(F.explode(F.array("line", "earlier")).alias("line")))(texts)
     others = texts.select("line", "place", "text").toDF("earlier", "match", "other")
     both = salted_join(pairs.join(texts, "line"), others, ["earlier"], keys_like=pairs)
-    alike = both.where(similarity.holds(F.col("text"), F.col("other")))
+    alike = both.where(shared_words(F.col("text"), F.col("other")) >= F.col("overlap"))
     return alike.groupBy("line", "place").agg(F.min("match").alias("match"))

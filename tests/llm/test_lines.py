@@ -51,7 +51,8 @@ def shown(found):
 
 
 @pytest.mark.parametrize(
-    ("threshold", "native"), [("0.8", False), ("0.8", True), ("0.5", False), ("1", False)]
+    ("threshold", "native"),
+    [("0.8", False), ("0.8", True), ("0.5", False), ("0.5", True), ("1", False)],
 )
 def test_exactly_the_lines_with_an_earlier_match_go(spark, threshold, native):
     docs = variations(threshold)
@@ -79,6 +80,13 @@ def test_split_groups_and_a_useless_rarity_order_change_nothing(spark):
     assert_same_rows(shown(found), by_brute_force(docs, Fraction(4, 5)))
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_match_through_a_word_that_ends_very_many_prefixes_is_found(spark):
+    lines = [f"{number} hub a b c" for number in range(6000)] + ["hub a b c"] + ["a b c"] * 9000
+    found = remove_similar_lines(frame(spark, [Doc(1, "\n".join(lines))]))
+    assert shown(found).first().line_no == [6000, *range(6002, len(lines))]
+
+
 @pytest.mark.parametrize("native", [False, True])
 def test_on_odd_rows(spark, native):
     docs, similarity = odd_docs(), LineSimilarity(0.8, FEW_BUCKETS, native=native)
