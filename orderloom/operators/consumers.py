@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.algorithms.running import before, running
 from orderloom.algorithms.skew import small_side_join
 from orderloom.functions.rows import labels_that_apply
-from orderloom.functions.time import HOUR, period_start
+from orderloom.functions.time import HOUR, MINUTE, period_start
 from orderloom.model import LIFECYCLE_TOPICS, OUTCOME_TOPICS, PAYMENT_INPUT_TOPICS, VIEW_TOPICS
 from orderloom.operators.topics import has_expired, with_expiry
 from orderloom.session import checkpoint
@@ -80,10 +80,13 @@ def hourly_lag(commits: DataFrame, records: DataFrame) -> DataFrame:
     """The peak and mean lag at the moment of committing, per group, topic and hour.
 
     Records and commits are laid on one timeline, where a running maximum gives every commit the
-    partition's end offset at its time.
+    partition's end offset at its time. Records of one instant are merged first, and the timeline
+    is scanned minute by minute, so neither a busy partition nor a stuck clock fills a task.
     """
-    arrivals = records.selectExpr(
-        *PARTITION, "record_ts as at", "false as is_commit", "record_offset as place"
+    arrivals = (
+        records.groupBy(*PARTITION, F.col("record_ts").alias("at"))
+        .agg(F.max("record_offset").alias("place"))
+        .withColumn("is_commit", F.lit(False))
     )
     reads = checkpoint(commits.distinct()).selectExpr(
         *_ASSIGNMENT, "committed_at as at", "true as is_commit", "committed_offset as place"
@@ -92,6 +95,7 @@ def hourly_lag(commits: DataFrame, records: DataFrame) -> DataFrame:
         arrivals.unionByName(reads, allowMissingColumns=True),
         PARTITION,
         ["at", "is_commit", "place"],
+        slices=period_start("at", MINUTE),
         newest=before(F.max, F.expr("if(is_commit, null, place)")),
     )
     worst = F.expr("min(struct(-lag, partition_id)).partition_id")
