@@ -9,13 +9,12 @@ components of all those links, yet a bucket's pairs are never listed:
    its distance from every other class, from the weight of the shingles that none of them has.
    Members that are too far away leave, such as texts that merely share a passage. The rest are
    compared with their bucket's most central member.
-3. After pruning once more, the pairs across classes that the bound still allows are estimated from
-   much longer signatures and bounded by bitmaps, and those that survive both are compared.
+3. After pruning once more, the pairs across classes that the bound still allows are bounded again
+   by bitmaps of their shingles, and all that remain are compared. Neither bound can lose a link.
 """
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from math import sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -29,13 +28,7 @@ from orderloom.functions.rows import named
 from orderloom.llm.arrays import as_lists, as_struct, bounds_of, mix, owners
 from orderloom.llm.batches import over_texts, portions
 from orderloom.llm.documents import doc_key, in_corpus_order, one_row_per_key, whole_text
-from orderloom.llm.probminhash import (
-    Shingles,
-    bitmaps,
-    one_bit_signatures,
-    probability_jaccard,
-    signatures,
-)
+from orderloom.llm.probminhash import Shingles, bitmaps, probability_jaccard, signatures
 from orderloom.llm.staging import Stage, scratch, stored
 
 # Sums of weights are rounded, and a pair exactly at the threshold must not be lost to that.
@@ -44,9 +37,8 @@ _DISTANCE_LEVELS = 8
 # A pair brings two whole texts with it, and so weighs as much as many ordinary rows.
 _PAIR_COST = 16
 
-# The size of long signatures and bitmaps, and by how many standard deviations an estimate may miss.
+# The size of a text's bitmap.
 _SKETCH_BITS = 2048
-_ESTIMATE_DEVIATIONS = 5
 
 
 @dataclass(frozen=True)
@@ -91,7 +83,6 @@ class Similarity:
     def sketches(self, texts: pa.Array) -> pa.Array:
         shingles, bounds = self.shingles(texts), np.arange(len(texts) + 1) * _SKETCH_BITS // 64
         return as_struct(
-            signature=as_lists(one_bit_signatures(shingles, _SKETCH_BITS).ravel(), bounds),
             bitmap=as_lists(bitmaps(shingles, _SKETCH_BITS).ravel(), bounds),
             weight=np.bincount(owners(np.diff(shingles.bounds)), shingles.weights, len(texts)),
         )
@@ -102,14 +93,9 @@ class Similarity:
         def distance(own: Column, partner: Column) -> Column:
             lone = F.zip_with(own.bitmap, partner.bitmap, lambda a, b: a.bitwiseOR(b).bitwiseXOR(b))
             unshared = F.aggregate(lone, F.lit(0), lambda total, bits: total + F.bit_count(bits))
-            return F.try_divide(unshared, own.weight - unshared)
+            return F.try_divide(own.weight, own.weight - unshared) - 1
 
-        words = range(_SKETCH_BITS // 64)
-        differing = sum(F.bit_count(one.signature[n].bitwiseXOR(other.signature[n])) for n in words)
-        expected = _SKETCH_BITS * (1 - self.threshold) / 2
-        tolerated = expected + _ESTIMATE_DEVIATIONS * sqrt(expected * (1 + self.threshold) / 2)
-        near_enough = distance(one, other) + distance(other, one) <= self.slack
-        return (differing <= tolerated) & near_enough
+        return distance(one, other) + distance(other, one) <= self.slack
 
     def verify(self, batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         """The other columns of the rows whose `text` and `other` are similar."""
@@ -243,7 +229,7 @@ class _Linker:
     def _likely_pairs(self, members: DataFrame) -> DataFrame:
         """The pairs across a bucket's components that neither distances nor sketches rule out."""
         similarity, nodes = self._similarity, members.select("node").distinct()
-        layout = "signature array<long>, bitmap array<long>, weight double"
+        layout = "bitmap array<long>, weight double"
         sketch = over_texts(similarity.sketches, F.col("text"), layout).alias("sketch")
         sketched = self._texts.join(nodes, "node").select("node", sketch)
         members = self._stage(members.join(self._stage(sketched), "node"))

@@ -10,7 +10,6 @@ from orderloom.llm.arrays import GOLDEN, mix, owners, ranges
 from orderloom.llm.words import Bags, Words, window_hashes
 
 _REGISTER_BITS = 24
-_TEXTS_AT_ONCE = 32
 
 
 class Shingles(NamedTuple):
@@ -73,18 +72,6 @@ def signatures(shingles: Shingles, registers: int) -> np.ndarray:
     return winners.reshape(texts, registers)
 
 
-def one_bit_signatures(shingles: Shingles, registers: int) -> np.ndarray:
-    """One bit of each register, packed into 64-bit numbers.
-
-    Two texts of similarity s differ in a share (1 - s) / 2 of these bits (Li and König, 2010).
-    """
-    packed = np.zeros((len(shingles.bounds) - 1, registers // 64), np.int64)
-    for first in range(0, len(packed), _TEXTS_AT_ONCE):
-        bits = signatures(shingles.texts(first, first + _TEXTS_AT_ONCE), registers) & 1
-        packed[first : first + _TEXTS_AT_ONCE] = np.packbits(bits > 0, axis=1).view(np.int64)
-    return packed
-
-
 def bitmaps(shingles: Shingles, size: int) -> np.ndarray:
     """A bit set for each shingle of a text, packed into 64-bit numbers.
 

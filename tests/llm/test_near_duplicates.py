@@ -9,7 +9,7 @@ import pytest
 
 from orderloom.llm import queries
 from orderloom.llm.documents import read_corpus_table
-from orderloom.llm.near_duplicates import drop_near_duplicates, duplicate_classes
+from orderloom.llm.near_duplicates import Similarity, drop_near_duplicates, duplicate_classes
 from orderloom.llm.probminhash import Shingles, probability_jaccard, signatures
 from tests.llm.corpus import Doc, Writer, cluttered, frame, odd_docs, words_of
 from tests.support.compare import assert_same_rows, tuples
@@ -57,6 +57,18 @@ def families():
     return [Doc(number, text) for number, text in enumerate(texts)]
 
 
+def short_crowds():
+    """Texts of 8 to 15 words: stretches of a passage, each also with some endings of one word."""
+    writer, texts = Writer(11), []
+    for _ in range(25):
+        words = writer.words(15)
+        for length in (8, 9, 12, 14):
+            for start in writer.sample(range(16 - length), 2):
+                stretch = " ".join(words[start : start + length])
+                texts += [f"{stretch} {writer.text(1)}" for _ in range(4)] + [stretch]
+    return [Doc(number, text) for number, text in enumerate(texts)]
+
+
 def test_signatures_estimate_the_similarity_that_is_verified():
     writer = Writer(10)
     base, short = writer.text(400), writer.text(9)
@@ -77,6 +89,21 @@ def test_no_link_is_lost_and_none_invented(spark, request, huge):
     assert_same_rows(duplicate_classes(frame(spark, families())), by_brute_force(families()))
 
 
+def test_no_link_is_lost_in_crowds_of_short_texts(spark):
+    docs = short_crowds()
+    assert_same_rows(duplicate_classes(frame(spark, docs)), by_brute_force(docs))
+
+
+def test_sketches_rule_out_no_similar_pair_of_short_texts(spark):
+    writer, similarity = Writer(12), Similarity()
+    stems = [writer.text(length) for length in range(8, 15) for _ in range(100)]
+    longer = [f"{stem} {writer.text(1)}" for stem in stems]
+    assert all(by_definition(*map(weighted, pair)) >= 0.8 - 1e-9 for pair in zip(stems, longer))
+    one, other = (similarity.sketches(pa.array(texts)) for texts in (stems, longer))
+    pairs = spark.createDataFrame(pa.table({"one": one, "other": other}))
+    assert pairs.where(similarity.may_link(pairs.one, pairs.other)).count() == len(stems)
+
+
 def test_one_row_of_each_class_stays_among_odd_rows(spark):
     docs = odd_docs()
     rows = cluttered(frame(spark, docs))
