@@ -101,13 +101,12 @@ def train_language_model(
     labelled: DataFrame,
     *,
     max_examples: int = 16_000,
-    max_features: int = 1 << 16,
     learner: Ftrl = LEARNER,
 ) -> LanguageModel:
     """Learn from the rows that have a `lang` and a `text` with a letter.
 
     The weights are fitted on at most `max_examples` distinct texts, an equal share for each
-    language, and on the `max_features` n-grams that most of all texts contain.
+    language, and on every n-gram that any text contains; the penalty leaves useless ones at zero.
     """
     rows = labelled.select(whole_text(), F.col("lang").cast("string"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
@@ -115,7 +114,7 @@ def train_language_model(
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     languages = tuple(sorted(sizes))
-    vocabulary = _count_vocabulary(rows, sum(sizes.values()), max_features)
+    vocabulary = _count_vocabulary(rows, sum(sizes.values()))
     scales = np.ones((len(languages), len(vocabulary.buckets) + 1), np.float32)
     scales[:, -1] = _INTERCEPT_SCALE
     if not languages:
@@ -156,7 +155,7 @@ def _gram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return text, bucket, counts
 
 
-def _count_vocabulary(rows: DataFrame, total: int, max_features: int) -> Vocabulary:
+def _count_vocabulary(rows: DataFrame, total: int) -> Vocabulary:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         holders = np.zeros(1 << _BUCKET_BITS, np.int64)
         for batch in batches:
@@ -165,17 +164,16 @@ def _count_vocabulary(rows: DataFrame, total: int, max_features: int) -> Vocabul
         seen = np.flatnonzero(holders)
         yield pa.record_batch({"bucket": seen, "holders": holders[seen]})
 
-    commonest = (
+    counted = (
         rows.select(F.make_valid_utf8("text"))
         .mapInArrow(count, "bucket long, holders long")
         .groupBy("bucket")
         .agg(F.sum("holders").alias("holders"))
-        .orderBy(F.desc("holders"), "bucket")
-        .limit(max_features)
         .toArrow()
+        .sort_by([("holders", "descending"), ("bucket", "ascending")])
     )
-    idf = 1 + np.log((1 + total) / (1 + commonest["holders"].to_numpy()))
-    return Vocabulary(commonest["bucket"].to_numpy(), idf.astype(np.float32))
+    idf = 1 + np.log((1 + total) / (1 + counted["holders"].to_numpy()))
+    return Vocabulary(counted["bucket"].to_numpy(), idf.astype(np.float32))
 
 
 def _sample(rows: DataFrame, sizes: dict[str, int], quota: int) -> DataFrame:

@@ -99,14 +99,22 @@ class Ftrl:
         def learn(rows: pa.Table) -> pa.Table:
             rows = rows.sort_by("order")
             reached = self._descend(state.copy(), *prepare(rows), link, scales)
-            return pa.table({"order": rows["order"][:1], "state": [reached.tobytes()]})
+            parts = [part.tobytes() for part in reached.swapaxes(0, 1)]
+            order = pa.repeat(rows["order"][0], len(parts))
+            return pa.table({"order": order, "output": np.arange(len(parts)), "state": parts})
+
+        # Tasks average each output, as the states of all shards might not fit in one place.
+        def average(rows: pa.Table) -> pa.Table:
+            parts = rows.sort_by("order")["state"]
+            mean = sum(np.frombuffer(part.as_py(), np.float32) for part in parts) / len(parts)
+            return pa.table({"output": rows["output"][:1], "state": [mean.tobytes()]})
 
         for _ in range(self.rounds):
             dealt = examples.withColumn("shard", shard).groupBy("shard")
-            learnt = sorted(dealt.applyInArrow(learn, "order long, state binary").collect())
-            if learnt:
-                total = sum(np.frombuffer(row.state, np.float32) for row in learnt)
-                state = total.reshape(state.shape) / len(learnt)
+            learnt = dealt.applyInArrow(learn, "order long, output long, state binary")
+            averaged = learnt.groupBy("output").applyInArrow(average, "output long, state binary")
+            for output, mean in averaged.collect():
+                state[:, output] = np.frombuffer(mean, np.float32).reshape(2, -1)
         return (self.weights(*state) * scales).astype(np.float32)
 
     def _descend(

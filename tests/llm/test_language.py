@@ -42,6 +42,19 @@ def test_the_penalty_leaves_weights_at_zero_and_partitions_do_not_matter(spark,
     assert again.temperature == model.temperature
 
 
+def test_a_rare_script_keeps_its_grams_beside_a_language_with_very_many(spark):
+    # Made-up texts: random ideographs, whose n-grams all have more holders than any rare one.
+    writer, letters = Writer(5), [chr(0x4E00 + number) for number in range(2000)]
+    texts = ["".join(writer.choices(letters, k=1000)) for _ in range(30)] * 7
+    docs = [Doc(number, text, "dd") for number, text in enumerate(texts)] + written(6, [0, 0, 6])
+    model = language.train_language_model(frame(spark, docs))
+    padded = f" {docs[-1].text} "
+    grams = {padded[at : at + n] for n in range(1, 5) for at in range(len(padded) - n + 1)}
+    assert len(model.vocabulary.features(pa.array([docs[-1].text])).columns) == len(grams)
+    found = language.identify_languages(frame(spark, written(7, [0, 0, 20])), model)
+    assert {row.lang_pred for row in found.collect()} == {"cc"}
+
+
 def test_on_odd_rows(spark, model):
     docs = [*odd_docs(), Doc(1, "123 ?! 😀"), Doc(2, "é")]
     found = language.identify_languages(cluttered(frame(spark, docs)), model).collect()
