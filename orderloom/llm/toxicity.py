@@ -8,7 +8,7 @@ A feature is the presence of a word, which a long harmless text cannot dilute. I
 surely the word goes with the category (after Wang and Manning, 2012), so chance words drop out.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -82,20 +82,19 @@ def train_toxicity_model(
     *,
     folds: int = 4,
     max_examples: int = 48_000,
-    max_words: int = 1 << 17,
     learner: Ftrl = LEARNER,
 ) -> ToxicityModel:
     """Fit a chain over the 0/1 columns `categories` of `labels`, in that order.
 
     It is fitted on at most `max_examples` labelled documents, chosen by a hash of their ids, and on
-    their `max_words` commonest words. A null label teaches its category nothing, of conflicting
-    labels the positive one counts, and equal texts are one example.
+    every telling word that two of them have. A null label teaches its category nothing, of
+    conflicting labels the positive one counts, and equal texts are one example.
     """
     if folds < 2 or not categories:
         raise ValueError("a chain needs a category and at least two folds")
     with scratch(docs.sparkSession) as stage:
         examples = stage(_examples(docs, labels, categories, folds, max_examples))
-        words, scales = _telling_words(examples, len(categories), folds, max_words)
+        words, scales = _telling_words(examples, len(categories), folds)
         # Each link has one model per fold, which never sees that fold, and a last one for all.
         links: list[np.ndarray] = []
         for scale in scales:
@@ -147,9 +146,7 @@ def _examples(
     )
 
 
-def _telling_words(
-    examples: DataFrame, categories: int, folds: int, max_words: int
-) -> tuple[pd.Index, np.ndarray]:
+def _telling_words(examples: DataFrame, categories: int, folds: int) -> tuple[pd.Index, np.ndarray]:
     """The words that tell some model something, and their scales by category, model and word."""
     cells = [
         F.count_if((F.col("labels")[category] == positive) & (F.col("fold") == fold))
@@ -157,29 +154,33 @@ def _telling_words(
         for category in range(categories)
         for fold in range(folds)
     ]
-    counted = (
-        examples.select("labels", "fold", F.explode("words").alias("word"))
-        .groupBy("word")
-        .agg(*named(holders=F.count("*"), cells=F.array(*cells)))
-        .where("holders > 1")
-        .orderBy(F.desc("holders"), "word")
-        .limit(max_words)
-        .toArrow()
-    )
+    totals = np.array(examples.agg(*cells).first())
 
     def seen_by_models(counts: np.ndarray) -> np.ndarray:
         by_fold = np.moveaxis(counts.astype(np.float32).reshape(-1, 2, categories, folds), 0, -1)
         in_all = by_fold.sum(axis=2, keepdims=True)
         return np.concatenate([in_all - by_fold, in_all], axis=2)
 
-    holding = seen_by_models(pc.list_flatten(counted["cells"]).to_numpy())
-    lacking = seen_by_models(np.array(examples.agg(*cells).first())) - holding
-    holding, lacking = holding + 0.5, lacking + 0.5
-    odds = np.log(holding / lacking)
-    error = np.sqrt((1 / holding + 1 / lacking).sum(axis=0))
-    scales = np.maximum(np.abs(odds[0] - odds[1]) - _STANDARD_ERRORS * error, 0)
-    telling = scales.any(axis=(0, 1))
-    return pd.Index(counted["word"].to_numpy()[telling]), scales[:, :, telling]
+    def scales_of(counted: pa.RecordBatch | pa.Table) -> np.ndarray:
+        holding = seen_by_models(pc.list_flatten(counted["cells"]).to_numpy())
+        lacking = seen_by_models(totals) - holding
+        holding, lacking = holding + 0.5, lacking + 0.5
+        odds = np.log(holding / lacking)
+        error = np.sqrt((1 / holding + 1 / lacking).sum(axis=0))
+        return np.maximum(np.abs(odds[0] - odds[1]) - _STANDARD_ERRORS * error, 0)
+
+    def keep_telling(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        return (batch.filter(scales_of(batch).any(axis=(0, 1))) for batch in batches)
+
+    counted = (
+        examples.select("labels", "fold", F.explode("words").alias("word"))
+        .groupBy("word")
+        .agg(*named(holders=F.count("*"), cells=F.array(*cells)))
+        .where("holders > 1")
+    )
+    telling = counted.mapInArrow(keep_telling, counted.schema).toArrow()
+    telling = telling.sort_by([("holders", "descending"), ("word", "ascending")])
+    return pd.Index(telling["word"].to_numpy()), scales_of(telling)
 
 
 def _prepare(

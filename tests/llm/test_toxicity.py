@@ -55,6 +55,18 @@ def test_odd_rows_stay_and_length_or_punctuation_hide_nothing(spark, model):
     assert_same_rows(kept.select(*Doc._fields), docs)
 
 
+def test_a_rare_rude_word_counts_among_very_many_commoner_neutral_ones(spark):
+    # Made-up texts: 135,000 filler words with 24 holders each, half of them labelled toxic.
+    filler = " ".join(f"w{number}" for number in range(135_000))
+    texts = [(filler, number % 2) for number in range(24)] + [("grobble", 1), ("fine", 0)] * 20
+    docs = [Doc(number, f"{text} n{number}") for number, (text, _) in enumerate(texts)]
+    flags = [(number, flag) for number, (_, flag) in enumerate(texts)]
+    labels = spark.createDataFrame(flags, "doc_id long, toxic int")
+    model = toxicity.train_toxicity_model(frame(spark, docs), labels, ["toxic"])
+    scored = toxicity.score_toxicity(frame(spark, [Doc(1, "grobble"), Doc(2, "fine")]), model)
+    assert_same_rows(scored.select("doc_id", "toxic"), [(1, True), (2, False)])
+
+
 def test_without_labels_nothing_is_rejected(spark, model):
     rows, nothing = frame(spark, [Doc(1, "grobble")]), spark.createDataFrame([], LABELS)
     untrained = toxicity.train_toxicity_model(rows, nothing, CHAIN)
