@@ -3,8 +3,8 @@
 A line is the set of its words, ordered from rare to common. Two similar lines must share a word in
 their short prefixes (Xiao et al., 2008), so only those words are joined, and most meetings end at
 the length filter, the positional filter or a bitmap of the words (Sandes et al., 2020). The Jaccard
-similarity of the rest is verified by intersecting their words. Filters and joins are built-in
-functions; the lines' signatures come from `line_arrays` or, natively, from `line_signatures`.
+similarity of the rest is verified by intersecting their words. Signatures, filters and joins are
+built-in functions; `line_arrays` can compute the signatures with numpy instead.
 
 One earlier match is enough to remove a line, which keeps groups of similar lines from costing all
 their pairs. Equal lines are merged beforehand. Semi joins, which stop at the first partner, discard

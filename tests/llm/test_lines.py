@@ -10,6 +10,7 @@ from orderloom.llm.line_signatures import LineSimilarity
 from orderloom.llm.lines import remove_similar_lines
 from tests.llm.corpus import Doc, Writer, cluttered, frame, odd_docs, words_of
 from tests.support.compare import assert_same_rows, tuples
+from tests.support.event_log import work_done
 
 FEW_BUCKETS = 1 << 12
 
@@ -104,3 +105,16 @@ def test_the_query_on_the_smallest_sample(spark, data_root):
     expected = by_brute_force(read_corpus_table(spark, folder).collect(), Fraction(4, 5))
     found = queries.line_dedup(spark, folder).select("doc_id", "n_lines", "removed_lines")
     assert_same_rows(found, [row[:3] for row in expected])
+
+
+def test_the_query_runs_no_python_on_the_executors(spark, tmp_path):
+    docs = [Doc(1, "a b c d e\nf g"), Doc(2, "f g\nh\na b\tc d"), Doc(3, None)]
+    frame(spark, docs).write.parquet(str(tmp_path / "documents.parquet"))
+
+    def run():
+        found = queries.line_dedup(spark, str(tmp_path)).select("doc_id", "removed_lines")
+        assert_same_rows(found, [(1, []), (2, [0, 2]), (3, [])])
+
+    done = work_done(spark, tmp_path, run)
+    assert done["jobs"] > 0
+    assert done["python_steps"] == 0

@@ -1,13 +1,19 @@
 """What Spark's tasks did for a piece of work, from an event log of just that work."""
 
 import json
+import re
 import tempfile
 from collections import Counter
 from pathlib import Path
 
+_PYTHON_STEP = re.compile("Python|Pandas|Arrow")
+
 
 def work_done(spark, folder, work):
-    """The `jobs` of some work, the rows that it `read` and `shuffled`, and its `shuffled_bytes`."""
+    """The `jobs` of some work, the rows that it `read` and `shuffled`, and its `shuffled_bytes`.
+
+    `python_steps` counts the steps of its stages that hand rows to a Python worker.
+    """
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
     logs = Path(tempfile.mkdtemp(dir=folder))
     settings = context.getConf().set("spark.eventLog.compress", "false")
@@ -28,6 +34,9 @@ def work_done(spark, folder, work):
     done = Counter()
     for event in map(json.loads, (logs / "work").read_bytes().splitlines()):
         done["jobs"] += event["Event"] == "SparkListenerJobStart"
+        if event["Event"] == "SparkListenerStageCompleted":
+            steps = (rdd["Name"] + rdd.get("Scope", "") for rdd in event["Stage Info"]["RDD Info"])
+            done["python_steps"] += sum(bool(_PYTHON_STEP.search(step)) for step in steps)
         if metrics := event.get("Task Metrics"):
             done["read"] += metrics["Input Metrics"]["Records Read"]
             done["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
