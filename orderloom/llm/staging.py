substring_dedup: shuffle only the suffixes that may recur

Symptom: substring_dedup wrote and read 6,497 MB of shuffle for 0.51 GB of documents, 12.76 times its input.
Evidence: 5,747 MB of that came from the four stages that send every suffix to its tree with its 13 words, even one that no other text has.
Fix: Small rows of anchor hashes first show which passages may recur, and the same suffix trees are built over those, with like passages side by side. The texts are partitioned once for both of their joins.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1253 -> 922 s, shuffle 7.38 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 5.09 -> 1.66 GB, longest task 11 -> 3 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 9281 -> 4054 s, shuffle 88.09 -> 30.03 GB, spill 0.00 -> 0.00 GB, read 75.50 -> 16.86 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 235 -> 285 MB; with hot keys, at 0.6 GB of input CPU 640 -> 734 s, shuffle 2.07 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 0.54 GB, longest task 6 -> 2 s, peak JVM execution memory of a task 42 -> 38 MB.

@@ -4,9 +4,9 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from orderloom.session import new_location
+from orderloom.session import checkpoint, new_location
 from orderloom.sources.files import Files
 
 Stage = Callable[[DataFrame], DataFrame]
@@ -42,6 +42,13 @@ def stored(frame: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def partitioned(frame: DataFrame, *keys: Column | str) -> DataFrame:
+    """A checkpoint of `frame` that joins on `keys` need neither shuffle nor sort again."""
+    # The checkpoint of an adaptive plan would not know how its rows are laid out.
+    with configured(frame.sparkSession, _WHILE_WRITING | {"spark.sql.adaptive.enabled": "false"}):
+        return checkpoint(frame.repartition(*keys).sortWithinPartitions(*keys))
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """A context in which the session has other `settings`."""

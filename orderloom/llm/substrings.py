@@ -8,6 +8,9 @@
 
 A passage so common that it would overfill a group all alone is a deep node in the top of the tree.
 Its first document is found by an aggregate, and its leaves are never shuffled.
+
+A suffix travels with its words, which is costly, and most would end as a lone leaf. The trees are
+therefore built over `recurring_passages`, which leave out only suffixes of that kind.
 """
 
 from collections.abc import Iterator
@@ -23,11 +26,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.llm.anchors import recurring_passages
 from orderloom.llm.arrays import as_binaries, bounds_of, covered, list_sums, mix, owners, runs
 from orderloom.llm.batches import portions
 from orderloom.llm.documents import doc_key, whole_text
 from orderloom.llm.exchange import Batches, Exchange, unpack
-from orderloom.llm.staging import Stage, scratch, shuffle_partitions, stored
+from orderloom.llm.staging import Stage, partitioned, scratch, shuffle_partitions, stored
 from orderloom.llm.suffix_trees import TreeTop, earliest_sharers, extended
 from orderloom.llm.words import Words
 
@@ -39,6 +43,9 @@ MAX_TOP_PREFIXES = 1 << 20
 _PREFIXES_PER_GROUP = 16
 _PROBES_PER_PREFIX = 16
 
+# The anchors of so many bytes of text take less room than one suffix with its words.
+_TEXT_BYTES_PER_SUFFIX = 32
+
 _MIN_GROUPS_PER_WAVE = 8
 _KEY = ["doc_id", "text_hash"]
 
@@ -51,6 +58,9 @@ def remove_repeats(
     Returns doc_id, n_words, n_removed, repeats (start, n_words and first_doc_id of each) and text,
     the kept words joined by one space. A null or blank text gives no words and an empty text.
     """
+    # The texts are joined by their key twice: to pick passages from them, and to cut repeats out.
+    key = F.col("doc_id").cast("long"), F.xxhash64("text")
+    docs = partitioned(docs.select("doc_id", "text"), *key)
     found = maximal_repeats(docs, min_words=min_words, group_suffixes=group_suffixes, waves=waves)
     spans = F.sort_array(F.collect_list(F.struct("start", "n_words", "first_doc_id")))
     marked = _texts(docs).join(found.groupBy(_KEY).agg(spans.alias("repeats")), _KEY, "left")
@@ -70,17 +80,19 @@ def maximal_repeats(
     neither smaller nor larger than another: such a row loses nothing and causes no loss.
 
     A group holds about `group_suffixes` suffixes. The groups are built in up to `waves` passes over
-    the texts, and only one wave's suffixes are on disk at a time. A corpus so large that they take
-    several hops gets that many times the waves. Neither parameter changes the result.
+    the passages, and only one wave's suffixes are on disk at a time. A corpus so large that they
+    take several hops gets that many times the waves. Neither parameter changes the result.
     """
     if min(min_words, group_suffixes, waves) < 1:
         raise ValueError("min_words, group_suffixes and waves must be positive")
     texts = _texts(docs).where("doc_id is not null")
     with scratch(docs.sparkSession) as stage:
-        layout = _plan(texts, min_words, group_suffixes, waves, stage)
-        found = [stage(_search_wave(texts, layout, wave)) for wave in range(layout.waves)]
+        task_bytes = group_suffixes * _TEXT_BYTES_PER_SUFFIX
+        passages = recurring_passages(texts, min_words, task_bytes, stage)
+        layout = _plan(passages, min_words, group_suffixes, waves, stage)
+        found = [stage(_search_wave(passages, layout, wave)) for wave in range(layout.waves)]
         if layout.has_deep_top:
-            found.append(_search_top(texts, layout))
+            found.append(_search_top(passages, layout))
         by_document = layout.buckets.deliver(reduce(DataFrame.union, found))
         schema = "doc_id long, text_hash long, first_doc_id long, start int, last int"
         length = (F.col("last") - F.col("start") + min_words).alias("n_words")
@@ -104,7 +116,7 @@ class _Layout:
 
 
 class _Suffixes:
-    """The suffixes in a portion of the texts that reach the tree's full depth."""
+    """The suffixes in a portion of the passages that reach the tree's full depth."""
 
     def __init__(self, rows: pa.RecordBatch, depth: int) -> None:
         self.rows, self.words = rows, Words(rows["text"])
@@ -115,7 +127,8 @@ class _Suffixes:
     def places(self, chosen: np.ndarray) -> pa.RecordBatch:
         """The document of each chosen suffix and its start there."""
         row = self._row_of[chosen]
-        start = pa.array(self.starts[chosen] - self.words.bounds[row], pa.int32())
+        in_passage = self.starts[chosen] - self.words.bounds[row]
+        start = pa.array(self.rows["start"].to_numpy()[row] + in_passage, pa.int32())
         return self.rows.select(_KEY).take(row).append_column("start", start)
 
 
@@ -123,10 +136,12 @@ def _suffixes(batches: Batches, depth: int) -> Iterator[_Suffixes]:
     return (_Suffixes(batch[rows], depth) for batch in batches for rows in portions(batch["text"]))
 
 
-def _plan(texts: DataFrame, depth: int, group_suffixes: int, waves: int, stage: Stage) -> _Layout:
+def _plan(
+    passages: DataFrame, depth: int, group_suffixes: int, waves: int, stage: Stage
+) -> _Layout:
     """Choose the prefixes from a thin probe of the suffixes. Any choice gives the same result."""
     stride = ceil(group_suffixes / _PREFIXES_PER_GROUP / _PROBES_PER_PREFIX)
-    probed = texts.mapInArrow(partial(_probe, depth, stride), "length long, prefix long")
+    probed = passages.mapInArrow(partial(_probe, depth, stride), "length long, prefix long")
     counts = stage(probed.groupBy("length", "prefix").count())
     is_crowded = F.col("count") >= _PROBES_PER_PREFIX
     levels = counts.groupBy("length").agg(F.sum("count"), F.count_if(is_crowded)).collect()
@@ -142,7 +157,7 @@ def _plan(texts: DataFrame, depth: int, group_suffixes: int, waves: int, stage:
     groups = max((probes for _, probes, _ in levels), default=1) * stride / group_suffixes
     waves = min(waves, ceil(groups / _MIN_GROUPS_PER_WAVE))
     waves *= Exchange(ceil(groups / waves)).hops
-    tasks = shuffle_partitions(texts.sparkSession)
+    tasks = shuffle_partitions(passages.sparkSession)
     # What is found for a suffix takes a quarter of the suffix's own room.
     exchanges = (Exchange(max(tasks, ceil(groups / part))) for part in (waves, 4))
     return _Layout(top, bool(crowded_at.get(depth)), waves, *exchanges)
@@ -161,7 +176,7 @@ def _probe(depth: int, stride: int, batches: Batches) -> Batches:
         yield pa.record_batch({"length": lengths, "prefix": prefixes[1:].ravel()})
 
 
-def _search_wave(texts: DataFrame, layout: _Layout, wave: int) -> DataFrame:
+def _search_wave(passages: DataFrame, layout: _Layout, wave: int) -> DataFrame:
     """Blocks with the leaves of the deep nodes in the groups of one wave."""
     depth, width = layout.top.depth, layout.groups.targets
 
@@ -183,10 +198,12 @@ def _search_wave(texts: DataFrame, layout: _Layout, wave: int) -> DataFrame:
             earliest = earliest_sharers(labels, places["doc_id"].to_numpy())
             yield _findings(layout, places, earliest)
 
-    return layout.buckets.pack(layout.groups.deliver(layout.groups.pack(texts, addressed)), search)
+    return layout.buckets.pack(
+        layout.groups.deliver(layout.groups.pack(passages, addressed)), search
+    )
 
 
-def _search_top(texts: DataFrame, layout: _Layout) -> DataFrame:
+def _search_top(passages: DataFrame, layout: _Layout) -> DataFrame:
     """Blocks with the leaves of the deep nodes that lie in the top of the tree."""
 
     def leaves(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
@@ -198,7 +215,7 @@ def _search_top(texts: DataFrame, layout: _Layout) -> DataFrame:
         for places, nodes in leaves(batches):
             yield pa.record_batch({"node": nodes, "doc_id": places["doc_id"]})
 
-    nodes = texts.mapInArrow(holders, "node long, doc_id long").groupBy("node")
+    nodes = passages.mapInArrow(holders, "node long, doc_id long").groupBy("node")
     firsts = nodes.agg(F.min("doc_id").alias("doc_id")).toArrow()
     first_of = pd.Series(firsts["doc_id"].to_numpy(), firsts["node"].to_numpy())
 
@@ -206,7 +223,7 @@ def _search_top(texts: DataFrame, layout: _Layout) -> DataFrame:
         for places, nodes in leaves(batches):
             yield _findings(layout, places, first_of.loc[nodes].to_numpy())
 
-    return layout.buckets.pack(texts, report)
+    return layout.buckets.pack(passages, report)
 
 
 def _findings(layout: _Layout, places: pa.RecordBatch, earliest: np.ndarray) -> pa.RecordBatch:

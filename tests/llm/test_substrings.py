@@ -1,10 +1,14 @@
 """Substring dedup against a dictionary of all windows."""
 
+from collections import Counter
+
+import pyarrow as pa
 import pytest
 
-from orderloom.llm import exchange, queries, substrings
+from orderloom.llm import anchors, exchange, queries, substrings
 from tests.llm.corpus import Doc, Writer, by_sql, cluttered, frame, odd_docs, words_of
 from tests.support.compare import assert_same_rows, tuples
+from tests.support.event_log import work_done
 
 
 def by_brute_force(docs, width):
@@ -65,6 +69,44 @@ def test_repeats_are_maximal_and_name_their_first_document(spark):
     assert_same_rows(found, [(3, 2, 70, 1), (3, 72, 13, 2)])
 
 
+@pytest.mark.parametrize("width", [1, 3, 13])
+def test_near_copies_beside_null_and_repeated_rows(spark, width):
+    writer = Writer(3)
+    sources = [writer.text(600) for _ in range(4)]
+    docs = [Doc(n % 30, writer.edited(sources[n % 4], n)) for n in range(40)]
+    docs += [*docs[:9], Doc(None, sources[0]), Doc(None, None), Doc(5, None), Doc(6, " ")]
+    found = substrings.remove_repeats(frame(spark, docs), min_words=width)
+    assert_same_rows(found.drop("repeats"), by_brute_force(docs, width))
+
+
+def test_a_repeat_that_spans_many_passages_is_found_in_one_piece(spark):
+    text = Writer(4).text(3000)
+    found = substrings.maximal_repeats(frame(spark, [Doc(1, text), Doc(2, f"a {text} b")]))
+    assert_same_rows(found.drop("text_hash"), [(2, 1, 3000, 1)])
+
+
+def test_words_that_cannot_recur_are_shuffled_only_once(spark, configured, tmp_path):
+    writer = Writer(5)
+    docs, folder = [Doc(n, writer.text(1000)) for n in range(200)], str(tmp_path / "docs")
+    frame(spark, [*docs, Doc(200, docs[0].text)]).write.parquet(folder)
+
+    def run():
+        found = substrings.remove_repeats(spark.read.parquet(folder)).where("n_removed > 0")
+        assert tuples(found.select("doc_id", "n_removed")) == [(200, 1000)]
+
+    with configured({"spark.sql.autoBroadcastJoinThreshold": -1}):
+        done = work_done(spark, tmp_path, run)
+    assert done["shuffled_bytes"] < 1.2 * sum(len(doc.text.encode()) for doc in docs)
+
+
+def test_the_anchors_of_a_common_passage_are_spread_over_all_targets():
+    texts = [Writer(6).text(13)] * 2000
+    batch = pa.record_batch({"doc_id": range(2000), "text_hash": [0] * 2000, "text": texts})
+    (found,) = anchors._anchored(13, 10, [batch])
+    assert all(found["recurs"].to_pylist())
+    assert max(Counter(found["target"].to_pylist()).values()) < 300
+
+
 def test_on_an_empty_table(spark):
     assert tuples(substrings.remove_repeats(frame(spark, []))) == []
 
