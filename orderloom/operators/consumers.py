consumer_lag_history: shuffle the records once, by block of offsets

Symptom: consumer_lag_history wrote and read 45.3 MB of shuffle for 0.05 GB of tables, although it needs only four narrow columns of the records.
Evidence: Merging by instant left 500,546 of 501,501 records and ran twice; the records were then shuffled again for the minute totals and for the window, 39 MB in all.
Fix: Only the beginning of each block of 64 offsets goes on the timeline with the commits. One join then looks into the highest block that had begun at each commit. No broadcast is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 452 -> 322 s, shuffle 0.52 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 156 -> 120 MB; at 6 GB of input CPU 1165 -> 562 s, shuffle 3.15 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 18 -> 6 s, peak JVM execution memory of a task 604 -> 319 MB; with hot keys, at 1 GB of input CPU 477 -> 320 s, shuffle 0.52 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 156 -> 120 MB.

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.algorithms.running import before, running
@@ -27,6 +27,9 @@ READ_FROM_START = ("analytics-service",)
 
 _ASSIGNMENT = ["group_id", *PARTITION]
 
+# A block has 64 consecutive offsets, which bounds the records that one commit is compared with.
+_BLOCK_BITS = 6
+
 
 def positions(commits: DataFrame) -> DataFrame:
     """Each group's current `committed_offset` per partition: its latest commit, even if lower."""
@@ -77,38 +80,69 @@ def current_lag(
 
 
 def hourly_lag(commits: DataFrame, records: DataFrame) -> DataFrame:
-    """The peak and mean lag at the moment of committing, per group, topic and hour.
+    """The peak and mean lag at the moment of committing, per group, topic and hour."""
+    worst = F.expr("min(struct(-lag, partition_id)).partition_id")
+    return (
+        _with_newest_offset(commits.distinct(), records)
+        .withColumn("lag", F.expr("greatest(newest + 1 - place, 0)"))
+        .groupBy("group_id", "topic", period_start("at", HOUR).alias("hour_start"))
+        .agg(
+            F.count("*").alias("commits"),
+            F.max("lag").alias("max_lag"),
+            F.avg("lag").alias("avg_lag"),
+            worst.alias("worst_partition"),
+        )
+    )
 
-    Records and commits are laid on one timeline, where a running maximum gives every commit the
-    partition's end offset at its time. Records of one instant are merged first, and the timeline
-    is scanned minute by minute, so neither a busy partition nor a stuck clock fills a task.
+
+def _with_newest_offset(commits: DataFrame, records: DataFrame) -> DataFrame:
+    """Each commit's time `at` and offset `place`, and its partition's `newest` offset by then.
+
+    That offset lies in the highest block that had begun, even if times do not rise with offsets.
+    Blocks and commits are laid on one timeline, where a running maximum finds that block, and a
+    join then looks into it. Records are thus shuffled only once, and by block, so neither a busy
+    partition nor a stuck clock fills a task. A record without a time has always been there.
     """
-    arrivals = (
-        records.groupBy(*PARTITION, F.col("record_ts").alias("at"))
-        .agg(F.max("record_offset").alias("place"))
-        .withColumn("is_commit", F.lit(False))
-    )
-    reads = checkpoint(commits.distinct()).selectExpr(
+    arrivals = _block_beginnings(records).withColumn("is_commit", F.lit(False))
+    reads = commits.selectExpr(
         *_ASSIGNMENT, "committed_at as at", "true as is_commit", "committed_offset as place"
     )
     timeline = running(
-        arrivals.unionByName(reads, allowMissingColumns=True),
+        checkpoint(arrivals.unionByName(reads, allowMissingColumns=True)),
         PARTITION,
         ["at", "is_commit", "place"],
         slices=period_start("at", MINUTE),
-        newest=before(F.max, F.expr("if(is_commit, null, place)")),
+        begun=before(F.max, F.expr("if(is_commit, null, place)")),
     )
-    worst = F.expr("min(struct(-lag, partition_id)).partition_id")
+    had_arrived = [
+        F.expr("timeline.topic = log.topic and timeline.partition_id = log.partition_id"),
+        _block("begun") == _block("record_offset"),
+        F.expr("record_ts is null or record_ts <= at"),
+    ]
     return (
         timeline.where("is_commit")
-        .withColumn("lag", F.expr("greatest(newest + 1 - place, 0)"))
-        .groupBy("group_id", "topic", period_start("at", HOUR).alias("hour_start"))
-        .agg(
-            F.count("*").alias("commits"),
-            F.max("lag").alias("max_lag"),
-            F.avg("lag").alias("avg_lag"),
-            worst.alias("worst_partition"),
-        )
+        .alias("timeline")
+        .join(records.select(*POSITION, "record_ts").alias("log"), had_arrived, "left")
+        .groupBy("group_id", "timeline.topic", "timeline.partition_id", "at", "place")
+        .agg(F.max(F.coalesce("record_offset", "begun")).alias("newest"))
+    )
+
+
+def _block(offset: str) -> Column:
+    return F.shiftright(offset, _BLOCK_BITS)
+
+
+def _block_beginnings(records: DataFrame) -> DataFrame:
+    """The instants `at` which blocks begin, each with the first offset (`place`) of the highest."""
+    # No join finds a record with a null topic or partition, so each of these is a block of its own.
+    unplaced = F.isnull("topic") | F.isnull("partition_id")
+    alone = [F.when(unplaced, F.col(name)) for name in ("record_offset", "record_ts")]
+    began = F.expr("if(every(record_ts is not null), min(record_ts), null)")
+    return (
+        records.groupBy(*PARTITION, _block("record_offset"), *alone)
+        .agg(began.alias("at"), F.min("record_offset").alias("place"))
+        .groupBy(*PARTITION, "at")
+        .agg(F.max("place").alias("place"))
     )
 
 
