@@ -36,7 +36,9 @@ def recurring_passages(texts: DataFrame, width: int, task_bytes: int, stage: Sta
     """
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     exchange = Exchange(max(shuffle_partitions(texts.sparkSession), ceil(size / task_bytes)))
-    by_anchor = exchange.deliver(exchange.pack(texts, partial(_anchored, width, exchange.targets)))
+    # A run's target depends on its batch, so a task that runs again must get the same batches.
+    rows = texts.sortWithinPartitions(_KEY)
+    by_anchor = exchange.deliver(exchange.pack(rows, partial(_anchored, width, exchange.targets)))
     by_document = exchange.deliver(exchange.pack(by_anchor, partial(_recurring, exchange.targets)))
     spans = (
         by_document.mapInArrow(_joined_up, f"{_PLACE}, windows int")
