substring_dedup: carry text hashes only if an id is repeated

Symptom: substring_dedup still wrote and read 2,267 MB of shuffle for 0.51 GB of documents, 4.45 times its input.
Evidence: 1,479 MB of that were anchors, suffixes and repeats found. Each carried a 64-bit hash of its text, which does not compress and only tells apart texts with the same id.
Fix: One pass over the ids shows whether any is repeated. If none is, the hash is 0; otherwise it stays. Rows without an id are still spread by their hash, and no broadcast is added.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1253 -> 922 s, shuffle 7.38 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 5.09 -> 1.66 GB, longest task 11 -> 3 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 9281 -> 4054 s, shuffle 88.09 -> 30.03 GB, spill 0.00 -> 0.00 GB, read 75.50 -> 16.86 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 235 -> 285 MB; with hot keys, at 0.6 GB of input CPU 640 -> 734 s, shuffle 2.07 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 0.54 GB, longest task 6 -> 2 s, peak JVM execution memory of a task 42 -> 38 MB.

@@ -23,15 +23,22 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.anchors import recurring_passages
 from orderloom.llm.arrays import as_binaries, bounds_of, covered, list_sums, mix, owners, runs
 from orderloom.llm.batches import portions
-from orderloom.llm.documents import doc_key, whole_text
+from orderloom.llm.documents import doc_id, doc_key, whole_text
 from orderloom.llm.exchange import Batches, Exchange, unpack
-from orderloom.llm.staging import Stage, partitioned, scratch, shuffle_partitions, stored
+from orderloom.llm.staging import (
+    Stage,
+    configured,
+    partitioned,
+    scratch,
+    shuffle_partitions,
+    stored,
+)
 from orderloom.llm.suffix_trees import TreeTop, earliest_sharers, extended
 from orderloom.llm.words import Words
 
@@ -58,12 +65,16 @@ def remove_repeats(
     Returns doc_id, n_words, n_removed, repeats (start, n_words and first_doc_id of each) and text,
     the kept words joined by one space. A null or blank text gives no words and an empty text.
     """
+    docs = docs.select("doc_id", "text", _needed_hash(docs).alias("text_hash"))
+    text_hash = F.col("text_hash")
     # The texts are joined by their key twice: to pick passages from them, and to cut repeats out.
-    key = F.col("doc_id").cast("long"), F.xxhash64("text")
-    docs = partitioned(docs.select("doc_id", "text"), *key)
-    found = maximal_repeats(docs, min_words=min_words, group_suffixes=group_suffixes, waves=waves)
+    docs = partitioned(docs, F.col("doc_id").cast("long"), text_hash)
+    found = maximal_repeats(
+        docs, min_words=min_words, group_suffixes=group_suffixes, waves=waves, text_hash=text_hash
+    )
     spans = F.sort_array(F.collect_list(F.struct("start", "n_words", "first_doc_id")))
-    marked = _texts(docs).join(found.groupBy(_KEY).agg(spans.alias("repeats")), _KEY, "left")
+    repeats = found.groupBy(_KEY).agg(spans.alias("repeats"))
+    marked = _texts(docs, text_hash).join(repeats, _KEY, "left")
     marked = marked.select("doc_id", "text", F.coalesce("repeats", F.array()).alias("repeats"))
     listed = marked.schema["repeats"].dataType.simpleString()
     schema = f"doc_id long, n_words long, n_removed long, repeats {listed}, text string"
@@ -71,13 +82,19 @@ def remove_repeats(
 
 
 def maximal_repeats(
-    docs: DataFrame, *, min_words: int = 13, group_suffixes: int = 500_000, waves: int = 4
+    docs: DataFrame,
+    *,
+    min_words: int = 13,
+    group_suffixes: int = 500_000,
+    waves: int = 4,
+    text_hash: Column | None = None,
 ) -> DataFrame:
     """The longest stretches in which every `min_words` words occur first in one other document.
 
     Returns doc_id, text_hash, start (in words, from 0), n_words and that smaller first_doc_id.
     Repeats within one id do not count, so repeated rows take nothing from each other. A null id is
     neither smaller nor larger than another: such a row loses nothing and causes no loss.
+    `text_hash` replaces the hash by another bigint, never null, that tells an id's texts apart.
 
     A group holds about `group_suffixes` suffixes. The groups are built in up to `waves` passes over
     the passages, and only one wave's suffixes are on disk at a time. A corpus so large that they
@@ -85,7 +102,7 @@ def maximal_repeats(
     """
     if min(min_words, group_suffixes, waves) < 1:
         raise ValueError("min_words, group_suffixes and waves must be positive")
-    texts = _texts(docs).where("doc_id is not null")
+    texts = _texts(docs, text_hash).where("doc_id is not null")
     with scratch(docs.sparkSession) as stage:
         task_bytes = group_suffixes * _TEXT_BYTES_PER_SUFFIX
         passages = recurring_passages(texts, min_words, task_bytes, stage)
@@ -100,8 +117,21 @@ def maximal_repeats(
         return stored(chained.select(*_KEY, "start", length, "first_doc_id"))
 
 
-def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select(doc_key(), whole_text()).select("doc.*", "text")
+def _texts(docs: DataFrame, text_hash: Column | None) -> DataFrame:
+    key = doc_key() if text_hash is None else doc_key().withField("text_hash", text_hash)
+    return docs.select(key.alias("doc"), whole_text()).select("doc.*", "text")
+
+
+def _needed_hash(docs: DataFrame) -> Column:
+    """The hash of each text, or 0 if no id is repeated; rows without an id are still spread by it.
+
+    Every anchor and suffix carries this number through its shuffles, and a hash does not compress.
+    """
+    ids = docs.select(doc_id())
+    # Ids are so short that adaptive execution would gather millions of them in one task.
+    with configured(docs.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        repeated = ids.selectExpr("count(doc_id) > count(distinct doc_id)").first()[0]
+    return F.when(F.isnull(doc_id()) | repeated, F.xxhash64("text")).otherwise(0)
 
 
 @dataclass(frozen=True)

@@ -99,6 +99,27 @@ def test_words_that_cannot_recur_are_shuffled_only_once(spark, configured, tmp_p
     assert done["shuffled_bytes"] < 1.2 * sum(len(doc.text.encode()) for doc in docs)
 
 
+def test_unique_ids_beside_null_ids_and_null_texts(spark):
+    docs = [Doc(number, doc.text) for number, doc in enumerate(copied_passages(), -3)]
+    docs += [Doc(None, doc.text) for doc in docs[:4] * 2]
+    docs += [Doc(None, None), Doc(900, None), Doc(901, "")]
+    found = substrings.remove_repeats(frame(spark, docs))
+    assert_same_rows(found.drop("repeats"), by_brute_force(docs, 13))
+
+
+def test_text_hashes_are_shuffled_only_if_an_id_is_repeated(spark, configured, tmp_path):
+    writer = Writer(7)
+    docs = [Doc(n, text) for n, text in enumerate([writer.text(14) for _ in range(4000)] * 2)]
+
+    def shuffled_with(last_id):
+        corpus = frame(spark, [*docs, Doc(last_id, "last")])
+        done = work_done(spark, tmp_path, lambda: substrings.remove_repeats(corpus).collect())
+        return done["shuffled_bytes"]
+
+    with configured({"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert shuffled_with(last_id=len(docs)) < 0.9 * shuffled_with(last_id=0)
+
+
 def test_the_anchors_of_a_common_passage_are_spread_over_all_targets():
     texts = [Writer(6).text(13)] * 2000
     batch = pa.record_batch({"doc_id": range(2000), "text_hash": [0] * 2000, "text": texts})
